@@ -1,0 +1,42 @@
+"""A receiver for dry runs, which stores alerts in a shared folder instead of posting them to a chat."""
+
+import json
+import uuid
+from collections.abc import Mapping
+from typing import Any, Self
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudlens.session import ship_with_tasks
+from fraudlens.sources.files import Folder
+
+ship_with_tasks(__name__)
+
+
+class FolderReceiver:
+    """A sender that always succeeds. Each task writes what it is given to one file of JSON lines."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder = Folder(spark, path)
+        folder.create()
+        self.path, self._uri = path, folder.uri()
+
+    def __enter__(self) -> Self:
+        self._file = None
+        return self
+
+    def __call__(self, alert: Mapping[str, Any]) -> int:
+        if self._file is None:
+            files, folder = fs.FileSystem.from_uri(self._uri)
+            self._file = files.open_output_stream(f"{folder}/{uuid.uuid4().hex}.json")
+        self._file.write(json.dumps({key: alert[key] for key in ("message_id", "document")}).encode() + b"\n")
+        return 200
+
+    def __exit__(self, *_) -> None:
+        if self._file is not None:
+            self._file.close()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every post received so far, as ``message_id`` and ``document``."""
+        return spark.read.schema("message_id string, document string").json(self.path).where("document IS NOT NULL")

@@ -1,0 +1,70 @@
+"""Streams that keep a stored table current: live metrics, and matches of verdicts to scores."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from fraudlens.frames import extend, summarize
+from fraudlens.functions.clock import HOUR, MINUTE, truncate
+from fraudlens.operators.endpoint import IS_REJECTED, IS_SERVER_ERROR, IS_TIMED, MAX_SERVER_ERRORS
+from fraudlens.operators.labels import IS_VERDICT
+from fraudlens.operators.predictions import HAS_SCORE, VERSION
+from fraudlens.sources.keyed_table import KeyedTable
+from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, drop_redeliveries, last_in_task, start
+
+
+def keep_merged(
+    stream: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = CHECKPOINT_INTERVAL
+) -> StreamingQuery:
+    """After each micro-batch, merge the stream's new or changed rows into the table."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
+    return start(stream.sparkSession, writer, checkpoint, interval)
+
+
+def prediction_metrics(captures: DataFrame) -> DataFrame:
+    """Volume, flag rate and mean score per hour and model version. Hours stay open, so late captures always count."""
+    return summarize(
+        drop_redeliveries(captures.selectExpr("inference_id", "captured_at", "fraud_flag", "fraud_probability", "model_version"), "inference_id"),
+        [f"{truncate('captured_at', HOUR)} AS hour_start", f"{VERSION} AS model_version"],
+        captures="count(*)",
+        flagged="count_if(fraud_flag)",
+        flag_rate="try_divide(count_if(fraud_flag), count(fraud_flag))",
+        mean_probability=f"avg(IF({HAS_SCORE}, fraud_probability, NULL))",
+    )
+
+
+def endpoint_metrics(calls: DataFrame, max_errors: int = MAX_SERVER_ERRORS) -> DataFrame:
+    """Calls, errors and latency per minute. Minutes stay open, so late calls always count."""
+    minutes = summarize(
+        drop_redeliveries(calls, "call_id"),
+        [f"{truncate('called_at', MINUTE)} AS minute_start"],
+        calls="count(*)",
+        rejected=f"count_if({IS_REJECTED})",
+        server_errors=f"count_if({IS_SERVER_ERROR})",
+        mean_latency_ms=f"avg(IF({IS_TIMED}, latency_ms, NULL))",
+        max_latency_ms=f"max(IF({IS_TIMED}, latency_ms, NULL))",
+    )
+    return extend(minutes, error_alarm=f"server_errors > {max_errors}")
+
+
+def match_verdicts(captures: DataFrame, verdicts: DataFrame, hours: int = 48, lateness: str = "24 hours") -> DataFrame:
+    """Each distinct verdict given within ``hours`` of its capture, with that capture's score.
+
+    Either stream may run ahead of the other by any amount, since the slower one sets the watermark. A capture is
+    forgotten once both streams are past its deadline. Within itself, a stream may be out of order by ``lateness``.
+    """
+
+    def distinct(stream: DataFrame, time: str, key: list[str]) -> DataFrame:
+        return last_in_task(stream, key).withWatermark(time, lateness).dropDuplicates(key)
+
+    scores = captures.selectExpr("inference_id", "captured_at", "fraud_probability")
+    judged = verdicts.where(IS_VERDICT)
+    pairs = distinct(scores, "captured_at", ["inference_id", "captured_at"]).join(
+        distinct(judged, "confirmed_at", judged.columns), "inference_id"
+    )
+    return pairs.where(f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours} HOURS").selectExpr(
+        "inference_id",
+        "confirmed_at",
+        "label",
+        "fraud_probability",
+        "(unix_micros(confirmed_at) - unix_micros(captured_at)) / 1e6 AS delay_seconds",
+    )

@@ -1,10 +1,12 @@
 """Shorthands for building DataFrames from SQL expressions and for reusing intermediate results."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.session import shared_folder
@@ -59,3 +61,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions together, so that small ones fill the cores that others leave idle."""
+
+    def run(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    with ThreadPoolExecutor(len(actions)) as threads:
+        pending = [threads.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+    return [result.result() for result in pending]

@@ -29,6 +29,9 @@ from fraudlens.streaming.runtime import start
 from fraudlens.streaming.scoring import LiveScoring
 
 BATCHES = 3
+# A replay sizes its state by its backlog, so that an entry holds a handful of customers at any scale.
+ROWS_PER_STATE_ENTRY = 500
+MIN_STATE_ENTRIES = 256
 # Changes come first, so that one which arrives together with a transaction already applies to it.
 CUSTOMER_TABLES = ("demographic_changes", "transactions")
 
@@ -36,8 +39,8 @@ CUSTOMER_TABLES = ("demographic_changes", "transactions")
 def stream_rolling_activity(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Keep hourly buckets per customer, and emit each transaction with its 24-hour, 7-day and 30-day figures."""
     out = output_folder(spark, out)
-    transactions = _landed(spark, data_dir, out, batches, "transactions").stream("transactions")
-    return _resolved(CustomerStream(transactions), out, "live_activity", ACTIVITY_SCHEMA)
+    backlog = _landed(spark, data_dir, out, batches, "transactions")
+    return _resolved(_replayed(backlog), out, "live_activity", ACTIVITY_SCHEMA)
 
 
 def stream_bootstrapped_activity(
@@ -47,8 +50,8 @@ def stream_bootstrapped_activity(
     out = output_folder(spark, out)
     activity_bootstrap(spark, data_dir, out=out)
     seed = spark.readStream.schema(BUCKET_SCHEMA).parquet(f"{out}/activity_buckets")
-    transactions = _landed(spark, data_dir, out, batches, "transactions").stream("transactions")
-    return _resolved(CustomerStream(transactions, seed=seed), out, "seeded_activity", ACTIVITY_SCHEMA)
+    backlog = _landed(spark, data_dir, out, batches, "transactions")
+    return _resolved(_replayed(backlog, seed=seed), out, "seeded_activity", ACTIVITY_SCHEMA)
 
 
 def stream_enrich_demographics(
@@ -57,7 +60,7 @@ def stream_enrich_demographics(
     """Enrich live transactions from the live change stream, so that an update reaches the very next transaction."""
     out = output_folder(spark, out)
     backlog = _landed(spark, data_dir, out, batches, *CUSTOMER_TABLES)
-    customers = CustomerStream(backlog.stream("transactions"), backlog.stream("demographic_changes"), with_activity=False)
+    customers = _replayed(backlog, changes=backlog.stream("demographic_changes"), with_activity=False)
     columns = ", ".join(["change_seq bigint", *(f"{field} string" for field in DEMOGRAPHICS)])
     return _resolved(customers, out, "enriched_transactions", columns)
 
@@ -109,7 +112,7 @@ def stream_scoring_resume(
     models: str | None = None,
     model_version: str = LIVE_VERSION,
     stop_at: datetime = datetime(2025, 5, 24),
-    batches: int = 2,
+    batches: int = 1,
 ) -> DataFrame:
     """A restart drill: stop the live job at ``stop_at``, resume it, then start it once more with nothing new.
 
@@ -203,8 +206,13 @@ def _landed(spark: SparkSession, data_dir: str, out: str, batches: int, *names:
     return backlog.land({name: read_table(spark, data_dir, name) for name in names}, str(data_dir))
 
 
+def _replayed(backlog: Backlog, **parts) -> CustomerStream:
+    entries = max(MIN_STATE_ENTRIES, backlog.rows_landed // ROWS_PER_STATE_ENTRY)
+    return CustomerStream(backlog.stream("transactions"), state_entries=entries, **parts)
+
+
 def _customers(backlog: Backlog) -> CustomerStream:
-    return CustomerStream(backlog.stream("transactions"), backlog.stream("demographic_changes"))
+    return _replayed(backlog, changes=backlog.stream("demographic_changes"))
 
 
 def _resolved(customers: CustomerStream, out: str, name: str, columns: str) -> DataFrame:

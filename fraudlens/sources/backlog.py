@@ -39,6 +39,7 @@ class Backlog:
         self._spark, self._path, self._batches = spark, path, batches
         self._schemas: dict[str, StructType] = {}
         self._files_per_batch = 1
+        self.rows_landed = 0
 
     def land(self, tables: Mapping[str, DataFrame], part: str) -> Self:
         """Make rows available after those landed before. On a tie in time, tables arrive in the order given.
@@ -71,7 +72,9 @@ class Backlog:
             return tables[name].selectExpr(f"{arrival} AS _at", f"{table_no} AS _no", f"{tie_break} AS _id", f"struct(*) AS {name}")
 
         merged = stack(*(positioned(table_no, name) for table_no, name in enumerate(tables)))
-        files = self._batches * max(1, math.ceil(merged.count() / self._batches / ROWS_PER_FILE))
+        size = merged.count()
+        self.rows_landed += size
+        files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
         merged.repartitionByRange(files, "_at", "_no", "_id").selectExpr(*tables).write.mode("overwrite").parquet(path)
 
     @staticmethod

@@ -19,6 +19,9 @@ BY_HOUR = (*BY_DAY, "hour")
 
 QUEUE_SCHEMA = "message_id string, sent_at timestamp, body string, producer string"
 
+# Parquet pages carry their own checksums, so a local disk need not put a second file into each of many folders.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class TimedTable:
@@ -48,7 +51,9 @@ class TimedTable:
 
         # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
         ranged = records.repartitionByRange(shuffle_partitions(spark), self.time, self.key)
-        extend(ranged, **self._folder_numbers()).write.mode("append").partitionBy(*self.levels).parquet(self.path)
+        extend(ranged, **self._folder_numbers()).write.options(**_NO_CHECKSUM_FILES).parquet(
+            self.path, mode="append", partitionBy=list(self.levels)
+        )
 
     def read(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The records from ``start``, included, to ``end``, excluded. Folders outside that range are not even listed."""

@@ -12,6 +12,7 @@ The results do not depend on where batches are cut, provided that both streams a
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import add, itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +27,7 @@ from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activit
 from fraudlens.operators.demographics import CHANGE_ORDER, enrich_on_arrival
 from fraudlens.schemas import DEMOGRAPHICS
 from fraudlens.session import ship_with_tasks
+from fraudlens.sources.files import Folder
 from fraudlens.streaming.runtime import drop_redeliveries, last_in_task, start
 
 ship_with_tasks(__name__)
@@ -40,19 +42,27 @@ BatchHandler = Callable[[DataFrame, tuple[int, int]], None]
 
 @dataclass(frozen=True)
 class CustomerStream:
-    """Streams of ``transactions`` and, optionally, of demographic ``changes`` and of ``seed`` buckets from history."""
+    """Streams of ``transactions`` and, optionally, of demographic ``changes`` and of ``seed`` buckets from history.
+
+    By default each customer has a state entry of their own. Every entry that a batch touches costs a call into Python,
+    so where batches touch most customers, as in a replay, it pays to hash them onto ``state_entries`` shared ones. That
+    number is recorded with the checkpoint, and later starts use the recorded one.
+    """
 
     transactions: DataFrame
     changes: DataFrame | None = None
     seed: DataFrame | None = None
     with_activity: bool = True
+    state_entries: int = 0
 
     def start(self, handle: BatchHandler, checkpoint: str, interval: str | None, emit: str = "true") -> StreamingQuery:
         """Hand each micro-batch to ``handle``. Transactions that fail the ``emit`` condition only warm up the state."""
-        writer = self._feed().writeStream.foreachBatch(lambda batch, _: self._resolve(batch, handle, emit))
-        return start(self.transactions.sparkSession, writer, checkpoint, interval)
+        spark = self.transactions.sparkSession
+        entries = _recorded_entries(Folder(spark, checkpoint), self.state_entries)
+        writer = self._feed(entries).writeStream.foreachBatch(lambda batch, _: self._resolve(batch, handle, emit))
+        return start(spark, writer, checkpoint, interval)
 
-    def _feed(self) -> DataFrame:
+    def _feed(self, entries: int) -> DataFrame:
         """The new events, the changes, and the opening state of every customer that either of them names."""
         passed, updates = [drop_redeliveries(self.transactions, "event_id")], [self._transaction_updates()]
         if self.changes is not None:
@@ -63,10 +73,18 @@ class CustomerStream:
             bucket = f"array({period_no('bucket_start', HOUR)}, tx_count, value_count, coalesce(value_sum, 0D))"
             updates.append(_updates(self.seed, "seed", bucket))
 
+        entry = f"string(pmod(xxhash64(customer_id), {entries}))" if entries else "customer_id"
         openings = (
             stack(*updates)
-            .groupBy("customer_id")
-            .applyInPandasWithState(_advance, "customer_id string, state string", "state string", "append", GroupStateTimeout.NoTimeout)
+            .selectExpr(f"{entry} AS entry", "update")
+            .groupBy("entry")
+            .applyInPandasWithState(
+                _advance_entry,
+                outputStructType="customer_id string, state string",
+                stateStructType="states map<string, string>",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
             .selectExpr("customer_id", f"from_json(state, '{_STATE_TYPE}', map('mode', 'FAILFAST')) AS state")
             .selectExpr("customer_id", "state.buckets", "state.change.*")
         )
@@ -75,7 +93,7 @@ class CustomerStream:
     def _transaction_updates(self) -> DataFrame:
         known = self.transactions.where("customer_id IS NOT NULL")
         if not self.with_activity:
-            return last_in_task(known.selectExpr("customer_id", "'{}' AS update"), ["customer_id"])
+            return _updates(last_in_task(known.selectExpr("customer_id"), ["customer_id"]), "bucket", "NULL")
         contributions = extend(known, **CONTRIBUTION).selectExpr("event_id", "customer_id", *CONTRIBUTION)
         distinct = drop_redeliveries(contributions, "event_id").drop("event_id")
         totals = distinct.mapInArrow(_hourly_totals, distinct.schema.toNullable())
@@ -101,8 +119,17 @@ class CustomerStream:
             handle(events.where(emit), (first, last))
 
 
+def _recorded_entries(checkpoint: Folder, entries: int) -> int:
+    marker = "state-entries-"
+    for name in checkpoint.names():
+        if name.startswith(marker):
+            return int(name.removeprefix(marker))
+    checkpoint.mark(f"{marker}{entries}")
+    return entries
+
+
 def _updates(rows: DataFrame, kind: str, content: str) -> DataFrame:
-    return rows.selectExpr("customer_id", f"to_json(named_struct('{kind}', {content})) AS update")
+    return rows.selectExpr("customer_id", f"to_json(struct(customer_id, {content} AS {kind})) AS update")
 
 
 def _hourly_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,27 +139,46 @@ def _hourly_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from totals.rename_columns({f"{measure}_sum": measure for measure in MEASURES}).select(batch.schema.names).to_batches()
 
 
-def _advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a customer's state as it was, then fold the batch's updates into it.
-
-    Seed buckets count only for a customer without state, so history is never added twice.
-    """
-    opening = state.get[0] if state.exists else None
-    memory = json.loads(opening) if opening else {"buckets": [], "change": None}
-    additions, changes = memory["buckets"], [memory["change"]]
+def _advance_entry(_: tuple, frames: Iterator[pd.DataFrame], entry: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the states of the customers that the batch names as they were, and store them with its updates folded in."""
+    states = dict(entry.get[0]) if entry.exists else {}
+    touched: dict[str, _Customer] = {}
     for frame in frames:
         for update in map(json.loads, frame["update"]):
-            additions.append(update.get("bucket") or (None if opening else update.get("seed")))
-            changes.append(update.get("change"))
-
-    buckets: dict[float, list[float]] = {}
-    for hour, *measures in filter(None, additions):
-        buckets[hour] = [sum(pair) for pair in zip(buckets[hour], measures)] if hour in buckets else measures
-    oldest_kept = max(buckets, default=0) - (RETAINED_HOURS - 1)
-    memory = {
-        "buckets": [[hour, *measures] for hour, measures in buckets.items() if hour >= oldest_kept],
-        "change": max(filter(None, changes), key=lambda change: [change[name] for name in CHANGE_ORDER], default=None),
-    }
-    state.update((json.dumps(memory, separators=(",", ":")),))
-    if opening:
-        yield pd.DataFrame({"customer_id": [key[0]], "state": [opening]})
+            customer_id = update["customer_id"]
+            if customer_id not in touched:
+                touched[customer_id] = _Customer(states.get(customer_id))
+            touched[customer_id].take(update)
+    entry.update((states | {customer_id: customer.closing_state() for customer_id, customer in touched.items()},))
+    yield pd.DataFrame({"customer_id": list(touched), "state": [each.opening_state() for each in touched.values()]})
+
+
+class _Customer:
+    """One customer's state during a batch."""
+
+    def __init__(self, stored: str | None):
+        state = json.loads(stored or "{}")
+        self._stored, self._seed = stored, []
+        self._buckets = {hour: measures for hour, *measures in state.get("buckets", [])}
+        self._change = state.get("change")
+
+    def take(self, update: dict) -> None:
+        """Seed buckets count only for a customer who has no state yet, so history is never added twice."""
+        if update.get("seed") and not self._stored:
+            self._seed.append(update["seed"])
+            self._add(*update["seed"])
+        if update.get("bucket"):
+            self._add(*update["bucket"])
+        if update.get("change"):
+            self._change = max(update["change"], self._change or update["change"], key=itemgetter(*CHANGE_ORDER))
+
+    def opening_state(self) -> str:
+        return self._stored or json.dumps({"buckets": self._seed})
+
+    def closing_state(self) -> str:
+        oldest_kept = max(self._buckets, default=0) - (RETAINED_HOURS - 1)
+        kept = [[hour, *measures] for hour, measures in self._buckets.items() if hour >= oldest_kept]
+        return json.dumps({"buckets": kept, "change": self._change}, separators=(",", ":"))
+
+    def _add(self, hour: float, *measures: float) -> None:
+        self._buckets[hour] = list(map(add, self._buckets.get(hour, [0] * len(measures)), measures))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fraudlens.frames import extend
 from fraudlens.session import ship_with_tasks, shuffle_partitions
+from fraudlens.sources.files import Folder
 
 ship_with_tasks(__name__)
 
@@ -24,6 +25,13 @@ _STATE_SETTINGS = {
     # No result waits for a watermark, so old state can be dropped along with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a local disk a rename is atomic and files carry checksums anyway, and the defaults spawn a process for each step.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -33,6 +41,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     the session is left as it was: a query keeps the settings that it started with.
     """
     defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if Folder(spark, checkpoint).uri().startswith("file:"):
+        defaults |= _LOCAL_DISK_SETTINGS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.frames import cached, extend
+from fraudlens.frames import cached, concurrently, extend
 from fraudlens.functions.clock import during
 from fraudlens.models.ensemble import Model
 from fraudlens.operators.alerts import flagged_messages
@@ -64,9 +64,13 @@ class LiveScoring:
             scored = score(encode(check_fields(enriched)), model, threshold)
             with cached(extend(scored, **{field: f"IF({VALID}, {field}, NULL)" for field in RESPONSE_FIELDS})) as answered:
                 records = answered.selectExpr("event_id", "arrived_at", "request.*", *RESPONSE_FIELDS, *ACTIVITY_COLUMNS)
-                self.queue.append(flagged_messages(records, "event_id", "arrived_at", SCORED_RECORD, producer), span)
-                self.log.append(extend(answered, inference_id="event_id", captured_at="arrived_at"), span)
-                self.quarantine.append(answered.where(INVALID), span)
+                messages = flagged_messages(records, "event_id", "arrived_at", SCORED_RECORD, producer)
+                concurrently(
+                    enriched.sparkSession,
+                    lambda: self.queue.append(messages, span),
+                    lambda: self.log.append(extend(answered, inference_id="event_id", captured_at="arrived_at"), span),
+                    lambda: self.quarantine.append(answered.where(INVALID), span),
+                )
 
         emit = during("arrived_at", emit_from, None)
         return customers.start(publish, f"{self.path}/checkpoints/scoring", interval, emit)

@@ -15,19 +15,20 @@ CATEGORY_CODES = {
 }
 
 
-def _code(text: str, codes: Mapping[str, int]) -> str:
-    entries = ", ".join(f"'{name}', {code}" for name, code in codes.items())
-    return f"try_element_at(map({entries}), {text})"
+def _code(text: str, codes: Mapping[str, int], fold: str) -> str:
+    """Most values are spelt exactly, and only the others pay for trimming and folding."""
+    table = "map(" + ", ".join(f"'{name}', {code}" for name, code in codes.items()) + ")"
+    return f"coalesce(try_element_at({table}, {text}), try_element_at({table}, {fold}({trimmed(text)})))"
 
 
 def gender_code(gender: str) -> str:
     """The code of a gender, ignoring case and padding. Only null is missing."""
-    return f"IF({gender} IS NULL, NULL, coalesce({_code(f'lower({trimmed(gender)})', GENDER_CODES)}, 0))"
+    return f"IF({gender} IS NULL, NULL, coalesce({_code(gender, GENDER_CODES, 'lower')}, 0))"
 
 
 def category_code(field: str) -> str:
     """The code of a field with listed values, ignoring case and padding. Null if the value is null or unknown."""
-    return _code(f"upper({trimmed(field)})", CATEGORY_CODES[field])
+    return _code(field, CATEGORY_CODES[field], "upper")
 
 
 def is_unknown_category(field: str) -> str:

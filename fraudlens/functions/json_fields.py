@@ -1,9 +1,9 @@
 """Strict reading and writing of flat JSON objects.
 
-``from_json`` alone cannot tell ``7`` from ``"7"`` or null from absent, and it ignores text after the first value. So
-before a body is parsed, each string in it gets a leading colon and each null becomes a marker. Every field is then read
-as a *token*: text that still shows its JSON type. The body is parsed inside an envelope whose closing key has no colon
-and so cannot come from the body; that key is in its place only if the body was exactly one value.
+``from_json`` alone cannot tell ``7`` from ``"7"``, and it ignores text after the first value. So before a body is parsed,
+a space is put after each of its quotes: harmless after a closing one, and a mark at the start of every string. Each
+field is then read as a *token*, text that still shows its JSON type. The body is parsed inside an envelope whose last
+key is unmarked and so cannot come from the body; that key is in its place only if the body was exactly one value.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,16 +11,17 @@ from collections.abc import Iterable, Mapping
 from fraudlens.functions.clock import exact_epoch_seconds
 from fraudlens.functions.numbers import finite
 
-_STRING_OR_NULL = r'"((?:[^"\\]++|\\.)*+)"|(null)(?=\s*+[,}])'
-_NULL_TOKEN = "null:"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
 def parse_object(body: str, keys: Iterable[str]) -> str:
-    """Parse JSON text for the given top-level keys. Keep the result in a column and read it with the functions below."""
-    fields = ", ".join(f"`:{key}` string" for key in keys)
-    marked = f"""regexp_replace({body}, r'{_STRING_OR_NULL}', '"$2:$1"')"""
-    envelope = f"""concat('{{"items":[', {marked}, ',{{"closed":true}}]}}')"""
+    """Parse JSON text for some top-level keys. Keep the result in a column and read it with the functions below."""
+    fields = ", ".join(f"` {key}` string" for key in keys)
+    marked = body
+    # Escaped backslashes and quotes are first spelt by number, so that every quote left opens or closes a string.
+    for escaped in ("\\", '"'):
+        marked = rf"replace({marked}, r'\{escaped}', r'\u{ord(escaped):04x}')"
+    envelope = f"""concat('{{"items":[', replace({marked}, '"', '" '), ',{{"closed":true}}]}}')"""
     return f"from_json({envelope}, 'items array<struct<{fields}, closed boolean>>, broken string', {_STRICT})"
 
 
@@ -31,36 +32,40 @@ def is_object(parsed: str) -> str:
 
 
 def token(parsed: str, key: str) -> str:
-    """A key's token, null only if the key is absent. Of repeated keys the last counts."""
-    return f"get({parsed}.items, 0).`:{key}`"
+    """A key's token, null if the key is absent or its value is null. Of repeated keys the last counts."""
+    return f"get({parsed}.items, 0).` {key}`"
 
 
-def has_value(field: str) -> str:
-    """Whether a token is present and not JSON null."""
-    return f"({field} IS NOT NULL AND {field} <> '{_NULL_TOKEN}')"
+def has_key(body: str, key: str) -> str:
+    """Whether an object has a key, even with a null value. This parses the text again, so ask only when in doubt."""
+    return f"array_contains(json_object_keys({body}), '{key}')"
 
 
 def as_string(field: str) -> str:
     """The text of a JSON string; null for any other token."""
-    return f"IF(startswith({field}, ':'), substr({field}, 2), NULL)"
+    return f"IF(startswith({field}, ' '), substr({field}, 2), NULL)"
 
 
 def as_number(field: str) -> str:
-    """The value of a JSON number; null for any other token. The parser quotes numbers that overflow a double."""
-    return f"""IF(contains('-0123456789"', left({field}, 1)), try_cast(btrim({field}, '"') AS double), NULL)"""
+    """The value of a JSON number; null for any other token.
+
+    A number starts with a sign or digit, or with a quote if it overflowed. All of those sort between the space that
+    starts a string and the letters and brackets that start everything else.
+    """
+    return f"""IF({field} > '!' AND {field} < ':', try_cast(replace({field}, '"', '') AS double), NULL)"""
 
 
 def as_integer(field: str) -> str:
     """The value of a whole JSON number that fits 64 bits, such as 46 or 46.0; otherwise null."""
-    number = as_number(field)
-    return f"""CASE WHEN {number} IS NULL THEN NULL
+    number = f"try_cast({field} AS double)"
+    return f"""CASE WHEN {field} < '-' OR {field} > ':' THEN NULL
         WHEN NOT contains({field}, '.') THEN try_cast({field} AS bigint)
         WHEN {number} % 1 = 0 AND {number} < {2**63}D THEN try_cast({number} AS bigint) END"""
 
 
 def as_display(field: str) -> str:
-    """A value as a person would read it: strings without quotes, the rest as JSON. Null if there is no value."""
-    return f"coalesce({as_string(field)}, nullif({field}, '{_NULL_TOKEN}'))"
+    """A value as a person would read it: a string without quotes, anything else as JSON."""
+    return f"IF(startswith({field}, ' '), substr({field}, 2), {field})"
 
 
 def flat_json(columns: Iterable[str], types: Mapping[str, str]) -> str:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import extend, melt, summarize
@@ -20,6 +20,8 @@ _MISSING_SLOT, _RARE_SLOT, _FIRST_CODE_SLOT = 0, 1, 2
 # Boosting runs several short Spark jobs per tree, so small partitions would spend their time on scheduling.
 _ROWS_PER_PARTITION = 50_000
 
+Codes = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -37,16 +39,16 @@ class Boosting:
 
 
 def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -> DataFrame:
-    """Fit to rows of ``features`` and a 0/1 ``label``, weighting positives by negatives / positives.
+    """Fit to rows of ``example_id``, ``features`` and a 0/1 ``label``, and return the model's node rows.
 
-    Returns the model's node rows. ``train`` is read several times, so pass a stored result.
+    ``train`` is read several times, so pass a stored result.
     """
-    spark = train.sparkSession
-    negatives, positives = train.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    if not (negatives and positives):
-        raise ValueError(f"Training needs both classes, but there are {negatives} negatives and {positives} positives")
-    codes = _common_codes(train, settings)
+    codes = common_codes(train, settings)
+    return export_nodes(train.sparkSession, fit_classifier(train, codes, settings), version, codes)
+
 
+def feature_vector(codes: Codes) -> Column:
+    """``features`` as an MLlib vector whose metadata marks the categorical ones as unordered."""
     slots = {"numeric": [], "nominal": []}
     for index, name in enumerate(FEATURES):
         if name in codes:
@@ -54,16 +56,21 @@ def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -
         else:
             slots["numeric"].append({"idx": index, "name": name})
     vector = array_to_vector(F.expr(f"array({', '.join(_model_input(name, codes) for name in FEATURES)})"))
+    return vector.alias("features", metadata={"ml_attr": {"attrs": slots, "num_attrs": len(FEATURES)}})
+
+
+def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTClassificationModel:
+    """Boost with positives weighted by negatives / positives."""
+    negatives, positives = train.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if not (negatives and positives):
+        raise ValueError(f"Training needs both classes, but there are {negatives} negatives and {positives} positives")
 
     # Row sampling follows the position of a row, so a fixed layout makes the fit repeatable.
     partitions = min(math.ceil((negatives + positives) / _ROWS_PER_PARTITION), _most_partitions(train))
     laid_out = train.repartition(partitions, "example_id").sortWithinPartitions("example_id")
-    instances = laid_out.select(
-        vector.alias("features", metadata={"ml_attr": {"attrs": slots, "num_attrs": len(FEATURES)}}),
-        "label",
-        F.expr(f"IF(label = 1, {double_literal(negatives / positives)}, 1D) AS weight"),
-    )
-    shared_folder(spark)
+    weight = F.expr(f"IF(label = 1, {double_literal(negatives / positives)}, 1D) AS weight")
+    instances = laid_out.select(feature_vector(codes), "label", weight)
+    shared_folder(train.sparkSession)
     classifier = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -75,14 +82,14 @@ def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -
         weightCol="weight",
         seed=settings.seed,
     )
-    return _export(spark, classifier.fit(instances), version, codes)
+    return classifier.fit(instances)
 
 
 def _most_partitions(train: DataFrame) -> int:
     return max(train.rdd.getNumPartitions(), train.sparkSession.sparkContext.defaultParallelism)
 
 
-def _common_codes(train: DataFrame, settings: Boosting) -> dict[str, list[int]]:
+def common_codes(train: DataFrame, settings: Boosting) -> Codes:
     """Each categorical feature's most frequent codes, at most one per free bin."""
     values = melt(train, [], "feature", {name: {"code": f"try_cast(features.{name} AS int)"} for name in CATEGORICAL_FEATURES})
     counts = summarize(values.where("code IS NOT NULL"), ["feature", "code"], examples="count(*)")
@@ -96,7 +103,7 @@ def _int_array(numbers: list[int]) -> str:
     return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
 
 
-def _model_input(name: str, codes: dict[str, list[int]]) -> str:
+def _model_input(name: str, codes: Codes) -> str:
     value = f"features.{name}"
     if name not in codes:
         return f"least(greatest(double({value}), {_BELOW_ALL}), {_ABOVE_ALL})"
@@ -104,7 +111,7 @@ def _model_input(name: str, codes: dict[str, list[int]]) -> str:
     return f"double(IF({value} IS NULL, {_MISSING_SLOT}, {_RARE_SLOT} + {position}))"
 
 
-def _export(spark: SparkSession, fitted: GBTClassificationModel, version: str, codes: dict[str, list[int]]) -> DataFrame:
+def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: str, codes: Codes) -> DataFrame:
     """Translate MLlib's saved nodes into the conventions of the node table."""
     saved = f"{output_folder(spark)}/boosted_trees"
     fitted.write().save(saved)

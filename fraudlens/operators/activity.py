@@ -75,27 +75,26 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
         raise ValueError("The grain must divide a day")
     day_ticks = DAY // grain
     spans = {name: hours * HOUR // grain for name, hours in HORIZON_HOURS.items()}
-    rows = extend(
-        transactions,
-        _customer=f"IF({COUNTS_FOR_A_CUSTOMER}, customer_id, NULL)",
-        _tick=f"coalesce({period_no('event_created_at_ts', grain)}, 0)",
-        _amount=AMOUNT,
+    rows = transactions.selectExpr(
+        "*",
+        f"IF({COUNTS_FOR_A_CUSTOMER}, customer_id, NULL) AS _customer",
+        f"coalesce({period_no('event_created_at_ts', grain)}, 0) AS _tick",
+        f"pmod(_tick, {day_ticks}L) AS _time_of_day",
     )
-    derived = {"_day": floor_div("_tick", day_ticks), "_time_of_day": f"pmod(_tick, {day_ticks}L)", "_scale": _MAGNITUDE}
+    derived = (f"{AMOUNT} AS _amount", f"{_MAGNITUDE} AS _scale", f"{floor_div('_tick', day_ticks)} AS _day")
 
-    shape = summarize(extend(rows, **derived), ["_day", "_scale"], size="count(*)")
+    shape = summarize(rows.selectExpr(*derived), ["_day", "_scale"], size="count(*)")
     row_count, most_days, scales = shape.selectExpr("sum(size)", "count(*)", "collect_set(_scale)").first()
     scales = sorted(scales) or [0]
     ties = ["event_created_at_ts", "event_id"]
-    cuts = find_cuts(extend(rows, **derived), ["_customer"], ["_time_of_day", *ties], row_count or 0)
-    cuts = _isolate_cut_times(cuts)
+    cuts = _isolate_cut_times(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count or 0))
 
     parts = {
         f"_part{i}": f"CAST(IF(_scale = {scale}, _amount / 1e{12 * scale}, NULL) AS decimal(38, 17))"
         for i, scale in enumerate(scales)
     }
     measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)", **parts}
-    rows = extend(cuts.assign(extend(rows.dropDuplicates(["event_id"]), **derived)), **measures)
+    rows = extend(cuts.gather_distinct(rows).selectExpr("*", *derived), **measures)
     own = _window_sums(["_customer", BLOCK], ties, measures, spans)
     summed = extend(rows, **own)
 

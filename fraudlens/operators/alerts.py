@@ -9,6 +9,7 @@ from fraudlens.functions import json_fields
 from fraudlens.functions.clock import SECOND, truncate
 from fraudlens.functions.literals import double_literal, text_literal
 from fraudlens.functions.text import fixed_point_text
+from fraudlens.operators.bodies import open_bodies, token_column
 from fraudlens.operators.ordered import accumulate
 
 ALERT_THRESHOLD = 0.7
@@ -30,7 +31,7 @@ FIELD_TITLES = {
     "model_version": "Model Version",
 }
 
-_TOKENS = {key: json_fields.token("_json", key) for key in FIELD_TITLES}
+_TOKENS = {key: token_column(key) for key in FIELD_TITLES}
 
 
 def flagged_messages(scored: DataFrame, key: str, time: str, body: Sequence[str], producer: str) -> DataFrame:
@@ -59,11 +60,9 @@ def first_records(records: DataFrame, order: Sequence[str] = ("received_at", "ba
 
 def parse(messages: DataFrame) -> DataFrame:
     """Add ``parsed`` and the body's probability, amount, customer, location and version where their JSON type is right."""
-    opened = extend_once(messages, _json=json_fields.parse_object("body", FIELD_TITLES))
-    parsed = json_fields.is_object("_json")
     values = {key: json_fields.as_number(_TOKENS[key]) for key in ("fraud_probability", "transaction_value")}
     values |= {key: json_fields.as_string(_TOKENS[key]) for key in ("customer_id", "location", "model_version")}
-    return extend_once(opened, parsed=parsed, **{key: f"IF({parsed}, {value}, NULL)" for key, value in values.items()})
+    return extend(open_bodies(messages, FIELD_TITLES), **values)
 
 
 def judge(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -73,17 +72,16 @@ def judge(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """
     outcome = f"""CASE
         WHEN NOT parsed THEN 'failed'
-        WHEN {_TOKENS["fraud_probability"]} IS NULL THEN 'suppressed'
-        WHEN fraud_probability IS NULL THEN 'failed'
+        WHEN fraud_probability IS NULL THEN IF({json_fields.has_key("body", "fraud_probability")}, 'failed', 'suppressed')
         WHEN fraud_probability < {double_literal(threshold)} THEN 'suppressed'
-        WHEN transaction_value IS NULL AND {json_fields.has_value(_TOKENS["transaction_value"])} THEN 'failed'
+        WHEN transaction_value IS NULL AND {_TOKENS["transaction_value"]} IS NOT NULL THEN 'failed'
         ELSE 'alert' END"""
-    return extend(parse(messages), outcome=outcome).withColumnRenamed("_json", "content")
+    return extend_once(parse(messages), outcome=outcome)
 
 
 def render(judged: DataFrame) -> DataFrame:
     """Keep the alerts and add their ``fields``, ``headline`` and the JSON ``document`` to post."""
-    values = {key: json_fields.as_display(json_fields.token("content", key)) for key in FIELD_TITLES}
+    values = {key: json_fields.as_display(token) for key, token in _TOKENS.items()}
     values["fraud_probability"] = f"concat({fixed_point_text('(fraud_probability * 100)', 1)}, '%')"
     values["transaction_value"] = f"concat('$', {fixed_point_text('transaction_value', 2)})"
     entries = (

@@ -1,11 +1,9 @@
 """What is kept of scoring traffic, and for how long."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from fraudlens.frames import extend
-from fraudlens.functions.clock import instant
 from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import uniform
 
@@ -23,8 +21,3 @@ def sample(rows: DataFrame, key: str, percent: float = 100) -> DataFrame:
     if not 0 <= percent <= 100:
         raise ValueError(f"The percentage to capture must be from 0 to 100, not {percent}")
     return rows.where(f"{uniform(key, 0, 'capture')} < {double_literal(percent / 100)}")
-
-
-def with_expiry(records: DataFrame, time: str, lifetime: timedelta, as_of: datetime) -> DataFrame:
-    """Keep the records that existed at ``as_of``, and add whether they had ``expired`` by then."""
-    return extend(records.where(f"{time} <= {instant(as_of)}"), expired=f"{time} <= {instant(as_of - lifetime)}")

@@ -14,9 +14,7 @@ from fraudlens.schemas import DEMOGRAPHICS, INTEGER_FIELDS
 
 CHANGE_ORDER = ("change_ts", "change_seq")
 CHANGE = f"struct({', '.join([*CHANGE_ORDER, *DEMOGRAPHICS])})"
-SNAPSHOT_SCHEMA = "customer_id string, change_seq bigint, change_ts timestamp, " + ", ".join(
-    f"{field} string" for field in DEMOGRAPHICS
-)
+SNAPSHOT_COLUMNS = ("customer_id", "change_seq", "change_ts", *DEMOGRAPHICS)
 
 
 def from_attribute_map(changes: DataFrame, column: str) -> DataFrame:
@@ -33,8 +31,7 @@ def coerce(changes: DataFrame) -> DataFrame:
 
 def snapshot(changes: DataFrame) -> DataFrame:
     """Every customer's newest change."""
-    rows = changes.selectExpr("customer_id", "change_seq", "change_ts", *DEMOGRAPHICS)
-    return newest(rows, ["customer_id"], CHANGE_ORDER)
+    return newest(changes.selectExpr(*SNAPSHOT_COLUMNS), ["customer_id"], CHANGE_ORDER)
 
 
 def enrich_current(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -47,19 +44,24 @@ def enrich_as_of(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each distinct transaction the change in force at its event time, or at its arrival if it has none."""
     timed = extend(transactions, _time="coalesce(event_created_at_ts, arrived_at)")
     cuts = find_cuts(timed, ["customer_id"], ["_time", "event_id"])
-    return _carry_forward(timed.dropDuplicates(["event_id"]), extend(changes, _time="change_ts"), cuts).drop("_time")
+    timeline = cuts.gather_distinct(_timeline(timed, changes, "change_ts AS _time"), "change_seq")
+    return _carry_forward(timeline, cuts, transactions.columns)
 
 
 def enrich_on_arrival(events: DataFrame, changes: DataFrame, cuts: Cuts) -> DataFrame:
     """Give each event the newest change that arrived no later than it did. ``cuts`` follow the order of arrival."""
-    return _carry_forward(events, changes, cuts)
+    return _carry_forward(_timeline(events, changes, "arrived_at"), cuts, events.columns)
 
 
-def _carry_forward(events: DataFrame, changes: DataFrame, cuts: Cuts) -> DataFrame:
-    """Merge both inputs into one timeline per customer, so that no event is ever paired with several changes.
+def _timeline(events: DataFrame, changes: DataFrame, change_time: str) -> DataFrame:
+    """Merge both inputs, so that no event is ever paired with several changes.
 
     Changes have no event id and therefore sort before the events of the same instant.
     """
-    timeline = stack(events, changes.selectExpr("customer_id", cuts.order[0], f"{CHANGE} AS _change"))
-    carried = running(timeline, cuts, maxima={"_current": "_change"}).where("event_id IS NOT NULL")
-    return carried.selectExpr(*events.columns, *(f"_current.{field}" for field in ("change_seq", *DEMOGRAPHICS)))
+    return stack(events, changes.selectExpr("customer_id", change_time, "change_seq", f"{CHANGE} AS _change"))
+
+
+def _carry_forward(timeline: DataFrame, cuts: Cuts, columns: list[str]) -> DataFrame:
+    carried = running(timeline, cuts, maxima={"_current": "_change"}, contributing="change_seq IS NOT NULL")
+    current = (f"_current.{field}" for field in ("change_seq", *DEMOGRAPHICS))
+    return carried.where("event_id IS NOT NULL").selectExpr(*columns, *current)

@@ -33,12 +33,13 @@ def running(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     totals: Mapping[str, str] | None = None,
+    contributing: str = "true",
 ) -> DataFrame:
     """Add aggregates along the groups and order of ``cuts``, each given as ``{new column: expression}``.
 
     ``sums`` and ``maxima`` run up to and including each row; ``totals`` sum the whole group. Hot groups are windowed
     block by block, and each block is handed what the group's other blocks add. That is one row per block, so it is
-    broadcast.
+    broadcast. If only some rows have values, naming them in ``contributing`` spares the others a second scan.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
@@ -54,10 +55,8 @@ def running(
         return extend(rows, **windows(cuts.keys, cuts.order, values, SO_FAR))
 
     rows = cuts.assign(rows)
-    contributions = (
-        rows.where(" OR ".join(f"({value}) IS NOT NULL" for value in values.values()))
-        .where(f"{BLOCK} IS NOT NULL")
-        .selectExpr(*cuts.keys, BLOCK, *(f"{value} AS {name}" for name, value in values.items()))
+    contributions = rows.where(f"{BLOCK} IS NOT NULL AND {contributing}").selectExpr(
+        *cuts.keys, BLOCK, *(f"{value} AS {name}" for name, value in values.items())
     )
     per_block = summarize(
         stack(contributions, cuts.blocks(rows.sparkSession)),

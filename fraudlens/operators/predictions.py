@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.frames import extend, materialize, summarize
-from fraudlens.functions.clock import DAY, day_date, instant, period_no, week_start
+from fraudlens.functions.clock import DAY, day_date, instant, period_no, utc_date, week_start
+from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import compare_ratios, is_probability
 from fraudlens.operators.drift import psi_term
 from fraudlens.operators.evaluation import SCORE_BUCKET
@@ -61,6 +62,24 @@ def rolling_mean(scores: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def mean_shift_runs(scores: DataFrame, baseline_end: datetime, tolerance: float, days: int) -> DataFrame:
+    """For every day from ``baseline_end`` on, how long the 7-day mean score has been far from the mean before then.
+
+    ``tolerance`` is a share of that baseline mean. A shift is ``sustained`` once it has lasted more than ``days``.
+    """
+    baseline = scores.where(f"captured_at < {instant(baseline_end)}").selectExpr("avg(fraud_probability)")
+    means = rolling_mean(scores).where(f"capture_date >= {utc_date(instant(baseline_end))}")
+    series = Series(extend(means, period="unix_date(capture_date)").withColumn("baseline_mean", baseline.scalar()))
+    return series.with_run_length(f"abs(mean_7d - baseline_mean) > {double_literal(tolerance)} * baseline_mean").selectExpr(
+        "capture_date",
+        "mean_7d",
+        "baseline_mean",
+        "run_length > 0 AS shifted",
+        "int(run_length) AS run_days",
+        f"run_length > {days} AS sustained",
+    )
+
+
 def score_histograms(scores: DataFrame, baseline_end: datetime) -> DataFrame:
     """Each later week's ten score buckets beside those of the scores from before ``baseline_end``."""
     week = f"IF(captured_at >= {instant(baseline_end)}, {week_start('captured_at')}, NULL) AS week_start"

@@ -15,7 +15,8 @@ from fraudlens.functions.numbers import is_probability
 from fraudlens.functions.text import fraction_text
 from fraudlens.models.ensemble import Model, add_up, feature_matrix
 from fraudlens.operators.skew import count_at_most
-from fraudlens.schemas import FEATURES
+from fraudlens.operators.validation import VALID
+from fraudlens.schemas import FEATURES, RESPONSE_FIELDS
 
 FRAUD_THRESHOLD = 0.5
 UNKNOWN_VERSION = "unknown"
@@ -24,9 +25,13 @@ MAX_DEPLOYMENTS = 10_000
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
-def encode(requests: DataFrame, location: str | None = None) -> DataFrame:
-    """Add the ``features`` struct. Nothing is rejected: what cannot be read is missing."""
-    return extend(requests, features=encoding.features(dict(requests.dtypes), location))
+def encode(requests: DataFrame, location: str | None = None, *, strict: bool = False) -> DataFrame:
+    """Add the ``features`` struct. What cannot be read is missing, unless ``strict`` makes an unknown category fail."""
+    features = encoding.features(dict(requests.dtypes), location)
+    if strict:
+        for field in encoding.CATEGORY_CODES:
+            features = f"IF({encoding.is_unknown_category(field)}, raise_error('Unknown {field}: ' || {field}), {features})"
+    return extend(requests, features=features)
 
 
 def probability(margin: str) -> str:
@@ -68,6 +73,12 @@ def score(encoded: DataFrame, model: Model, threshold: float = FRAUD_THRESHOLD)
     return _respond(scored, threshold, model.version)
 
 
+def score_valid(encoded: DataFrame, model: Model, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
+    """As :func:`score` for checked rows. Invalid ones are kept, with a null response."""
+    scored = score(encoded, model, threshold)
+    return extend(scored, **{field: f"IF({VALID}, {field}, NULL)" for field in RESPONSE_FIELDS})
+
+
 def score_with(
     encoded: DataFrame, predictor: Predictor, threshold: float = FRAUD_THRESHOLD, version: str = UNKNOWN_VERSION
 ) -> DataFrame:

@@ -45,13 +45,31 @@ class Cuts:
         A block belongs to one group, and a group's blocks rise with its order. The first has an odd number; those that
         start at a cut have the even numbers after it.
         """
+        if BLOCK in rows.columns:
+            return rows
         if not self.points:
             return extend(rows, **{BLOCK: "int(NULL)"})
-        point = f"struct({', '.join([*self.keys, *self.order])})"
-        searched = extend_once(rows, _passed=count_at_most(self._array(), len(self.points), point))
-        before, after = (self._in_group(f"get({self._array()}, _passed - {back})") for back in (1, 0))
-        block = f"CASE WHEN {before} THEN 2 * _passed WHEN {after} THEN 2 * _passed + 1 END"
-        return extend(searched, **{BLOCK: block}).drop("_passed")
+        # A binary search with one column per step, so that it stays inside whole-stage code generation.
+        steps, passed = {"_cuts": self._array(), "_point": f"struct({', '.join([*self.keys, *self.order])})"}, "0"
+        for stride in _strides(len(self.points)):
+            steps[f"_passed{stride}"] = f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _point, {stride}, 0)"
+            passed = f"_passed{stride}"
+        searched = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+        before, after = (self._in_group(f"get(_cuts, {passed} - {back})") for back in (1, 0))
+        block = f"CASE WHEN {before} THEN 2 * {passed} WHEN {after} THEN 2 * {passed} + 1 END"
+        return extend_once(searched, **{BLOCK: block}).drop(*steps)
+
+    def gather_distinct(self, rows: DataFrame, *other_ids: str) -> DataFrame:
+        """Assign blocks, bring each block together and drop copies, all in the one shuffle that windows need anyway.
+
+        Copies are rows that agree in the keys, the order and ``other_ids``. A cut that occurs twice shows that the copies
+        of one record would fill a block, and only then are they collapsed by a shuffle of their own first.
+        """
+        identity = [*self.order, *other_ids]
+        if len({json.dumps(point) for point in self.points}) < len(self.points):
+            rows = rows.dropDuplicates([*self.keys, *identity])
+        group = [*self.keys, BLOCK] if self.points else list(self.keys)
+        return self.assign(rows).repartition(*group).dropDuplicates([*group, *identity])
 
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""
@@ -68,9 +86,13 @@ class Cuts:
         return " AND ".join([f"{point} IS NOT NULL", *(f"{point}.{key} <=> {key}" for key in self.keys)])
 
 
+def _strides(size: int) -> list[int]:
+    return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
+
+
 def count_at_most(ascending: str, size: int, value: str, *, strict: bool = False) -> str:
     """How many of the ``size`` elements of a sorted array are at most ``value``, or below it, by binary search."""
-    steps = ", ".join(str(2**bit) for bit in reversed(range(max(size, 1).bit_length())))
+    steps = ", ".join(map(str, _strides(size)))
     advance = f"IF(get({ascending}, found + step - 1) {'<' if strict else '<='} {value}, found + step, found)"
     return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 

@@ -4,6 +4,8 @@ The request checks add ``request``, a struct of the ten typed fields, and ``erro
 joined by commas. A row is valid exactly when ``errors`` is empty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fraudlens.frames import extend, extend_once
@@ -13,6 +15,7 @@ from fraudlens.functions.encoding import CATEGORY_CODES, number
 from fraudlens.functions.literals import text_literal
 from fraudlens.functions.numbers import is_probability
 from fraudlens.functions.text import decimal_text, failing_names, integer_text
+from fraudlens.operators.bodies import open_bodies, token_column
 from fraudlens.schemas import NUMERIC_FIELDS, REQUEST_FIELDS
 
 VALID = "errors = ''"
@@ -45,7 +48,7 @@ def check_fields(rows: DataFrame) -> DataFrame:
 
 def check_bodies(rows: DataFrame) -> DataFrame:
     """Check rows that hold a request as JSON text in ``body``. The error of anything but an object is ``body``."""
-    tokens = {field: json_fields.token("_json", field) for field in REQUEST_FIELDS}
+    tokens = {field: token_column(field) for field in REQUEST_FIELDS}
     typed = {field: json_fields.as_string(token) for field, token in tokens.items()}
     for field in ("age", "tenure_months"):
         quoted = integer_text(typed[field], zero_fraction=True)
@@ -53,9 +56,23 @@ def check_bodies(rows: DataFrame) -> DataFrame:
     for field, read_text in (("event_created_at_ts", iso_epoch_seconds), ("transaction_value", decimal_text)):
         typed[field] = f"coalesce({json_fields.as_number(tokens[field])}, {read_text(typed[field])})"
 
-    parsed = extend_once(rows, _json=json_fields.parse_object("body", REQUEST_FIELDS))
-    checked = _check(parsed, typed, {field: json_fields.has_value(token) for field, token in tokens.items()})
-    return extend(checked, errors=f"IF({json_fields.is_object('_json')}, errors, 'body')").drop("_json")
+    given = {field: f"{token} IS NOT NULL" for field, token in tokens.items()}
+    checked = _check(open_bodies(rows, REQUEST_FIELDS), typed, given)
+    return extend(checked, errors="IF(parsed, errors, 'body')").drop("parsed", *tokens.values())
+
+
+def routed(checked: DataFrame, keep: Sequence[str], raw: Sequence[str]) -> DataFrame:
+    """Shape checked rows so that one write, partitioned by ``outcome``, stores ``valid`` and ``quarantined`` apart.
+
+    All rows get the typed request as columns, and quarantined ones keep their ``raw`` columns in a struct.
+    """
+    return checked.selectExpr(
+        *keep,
+        "request.*",
+        "errors",
+        f"IF({VALID}, NULL, struct({', '.join(raw)})) AS raw",
+        f"IF({VALID}, 'valid', 'quarantined') AS outcome",
+    )
 
 
 def _check(rows: DataFrame, typed: dict[str, str], given: dict[str, str]) -> DataFrame:
@@ -64,4 +81,4 @@ def _check(rows: DataFrame, typed: dict[str, str], given: dict[str, str]) -> Dat
     for field, rule in _BREAKS_RULE.items():
         failures[field] += f" OR request.{field} {rule}"
     request = "named_struct(" + ", ".join(f"'{field}', {value}" for field, value in typed.items()) + ")"
-    return extend(extend_once(rows, request=request), errors=failing_names(failures))
+    return extend_once(extend_once(rows, request=request), errors=failing_names(failures))

@@ -1,13 +1,14 @@
 """Housekeeping of the inference log: archiving, reading ranges, checking responses, audit lines and retention."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import extend, stack, summarize
+from fraudlens.frames import concurrently, extend, stack, summarize
 from fraudlens.functions.clock import instant, utc_date
 from fraudlens.operators.alerts import first_records, open_batches
-from fraudlens.operators.capture import LIFETIMES, with_expiry
+from fraudlens.operators.capture import LIFETIMES
 from fraudlens.operators.delivery import delivery_status
 from fraudlens.operators.scoring import audit_lines
 from fraudlens.operators.validation import INVALID, RESPONSE_ERRORS
@@ -81,16 +82,15 @@ def apply_retention(
     def records(store: str, where: str) -> DataFrame:
         return derived[store].where(where) if store in derived else read_records(spark, data_dir, store, where)
 
-    ages = []
-    for store, time in times.items():
-        existed = f"{time} <= {instant(as_of)}"
-        replace_table(records(store, f"{existed} AND {time} > {instant(as_of - LIFETIMES[store])}"), f"{out}/live/{store}")
-        aged = with_expiry(records(store, existed), time, LIFETIMES[store], as_of)
-        ages.append(aged.selectExpr(f"'{store}' AS store", f"{utc_date(time)} AS record_date", "expired"))
-
     log = read_table(spark, data_dir, "inference_log")
     folders = inference_archive("inference_log").expired_folders(log, as_of - LIFETIMES["inference_log"])
-    replace_table(folders, f"{out}/expired_log_folders")
+    outputs, ages = {"expired_log_folders": folders}, []
+    for store, time in times.items():
+        existed, expired = (f"{time} <= {instant(moment)}" for moment in (as_of, as_of - LIFETIMES[store]))
+        outputs[f"live/{store}"] = records(store, f"{existed} AND NOT {expired}")
+        age = (f"'{store}' AS store", f"{utc_date(time)} AS record_date", f"{expired} AS expired")
+        ages.append(records(store, existed).selectExpr(*age))
+    concurrently(spark, *(partial(replace_table, rows, f"{out}/{name}") for name, rows in outputs.items()))
     return summarize(stack(*ages), ["store", "record_date"], live="count_if(NOT expired)", expired="count_if(expired)")
 
 

@@ -71,3 +71,15 @@ def score_distribution(spark: SparkSession, data_dir: str, *, baseline_end: date
 def rolling_score_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fraud probability of each day and of the seven days ending with it."""
     return predictions.rolling_mean(captures(spark, data_dir, HAS_SCORE))
+
+
+def sustained_score_shift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline_end: datetime = datetime(2025, 1, 20),
+    tolerance: float = 0.25,
+    days: int = 14,
+) -> DataFrame:
+    """Alarm when the rolling mean score stays away from its baseline, which can happen well before flags change."""
+    return predictions.mean_shift_runs(captures(spark, data_dir, HAS_SCORE), baseline_end, tolerance, days)

@@ -33,7 +33,7 @@ FROM shares GROUP BY 1, 2
 """
 
 
-def ks_distances(period: str, name: str) -> str:
+def _ks_distances(period: str, name: str) -> str:
     return f"""
 SELECT period AS {name}, feature, CAST(live_count AS BIGINT) AS live_count, CAST(base_count AS BIGINT) AS baseline_count,
        max(abs(live_so_far / nullif(live_count, 0) - base_so_far / nullif(base_count, 0))) AS ks
@@ -46,7 +46,9 @@ GROUP BY ALL
 """
 
 
-WEEKLY_KS_DISTANCES = ks_distances(WEEK_START, "week_start")
+WEEKLY_KS_DISTANCES = _ks_distances(WEEK_START, "week_start")
+
+DAILY_KS_DISTANCES = _ks_distances("CAST(captured_at AS DATE)", "capture_date")
 
 DAILY_FLAG_RATES = f"""
 SELECT CAST(captured_at AS DATE) AS capture_date, count(fraud_flag) AS decided, count(*) FILTER (fraud_flag) AS flagged,
@@ -79,6 +81,17 @@ FROM {_every_day(SCORES)} LEFT JOIN (SELECT CAST(captured_at AS DATE) AS day, fr
 GROUP BY 1
 """
 
+SCORE_SHIFT_RUNS = f"""
+SELECT capture_date, mean_7d, baseline_mean, shifted,
+       CAST(count(*) FILTER (shifted) OVER (PARTITION BY calm_days ORDER BY capture_date) AS INT) AS run_days,
+       run_days > 14 AS sustained
+FROM (SELECT *, coalesce(abs(mean_7d - baseline_mean) > 0.25 * baseline_mean, false) AS shifted,
+             count(*) FILTER (NOT shifted) OVER (ORDER BY capture_date) AS calm_days
+      FROM (SELECT *, (SELECT avg(fraud_probability) FROM {SCORES} WHERE captured_at < TIMESTAMP '2025-01-20')
+                      AS baseline_mean
+            FROM ({ROLLING_SCORE_MEANS}) WHERE capture_date >= DATE '2025-01-20'))
+"""
+
 WEEKLY_SCORE_HISTOGRAMS = f"""
 WITH scores AS (
   SELECT {WEEK_START} AS week_start, captured_at < TIMESTAMP '2025-01-20' AS early, fraud_probability AS p,

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import cached, extend
+from fraudlens.frames import cached, concurrently, extend
 from fraudlens.operators import capture, scoring
-from fraudlens.operators.validation import INVALID, VALID, check_bodies
+from fraudlens.operators.validation import INVALID, VALID, check_bodies, routed
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
 from fraudlens.schemas import RESPONSE_FIELDS, TABLES
 from fraudlens.session import output_folder
@@ -21,14 +21,10 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Split raw requests into typed ``valid_requests`` and ``rejected_requests``, and say which fields of each fail."""
-    out = output_folder(spark, out)
-    with cached(_checked(spark, data_dir)) as checked:
-        valid = replace_table(checked.where(VALID).selectExpr("request_id", "received_at", "request.*"), f"{out}/valid_requests")
-        rejected = _quarantine(checked, out)
-    return valid.selectExpr("request_id", "true AS valid", "'' AS errors").unionByName(
-        rejected.selectExpr("request_id", "false AS valid", "errors")
-    )
+    """Say which fields of each raw request fail, storing valid and quarantined ones apart in ``checked_requests``."""
+    checked = routed(_checked(spark, data_dir), ["request_id", "received_at"], ["body"])
+    stored = replace_table(checked, f"{output_folder(spark, out)}/checked_requests", "outcome")
+    return stored.selectExpr("request_id", f"{VALID} AS valid", "errors")
 
 
 def score_request_bodies(
@@ -48,18 +44,19 @@ def score_request_bodies(
     """
     model, out = chosen_model(spark, data_dir, models, model_version), output_folder(spark, out)
     requests = _checked(spark, data_dir).selectExpr("request_id", "received_at", "body", "errors", "request.*")
-    answers = extend(
-        scoring.score(scoring.encode(requests), model, threshold),
-        status=f"IF({VALID}, 200, 422)",
-        **{field: f"IF({VALID}, {field}, NULL)" for field in ("customer_id", *RESPONSE_FIELDS)},
-    )
+    scored = scoring.score_valid(scoring.encode(requests), model, threshold)
+    answers = extend(scored, status=f"IF({VALID}, 200, 422)", customer_id=f"IF({VALID}, customer_id, NULL)")
     response = ("request_id", "status", "customer_id", *RESPONSE_FIELDS)
+    log = TimedTable(f"{out}/capture", CAPTURE_SCHEMA, "request_id", "received_at")
     with cached(answers.selectExpr(*response, "received_at", "body", "errors")) as answered:
-        responses = replace_table(answered.selectExpr(*response), f"{out}/responses")
-        _quarantine(answered, out)
-        scoring.audit_lines(answered).selectExpr("line").write.mode("overwrite").text(f"{out}/audit_lines")
-        captured = capture.sample(answered, "request_id", capture_percent)
-        TimedTable(f"{out}/capture", CAPTURE_SCHEMA, "request_id", "received_at").append(captured)
+        rejected = answered.where(INVALID).selectExpr("request_id", "received_at", "body", "errors")
+        responses, *_ = concurrently(
+            spark,
+            lambda: replace_table(answered.selectExpr(*response), f"{out}/responses"),
+            lambda: replace_table(rejected, f"{out}/rejected_requests"),
+            lambda: scoring.audit_lines(answered).selectExpr("line").write.mode("overwrite").text(f"{out}/audit_lines"),
+            lambda: log.append(capture.sample(answered, "request_id", capture_percent)),
+        )
     return responses
 
 
@@ -70,8 +67,3 @@ def sample_capture(spark: SparkSession, data_dir: str, *, percent: float = 20.0)
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_bodies(spread(read_table(spark, data_dir, "scoring_requests")))
-
-
-def _quarantine(checked: DataFrame, out: str) -> DataFrame:
-    rejected = checked.where(INVALID).selectExpr("request_id", "received_at", "body", "errors")
-    return replace_table(rejected, f"{out}/rejected_requests")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import cached
 from fraudlens.functions.json_fields import flat_json
 from fraudlens.functions.literals import double_literal, text_literal
 from fraudlens.models.scorecard import EXAMPLE_SCORECARD
@@ -12,7 +11,7 @@ from fraudlens.operators.activity import trailing_activity
 from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.demographics import enrich_as_of
 from fraudlens.operators.scoring import FRAUD_THRESHOLD, UNKNOWN_VERSION, Predictor
-from fraudlens.operators.validation import INVALID, VALID, check_fields
+from fraudlens.operators.validation import VALID, check_fields, routed
 from fraudlens.plans.inputs import CANDIDATE_VERSION, LIVE_VERSION, chosen_model
 from fraudlens.schemas import ACTIVITY_COLUMNS, REQUEST_FIELDS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
@@ -27,14 +26,9 @@ def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Split enriched transactions into typed ``valid_transactions`` and a ``quarantine`` of raw rows with errors."""
-    out = output_folder(spark, out)
-    with cached(check_fields(_enriched(spark, data_dir))) as checked:
-        valid = replace_table(_requests(checked), f"{out}/valid_transactions")
-        quarantined = _quarantine(checked, out)
-    return valid.selectExpr("event_id", "true AS valid", "'' AS errors").unionByName(
-        quarantined.selectExpr("event_id", "false AS valid", "errors")
-    )
+    """Store valid and quarantined transactions apart in ``checked_transactions``, the latter with their raw values."""
+    stored = replace_table(_routed(spark, data_dir), f"{output_folder(spark, out)}/checked_transactions", "outcome")
+    return stored.selectExpr("event_id", f"{VALID} AS valid", "errors")
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +45,10 @@ def batch_fraud_scoring(
     model_version: str = LIVE_VERSION,
     threshold: float = FRAUD_THRESHOLD,
 ) -> DataFrame:
-    """Backfill ``scored_transactions``, and set invalid ones aside in ``quarantine``. A rerun replaces both."""
-    model, out = chosen_model(spark, data_dir, models, model_version), output_folder(spark, out)
-    with cached(check_fields(_enriched(spark, data_dir))) as checked:
-        scored = scoring.score(scoring.encode(_requests(checked)), model, threshold)
-        stored = replace_table(scored, f"{out}/scored_transactions")
-        _quarantine(checked, out)
+    """Backfill ``scored_transactions``, with the invalid ones quarantined in a folder apart. A rerun replaces both."""
+    model = chosen_model(spark, data_dir, models, model_version)
+    scored = scoring.score_valid(scoring.encode(_routed(spark, data_dir)), model, threshold)
+    stored = replace_table(scored, f"{output_folder(spark, out)}/scored_transactions", "outcome").where("outcome = 'valid'")
     return stored.selectExpr("event_id", "customer_id", *RESPONSE_FIELDS)
 
 
@@ -126,13 +118,10 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_as_of(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "demographic_changes"))
 
 
-def _requests(checked: DataFrame) -> DataFrame:
-    return checked.where(VALID).selectExpr("event_id", "arrived_at", "request.*")
+def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routed(check_fields(_enriched(spark, data_dir)), ["event_id", "arrived_at"], REQUEST_FIELDS)
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.encode(_requests(check_fields(_enriched(spark, data_dir))))
-
-
-def _quarantine(checked: DataFrame, out: str) -> DataFrame:
-    return replace_table(checked.where(INVALID).drop("request"), f"{out}/quarantine")
+    valid = check_fields(_enriched(spark, data_dir)).where(VALID)
+    return scoring.encode(valid.selectExpr("event_id", "arrived_at", "request.*"))

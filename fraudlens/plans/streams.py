@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.functions.clock import during
 from fraudlens.operators.activity import BUCKET_SCHEMA
 from fraudlens.operators.alerts import ALERT_THRESHOLD, FIELD_TITLES
-from fraudlens.operators.demographics import CHANGE_ORDER, SNAPSHOT_SCHEMA
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
 from fraudlens.plans.activity import activity_bootstrap
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
@@ -22,10 +21,10 @@ from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.receiver import FolderReceiver
 from fraudlens.sources.tables import read_table
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
-from fraudlens.streaming import metrics
+from fraudlens.streaming import live_tables
 from fraudlens.streaming.consumer import AlertConsumer
 from fraudlens.streaming.customers import CustomerStream
-from fraudlens.streaming.runtime import start
+from fraudlens.streaming.labels import VERDICT_HOURS, match_verdicts, store_matches
 from fraudlens.streaming.scoring import LiveScoring
 
 BATCHES = 3
@@ -167,36 +166,29 @@ def stream_demographics_upsert(
     spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the stored ``customers`` table current from the change stream. A late older change overwrites nothing."""
-    out = output_folder(spark, out)
-    changes = _landed(spark, data_dir, out, batches, "demographic_changes").stream("demographic_changes")
-    return _merged(changes, out, "customers", SNAPSHOT_SCHEMA, ("customer_id",), CHANGE_ORDER)
+    return _kept_current(live_tables.CUSTOMERS, spark, data_dir, output_folder(spark, out), batches)
 
 
 def stream_prediction_metrics(
     spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep hourly volume, flag rate and mean score per model version current in ``prediction_metrics``."""
-    out = output_folder(spark, out)
-    hours = metrics.prediction_metrics(_landed(spark, data_dir, out, batches, "inference_log").stream("inference_log"))
-    return _merged(hours, out, "prediction_metrics", hours.schema.toDDL(), ("hour_start", "model_version"), ("captures",))
+    return _kept_current(live_tables.PREDICTION_METRICS, spark, data_dir, output_folder(spark, out), batches)
 
 
 def stream_endpoint_metrics(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Keep the scoring service's calls, errors and latency per minute current in ``endpoint_metrics``."""
-    out = output_folder(spark, out)
-    minutes = metrics.endpoint_metrics(_landed(spark, data_dir, out, batches, "endpoint_calls").stream("endpoint_calls"))
-    return _merged(minutes, out, "endpoint_metrics", minutes.schema.toDDL(), ("minute_start",), ("calls",))
+    return _kept_current(live_tables.ENDPOINT_METRICS, spark, data_dir, output_folder(spark, out), batches)
 
 
 def stream_label_join(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, hours: int = 48, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, *, out: str | None = None, hours: int = VERDICT_HOURS, batches: int = BATCHES
 ) -> DataFrame:
     """Match verdicts to scores as they are confirmed, appending each match once to ``label_matches``."""
     out = output_folder(spark, out)
     backlog = _landed(spark, data_dir, out, batches, "inference_log", "ground_truth")
-    matches = metrics.match_verdicts(backlog.stream("inference_log"), backlog.stream("ground_truth"), hours)
-    writer = matches.writeStream.format("parquet").option("path", f"{out}/label_matches")
-    start(spark, writer, f"{out}/checkpoints/label_matches", None).awaitTermination()
+    matches = match_verdicts(backlog.stream("inference_log"), backlog.stream("ground_truth"), hours)
+    store_matches(matches, out, None).awaitTermination()
     return spark.read.schema(matches.schema).parquet(f"{out}/label_matches")
 
 
@@ -222,7 +214,6 @@ def _resolved(customers: CustomerStream, out: str, name: str, columns: str) -> D
     return table.read(customers.transactions.sparkSession).drop("arrived_at", *BY_DAY)
 
 
-def _merged(stream: DataFrame, out: str, name: str, schema: str, keys: tuple, order: tuple) -> DataFrame:
-    table = KeyedTable(f"{out}/{name}", schema, keys, order)
-    metrics.keep_merged(stream, table, f"{out}/checkpoints/{name}", None).awaitTermination()
-    return table.read(stream.sparkSession)
+def _kept_current(live: live_tables.LiveTable, spark: SparkSession, data_dir: str, out: str, batches: int) -> DataFrame:
+    live.start(_landed(spark, data_dir, out, batches, live.source).stream(live.source), out, None).awaitTermination()
+    return live.table(spark, out).read(spark)

@@ -33,7 +33,8 @@ def prepare_training_table(spark: SparkSession, data_dir: str, *, out: str | Non
     """
     kinds = {name: "nominal" if name in CATEGORICAL_FEATURES else "numeric" for name in FEATURES}
     features = (F.col(f"features.{name}").alias(name, metadata={"ml_attr": {"type": kinds[name]}}) for name in FEATURES)
-    return _sorted_out(spark, data_dir, output_folder(spark, out)).select("example_id", *features, "label")
+    usable = _sorted_out(read_table(spark, data_dir, "training_export"), output_folder(spark, out))
+    return usable.select("example_id", *features, "label")
 
 
 def rule_labels(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -98,15 +99,20 @@ def train_fraud_model(
     model_version: str | None = None,
     trees: int = Boosting.trees,
     seed: int = SEED,
+    label_by_rule: bool = False,
 ) -> DataFrame:
     """Train on 80% of the export, add the model to the store in ``models``, and score every example with it.
 
-    The held-out AUC after each tree is stored with the version as ``auc_by_round``, and the last is logged.
+    The held-out AUC after each tree is stored with the version as ``auc_by_round``, and the last is logged. Where
+    no verdicts exist yet, ``label_by_rule`` trains a stand-in model on the labels of the risk heuristic.
     """
     out = output_folder(spark, out)
     store = ModelStore(f"{out}/models")
     version = _new_version(spark, store, model_version)
-    split = materialize(examples.with_stratified_split(_sorted_out(spark, data_dir, out), seed=seed))
+    export = read_table(spark, data_dir, "training_export")
+    if label_by_rule:
+        export = extend(examples.label_by_rule(export, "example_id", seed), label="rule_label")
+    split = materialize(examples.with_stratified_split(_sorted_out(export, out), seed=seed))
     scored = _train_and_score(split, store, version, Boosting(trees=trees, seed=seed))
     return scored.selectExpr("example_id", "label", "split", "fraud_probability")
 
@@ -148,8 +154,7 @@ def retrain_on_recent_labels(
     return scored.selectExpr("example_id AS inference_id", "label", "split", "fraud_probability")
 
 
-def _sorted_out(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    export = read_table(spark, data_dir, "training_export")
+def _sorted_out(export: DataFrame, out: str) -> DataFrame:
     replace_table(examples.rejected_examples(export), f"{out}/rejected_examples")
     return examples.usable_examples(export)
 

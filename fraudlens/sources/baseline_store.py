@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.frames import concurrently
 from fraudlens.operators import baseline
 from fraudlens.sources.reports import replace_table
 
@@ -26,8 +27,11 @@ class BaselineStore:
 
     def write(self, export: DataFrame, *parts: str) -> None:
         """Derive the named parts, or all, from raw training rows."""
-        for part in parts or PARTS:
+
+        def store(part: str) -> None:
             replace_table(PARTS[part](export), f"{self.path}/{part}")
 
+        concurrently(export.sparkSession, *(partial(store, part) for part in parts or PARTS))
+
     def read(self, spark: SparkSession, part: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{part}")

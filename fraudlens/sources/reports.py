@@ -7,9 +7,9 @@ from fraudlens.functions.clock import utc_date
 from fraudlens.sources.files import Folder
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows in place of an earlier run's, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Store the rows in place of an earlier run's, and return them as read back. A ``partition`` column comes last."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

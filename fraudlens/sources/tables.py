@@ -25,8 +25,8 @@ def read_records(spark: SparkSession, data_dir: str, name: str, where: str = "tr
 
 
 def read_stream(spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options: str) -> DataFrame:
-    """Follow a folder in which files of the named table keep landing."""
-    return spark.readStream.format(file_format).schema(TABLES[name]).options(**options).load(path)
+    """Follow a folder in which files of the named table keep landing, at any depth."""
+    return spark.readStream.load(path, file_format, TABLES[name], recursiveFileLookup=True, **options)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from fraudlens.sources.files import Folder
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
 from fraudlens.streaming.runtime import drop_redeliveries, start
 
+POLL_INTERVAL = "5 seconds"
 RECEIVE_SCHEMA = (
     "message_id string, identified boolean, receive_no int, handled_at timestamp, result string, posted boolean, "
     "http_status int, error string"
@@ -46,7 +47,7 @@ class AlertConsumer:
         schema = "message_id string, handled_at timestamp, body string, http_status int, error string"
         return TimedTable(f"{self.path}/dead_letters", schema, "message_id", "handled_at", BY_DAY)
 
-    def start(self, messages: DataFrame, order: Sequence[str], interval: str = "5 seconds") -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, order: Sequence[str], interval: str = POLL_INTERVAL) -> list[StreamingQuery]:
         """Deliver continuously. Of several records of a message, the first by ``order`` counts."""
         return list(self._queries(messages, order, interval))
 

@@ -1,5 +1,6 @@
 """Starting streaming queries, and the steps that all at-least-once streams share."""
 
+import threading
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,6 +33,7 @@ _LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_starting = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -43,15 +45,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     if Folder(spark, checkpoint).uri().startswith("file:"):
         defaults |= _LOCAL_DISK_SETTINGS
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def drop_redeliveries(stream: DataFrame, key: str, window: str = REDELIVERY_WINDOW) -> DataFrame:

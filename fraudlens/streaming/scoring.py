@@ -11,8 +11,8 @@ from fraudlens.functions.clock import during
 from fraudlens.models.ensemble import Model
 from fraudlens.operators.alerts import flagged_messages
 from fraudlens.operators.demographics import coerce
-from fraudlens.operators.scoring import FRAUD_THRESHOLD, encode, score
-from fraudlens.operators.validation import INVALID, VALID, check_fields
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, encode, score_valid
+from fraudlens.operators.validation import INVALID, check_fields
 from fraudlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, DEMOGRAPHICS, REQUEST_FIELDS, RESPONSE_FIELDS, TABLES
 from fraudlens.sources.timed_table import BY_DAY, TimedTable, alert_queue
 from fraudlens.streaming.customers import CustomerStream
@@ -61,8 +61,7 @@ class LiveScoring:
         """Start or resume. Transactions that arrived before ``emit_from`` build up state and are written nowhere."""
 
         def publish(enriched: DataFrame, span: tuple[int, int]) -> None:
-            scored = score(encode(check_fields(enriched)), model, threshold)
-            with cached(extend(scored, **{field: f"IF({VALID}, {field}, NULL)" for field in RESPONSE_FIELDS})) as answered:
+            with cached(score_valid(encode(check_fields(enriched)), model, threshold)) as answered:
                 records = answered.selectExpr("event_id", "arrived_at", "request.*", *RESPONSE_FIELDS, *ACTIVITY_COLUMNS)
                 messages = flagged_messages(records, "event_id", "arrived_at", SCORED_RECORD, producer)
                 concurrently(

@@ -8,13 +8,14 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudlens.schemas import TABLES
+from fraudlens.schemas import FEATURES, TABLES
 
 START = datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -37,6 +38,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(_arrow(schema, rows), TABLES.get(schema, schema))
 
 
+def feature_frame(spark: SparkSession, features: np.ndarray) -> DataFrame:
+    """A matrix with NaN for missing, as rows of ``id`` and ``features``."""
+    rows = [{name: None if math.isnan(value) else value for name, value in zip(FEATURES, row)} for row in features.tolist()]
+    return frame(spark, f"id int, features struct<{', '.join(f'{name}: float' for name in FEATURES)}>", enumerate(rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fraudlens.frames import extend, summarize
@@ -23,6 +25,8 @@ RETRY_SECONDS = 30
 DEAD_LETTER_DAYS = 14
 SUCCEEDED = "http_status <=> 200"
 
+_ANSWER = pa.schema({"http_status": pa.int32(), "error": pa.string(), "answered_at": pa.timestamp("us", "UTC")})
+
 Sender = Callable[[Mapping[str, Any]], int | None]
 """Posts one alert, given as a mapping with at least ``message_id`` and ``document``, and returns the HTTP status.
 
@@ -32,28 +36,28 @@ is run again posts again, so a receiver that must not show an alert twice should
 
 
 def post(alerts: DataFrame, sender: Sender, senders: int = MAX_SENDERS) -> DataFrame:
-    """Add each alert's ``http_status`` and the ``error`` that the sender raised, if any.
+    """Add each alert's ``http_status``, the ``error`` that the sender raised, if any, and when it was ``answered_at``.
 
     At most ``senders`` posts are under way at once. Every action on the result posts anew, so write it exactly once.
     """
-    schema = StructType([*alerts.schema.toNullable(), *StructType.fromDDL("http_status int, error string")])
+    schema = StructType([*alerts.schema.toNullable(), *from_arrow_schema(_ANSWER)])
     return alerts.repartition(senders).mapInArrow(lambda batches: _post_batches(batches, sender), schema)
 
 
 def _post_batches(batches: Iterator[pa.RecordBatch], sender: Sender) -> Iterator[pa.RecordBatch]:
     with sender if isinstance(sender, AbstractContextManager) else nullcontext():
         for batch in batches:
-            answers = [_post_one(alert, sender) for alert in batch.to_pylist()]
-            answered = batch.append_column("http_status", pa.array([status for status, _ in answers], pa.int32()))
-            yield answered.append_column("error", pa.array([error for _, error in answers], pa.string()))
+            answers = pa.RecordBatch.from_pylist([_post_one(alert, sender) for alert in batch.to_pylist()], _ANSWER)
+            yield pa.record_batch(batch.columns + answers.columns, batch.column_names + answers.column_names)
 
 
-def _post_one(alert: dict, sender: Sender) -> tuple[int | None, str | None]:
+def _post_one(alert: dict, sender: Sender) -> dict:
     try:
         status = sender(alert)
-        return (None if status is None else int(status)), None
+        answer = {"http_status": None if status is None else int(status)}
     except Exception as error:
-        return None, repr(error)
+        answer = {"error": repr(error)}
+    return answer | {"answered_at": datetime.now(UTC)}
 
 
 def delivery_status(

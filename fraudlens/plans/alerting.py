@@ -60,7 +60,7 @@ def handle_alert_batches(
         answered = extend(posted, outcome=f"IF({SUCCEEDED}, 'alert', 'failed')", headline=f"IF({SUCCEEDED}, headline, NULL)")
         outcomes = replace_table(stack(answered, judged.where("outcome <> 'alert'").selectExpr(*record)), f"{out}/outcomes")
     replace_table(alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), outcomes), f"{out}/batch_failures")
-    return outcomes.drop("http_status", "error")
+    return outcomes.selectExpr("batch_id", "record_no", "message_id", "outcome", "headline")
 
 
 def alert_failures(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:

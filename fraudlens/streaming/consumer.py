@@ -116,7 +116,7 @@ class AlertConsumer:
                 "message_id",
                 "identified",
                 "receive_no",
-                "current_timestamp() AS handled_at",
+                "coalesce(answered_at, current_timestamp()) AS handled_at",
                 f"{result} AS result",
                 "outcome = 'alert' AS posted",
                 "http_status",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.functions.clock import HOUR
 from fraudlens.operators.labels import IS_VERDICT
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, REDELIVERY_WINDOW, last_in_task, start
 
@@ -24,10 +25,12 @@ def match_verdicts(
     scores = captures.selectExpr("inference_id", "captured_at", "fraud_probability")
     scores = distinct(scores, "captured_at", ["inference_id", "captured_at"])
     judged = distinct(verdicts.where(IS_VERDICT), "confirmed_at", ["inference_id", "confirmed_at", "label"])
-    in_time = f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours} HOURS"
-    delay = "(unix_micros(confirmed_at) - unix_micros(captured_at)) / 1e6 AS delay_seconds"
-    matches = scores.join(judged, "inference_id").where(in_time)
-    return matches.selectExpr("inference_id", "confirmed_at", "label", "fraud_probability", delay)
+    # Spark reads its state limits from an interval, but adds intervals on the session's wall clock. So that bound has
+    # room for a change to or from summer time, and the exact one is in microseconds.
+    near = f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours + 2} HOURS"
+    delay = "(unix_micros(confirmed_at) - unix_micros(captured_at))"
+    matches = scores.join(judged, "inference_id").where(f"{near} AND {delay} <= {hours * HOUR}")
+    return matches.selectExpr("inference_id", "confirmed_at", "label", "fraud_probability", f"{delay} / 1e6 AS delay_seconds")
 
 
 def store_matches(matches: DataFrame, folder: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:

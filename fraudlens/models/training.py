@@ -18,7 +18,7 @@ _BELOW_ALL, _ABOVE_ALL = "-1e39", "1e39"
 # Category slots: one for a missing value, one shared by rare codes, then one for each common code.
 _MISSING_SLOT, _RARE_SLOT, _FIRST_CODE_SLOT = 0, 1, 2
 # Boosting runs several short Spark jobs per tree, so small partitions would spend their time on scheduling.
-_ROWS_PER_PARTITION = 50_000
+_ROWS_PER_PARTITION = 10_000
 
 Codes = dict[str, list[int]]
 

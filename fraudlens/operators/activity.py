@@ -21,10 +21,6 @@ AMOUNT = finite("transaction_value")
 
 MAX_BROADCAST_CELLS = 500_000
 
-# Amounts are summed as decimals, so that subtracting two running totals is exact. One decimal covers twelve powers of
-# ten (ordinarily 1e-4 to 1e8). Freak amounts get a total of their own and cannot overflow or drown the others.
-_MAGNITUDE = "int(greatest(floor((coalesce(log10(abs(_amount)), 0) + 4) / 12), -25))"
-
 
 def history_as_transactions(user_activity: DataFrame) -> DataFrame:
     """The database export of earlier transactions, with the stream's column names. Its times are UTC."""
@@ -81,18 +77,15 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
         f"coalesce({period_no('event_created_at_ts', grain)}, 0) AS _tick",
         f"pmod(_tick, {day_ticks}L) AS _time_of_day",
     )
-    derived = (f"{AMOUNT} AS _amount", f"{_MAGNITUDE} AS _scale", f"{floor_div('_tick', day_ticks)} AS _day")
+    derived = (f"{AMOUNT} AS _amount", f"{floor_div('_tick', day_ticks)} AS _day")
 
-    shape = summarize(rows.selectExpr(*derived), ["_day", "_scale"], size="count(*)")
-    row_count, most_days, scales = shape.selectExpr("sum(size)", "count(*)", "collect_set(_scale)").first()
-    scales = sorted(scales) or [0]
+    shape = summarize(rows.selectExpr(*derived), ["_day", "floor(log2(abs(_amount))) AS power"], size="count(*)")
+    row_count, day_count, exponents = shape.selectExpr("sum(size)", "count(DISTINCT _day)", "collect_set(power)").first()
+    pieces = _exact_pieces(exponents, row_count or 0)
     ties = ["event_created_at_ts", "event_id"]
     cuts = _isolate_cut_times(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count or 0))
 
-    parts = {
-        f"_part{i}": f"CAST(IF(_scale = {scale}, _amount / 1e{12 * scale}, NULL) AS decimal(38, 17))"
-        for i, scale in enumerate(scales)
-    }
+    parts = {f"_part{i}": piece for i, piece in enumerate(pieces)}
     measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)", **parts}
     rows = extend(cuts.gather_distinct(rows).selectExpr("*", *derived), **measures)
     own = _window_sums(["_customer", BLOCK], ties, measures, spans)
@@ -100,14 +93,14 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
 
     if cuts.points:
         others = _other_blocks(rows, measures, spans)
-        if 2 * len(cuts.points) * most_days <= MAX_BROADCAST_CELLS:
+        if 2 * len(cuts.points) * day_count <= MAX_BROADCAST_CELLS:
             others = F.broadcast(others)
         joined = summed.join(others, ["_customer", BLOCK, "_day"], "left")
         summed = extend(joined, **{column: f"{column} + coalesce(_other{column}, 0)" for column in own})
 
     results = []
     for name in spans:
-        total = " + ".join(f"double(_part{i}_{name}) * 1e{12 * scale}" for i, scale in enumerate(scales))
+        total = " + ".join(f"_part{i}_{name} * {unit}" for i, unit in enumerate(pieces.values()))
         total = f"IF(_customer IS NOT NULL AND _valued_{name} > 0, {total}, NULL)"
         results += [
             f"IF(_customer IS NOT NULL, _count_{name}, NULL) AS tx_count_{name}",
@@ -117,6 +110,19 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     return summed.selectExpr(*transactions.columns, *results)
 
 
+def _exact_pieces(exponents: list[int], row_count: int) -> dict[str, str]:
+    """Slice ``_amount`` into whole numbers of bits, as ``{piece: what one unit of it is worth}``, largest first.
+
+    Running totals of doubles would let one freak amount drown everything after it. Totals of these pieces are exact and
+    cannot overflow. Only the bits that amounts with the given binary ``exponents`` can have need a piece.
+    """
+    width = 62 - row_count.bit_length()
+    bits = {bit for exponent in exponents or [0] for bit in range(max(exponent - 54, -1074), min(exponent + 2, 1024))}
+    lowest = min(bits)
+    starts = sorted({bit - (bit - lowest) % width for bit in bits}, reverse=True)
+    return {f"bigint(_amount % pow(2, {low + width}) / pow(2, {low}))": f"pow(2, {low})" for low in starts}
+
+
 def _isolate_cut_times(cuts: Cuts) -> Cuts:
     """Also cut just before and after each time of day that is cut, as transactions of one tick expire together."""
     cut_times = {(point.get("_customer"), point["_time_of_day"] + after) for point in cuts.points for after in (0, 1)}

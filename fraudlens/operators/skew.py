@@ -55,7 +55,7 @@ class Cuts:
             steps[f"_passed{stride}"] = f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _point, {stride}, 0)"
             passed = f"_passed{stride}"
         searched = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
-        before, after = (self._in_group(f"get(_cuts, {passed} - {back})") for back in (1, 0))
+        before, after = (_same_keys(self.keys, "", f"get(_cuts, {passed} - {back})") for back in (1, 0))
         block = f"CASE WHEN {before} THEN 2 * {passed} WHEN {after} THEN 2 * {passed} + 1 END"
         return extend_once(searched, **{BLOCK: block}).drop(*steps)
 
@@ -74,7 +74,7 @@ class Cuts:
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""
         cuts = spark.sql(f"SELECT pos, col.* FROM posexplode({self._array()})")
-        follows_cut = self._in_group(f"get({self._array()}, pos - 1)")
+        follows_cut = _same_keys(self.keys, "", f"get({self._array()}, pos - 1)")
         numbers = f"IF({follows_cut}, array(2 * pos + 2), array(2 * pos + 1, 2 * pos + 2))"
         return cuts.selectExpr(*self.keys, f"explode({numbers}) AS {BLOCK}")
 
@@ -82,8 +82,9 @@ class Cuts:
         points = text_literal(json.dumps(self.points))
         return f"sort_array(from_json({points}, 'array<{self.point_type}>', {_JSON_OPTIONS}))"
 
-    def _in_group(self, point: str) -> str:
-        return " AND ".join([f"{point} IS NOT NULL", *(f"{point}.{key} <=> {key}" for key in self.keys)])
+
+def _same_keys(keys: Sequence[str], prefix: str, point: str) -> str:
+    return " AND ".join([f"{point} IS NOT NULL", *(f"{point}.{key} <=> {prefix}{key}" for key in keys)])
 
 
 def _strides(size: int) -> list[int]:
@@ -109,8 +110,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
 
     points = rows.selectExpr(f"struct({', '.join([*keys, *order])}) AS point")
     sample = points.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0)
-    earlier = f"get(points, i - {SAMPLES_PER_BLOCK // 2})"
-    is_cut = " AND ".join([f"i > 0 AND i % {SAMPLES_PER_BLOCK} = 0", *(f"p.{k} <=> {earlier}.{k}" for k in keys)])
+    # Cut at even steps through the sorted sample, but only in groups that reach on to a neighbouring step.
+    reaches = (_same_keys(keys, "p.", f"get(points, i {side} {SAMPLES_PER_BLOCK})") for side in "-+")
+    is_cut = f"i > 0 AND i % {SAMPLES_PER_BLOCK} = 0 AND ({' OR '.join(reaches)})"
     chosen = (
         sample.selectExpr("sort_array(collect_list(point)) AS points")
         .selectExpr(f"to_json(filter(points, (p, i) -> {is_cut}), {_JSON_OPTIONS})")

@@ -22,9 +22,9 @@ from fraudlens.sources.tables import read_table
 def build_monitor_baseline(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the training export's statistics and constraints in ``baseline``, and return one summary row per feature."""
     store = BaselineStore(f"{output_folder(spark, out)}/baseline")
-    store.write(read_table(spark, data_dir, "training_export"))
-    distinct = summarize(store.read(spark, "categories"), ["feature"], _values="count(value)")
-    profile = store.read(spark, "profile").drop("examples")
+    profile, categories, *_ = store.write(read_table(spark, data_dir, "training_export"))
+    distinct = summarize(categories, ["feature"], _values="count(value)")
+    profile = profile.drop("examples")
     return profile.join(F.broadcast(distinct), "feature", "left").selectExpr(
         *profile.columns, "IF(data_type = 'string', coalesce(_values, 0), NULL) AS distinct_values"
     )

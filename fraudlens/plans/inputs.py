@@ -23,10 +23,9 @@ def chosen_model(spark: SparkSession, data_dir: str, models: str | None, version
 
 def chosen_baseline(spark: SparkSession, data_dir: str, baseline: str | None, *parts: str) -> list[DataFrame]:
     """Parts of the baseline stored at ``baseline``. Without one, they are first built from the training export."""
-    store = BaselineStore(baseline or output_folder(spark))
-    if baseline is None:
-        store.write(read_table(spark, data_dir, "training_export"), *parts)
-    return [store.read(spark, part) for part in parts]
+    if baseline:
+        return [BaselineStore(baseline).read(spark, part) for part in parts]
+    return BaselineStore(output_folder(spark)).write(read_table(spark, data_dir, "training_export"), *parts)
 
 
 def captures(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:

@@ -3,7 +3,7 @@
 from fraudlens.plans.activity_sql import HAS_ACTIVITY, activity_columns
 from fraudlens.plans.alerting_sql import AMOUNT_TEXT, HEADLINE_TEXT
 from fraudlens.plans.customers_sql import enriched, newest_changes
-from fraudlens.plans.inputs_sql import CALLS, CAPTURES, DEMOGRAPHICS, TRANSACTIONS, VERDICTS
+from fraudlens.plans.inputs_sql import CALLS, CAPTURES, DEMOGRAPHICS, TRANSACTIONS, VERDICTS, finite
 from fraudlens.plans.scoring_sql import scored_records
 
 
@@ -50,7 +50,8 @@ SELECT event_id, {HEADLINE_TEXT} AS headline,
        CAST(3 + list_count([{AMOUNT_TEXT}, CAST(age AS VARCHAR), gender, location, channel_type, subscription_type,
                             income_bracket]) AS INT) AS field_count,
        {AMOUNT_TEXT} AS amount_text, customer_id AS customer_text, CAST(age AS VARCHAR) AS age_text
-FROM ({LIVE_SCORES}) WHERE fraud_probability >= 0.7
+FROM (SELECT * REPLACE ({finite("transaction_value")} AS transaction_value) FROM ({LIVE_SCORES}))
+WHERE fraud_probability >= 0.7
 """
 
 CURRENT_CUSTOMERS = newest_changes("true")

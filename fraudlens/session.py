@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than the default cache holds, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -25,13 +25,13 @@ class BaselineStore:
 
     path: str
 
-    def write(self, export: DataFrame, *parts: str) -> None:
-        """Derive the named parts, or all, from raw training rows."""
+    def write(self, export: DataFrame, *parts: str) -> list[DataFrame]:
+        """Derive the named parts, or all, from raw training rows, and return them as read back."""
 
-        def store(part: str) -> None:
-            replace_table(PARTS[part](export), f"{self.path}/{part}")
+        def store(part: str) -> DataFrame:
+            return replace_table(PARTS[part](export), f"{self.path}/{part}")
 
-        concurrently(export.sparkSession, *(partial(store, part) for part in parts or PARTS))
+        return concurrently(export.sparkSession, *(partial(store, part) for part in parts or PARTS))
 
     def read(self, spark: SparkSession, part: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{part}")

@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No result waits for a watermark, so old state can be dropped along with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A micro-batch is cached for seconds, which is too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On a local disk a rename is atomic and files carry checksums anyway, and the defaults spawn a process for each step.
 _LOCAL_DISK_SETTINGS = {

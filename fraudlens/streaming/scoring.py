@@ -61,9 +61,9 @@ class LiveScoring:
         """Start or resume. Transactions that arrived before ``emit_from`` build up state and are written nowhere."""
 
         def publish(enriched: DataFrame, span: tuple[int, int]) -> None:
-            with cached(score_valid(encode(check_fields(enriched)), model, threshold)) as answered:
-                records = answered.selectExpr("event_id", "arrived_at", "request.*", *RESPONSE_FIELDS, *ACTIVITY_COLUMNS)
-                messages = flagged_messages(records, "event_id", "arrived_at", SCORED_RECORD, producer)
+            scored = score_valid(encode(check_fields(enriched).drop("request")), model, threshold)
+            with cached(scored) as answered:
+                messages = flagged_messages(coerce(answered), "event_id", "arrived_at", SCORED_RECORD, producer)
                 concurrently(
                     enriched.sparkSession,
                     lambda: self.queue.append(messages, span),

@@ -11,6 +11,8 @@ FIRST_MONDAY = 4 * DAY
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+TimeRange = tuple[datetime | None, datetime | None]
+
 
 def to_micros(moment: datetime) -> int:
     """Epoch microseconds of a setting. A time without a zone is UTC."""
@@ -28,13 +30,13 @@ def during(time: str, start: datetime | None, end: datetime | None) -> str:
     return " AND ".join(bounds) or "true"
 
 
-def during_periods(time: str, start: datetime | None, end: datetime | None, length: int) -> str:
-    """As :func:`during`, widened to whole hours, days or weeks so that no report is made from a part of its period."""
+def whole_periods(start: datetime | None, end: datetime | None, length: int) -> TimeRange:
+    """Widen a range to whole hours, days or weeks, so that no report is made from a part of its period."""
 
     def to_boundary(moment: datetime, direction: int) -> timedelta:
         return timedelta(microseconds=direction * (to_micros(moment) - FIRST_MONDAY) % length)
 
-    return during(time, start and start - to_boundary(start, 1), end and end + to_boundary(end, -1))
+    return start and start - to_boundary(start, 1), end and end + to_boundary(end, -1)
 
 
 def floor_div(number: str, divisor: int) -> str:

@@ -16,6 +16,7 @@ from fraudlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_TABLE_BYTES = 2**27
 SPLITS_PER_GROUP = 8
 OUTCOMES = np.arange(2**SPLITS_PER_GROUP)
 
@@ -74,6 +75,8 @@ class OutcomeCoder:
             np.unique([float(point) for *_, split in tests if split.feature == feature for point in split.points])
             for feature in range(len(FEATURES))
         ]
+        if 2 * sum(map(len, self.points)) * len(groups) > MAX_TABLE_BYTES:
+            raise ModelError("The model tests too many distinct thresholds for its tables to be sent to every task")
         # Bin 2i lies just below point i, bin 2i + 1 on it, and the last bin stands for a missing value.
         self.left_bits = [np.zeros((2 * len(points) + 2, len(groups)), np.uint8) for points in self.points]
         for no, bit, split in tests:

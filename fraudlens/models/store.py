@@ -57,8 +57,8 @@ class ModelStore:
         return f"{self.path}/artifacts/{quote(version, safe='')}/{name}"
 
     def versions(self, spark: SparkSession) -> list[str]:
-        names = Folder(spark, self.nodes_path).names()
-        return [unquote(name.removeprefix("model_version=")) for name in names if name.startswith("model_version=")]
+        prefix = "model_version="
+        return [unquote(name.removeprefix(prefix)) for name in Folder(spark, self.nodes_path).names(prefix)]
 
     def add(self, nodes: DataFrame) -> None:
         """Store the versions that are new. Each becomes a single file, so a reader sees all of a model or none."""

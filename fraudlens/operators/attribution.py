@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.frames import extend, materialize, melt, stack, summarize
+from fraudlens.frames import materialize, melt, stack, summarize
 from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import snap_to_zero
 from fraudlens.models.ensemble import OUTCOMES, Model, add_up, feature_matrix

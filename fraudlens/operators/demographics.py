@@ -43,9 +43,9 @@ def enrich_current(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 def enrich_as_of(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each distinct transaction the change in force at its event time, or at its arrival if it has none."""
     timed = extend(transactions, _time="coalesce(event_created_at_ts, arrived_at)")
-    cuts = find_cuts(timed, ["customer_id"], ["_time", "event_id"])
-    timeline = cuts.gather_distinct(_timeline(timed, changes, "change_ts AS _time"), "change_seq")
-    return _carry_forward(timeline, cuts, transactions.columns)
+    timeline = _timeline(timed, changes, "change_ts AS _time")
+    cuts = find_cuts(timeline, ["customer_id"], ["_time", "event_id", "change_seq"])
+    return _carry_forward(cuts.gather_distinct(timeline), cuts, transactions.columns)
 
 
 def enrich_on_arrival(events: DataFrame, changes: DataFrame, cuts: Cuts) -> DataFrame:

@@ -14,7 +14,6 @@ from fraudlens.operators.skew import Cuts, find_cuts, lookup
 
 SEED = 42
 TEST_PERCENT = 20
-DICTIONARY_SCHEMA = "location string, code int, examples bigint"
 
 _REJECTION = failing_names(
     {**{field: is_unknown_category(field) for field in CATEGORY_CODES}, "label": f"({IS_VERDICT}) IS NOT TRUE"}

@@ -59,17 +59,16 @@ class Cuts:
         block = f"CASE WHEN {before} THEN 2 * {passed} WHEN {after} THEN 2 * {passed} + 1 END"
         return extend_once(searched, **{BLOCK: block}).drop(*steps)
 
-    def gather_distinct(self, rows: DataFrame, *other_ids: str) -> DataFrame:
+    def gather_distinct(self, rows: DataFrame) -> DataFrame:
         """Assign blocks, bring each block together and drop copies, all in the one shuffle that windows need anyway.
 
-        Copies are rows that agree in the keys, the order and ``other_ids``. A cut that occurs twice shows that the copies
-        of one record would fill a block, and only then are they collapsed by a shuffle of their own first.
+        Copies are rows that agree in the keys and the order. A cut that occurs twice shows that the copies of one
+        record would fill a block, and only then are they collapsed by a shuffle of their own first.
         """
-        identity = [*self.order, *other_ids]
         if len({json.dumps(point) for point in self.points}) < len(self.points):
-            rows = rows.dropDuplicates([*self.keys, *identity])
+            rows = rows.dropDuplicates([*self.keys, *self.order])
         group = [*self.keys, BLOCK] if self.points else list(self.keys)
-        return self.assign(rows).repartition(*group).dropDuplicates([*group, *identity])
+        return self.assign(rows).repartition(*group).dropDuplicates([*group, *self.order])
 
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""

@@ -13,8 +13,8 @@ from fraudlens.operators.delivery import delivery_status
 from fraudlens.operators.scoring import audit_lines
 from fraudlens.operators.validation import INVALID, RESPONSE_ERRORS
 from fraudlens.session import output_folder
-from fraudlens.sources.reports import replace_table
-from fraudlens.sources.tables import read_records, read_table
+from fraudlens.sources.reports import replace_table, replace_text
+from fraudlens.sources.tables import read_records, read_table, table_path
 from fraudlens.sources.timed_table import BY_HOUR, TimedTable, inference_archive
 
 
@@ -52,7 +52,7 @@ def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_audit_lines(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write one readable line per logged score to the text files in ``audit_lines``."""
     lines = audit_lines(read_records(spark, data_dir, "inference_log")).selectExpr("inference_id", "line")
-    lines.selectExpr("line").write.mode("overwrite").text(f"{output_folder(spark, out)}/audit_lines")
+    replace_text(lines, f"{output_folder(spark, out)}/audit_lines")
     return lines
 
 
@@ -83,7 +83,7 @@ def apply_retention(
         return derived[store].where(where) if store in derived else read_records(spark, data_dir, store, where)
 
     log = read_table(spark, data_dir, "inference_log")
-    folders = inference_archive("inference_log").expired_folders(log, as_of - LIFETIMES["inference_log"])
+    folders = inference_archive(table_path(data_dir, "inference_log")).expired_folders(log, as_of - LIFETIMES["inference_log"])
     outputs, ages = {"expired_log_folders": folders}, []
     for store, time in times.items():
         existed, expired = (f"{time} <= {instant(moment)}" for moment in (as_of, as_of - LIFETIMES[store]))
@@ -95,6 +95,6 @@ def apply_retention(
 
 
 def _archived(spark: SparkSession, data_dir: str, out: str | None) -> TimedTable:
-    archive = inference_archive(f"{output_folder(spark, out)}/inference_log")
+    archive = inference_archive(table_path(output_folder(spark, out), "inference_log"))
     archive.append(read_records(spark, data_dir, "inference_log"))
     return archive

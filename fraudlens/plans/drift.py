@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.functions.clock import DAY, WEEK, during_periods
+from fraudlens.functions.clock import DAY, WEEK, whole_periods
 from fraudlens.operators import drift, predictions
 from fraudlens.operators.predictions import HAS_SCORE, HIGHEST_RATE, LOWEST_RATE
 from fraudlens.plans.inputs import captures, chosen_baseline
@@ -24,7 +24,7 @@ def feature_drift_monitor(
 ) -> DataFrame:
     """Each feature's weekly population stability index, kept in ``feature_drift``. A rerun replaces its weeks."""
     histograms, categories = chosen_baseline(spark, data_dir, baseline, "histograms", "categories")
-    weeks = captures(spark, data_dir, during_periods("captured_at", start, end, WEEK))
+    weeks = captures(spark, data_dir, within=whole_periods(start, end, WEEK))
     indices = drift.population_stability(weeks, "week_start", histograms, categories)
     return replace_periods(indices, f"{output_folder(spark, out)}/feature_drift", "week_start")
 
@@ -51,7 +51,7 @@ def flag_rate_monitor(
     highest: float = HIGHEST_RATE,
 ) -> DataFrame:
     """The daily share of flagged transactions against its band, kept in ``flag_rates``. A rerun replaces its days."""
-    days = captures(spark, data_dir, during_periods("captured_at", start, end, DAY))
+    days = captures(spark, data_dir, within=whole_periods(start, end, DAY))
     rates = predictions.flag_rates(days, "capture_date", lowest, highest)
     return replace_periods(rates, f"{output_folder(spark, out)}/flag_rates", "capture_date")
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.functions.clock import WEEK, during_periods
+from fraudlens.functions.clock import WEEK, whole_periods
 from fraudlens.operators import attribution
 from fraudlens.operators.attribution import EXPLANATION
 from fraudlens.operators.drift import population_stability
@@ -50,7 +50,7 @@ def attribution_drift_monitor(
 
     Unlike per-feature histograms, this notices changes in how features combine, and ignores those the model ignores.
     """
-    weeks = encode(captures(spark, data_dir, during_periods("captured_at", start, end, WEEK)))
+    weeks = encode(captures(spark, data_dir, within=whole_periods(start, end, WEEK)))
     model = chosen_model(spark, data_dir, models, model_version)
     report = attribution.attribution_drift(weeks, "week_start", _training_rows(spark, data_dir), model, tolerance)
     return replace_periods(report, f"{output_folder(spark, out)}/attribution_drift", "week_start")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.functions.clock import WEEK, during_periods
+from fraudlens.functions.clock import WEEK, whole_periods
 from fraudlens.operators import fairness
 from fraudlens.operators.fairness import GROUP
 from fraudlens.plans.inputs import captures
@@ -17,7 +17,7 @@ def bias_monitor(
     spark: SparkSession, data_dir: str, *, out: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """Compare each group's weekly flag rate with the others', in ``bias_report``. A rerun replaces its weeks."""
-    metrics = fairness.group_metrics(captures(spark, data_dir, during_periods("captured_at", start, end, WEEK)))
+    metrics = fairness.group_metrics(captures(spark, data_dir, within=whole_periods(start, end, WEEK)))
     report = fairness.with_bias_alarm(metrics).selectExpr(*GROUP, "n_group", "n_rest", "dppl", "disparate_impact", "tvd", "alarm")
     return replace_periods(report, f"{output_folder(spark, out)}/bias_report", "week_start")
 

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import extend
-from fraudlens.functions.clock import utc_date, week_start
+from fraudlens.functions.clock import TimeRange, during, utc_date, week_start
 from fraudlens.models.ensemble import Model
 from fraudlens.models.store import load_model
-from fraudlens.operators.labels import current_labels
+from fraudlens.operators.labels import VERDICT_ORDER, current_labels
 from fraudlens.operators.predictions import HAS_SCORE, VERSION
+from fraudlens.schemas import TABLES
 from fraudlens.session import output_folder
 from fraudlens.sources.baseline_store import BaselineStore
+from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.tables import read_records, read_table, table_path
+from fraudlens.sources.timed_table import inference_archive
 
 LIVE_VERSION = "v4"
 CANDIDATE_VERSION = "v5"
@@ -28,18 +31,32 @@ def chosen_baseline(spark: SparkSession, data_dir: str, baseline: str | None, *p
     return BaselineStore(output_folder(spark)).write(read_table(spark, data_dir, "training_export"), *parts)
 
 
-def captures(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
-    """The distinct captures of the inference log, with their UTC ``capture_date`` and ``week_start``."""
-    distinct = read_records(spark, data_dir, "inference_log", where)
+def captures(spark: SparkSession, data_dir: str, where: str = "true", within: TimeRange = (None, None)) -> DataFrame:
+    """The distinct captures of the inference log, with their UTC ``capture_date`` and ``week_start``.
+
+    If the log is an hourly archive, only the folders ``within`` the range are opened.
+    """
+    archive = inference_archive(table_path(data_dir, "inference_log"))
+    if archive.has_folders(spark):
+        distinct = archive.read(spark, *within).where(where).dropDuplicates([archive.key])
+    else:
+        distinct = read_records(spark, data_dir, "inference_log", f"({where}) AND {during('captured_at', *within)}")
     return extend(distinct, capture_date=utc_date("captured_at"), week_start=week_start("captured_at"))
 
 
-def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict that stands for each judged capture."""
-    return current_labels(read_table(spark, data_dir, "ground_truth"))
+def label_table(path: str) -> KeyedTable:
+    """The stored table into which verdicts are merged."""
+    return KeyedTable(path, TABLES["ground_truth"], ("inference_id",), VERDICT_ORDER)
+
+
+def labels(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The verdict that stands for each judged capture, from a ``stored`` label table or else from the raw verdicts."""
+    return label_table(stored).read(spark) if stored else current_labels(read_table(spark, data_dir, "ground_truth"))
 
 
-def labelled_scores(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
+def labelled_scores(
+    spark: SparkSession, data_dir: str, within: TimeRange = (None, None), stored_labels: str | None = None
+) -> DataFrame:
     """The captures that have both a valid score and a verdict. A null model version reads ``unknown``."""
-    scores = extend(captures(spark, data_dir, f"{HAS_SCORE} AND {where}"), model_version=VERSION)
-    return scores.join(labels(spark, data_dir), "inference_id")
+    scores = extend(captures(spark, data_dir, HAS_SCORE, within), model_version=VERSION)
+    return scores.join(labels(spark, data_dir, stored_labels), "inference_id")

@@ -4,19 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.functions.clock import DAY, during, during_periods, instant
+from fraudlens.functions.clock import DAY, during, instant, whole_periods
 from fraudlens.models.store import load_models
 from fraudlens.operators import evaluation, scoring
 from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.evaluation import METRICS, metric
-from fraudlens.operators.labels import IS_VERDICT, VERDICT_ORDER, attach_labels, current_labels
+from fraudlens.operators.labels import IS_VERDICT, attach_labels, current_labels
 from fraudlens.operators.predictions import HAS_SCORE
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
-from fraudlens.plans.inputs import captures, labelled_scores, labels
-from fraudlens.schemas import TABLES
+from fraudlens.plans.inputs import captures, label_table, labelled_scores, labels
 from fraudlens.session import output_folder
-from fraudlens.sources.keyed_table import KeyedTable
-from fraudlens.sources.reports import replace_periods, replace_table
+from fraudlens.sources.reports import read_result, replace_periods, replace_table
 from fraudlens.sources.tables import read_table, table_path
 
 
@@ -24,7 +22,7 @@ def ground_truth_merge(
     spark: SparkSession, data_dir: str, *, out: str | None = None, second_load_from: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:
     """Merge late and revised verdicts into the stored ``labels`` table, in two loads, and return the table."""
-    table = KeyedTable(f"{output_folder(spark, out)}/labels", TABLES["ground_truth"], ("inference_id",), VERDICT_ORDER)
+    table = label_table(f"{output_folder(spark, out)}/labels")
     verdicts = read_table(spark, data_dir, "ground_truth").where(IS_VERDICT)
     table.merge(verdicts.where(during("confirmed_at", None, second_load_from)))
     table.merge(verdicts.where(during("confirmed_at", second_load_from, None)))
@@ -71,6 +69,7 @@ def model_quality_monitor(
     *,
     out: str | None = None,
     constraints: str | None = None,
+    stored_labels: str | None = None,
     validation_end: datetime = datetime(2025, 1, 20),
     start: datetime | None = None,
     end: datetime | None = None,
@@ -78,18 +77,20 @@ def model_quality_monitor(
 ) -> DataFrame:
     """Alarm on the days when AUC, precision or recall falls too far below that of the validation period.
 
-    Unless stored ``constraints`` are named, they are derived and written to ``model_quality_constraints``. The days go
-    to ``model_quality_report``; a rerun takes in late verdicts and replaces its days.
+    Unless stored ``constraints`` are named, they are derived and written to ``model_quality_constraints``. Verdicts
+    come from ``stored_labels`` if a merged table is named. The days from ``start``, by default all after the validation
+    period, go to ``model_quality_report``; a rerun takes in late verdicts and replaces its days.
     """
     out = output_folder(spark, out)
     if constraints:
-        rules = spark.read.parquet(constraints)
+        rules = read_result(spark, constraints)
     else:
-        validation = evaluation.quality_counts(labelled_scores(spark, data_dir, during("captured_at", None, validation_end)), [])
-        rules = replace_table(evaluation.quality_constraints(validation, tolerance), f"{out}/model_quality_constraints")
+        validation = labelled_scores(spark, data_dir, (None, validation_end), stored_labels)
+        derived = evaluation.quality_constraints(evaluation.quality_counts(validation, []), tolerance)
+        rules = replace_table(derived, f"{out}/model_quality_constraints")
 
-    monitored = f"{during('captured_at', validation_end, None)} AND {during_periods('captured_at', start, end, DAY)}"
-    days = evaluation.quality_counts(labelled_scores(spark, data_dir, monitored), ["capture_date"])
+    monitored = labelled_scores(spark, data_dir, whole_periods(start or validation_end, end, DAY), stored_labels)
+    days = evaluation.quality_counts(monitored, ["capture_date"])
     report = evaluation.with_violated_metrics(days, rules).selectExpr(
         "capture_date",
         "positives + negatives AS labelled",

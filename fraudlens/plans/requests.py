@@ -8,7 +8,7 @@ from fraudlens.operators.validation import INVALID, VALID, check_bodies, routed
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
 from fraudlens.schemas import RESPONSE_FIELDS, TABLES
 from fraudlens.session import output_folder
-from fraudlens.sources.reports import replace_table
+from fraudlens.sources.reports import replace_table, replace_text
 from fraudlens.sources.tables import read_table, spread
 from fraudlens.sources.timed_table import TimedTable
 
@@ -54,7 +54,7 @@ def score_request_bodies(
             spark,
             lambda: replace_table(answered.selectExpr(*response), f"{out}/responses"),
             lambda: replace_table(rejected, f"{out}/rejected_requests"),
-            lambda: scoring.audit_lines(answered).selectExpr("line").write.mode("overwrite").text(f"{out}/audit_lines"),
+            lambda: replace_text(scoring.audit_lines(answered), f"{out}/audit_lines"),
             lambda: log.append(capture.sample(answered, "request_id", capture_percent)),
         )
     return responses

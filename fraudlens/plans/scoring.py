@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.functions.json_fields import flat_json
-from fraudlens.functions.literals import double_literal, text_literal
+from fraudlens.functions.literals import double_literal
 from fraudlens.models.scorecard import EXAMPLE_SCORECARD
 from fraudlens.models.store import ModelStore, load_models
 from fraudlens.operators import scoring
@@ -15,7 +15,7 @@ from fraudlens.operators.validation import VALID, check_fields, routed
 from fraudlens.plans.inputs import CANDIDATE_VERSION, LIVE_VERSION, chosen_model
 from fraudlens.schemas import ACTIVITY_COLUMNS, REQUEST_FIELDS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
-from fraudlens.sources.reports import replace_partitions, replace_table
+from fraudlens.sources.reports import replace_table
 from fraudlens.sources.tables import read_records, read_table
 
 
@@ -102,16 +102,19 @@ def rescore_inference_log(
     model_version: str = CANDIDATE_VERSION,
     threshold: float = FRAUD_THRESHOLD,
 ) -> DataFrame:
-    """Rescore all logged requests with a candidate model, into ``rescores``, and show which decisions would change."""
+    """Rescore all logged requests with a candidate model, and show which decisions would change.
+
+    The log is left alone; the new scores are kept in ``models`` as that version's ``rescores``.
+    """
     logged = read_records(spark, data_dir, "inference_log").selectExpr("inference_id", "fraud_flag AS old_flag", *REQUEST_FIELDS)
     scored = scoring.score(scoring.encode(logged), chosen_model(spark, data_dir, models, model_version), threshold)
     change = """CASE WHEN old_flag IS NULL THEN 'unscored' WHEN old_flag = fraud_flag THEN 'same'
         WHEN fraud_flag THEN 'raised' ELSE 'cleared' END"""
     rescores = scored.selectExpr(
-        "inference_id", "fraud_probability AS new_probability", "fraud_flag AS new_flag", f"{change} AS flag_change", "model_version"
+        "inference_id", "fraud_probability AS new_probability", "fraud_flag AS new_flag", f"{change} AS flag_change"
     )
-    stored = replace_partitions(rescores, f"{output_folder(spark, out)}/rescores", "model_version")
-    return stored.where(f"model_version = {text_literal(model_version)}").drop("model_version")
+    store = ModelStore(f"{output_folder(spark, out)}/models")
+    return replace_table(rescores, store.artifact_path(model_version, "rescores"))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:

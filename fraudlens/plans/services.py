@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.models.store import load_model
-from fraudlens.operators.activity import BUCKET_SCHEMA
 from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.delivery import RETRY_SECONDS, Sender
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
@@ -19,9 +18,9 @@ from fraudlens.sources.receiver import FolderReceiver
 from fraudlens.sources.tables import read_stream
 from fraudlens.sources.timed_table import alert_queue
 from fraudlens.streaming.consumer import POLL_INTERVAL, AlertConsumer
-from fraudlens.streaming.customers import CustomerStream
+from fraudlens.streaming.customers import CustomerStream, read_seed
 from fraudlens.streaming.ingest import Ingest
-from fraudlens.streaming.labels import VERDICT_HOURS, match_verdicts, store_matches
+from fraudlens.streaming.labels import LANES, VERDICT_HOURS, match_verdicts, store_matches
 from fraudlens.streaming.live_tables import LIVE_TABLES
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL
 from fraudlens.streaming.scoring import LiveScoring
@@ -53,7 +52,7 @@ def live_scoring(
     customers = CustomerStream(
         read_stream(spark, transactions, "transactions", file_format),
         read_stream(spark, changes, "demographic_changes", file_format),
-        spark.readStream.schema(BUCKET_SCHEMA).parquet(seed_buckets) if seed_buckets else None,
+        read_seed(spark, seed_buckets) if seed_buckets else None,
     )
     model = load_model(spark, models, model_version)
     return [LiveScoring(out).start(customers, model, threshold=threshold, emit_from=emit_from, interval=interval)]
@@ -96,8 +95,9 @@ def live_label_join(
     verdicts: str,
     out: str,
     hours: int = VERDICT_HOURS,
+    lanes: int = LANES,
     interval: str = CHECKPOINT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Append each verdict that is confirmed in time, with its capture's score, to ``label_matches``."""
     streams = read_stream(spark, captures, "inference_log"), read_stream(spark, verdicts, "ground_truth")
-    return [store_matches(match_verdicts(*streams, hours), out, interval)]
+    return [store_matches(match_verdicts(*streams, hours, lanes), out, interval)]

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.functions.clock import during
-from fraudlens.operators.activity import BUCKET_SCHEMA
 from fraudlens.operators.alerts import ALERT_THRESHOLD, FIELD_TITLES
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
 from fraudlens.plans.activity import activity_bootstrap
@@ -17,13 +16,13 @@ from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
 from fraudlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, DEMOGRAPHICS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.backlog import Backlog
-from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.receiver import FolderReceiver
 from fraudlens.sources.tables import read_table
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
+from fraudlens.sources.versions import Versions
 from fraudlens.streaming import live_tables
 from fraudlens.streaming.consumer import AlertConsumer
-from fraudlens.streaming.customers import CustomerStream
+from fraudlens.streaming.customers import CustomerStream, read_seed
 from fraudlens.streaming.labels import VERDICT_HOURS, match_verdicts, store_matches
 from fraudlens.streaming.scoring import LiveScoring
 
@@ -31,6 +30,8 @@ BATCHES = 3
 # A replay sizes its state by its backlog, so that an entry holds a handful of customers at any scale.
 ROWS_PER_STATE_ENTRY = 500
 MIN_STATE_ENTRIES = 256
+# In a sorted backlog copies lie side by side, so a replay need not remember ids for long.
+REPLAY_MEMORY = "15 minutes"
 # Changes come first, so that one which arrives together with a transaction already applies to it.
 CUSTOMER_TABLES = ("demographic_changes", "transactions")
 
@@ -47,8 +48,9 @@ def stream_bootstrapped_activity(
 ) -> DataFrame:
     """Live activity that starts from the buckets of the historical table, so its first events already see 30 days."""
     out = output_folder(spark, out)
-    activity_bootstrap(spark, data_dir, out=out)
-    seed = spark.readStream.schema(BUCKET_SCHEMA).parquet(f"{out}/activity_buckets")
+    if not Versions(spark, f"{out}/activity_buckets").current():
+        activity_bootstrap(spark, data_dir, out=out)
+    seed = read_seed(spark, f"{out}/activity_buckets")
     backlog = _landed(spark, data_dir, out, batches, "transactions")
     return _resolved(_replayed(backlog, seed=seed), out, "seeded_activity", ACTIVITY_SCHEMA)
 
@@ -200,7 +202,8 @@ def _landed(spark: SparkSession, data_dir: str, out: str, batches: int, *names:
 
 def _replayed(backlog: Backlog, **parts) -> CustomerStream:
     entries = max(MIN_STATE_ENTRIES, backlog.rows_landed // ROWS_PER_STATE_ENTRY)
-    return CustomerStream(backlog.stream("transactions"), state_entries=entries, **parts)
+    transactions = backlog.stream("transactions")
+    return CustomerStream(transactions, state_entries=entries, redelivery_window=REPLAY_MEMORY, **parts)
 
 
 def _customers(backlog: Backlog) -> CustomerStream:

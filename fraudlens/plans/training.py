@@ -20,7 +20,7 @@ from fraudlens.plans.inputs import LIVE_VERSION, chosen_model, labels
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES, REQUEST_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.baseline_store import BaselineStore
-from fraudlens.sources.reports import replace_table
+from fraudlens.sources.reports import read_result, replace_table
 from fraudlens.sources.tables import read_records, read_table, spread
 
 logger = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def apply_location_dictionary(
     Without a model store in ``models``, the dictionary of the training export is stored first.
     """
     if models:
-        dictionary = spark.read.parquet(ModelStore(models).artifact_path(model_version, "location_dictionary"))
+        dictionary = read_result(spark, ModelStore(models).artifact_path(model_version, "location_dictionary"))
     else:
         dictionary = location_dictionary(spark, data_dir, model_version=model_version)
     cuts = find_cuts(read_table(spark, data_dir, "inference_log"), ["location"], ["inference_id"])

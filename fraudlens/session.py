@@ -31,11 +31,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width of a shuffle: the session's setting, or the core count of a local session that has none."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None and is_local(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
+    """The width of shuffles that adaptive execution cannot narrow: the session's, or locally at most the cores."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import time
+import uuid
 from collections.abc import Mapping
 from typing import Self
 
@@ -24,8 +25,6 @@ ARRIVAL_ORDER = {
     "endpoint_calls": ("called_at", "call_id"),
 }
 
-_LANDED = "_LANDED"
-
 
 class Backlog:
     """A landing folder from which one or more tables stream in step.
@@ -47,12 +46,14 @@ class Backlog:
         ``part`` names these rows. If an earlier run landed them, they are left as they are and not streamed again.
         """
         self._schemas = {name: rows.schema for name, rows in tables.items()}
-        path = f"{self._path}/{hashlib.sha256(part.encode()).hexdigest()[:16]}"
-        folder = Folder(self._spark, path)
-        if not folder.contains(_LANDED):
-            self._write(tables, path)
-            self._stamp_in_order(folder)
-            folder.mark(_LANDED)
+        name = hashlib.sha256(part.encode()).hexdigest()[:16]
+        folder = Folder(self._spark, f"{self._path}/{name}")
+        if not folder.exists():
+            # Streams pass over names that start with an underscore, so they never see a part half written.
+            draft = f"_{uuid.uuid4().hex}"
+            self._write(tables, f"{self._path}/{draft}")
+            self._stamp_in_order(Folder(self._spark, f"{self._path}/{draft}"))
+            Folder(self._spark, self._path).publish(draft, name)
         even_share = math.ceil(len(_data_files(folder)) / self._batches)
         self._files_per_batch = max(1, min(even_share, self._spark.sparkContext.defaultParallelism))
         return self
@@ -75,7 +76,7 @@ class Backlog:
         size = merged.count()
         self.rows_landed += size
         files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
-        merged.repartitionByRange(files, "_at", "_no", "_id").selectExpr(*tables).write.mode("overwrite").parquet(path)
+        merged.repartitionByRange(files, "_at", "_no", "_id").selectExpr(*tables).write.parquet(path)
 
     @staticmethod
     def _stamp_in_order(folder: Folder) -> None:
@@ -88,4 +89,4 @@ class Backlog:
 
 
 def _data_files(folder: Folder) -> list[str]:
-    return sorted((name for name in folder.names() if name.startswith("part-")), key=lambda name: int(name.split("-")[1]))
+    return sorted(folder.names("part-"), key=lambda name: int(name.split("-")[1]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import concurrently
 from fraudlens.operators import baseline
-from fraudlens.sources.reports import replace_table
+from fraudlens.sources.reports import read_result, replace_table
 
 # profile: statistics and the completeness, type and range constraints. categories: distributions and value sets of text
 # features. histograms and quantiles: distributions of numeric features.
@@ -34,4 +34,4 @@ class BaselineStore:
         return concurrently(export.sparkSession, *(partial(store, part) for part in parts or PARTS))
 
     def read(self, spark: SparkSession, part: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{part}")
+        return read_result(spark, f"{self.path}/{part}")

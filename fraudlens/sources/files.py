@@ -11,8 +11,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -25,11 +25,12 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with a prefix; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path, self._hadoop.GlobFilter(f"{prefix}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
@@ -38,6 +39,11 @@ class Folder:
         """Create an empty marker file."""
         self._files.createNewFile(self._child(name))
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished entry its final name, which must be free."""
+        if self.contains(name) or not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"Cannot publish {name} in {self.uri()}")
+
     def modified_at(self, name: str) -> int:
         """An entry's modification time in epoch milliseconds."""
         return self._files.getFileStatus(self._child(name)).getModificationTime()
@@ -46,4 +52,4 @@ class Folder:
         self._files.setTimes(self._child(name), millis, -1)
 
     def _child(self, name: str):
-        return self._new_path(self._path, name)
+        return self._hadoop.Path(self._path, name)

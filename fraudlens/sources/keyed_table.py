@@ -5,19 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.ordered import newest
-from fraudlens.sources.files import Folder
-
-_COMMITTED = "_COMMITTED"
+from fraudlens.sources.versions import CHANGES, SNAPSHOT, Versions
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """An upsert target in which, for each key, the row that sorts last by ``order`` wins.
 
-    A load is written to a folder of its own and merged on reading, so it costs as much as the load and not as much as
-    the table. Every ``compact_every`` loads, one folds all earlier folders into a snapshot. Folders count only once
-    marked as committed and are never changed, so a crash loses nothing. The order of loads does not matter and a load
-    may be applied twice. One job writes to a table at a time.
+    So the order of loads does not matter, and a load may be applied twice. A load is stored on its own and merged on
+    reading, which costs as much as the load and not as much as the table. Every ``compact_every`` loads, one folds
+    the whole table into a new snapshot.
     """
 
     path: str
@@ -29,41 +26,15 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys, and replace the rows of keys for which ``rows`` has a newer one."""
         spark = rows.sparkSession
-        folder = Folder(spark, self.path)
-        live = self._live(folder)
-        compact = not live or len(live) >= self.compact_every
-        stored = self._scan(spark, live if compact else [])
+        versions = Versions(spark, self.path)
+        current = versions.current()
+        compact = not current or len(current) >= self.compact_every
+        stored = spark.read.schema(self.schema).parquet(*(current if compact else []))
         merged = newest(stored.unionByName(rows.selectExpr(*stored.columns)), self.keys, self.order)
-
-        number = max((int(name.partition("-")[0]) for name in self._loads(folder)), default=0) + 1
-        name = f"{number:010d}-{'snapshot' if compact else 'changes'}"
-        merged.write.parquet(f"{self.path}/{name}")
-        folder.mark(f"{name}/{_COMMITTED}")
+        versions.add(merged.write.parquet, SNAPSHOT if compact else CHANGES)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        live = self._live(Folder(spark, self.path))
-        rows = self._scan(spark, live)
-        return newest(rows, self.keys, self.order) if len(live) > 1 else rows
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders older than the current snapshot, which a storage lifecycle rule may remove."""
-        folder = Folder(spark, self.path)
-        snapshot = min(self._live(folder), default="")
-        return [f"{self.path}/{name}" for name in self._loads(folder) if name < snapshot]
-
-    @staticmethod
-    def _loads(folder: Folder) -> list[str]:
-        return [name for name in folder.names() if name.endswith(("-snapshot", "-changes"))]
-
-    def _live(self, folder: Folder) -> list[str]:
-        live = []
-        for name in reversed(self._loads(folder)):
-            if folder.contains(f"{name}/{_COMMITTED}"):
-                live.append(name)
-                if name.endswith("-snapshot"):
-                    break
-        return live
-
-    def _scan(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+        current = Versions(spark, self.path).current()
+        rows = spark.read.schema(self.schema).parquet(*current)
+        return newest(rows, self.keys, self.order) if len(current) > 1 else rows

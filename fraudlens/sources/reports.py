@@ -1,38 +1,44 @@
 """Result tables that a rerun replaces, whole or period by period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import extend, materialize
-from fraudlens.functions.clock import utc_date
-from fraudlens.sources.files import Folder
+from fraudlens.frames import materialize
+from fraudlens.sources.versions import Versions
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the last complete run's version of a result."""
+    current = Versions(spark, path).current()
+    if not current:
+        raise FileNotFoundError(f"No run has completed a table at {path}")
+    return current[0]
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """A result table as the last complete run left it."""
+    return spark.read.parquet(current_path(spark, path))
 
 
 def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Store the rows in place of an earlier run's, and return them as read back. A ``partition`` column comes last."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    written = Versions(spark, path).add(lambda folder: rows.write.parquet(folder, partitionBy=partition))
+    return spark.read.schema(rows.schema).parquet(written)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace only the partitions that the rows fall in, and return the whole table."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+def replace_text(lines: DataFrame, path: str) -> None:
+    """Store the ``line`` column as text files in place of an earlier run's."""
+    Versions(lines.sparkSession, path).add(lines.selectExpr("line").write.text)
 
 
 def replace_periods(report: DataFrame, path: str, period: str) -> DataFrame:
     """Store a monitor's report, replacing its hours, days or weeks and keeping all others. Returns the report.
 
-    Reports have few rows per period, so the table is partitioned by month and the months touched are rewritten.
+    A report has a few rows per period however heavy the traffic, so the whole table is written again.
     """
-    spark, columns = report.sparkSession, report.columns
-    day = period if dict(report.dtypes)[period] == "date" else utc_date(period)
-    fresh = extend(report, report_month=f"trunc({day}, 'month')")
-    if not Folder(spark, path).exists():
-        fresh.write.partitionBy("report_month").parquet(path)
-        return spark.read.schema(fresh.schema).parquet(path).selectExpr(*columns)
-
-    fresh = materialize(fresh)
-    stored = spark.read.schema(fresh.schema).parquet(path)
-    kept = stored.join(fresh, "report_month", "left_semi").join(fresh, period, "left_anti")
-    replace_partitions(materialize(kept.unionByName(fresh)), path, "report_month")
-    return fresh.selectExpr(*columns)
+    spark = report.sparkSession
+    if not Versions(spark, path).current():
+        return replace_table(report, path)
+    report = materialize(report)
+    replace_table(report.unionByName(read_result(spark, path).join(report, period, "left_anti")), path)
+    return report

@@ -60,6 +60,10 @@ class TimedTable:
         folders = self._folders(spark, to_micros(start or datetime.min), to_micros(end or datetime.max) - 1)
         return self._scan(spark, folders).where(during(self.time, start, end))
 
+    def has_folders(self, spark: SparkSession) -> bool:
+        """Whether the path holds records in this layout."""
+        return any(self._children(spark, self.path, ()))
+
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """Follow the table as it grows, even before its first record is written."""
         Folder(spark, self.path).create()
@@ -82,10 +86,9 @@ class TimedTable:
         return tuple(getattr(moment, level) for level in self.levels)
 
     def _children(self, spark: SparkSession, path: str, position: tuple[int, ...]) -> Iterator[tuple[str, tuple]]:
-        for name in Folder(spark, path).names():
-            level, _, number = name.partition("=")
-            if level == self.levels[len(position)]:
-                yield f"{path}/{name}", (*position, int(number))
+        prefix = f"{self.levels[len(position)]}="
+        for name in Folder(spark, path).names(prefix):
+            yield f"{path}/{name}", (*position, int(name.removeprefix(prefix)))
 
     def _folders(self, spark: SparkSession, first: int, last: int) -> list[str]:
         """The fewest folders that cover a span. Only those at its two ends are opened."""

@@ -16,19 +16,20 @@ from operator import add, itemgetter
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fraudlens.frames import cached, extend, stack
 from fraudlens.functions.clock import HOUR, period_no
-from fraudlens.operators.activity import RETAINED_HOURS
+from fraudlens.operators.activity import BUCKET_SCHEMA, RETAINED_HOURS
 from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activity_on_arrival, arrival_cuts
 from fraudlens.operators.demographics import CHANGE_ORDER, enrich_on_arrival
 from fraudlens.schemas import DEMOGRAPHICS
 from fraudlens.session import ship_with_tasks
 from fraudlens.sources.files import Folder
-from fraudlens.streaming.runtime import drop_redeliveries, last_in_task, start
+from fraudlens.sources.reports import current_path
+from fraudlens.streaming.runtime import REDELIVERY_WINDOW, drop_redeliveries, last_in_task, start
 
 ship_with_tasks(__name__)
 
@@ -54,6 +55,7 @@ class CustomerStream:
     seed: DataFrame | None = None
     with_activity: bool = True
     state_entries: int = 0
+    redelivery_window: str = REDELIVERY_WINDOW
 
     def start(self, handle: BatchHandler, checkpoint: str, interval: str | None, emit: str = "true") -> StreamingQuery:
         """Hand each micro-batch to ``handle``. Transactions that fail the ``emit`` condition only warm up the state."""
@@ -64,9 +66,10 @@ class CustomerStream:
 
     def _feed(self, entries: int) -> DataFrame:
         """The new events, the changes, and the opening state of every customer that either of them names."""
-        passed, updates = [drop_redeliveries(self.transactions, "event_id")], [self._transaction_updates()]
+        passed = [drop_redeliveries(self.transactions, "event_id", self.redelivery_window)]
+        updates = [self._transaction_updates()]
         if self.changes is not None:
-            passed.append(self.changes)
+            passed.append(last_in_task(self.changes, ["change_seq"]))
             change = f"struct(unix_micros(change_ts) AS change_ts, change_seq, {', '.join(DEMOGRAPHICS)})"
             updates.append(_updates(last_in_task(self.changes, ["customer_id"], CHANGE_ORDER), "change", change))
         if self.seed is not None:
@@ -95,35 +98,39 @@ class CustomerStream:
         if not self.with_activity:
             return _updates(last_in_task(known.selectExpr("customer_id"), ["customer_id"]), "bucket", "NULL")
         contributions = extend(known, **CONTRIBUTION).selectExpr("event_id", "customer_id", *CONTRIBUTION)
-        distinct = drop_redeliveries(contributions, "event_id").drop("event_id")
+        distinct = drop_redeliveries(contributions, "event_id", self.redelivery_window).drop("event_id")
         totals = distinct.mapInArrow(_hourly_totals, distinct.schema.toNullable())
         return _updates(totals, "bucket", f"IF(hour IS NULL, NULL, array(hour, {', '.join(MEASURES)}))")
 
     def _resolve(self, batch: DataFrame, handle: BatchHandler, emit: str) -> None:
         with cached(batch):
             emitted_at = f"IF(event_id IS NOT NULL AND ({emit}), unix_micros(arrived_at), NULL)"
-            event_count, bucket_count, first, last = batch.selectExpr(
-                "count(event_id)", "coalesce(sum(array_size(buckets)), 0)", f"min({emitted_at})", f"max({emitted_at})"
+            row_count, bucket_count, first, last = batch.selectExpr(
+                "count(*)", "coalesce(sum(array_size(buckets)), 0)", f"min({emitted_at})", f"max({emitted_at})"
             ).first()
             if first is None:
                 return
             events = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
-            cuts = arrival_cuts(events, event_count)
+            cuts = arrival_cuts(batch, row_count)
             if self.changes is not None:
                 events = enrich_on_arrival(events, batch.where("change_seq IS NOT NULL"), cuts)
             if self.with_activity:
                 opening = batch.selectExpr("customer_id", "explode(buckets) AS b").selectExpr(
                     "customer_id", "bigint(b[0]) AS hour", "bigint(b[1]) AS tx_count", "bigint(b[2]) AS value_count", "b[3] AS value_sum"
                 )
-                events = activity_on_arrival(events, opening, cuts, event_count + bucket_count)
+                events = activity_on_arrival(events, opening, cuts, row_count + bucket_count)
             handle(events.where(emit), (first, last))
 
 
+def read_seed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored buckets of the historical table, as the stream that seeds the state."""
+    return spark.readStream.schema(BUCKET_SCHEMA).option("recursiveFileLookup", True).parquet(current_path(spark, path))
+
+
 def _recorded_entries(checkpoint: Folder, entries: int) -> int:
     marker = "state-entries-"
-    for name in checkpoint.names():
-        if name.startswith(marker):
-            return int(name.removeprefix(marker))
+    if recorded := checkpoint.names(marker):
+        return int(recorded[0].removeprefix(marker))
     checkpoint.mark(f"{marker}{entries}")
     return entries
 

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.frames import cached, extend_once
 from fraudlens.schemas import TABLES
+from fraudlens.sources.files import Folder
+from fraudlens.sources.tables import table_path
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, start
 
@@ -44,7 +46,8 @@ class Ingest:
     @property
     def events(self) -> TimedTable:
         """Takes each event once, however late a copy comes and however often a batch is redone."""
-        return TimedTable(f"{self.path}/transactions", TABLES["transactions"], "event_id", "arrived_at", BY_DAY)
+        path = table_path(self.path, "transactions")
+        return TimedTable(path, TABLES["transactions"], "event_id", "arrived_at", BY_DAY)
 
     def broken_lines(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema("line string, batch bigint").parquet(f"{self.path}/broken_lines")
@@ -55,7 +58,10 @@ class Ingest:
         return start(lines.sparkSession, writer, f"{self.path}/checkpoints/ingest", interval)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
+        spark, path = batch.sparkSession, f"{self.path}/broken_lines/batch={batch_no}"
         with cached(batch):
             broken = batch.where("NOT whole").selectExpr("line")
-            broken.write.mode("overwrite").parquet(f"{self.path}/broken_lines/batch={batch_no}")
+            if Folder(spark, path).exists():
+                broken = broken.exceptAll(spark.read.schema(broken.schema).parquet(path))
+            broken.write.mode("append").parquet(path)
             self.events.append(batch.where("whole").dropDuplicates(["event_id"]))

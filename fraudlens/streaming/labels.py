@@ -8,15 +8,23 @@ from fraudlens.operators.labels import IS_VERDICT
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, REDELIVERY_WINDOW, last_in_task, start
 
 VERDICT_HOURS = 48
+LANES = 2
 
 
 def match_verdicts(
-    captures: DataFrame, verdicts: DataFrame, hours: int = VERDICT_HOURS, lateness: str = REDELIVERY_WINDOW
+    captures: DataFrame,
+    verdicts: DataFrame,
+    hours: int = VERDICT_HOURS,
+    lanes: int = LANES,
+    lateness: str = REDELIVERY_WINDOW,
 ) -> DataFrame:
     """Each distinct verdict given within ``hours`` of its capture, with that capture's score.
 
     Either stream may run ahead of the other by any amount, since the slower one sets the watermark. A capture is
     forgotten once both streams are past its deadline. Within itself, a stream may be out of order by ``lateness``.
+
+    Copies collapse before the join. The distinct verdicts of a much-disputed capture are salted over ``lanes`` tasks,
+    at the price of keeping each score that many times.
     """
 
     def distinct(stream: DataFrame, time: str, key: list[str]) -> DataFrame:
@@ -25,11 +33,13 @@ def match_verdicts(
     scores = captures.selectExpr("inference_id", "captured_at", "fraud_probability")
     scores = distinct(scores, "captured_at", ["inference_id", "captured_at"])
     judged = distinct(verdicts.where(IS_VERDICT), "confirmed_at", ["inference_id", "confirmed_at", "label"])
+    scores = scores.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
+    judged = judged.selectExpr("*", f"pmod(xxhash64(confirmed_at), {lanes}) AS lane")
     # Spark reads its state limits from an interval, but adds intervals on the session's wall clock. So that bound has
     # room for a change to or from summer time, and the exact one is in microseconds.
     near = f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours + 2} HOURS"
     delay = "(unix_micros(confirmed_at) - unix_micros(captured_at))"
-    matches = scores.join(judged, "inference_id").where(f"{near} AND {delay} <= {hours * HOUR}")
+    matches = scores.join(judged, ["inference_id", "lane"]).where(f"{near} AND {delay} <= {hours * HOUR}")
     return matches.selectExpr("inference_id", "confirmed_at", "label", "fraud_probability", f"{delay} / 1e6 AS delay_seconds")
 
 

@@ -2,6 +2,8 @@
 
 import threading
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +43,20 @@ _starting = threading.Lock()
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval`` or, without one, until it has caught up with its input.
 
-    State lives in RocksDB and so is not limited by memory. Settings that the session makes itself take precedence, and
-    the session is left as it was: a query keeps the settings that it started with.
+    State lives in RocksDB and so is not limited by memory. State settings that the session makes itself take
+    precedence, and the session is left as it was: a query keeps the settings that it started with.
     """
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
-    if Folder(spark, checkpoint).uri().startswith("file:"):
-        defaults |= _LOCAL_DISK_SETTINGS
+    on_local_disk = Folder(spark, checkpoint).uri().startswith("file:")
+    defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _starting, ExitStack() as restore:
+        settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+        settings["spark.sql.shuffle.partitions"] = shuffle_partitions(spark)
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            restore.callback(partial(spark.conf.unset, name) if before is None else partial(spark.conf.set, name, before))
+            spark.conf.set(name, value)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def drop_redeliveries(stream: DataFrame, key: str, window: str = REDELIVERY_WINDOW) -> DataFrame:

@@ -14,6 +14,7 @@ from fraudlens.operators.demographics import coerce
 from fraudlens.operators.scoring import FRAUD_THRESHOLD, encode, score_valid
 from fraudlens.operators.validation import INVALID, check_fields
 from fraudlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, DEMOGRAPHICS, REQUEST_FIELDS, RESPONSE_FIELDS, TABLES
+from fraudlens.sources.tables import table_path
 from fraudlens.sources.timed_table import BY_DAY, TimedTable, alert_queue
 from fraudlens.streaming.customers import CustomerStream
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL
@@ -35,7 +36,7 @@ class LiveScoring:
     def log(self) -> TimedTable:
         """Every raw request with its activity and its response, which is null if the request was invalid."""
         schema = f"{TABLES['inference_log']}, {ACTIVITY_SCHEMA}"
-        return TimedTable(f"{self.path}/inference_log", schema, "inference_id", "captured_at")
+        return TimedTable(table_path(self.path, "inference_log"), schema, "inference_id", "captured_at")
 
     @property
     def quarantine(self) -> TimedTable:

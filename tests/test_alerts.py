@@ -4,6 +4,7 @@ import json
 
 from fraudlens.operators import alerts, delivery
 from fraudlens.plans import alerting
+from fraudlens.sources.reports import read_result
 from tests.support import at, frame, rows_of, write_tables
 
 
@@ -53,7 +54,7 @@ def test_a_failed_post_fails_only_its_own_record(spark, tmp_path):
 
     outcomes = [row.outcome for row in handled.orderBy("record_no").collect()]
     assert outcomes == ["failed", "alert", "failed", "failed", "failed", "suppressed"]
-    answers = spark.read.parquet(f"{tmp_path}/batch_failures").collect()
+    answers = read_result(spark, f"{tmp_path}/batch_failures").collect()
     assert sorted(answers) == [(1, 6, 4, ["raises", "refused", "unanswered", "unknown"]), (2, 0, 0, [])]
 
 

@@ -25,4 +25,4 @@ def test_a_job_runs_with_its_settings(spark, tiny, tmp_path):
     settings = ["--model-version", "v3", "--threshold", "0", "--out", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
     cli.main(["batch_fraud_scoring", "--data-dir", tiny, *settings])
     assert spark.read.parquet(f"{tmp_path}/result").select("model_version", "fraud_flag").distinct().collect() == [("v3", True)]
-    assert (tmp_path / "out" / "scored_transactions" / "outcome=quarantined").is_dir()
+    assert list(tmp_path.glob("out/scored_transactions/*/outcome=quarantined"))

@@ -41,7 +41,7 @@ class Sample:
 
 
 @pytest.fixture(scope="module")
-def sample(tiny, tmp_path_factory):
+def sample(spark, tiny, tmp_path_factory):
     return Sample(tiny, tmp_path_factory.mktemp("explanations"))
 
 

@@ -84,7 +84,6 @@ def test_periods_are_utc_in_any_session_zone(spark, setting):
 
 
 def test_report_ranges_widen_to_whole_periods():
-    widened = clock.during_periods("t", datetime(2025, 3, 5, 7), datetime(2025, 3, 17), clock.WEEK)
-    assert widened == clock.during("t", datetime(2025, 3, 3), datetime(2025, 3, 17))
-    widened = clock.during_periods("t", None, datetime(2025, 3, 5, 7, 1), clock.HOUR)
-    assert widened == clock.during("t", None, datetime(2025, 3, 5, 8))
+    weeks = clock.whole_periods(datetime(2025, 3, 5, 7), datetime(2025, 3, 17), clock.WEEK)
+    assert weeks == (datetime(2025, 3, 3), datetime(2025, 3, 17))
+    assert clock.whole_periods(None, datetime(2025, 3, 5, 7, 1), clock.HOUR) == (None, datetime(2025, 3, 5, 8))

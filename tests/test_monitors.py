@@ -29,7 +29,7 @@ from tests.support import assert_matches_sql, at, frame, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module")
-def crowded(tmp_path_factory):
+def crowded(spark, tmp_path_factory):
     """Made-up tables in which one period holds most rows, values tie heavily and scores crowd near zero."""
     draw = random.Random(3)
 

@@ -14,6 +14,7 @@ from fraudlens.operators.scoring import encode
 from fraudlens.operators.validation import RESPONSE_ERRORS, check_bodies, check_fields
 from fraudlens.plans import customers, requests, scoring
 from fraudlens.schemas import FEATURES, REQUEST_FIELDS
+from fraudlens.sources.reports import current_path, read_result
 from tests.support import at, frame, rows_of, table_rows, write_tables
 
 
@@ -133,19 +134,19 @@ def test_scoring_bodies_stores_every_output_once(spark, tiny, tmp_path):
         answers = {row["request_id"]: row for row in rows_of(requests.score_request_bodies(spark, data, out=str(tmp_path)))}
 
     assert [answers[number]["status"] for number in (1, 2, 3)] == [200, 422, 422]
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_requests").select("body", "errors").collect()
+    rejected = read_result(spark, f"{tmp_path}/rejected_requests").select("body", "errors").collect()
     assert set(rejected) == {(body(age=-1), "age"), (None, "body")}
     captured = spark.read.parquet(f"{tmp_path}/capture").select("request_id", "hour", "status").collect()
     assert sorted(captured) == [(1, 5, 200), (2, 6, 422), (3, 6, 422)]
     line = "customer_id=c fraud_probability={fraud_probability:.4f} fraud_flag={fraud_flag}".format(**answers[1])
-    assert spark.read.text(f"{tmp_path}/audit_lines").collect() == [(line,)]
+    assert spark.read.text(current_path(spark, f"{tmp_path}/audit_lines")).collect() == [(line,)]
 
 
 def test_quarantined_transactions_keep_their_raw_values(spark, tmp_path):
     transactions = [(1, at(hours=1), "bad", at(hours=1), 5.0, "ONLINE"), (2, at(hours=1), "new", None, None, None)]
     data = write_tables(tmp_path / "data", transactions=transactions, demographic_changes=[(1, at(), at(), "bad", "n/a")])
     scoring.validate_transactions(spark, data, out=str(tmp_path))
-    stored = f"{tmp_path}/checked_transactions"
+    stored = current_path(spark, f"{tmp_path}/checked_transactions")
     assert spark.read.parquet(f"{stored}/outcome=quarantined").select("raw.age", "errors").collect() == [("n/a", "age")]
     assert spark.read.parquet(f"{stored}/outcome=valid").select("event_id").collect() == [(2,)]
 

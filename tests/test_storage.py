@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from fraudlens import session
-from fraudlens.plans import archive, data_quality, drift
+from fraudlens.plans import archive, data_quality, drift, inputs
 from fraudlens.sources.keyed_table import KeyedTable
+from fraudlens.sources.reports import read_result, replace_table
 from fraudlens.sources.timed_table import inference_archive
+from fraudlens.sources.versions import Versions
 from tests.support import at, frame, rows_of, write_tables
 
 KEYED = "key string, version int, note string"
@@ -24,7 +26,7 @@ def test_keyed_table_merges_in_any_order_and_compacts(spark, tmp_path):
     for load in ([("a", 2, "first"), ("a", 1, "older")], revision, revision, [("a", 0, "late")], []):
         table.merge(frame(spark, KEYED, load))
     assert sorted(table.read(spark).collect()) == revision
-    assert len(table.superseded(spark)) == 4
+    assert len(Versions(spark, table.path).superseded()) == 4
 
 
 def test_keyed_table_ignores_a_load_that_crashed(spark, tmp_path):
@@ -48,6 +50,24 @@ def test_archive_takes_each_capture_once_and_reads_only_the_folders_asked_for(sp
     assert folders == {"month=4/day=30/hour=22", "month=4/day=30/hour=23", "month=5/day=1/hour=0"}
 
 
+def test_monitors_open_only_their_hours_of_an_archive(spark, tmp_path):
+    data = write_tables(tmp_path / "data", inference_log=[(hour, at(hours=hour)) for hour in range(4)])
+    archive.archive_inference_log(spark, data, out=str(tmp_path))
+    monitored = inputs.captures(spark, str(tmp_path), within=(at(hours=2), at(hours=3)))
+    assert (len(monitored.inputFiles()), monitored.first().inference_id) == (1, 2)
+
+
+def test_a_failed_rerun_leaves_the_last_result_in_place(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, str(tmp_path))
+    first = replace_table(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="half way"):
+        replace_table(spark.range(9).selectExpr("IF(id = 5, raise_error('half way'), id) AS id"), str(tmp_path))
+    assert read_result(spark, str(tmp_path)).count() == 1
+    replace_table(spark.range(3), str(tmp_path))
+    assert (read_result(spark, str(tmp_path)).count(), first.count()) == (3, 1)
+
+
 def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path):
     table = inference_archive(str(tmp_path / "log"))
     table.append(frame(spark, "inference_log", [(number, at()) for number in range(800)]))
@@ -59,8 +79,9 @@ def test_retention_lists_only_wholly_expired_hours(spark, tmp_path):
     data = write_tables(tmp_path / "data", inference_log=logged)
     counts = archive.apply_retention(spark, data, out=str(tmp_path), as_of=at(days=90, minutes=30))
     assert sorted(row[1:] for row in counts.collect()) == [(date(2025, 4, 30), 0, 1), (date(2025, 5, 1), 1, 1)]
-    assert spark.read.parquet(f"{tmp_path}/live/inference_log").select("inference_id").collect() == [(3,)]
-    assert spark.read.parquet(f"{tmp_path}/expired_log_folders").collect() == [("inference_log/year=2025/month=4/day=30/hour=23",)]
+    assert read_result(spark, f"{tmp_path}/live/inference_log").select("inference_id").collect() == [(3,)]
+    expired = read_result(spark, f"{tmp_path}/expired_log_folders").collect()
+    assert expired == [(f"{data}/inference_log.parquet/year=2025/month=4/day=30/hour=23",)]
 
 
 def test_a_rerun_replaces_its_days_and_keeps_the_others(spark, tmp_path):
@@ -70,7 +91,7 @@ def test_a_rerun_replaces_its_days_and_keeps_the_others(spark, tmp_path):
     drift.flag_rate_monitor(spark, write_tables(tmp_path / "first", inference_log=logged(False)), out=str(tmp_path))
     revised = write_tables(tmp_path / "second", inference_log=logged(True))
     assert drift.flag_rate_monitor(spark, revised, out=str(tmp_path), start=at(hours=30), end=at(hours=31)).count() == 1
-    stored = spark.read.parquet(f"{tmp_path}/flag_rates").orderBy("capture_date")
+    stored = read_result(spark, f"{tmp_path}/flag_rates").orderBy("capture_date")
     assert [row.status for row in stored.collect()] == ["low", "low", "high", "low"]
 
 
@@ -83,7 +104,7 @@ def test_quality_report_names_violations_and_a_rerun_clears_them(spark, tmp_path
     def violations(name, capture):
         data = write_tables(tmp_path / name, inference_log=[capture])
         data_quality.data_quality_monitor(spark, data, out=str(tmp_path), baseline=f"{tmp_path}/baseline")
-        (hour,) = rows_of(spark.read.parquet(f"{tmp_path}/data_quality_report"))
+        (hour,) = rows_of(read_result(spark, f"{tmp_path}/data_quality_report"))
         return {violation["check"]: violation["feature"] for violation in hour["violations"]}
 
     expected = {"completeness": "transaction_value", "type": "tenure_months", "range": "age", "category": "gender"}

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fraudlens.plans import services, streams, streams_sql
+from fraudlens.plans import activity, services, streams, streams_sql
 from fraudlens.sources.tables import read_stream
 from fraudlens.sources.timed_table import TimedTable, alert_queue
 from fraudlens.streaming.consumer import AlertConsumer
@@ -81,6 +81,7 @@ def test_a_restart_does_not_seed_again(spark, tmp_path, small_blocks):
     history = [(n, name, at(days=-n).replace(tzinfo=None), 1.5) for n, name in enumerate(["hot", "a", "hot", None] * 9)]
     for name, days in {"early": (0, 2), "late": (2, 99)}.items():
         data = write_tables(tmp_path / name, transactions=arrived(transactions, *days), user_activity=history)
+        activity.activity_bootstrap(spark, data, out=str(tmp_path / "job"))
         result = streams.stream_bootstrapped_activity(spark, data, out=str(tmp_path / "job"), batches=1)
     whole = write_tables(tmp_path / "whole", transactions=transactions, user_activity=history)
     assert_matches_sql(result, whole, streams_sql.ACTIVITY_WITH_HISTORY)

@@ -12,6 +12,7 @@ from fraudlens.operators import examples, scoring
 from fraudlens.operators.skew import find_cuts
 from fraudlens.plans import data_quality, training
 from fraudlens.schemas import CATEGORICAL_FEATURES
+from fraudlens.sources.reports import read_result
 from tests import brute_force
 from tests.support import feature_frame, frame, rows_of, write_tables
 from tests.trees import edge_features
@@ -44,7 +45,7 @@ def test_training_reaches_a_good_held_out_auc(spark, small, tmp_path):
     assert held_out_auc(rows) >= 0.85
 
     store = ModelStore(f"{tmp_path}/models")
-    curve = dict(spark.read.parquet(store.artifact_path("v6", "auc_by_round")).collect())
+    curve = dict(read_result(spark, store.artifact_path("v6", "auc_by_round")).collect())
     assert sorted(curve) == load_model(spark, store.path, "v6").tree_nos == list(range(200))
     assert curve[199] == pytest.approx(held_out_auc(rows))
     with pytest.raises(ModelError, match="already exists"):
@@ -56,7 +57,7 @@ def test_retraining_is_tested_on_later_weeks_and_leaves_a_baseline(spark, small,
     assert held_out_auc(rows) >= 0.68
 
     store = ModelStore(f"{tmp_path}/models")
-    comparison = dict(spark.read.parquet(store.artifact_path("v7", "comparison")).collect())
+    comparison = dict(read_result(spark, store.artifact_path("v7", "comparison")).collect())
     assert comparison.keys() == {"retrained", "logged"}
     assert comparison["retrained"] == pytest.approx(held_out_auc(rows))
     assert data_quality.data_quality_monitor(spark, small, baseline=store.artifact_path("v7", "baseline")).count() > 0
@@ -105,7 +106,7 @@ def test_rejected_examples_are_set_aside_with_the_reason(spark, tmp_path):
     assert table.select("example_id", "channel_code").collect() == [(1, 0.0)]
     nominal = [field.name for field in table.schema if field.metadata.get("ml_attr") == {"type": "nominal"}]
     assert nominal == list(CATEGORICAL_FEATURES)
-    assert spark.read.parquet(f"{tmp_path}/rejected_examples").select("reason").collect() == [("income_bracket,label",)]
+    assert read_result(spark, f"{tmp_path}/rejected_examples").select("reason").collect() == [("income_bracket,label",)]
 
 
 def test_a_dictionary_gives_place_names_a_feature(spark):

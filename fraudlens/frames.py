@@ -25,7 +25,9 @@ def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     """
     computed = rows.selectExpr("*", *(f"{sql} AS _once_{name}" for name, sql in columns.items()))
     fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
-    return computed.selectExpr(f"* EXCEPT ({', '.join(f'_once_{name}' for name in columns)})", f"inline(array(struct({fields})))")
+    return computed.selectExpr(
+        f"* EXCEPT ({', '.join(f'_once_{name}' for name in columns)})", f"inline(array(struct({fields})))"
+    )
 
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:

@@ -99,6 +99,6 @@ def iso_epoch_seconds(text: str) -> str:
     """Epoch seconds of ``YYYY-MM-DD[T ]HH:MM:SS[.f][Z|+HH:MM]``, or null. No zone means UTC."""
     wall_clock = rf"try_cast(regexp_extract({text}, r'\A.{{19}}(?:\.[0-9]{{1,6}})?', 0) AS timestamp_ntz)"
     offset_minutes = f"(int(substr({text}, -5, 2)) * 60 + int(substr({text}, -2)))"
-    signed_offset = f"CASE substr({text}, -6, 1) WHEN '+' THEN {offset_minutes} WHEN '-' THEN -{offset_minutes} ELSE 0 END"
-    micros = f"unix_micros({assume_utc(wall_clock)}) - {signed_offset} * {MINUTE}L"
+    offset = f"CASE substr({text}, -6, 1) WHEN '+' THEN {offset_minutes} WHEN '-' THEN -{offset_minutes} ELSE 0 END"
+    micros = f"unix_micros({assume_utc(wall_clock)}) - {offset} * {MINUTE}L"
     return f"IF({text} RLIKE r'{_DATE_TIME}', ({micros}) / 1e6, NULL)"

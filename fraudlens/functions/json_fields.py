@@ -1,9 +1,9 @@
 """Strict reading and writing of flat JSON objects.
 
-``from_json`` alone cannot tell ``7`` from ``"7"``, and it ignores text after the first value. So before a body is parsed,
-a space is put after each of its quotes: harmless after a closing one, and a mark at the start of every string. Each
-field is then read as a *token*, text that still shows its JSON type. The body is parsed inside an envelope whose last
-key is unmarked and so cannot come from the body; that key is in its place only if the body was exactly one value.
+``from_json`` alone cannot tell ``7`` from ``"7"``, and it ignores text after the first value. So before a body is
+parsed, a space is put after each of its quotes: harmless after a closing one, and a mark at the start of every string.
+Each field is then read as a *token*, text that still shows its JSON type. The body is parsed inside an envelope whose
+last key is unmarked and so cannot come from the body; that key is in its place only if the body was exactly one value.
 """
 
 from collections.abc import Iterable, Mapping

@@ -12,7 +12,7 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A margin of ``intercept`` plus weighted features, each first limited to its cap. A missing feature counts as 0."""
+    """A margin of ``intercept`` plus weighted features, each limited to its cap. Missing features count as 0."""
 
     intercept: float
     weights: dict[str, float]

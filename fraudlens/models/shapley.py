@@ -32,7 +32,7 @@ def contribution_tables(model: Model, background: np.ndarray) -> np.ndarray:
 
 @cache
 def _leaf_game(size: int) -> np.ndarray:
-    """Shapley values of a leaf worth 1, by feature, by the features on which the row agrees and those of the background."""
+    """Shapley values of a leaf worth 1, by feature and by where the row and the background agree with its path."""
     everyone = 2**size - 1
     values = np.zeros((size, everyone + 1, everyone + 1))
     for row, other in product(range(everyone + 1), repeat=2):

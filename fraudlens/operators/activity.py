@@ -43,7 +43,8 @@ def hourly_buckets(transactions: DataFrame) -> DataFrame:
 
 def recent_at(as_of: datetime, hours: int = RETAINED_HOURS) -> str:
     """Whether a transaction's event time lies in the ``hours`` up to and including ``as_of``."""
-    return f"event_created_at_ts > {instant(as_of - timedelta(hours=hours))} AND event_created_at_ts <= {instant(as_of)}"
+    since = as_of - timedelta(hours=hours)
+    return f"event_created_at_ts > {instant(since)} AND event_created_at_ts <= {instant(as_of)}"
 
 
 def activity_at(transactions: DataFrame, as_of: datetime) -> DataFrame:
@@ -80,10 +81,11 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     derived = (f"{AMOUNT} AS _amount", f"{floor_div('_tick', day_ticks)} AS _day")
 
     shape = summarize(rows.selectExpr(*derived), ["_day", "floor(log2(abs(_amount))) AS power"], size="count(*)")
-    row_count, day_count, exponents = shape.selectExpr("sum(size)", "count(DISTINCT _day)", "collect_set(power)").first()
-    pieces = _exact_pieces(exponents, row_count or 0)
+    extent = shape.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT _day)", "collect_set(power)")
+    row_count, day_count, exponents = extent.first()
+    pieces = _exact_pieces(exponents, row_count)
     ties = ["event_created_at_ts", "event_id"]
-    cuts = _isolate_cut_times(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count or 0))
+    cuts = _isolate_cut_times(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count))
 
     parts = {f"_part{i}": piece for i, piece in enumerate(pieces)}
     measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)", **parts}

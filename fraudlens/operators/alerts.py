@@ -59,7 +59,7 @@ def first_records(records: DataFrame, order: Sequence[str] = ("received_at", "ba
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add ``parsed`` and the body's probability, amount, customer, location and version where their JSON type is right."""
+    """Add ``parsed`` and the body's probability, amount, customer, location and version, if of the right type."""
     values = {key: json_fields.as_number(_TOKENS[key]) for key in ("fraud_probability", "transaction_value")}
     values |= {key: json_fields.as_string(_TOKENS[key]) for key in ("customer_id", "location", "model_version")}
     return extend(open_bodies(messages, FIELD_TITLES), **values)
@@ -70,9 +70,10 @@ def judge(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
 
     The threshold is an operations setting, separate from the model's. The body's own flag is not consulted.
     """
+    given = json_fields.has_key("body", "fraud_probability")
     outcome = f"""CASE
         WHEN NOT parsed THEN 'failed'
-        WHEN fraud_probability IS NULL THEN IF({json_fields.has_key("body", "fraud_probability")}, 'failed', 'suppressed')
+        WHEN fraud_probability IS NULL THEN IF({given}, 'failed', 'suppressed')
         WHEN fraud_probability < {double_literal(threshold)} THEN 'suppressed'
         WHEN transaction_value IS NULL AND {_TOKENS["transaction_value"]} IS NOT NULL THEN 'failed'
         ELSE 'alert' END"""

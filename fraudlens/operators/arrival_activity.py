@@ -101,7 +101,7 @@ def _slots(rows: pa.Table) -> np.ndarray:
 
 
 def range_sums_so_far(slots: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each horizon ``h`` and row ``i``, sum the weights of rows up to ``i`` with slots in ``starts[h, i]..slots[i]``.
+    """For each horizon and row, sum the weights of the rows so far with slots from its start up to its own slot.
 
     Each range is covered by aligned runs of 1, 2, 4, ... slots, one length per step. Nothing is subtracted, so a huge
     amount outside a range cannot disturb its sum.

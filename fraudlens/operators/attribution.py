@@ -59,7 +59,7 @@ def population_background(model: Model, encoded: DataFrame) -> np.ndarray:
 
 
 def explain(encoded: DataFrame, model: Model, background: np.ndarray) -> DataFrame:
-    """Replace ``features`` by the row's margin, the background's, and the nine contributions that make the difference."""
+    """Replace ``features`` by the row's margin, the background's, and the nine contributions in between."""
     coder, names = model.coder, EXPLANATION
     base_margin = (model.leaf_values * background).sum(axis=1).cumsum()[-1]
     tables = np.concatenate([model.leaf_values[..., np.newaxis], contribution_tables(model, background)], axis=2)

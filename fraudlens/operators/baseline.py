@@ -46,7 +46,7 @@ def categories(export: DataFrame) -> DataFrame:
 
 
 def histograms(export: DataFrame) -> DataFrame:
-    """Exact decile bins of the numeric features. Equal edges merge, and ``first_decile`` is the lowest one at an edge."""
+    """Exact decile bins of the numeric features. Equal edges merge under the lowest, their ``first_decile``."""
     counts = cumulative_counts(numeric_values(export), ["feature"], "value")
     edges = extend(counts, first_decile="int(((at_most - ties) * 10) div total + 1)")
     rising = over(["feature"], ["value"])

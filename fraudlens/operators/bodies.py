@@ -14,7 +14,7 @@ def token_column(key: str) -> str:
 
 
 def open_bodies(rows: DataFrame, keys: Collection[str]) -> DataFrame:
-    """Parse ``body`` once. Adds ``parsed``, whether it is a JSON object, and a token for each key, null if it is not."""
+    """Add ``parsed``, whether ``body`` is a JSON object, and a token for each key, null if it is not."""
     documents = extend_once(rows, _json=json_fields.parse_object("body", keys))
     checked = extend_once(documents, parsed=json_fields.is_object("_json"))
     tokens = {token_column(key): f"IF(parsed, {json_fields.token('_json', key)}, NULL)" for key in keys}

@@ -67,12 +67,16 @@ def delivery_status(
 
     Spark applies the limit on the attempt number in every task before it shuffles, so a much-posted message is cheap.
     """
-    numbered = extend(attempts, attempts="row_number() OVER (PARTITION BY message_id ORDER BY attempted_at, attempt_id)")
+    numbered = extend(
+        attempts, attempts="row_number() OVER (PARTITION BY message_id ORDER BY attempted_at, attempt_id)"
+    )
     attempt = "struct(attempts, attempted_at AS last_attempt_at)"
+    status = f"""CASE WHEN bool_or({SUCCEEDED}) THEN 'delivered'
+        WHEN count(*) = {max_receives} THEN 'dead' ELSE 'retry' END"""
     messages = summarize(
         numbered.where(f"attempts <= {max_receives}"),
         ["message_id"],
-        status=f"CASE WHEN bool_or({SUCCEEDED}) THEN 'delivered' WHEN count(*) = {max_receives} THEN 'dead' ELSE 'retry' END",
+        status=status,
         counted=f"coalesce(min({attempt}) FILTER (WHERE {SUCCEEDED}), max({attempt}))",
     )
     due = f"timestamp_micros(unix_micros(counted.last_attempt_at) + {retry_seconds * SECOND})"
@@ -82,12 +86,16 @@ def delivery_status(
 def dead_letter_depth(attempts: DataFrame, statuses: DataFrame, days: int = DEAD_LETTER_DAYS) -> DataFrame:
     """Arrivals in the dead-letter queue and its depth, for every minute that the attempts span."""
     active = attempts.selectExpr(f"{period_no('attempted_at', MINUTE)} AS period", "0 AS dead")
-    dead = statuses.where("status = 'dead'").selectExpr(f"{period_no('last_attempt_at', MINUTE)} AS period", "1 AS dead")
+    dead = statuses.where("status = 'dead'").selectExpr(
+        f"{period_no('last_attempt_at', MINUTE)} AS period", "1 AS dead"
+    )
     minutes = Series(summarize(active.unionByName(dead), ["period"], arrivals="sum(dead)"), arrivals=0)
     leaving = minutes.sparse.selectExpr(f"period + {days * DAY // MINUTE} AS period", "arrivals AS expiries")
     changes = minutes.rows.join(leaving.where("expiries > 0"), "period", "left")
     depths = running(changes, minutes.cuts, sums={"depth": "arrivals - coalesce(expiries, 0)"})
-    return depths.selectExpr(f"{period_start('period', MINUTE)} AS minute_start", "arrivals", "depth", "depth > 0 AS alarm")
+    return depths.selectExpr(
+        f"{period_start('period', MINUTE)} AS minute_start", "arrivals", "depth", "depth > 0 AS alarm"
+    )
 
 
 def funnel(judged: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def population_stability(captures: DataFrame, period: str, histograms: DataFrame
     indices = corrections.join(F.broadcast(starts), "feature", "left").selectExpr(
         period, "feature", f"{snap_to_zero('coalesce(start, 0) + correction', 1e-12)} AS psi"
     )
-    status = f"CASE WHEN psi > {PSI_ALERT}D THEN 'alert' WHEN psi >= {PSI_INVESTIGATE}D THEN 'investigate' ELSE 'ok' END"
+    status = f"""CASE WHEN psi > {PSI_ALERT}D THEN 'alert'
+        WHEN psi >= {PSI_INVESTIGATE}D THEN 'investigate' ELSE 'ok' END"""
     return extend(indices, status=status)
 
 
@@ -117,7 +118,9 @@ def approximate_ks(captures: DataFrame, period: str, quantiles: DataFrame) -> Da
     typed = extend(captures, **{f"_{field}": finite_number(field, types) for field in NUMERIC_FIELDS})
     group, order = [period, "feature"], ["base_at_most", "base_below"]
     cells = summarize(melt(typed, [period], "feature", cases), [*group, *order], ties="count_if(readable)")
-    live = extend(cells, at_most=f"sum(ties) {over(group, order, SO_FAR)}", live_count=f"sum(ties) {over(group, order, WHOLE)}")
+    live = extend(
+        cells, at_most=f"sum(ties) {over(group, order, SO_FAR)}", live_count=f"sum(ties) {over(group, order, WHOLE)}"
+    )
     return summarize(live, [*group, "live_count"], ks=_widest_gap("base_at_most", "base_below"))
 
 

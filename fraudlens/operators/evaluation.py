@@ -89,7 +89,9 @@ def auc_by_round(examples: DataFrame, model: Model) -> DataFrame:
     rounds = staged.selectExpr("label", "posexplode(margins) AS (position, margin)")
     cuts = find_cuts(rounds, ["position"], ["margin"], examples.count() * len(model.tree_nos))
     tree_nos = f"array({', '.join(map(str, model.tree_nos))})"
-    return pair_counts(rounds, ["position"], "margin", cuts).selectExpr(f"{tree_nos}[position] AS round_no", metric("auc"))
+    return pair_counts(rounds, ["position"], "margin", cuts).selectExpr(
+        f"{tree_nos}[position] AS round_no", metric("auc")
+    )
 
 
 def compare_models(encoded: DataFrame, models: Sequence[Model], threshold: float, alert_threshold: float) -> DataFrame:
@@ -124,7 +126,9 @@ def approximate_auc(labelled: DataFrame, keys: Sequence[str], points: int = 1000
         labelled, [*keys, "label"], size="count(*)", scores=f"percentile_approx(fraud_probability, {ranks}, 10000)"
     )
     stand_ins = sketches.selectExpr(*keys, "label", "size", "posexplode(scores) AS (position, score)")
-    sizes = {name: f"sum(IF(position = 0 AND label = {label}, size, 0))" for label, name in enumerate(("_others", "_frauds"))}
+    sizes = {
+        name: f"sum(IF(position = 0 AND label = {label}, size, 0))" for label, name in enumerate(("_others", "_frauds"))
+    }
     counts = pair_counts(stand_ins, keys, "score", Cuts(tuple(keys), ("score",)), **sizes)
     return counts.selectExpr(*keys, "_frauds AS positives", "_others AS negatives", metric("auc"))
 

@@ -40,7 +40,7 @@ def rejected_examples(export: DataFrame) -> DataFrame:
 
 
 def label_by_rule(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
-    """Add ``base_risk``, a ``noise`` drawn from the key, and the ``rule_label`` for training where no verdicts exist."""
+    """Add ``base_risk``, a ``noise`` drawn from the key, and a ``rule_label`` to stand in for verdicts."""
     risk = " + ".join(f"IF({trait}, {weight}D, 0D)" for trait, weight in _RISK_TRAITS.items())
     risky = extend(rows, base_risk=risk, noise=uniform(key, seed, "risk"))
     return extend(risky, rule_label=f"int(base_risk + {_NOISE_WEIGHT}D * noise > {_RISK_LIMIT}D)")

@@ -37,7 +37,9 @@ def group_metrics(captures: DataFrame) -> DataFrame:
     """Per week, attribute and group of distinct captures: its sizes and flags, those of the rest, and four metrics."""
     decided = captures.where("fraud_flag IS NOT NULL")
     members = melt(decided, [f"{week_start('captured_at')} AS week_start", "fraud_flag"], "attribute", _ATTRIBUTES)
-    counts = summarize(members.where("group_name IS NOT NULL"), GROUP, n_group="count(*)", f_group="count_if(fraud_flag)")
+    counts = summarize(
+        members.where("group_name IS NOT NULL"), GROUP, n_group="count(*)", f_group="count_if(fraud_flag)"
+    )
     everyone = "OVER (PARTITION BY week_start, attribute)"
     counts = extend(counts, n_rest=f"sum(n_group) {everyone} - n_group", f_rest=f"sum(f_group) {everyone} - f_group")
     gap = "try_divide(f_rest, n_rest) - f_group / n_group"
@@ -106,7 +108,8 @@ def _interval(row, resamples: int, seed: int) -> tuple[float, float]:
         return np.nan, np.nan
     cells = np.array([row.f_group, row.n_group - row.f_group, row.f_rest, row.n_rest - row.f_rest])
     random = np.random.default_rng([seed, zlib.crc32(f"{row.week_start} {row.attribute} {row.group_name}".encode())])
-    group_flagged, group_clear, rest_flagged, rest_clear = random.multinomial(cells.sum(), cells / cells.sum(), resamples).T
+    resampled = random.multinomial(cells.sum(), cells / cells.sum(), resamples)
+    group_flagged, group_clear, rest_flagged, rest_clear = resampled.T
     group, rest = group_flagged + group_clear, rest_flagged + rest_clear
     with np.errstate(divide="ignore", invalid="ignore"):
         group_rate, rest_rate = group_flagged / group, rest_flagged / rest

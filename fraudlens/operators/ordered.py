@@ -76,7 +76,9 @@ def running(
     return combined.drop(BLOCK, *(f"_carried_{name}" for name in values))
 
 
-def accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Mapping[str, str]) -> DataFrame:
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Mapping[str, str]
+) -> DataFrame:
     """:func:`running` for rows that are costly to compute: they are stored once, then sampled for hot groups."""
     rows = materialize(rows)
     return running(rows, find_cuts(rows, keys, order), **aggregates)

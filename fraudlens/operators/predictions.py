@@ -22,7 +22,9 @@ LOWEST_RATE = 0.005
 HIGHEST_RATE = 0.05
 
 
-def flag_rates(captures: DataFrame, period: str, lowest: float = LOWEST_RATE, highest: float = HIGHEST_RATE) -> DataFrame:
+def flag_rates(
+    captures: DataFrame, period: str, lowest: float = LOWEST_RATE, highest: float = HIGHEST_RATE
+) -> DataFrame:
     """The share flagged per ``period`` expression. ``low`` suggests a degraded model and ``high`` an attack."""
     counts = summarize(captures, [period], decided="count(fraud_flag)", flagged="count_if(fraud_flag)")
     rate = ("flagged", "decided")
@@ -32,7 +34,9 @@ def flag_rates(captures: DataFrame, period: str, lowest: float = LOWEST_RATE, hi
     return extend(counts, flag_rate="try_divide(flagged, decided)", status=status)
 
 
-def breach_runs(captures: DataFrame, days: int, lowest: float = LOWEST_RATE, highest: float = HIGHEST_RATE) -> DataFrame:
+def breach_runs(
+    captures: DataFrame, days: int, lowest: float = LOWEST_RATE, highest: float = HIGHEST_RATE
+) -> DataFrame:
     """For every day, how long the flag rate has been outside its band, and whether that is more than ``days``."""
     rates = flag_rates(captures, f"{period_no('captured_at', DAY)} AS period", lowest, highest)
     return (
@@ -49,9 +53,13 @@ def breach_runs(captures: DataFrame, days: int, lowest: float = LOWEST_RATE, hig
 
 def rolling_mean(scores: DataFrame, days: int = 7) -> DataFrame:
     """For every day, the mean of its valid scores and of those in the ``days`` ending with it."""
-    daily = summarize(scores, [f"{period_no('captured_at', DAY)} AS period"], scores="count(*)", total="sum(fraud_probability)")
+    daily = summarize(
+        scores, [f"{period_no('captured_at', DAY)} AS period"], scores="count(*)", total="sum(fraud_probability)"
+    )
     series = Series(daily, scores=0)
-    counted_in = series.sparse.selectExpr(f"explode(sequence(period, period + {days - 1})) AS period", "scores", "total")
+    counted_in = series.sparse.selectExpr(
+        f"explode(sequence(period, period + {days - 1})) AS period", "scores", "total"
+    )
     windows = summarize(counted_in, ["period"], window_scores="sum(scores)", window_mean="sum(total) / sum(scores)")
     return series.rows.join(windows, "period", "left").selectExpr(
         f"{day_date('period')} AS capture_date",
@@ -70,7 +78,8 @@ def mean_shift_runs(scores: DataFrame, baseline_end: datetime, tolerance: float,
     baseline = scores.where(f"captured_at < {instant(baseline_end)}").selectExpr("avg(fraud_probability)")
     means = rolling_mean(scores).where(f"capture_date >= {utc_date(instant(baseline_end))}")
     series = Series(extend(means, period="unix_date(capture_date)").withColumn("baseline_mean", baseline.scalar()))
-    return series.with_run_length(f"abs(mean_7d - baseline_mean) > {double_literal(tolerance)} * baseline_mean").selectExpr(
+    shifted = f"abs(mean_7d - baseline_mean) > {double_literal(tolerance)} * baseline_mean"
+    return series.with_run_length(shifted).selectExpr(
         "capture_date",
         "mean_7d",
         "baseline_mean",
@@ -86,7 +95,9 @@ def score_histograms(scores: DataFrame, baseline_end: datetime) -> DataFrame:
     counts = ", ".join(f"count_if({SCORE_BUCKET} = {bucket})" for bucket in range(10))
     weeks = summarize(scores, [week], counts=f"array({counts})", size="count(*)", mean="avg(fraud_probability)")
     buckets = materialize(weeks).selectExpr("week_start", "posexplode(counts) AS (bucket, captures)", "size", "mean")
-    base = buckets.where("week_start IS NULL").selectExpr("bucket", "captures / size AS baseline_share", "mean AS base_mean")
+    base = buckets.where("week_start IS NULL").selectExpr(
+        "bucket", "captures / size AS baseline_share", "mean AS base_mean"
+    )
     psi = f"sum({psi_term('captures / size', 'baseline_share')}) OVER (PARTITION BY week_start)"
     return (
         buckets.where("week_start IS NOT NULL")

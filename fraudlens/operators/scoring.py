@@ -30,7 +30,8 @@ def encode(requests: DataFrame, location: str | None = None, *, strict: bool = F
     features = encoding.features(dict(requests.dtypes), location)
     if strict:
         for field in encoding.CATEGORY_CODES:
-            features = f"IF({encoding.is_unknown_category(field)}, raise_error('Unknown {field}: ' || {field}), {features})"
+            failure = f"raise_error('Unknown {field}: ' || {field})"
+            features = f"IF({encoding.is_unknown_category(field)}, {failure}, {features})"
     return extend(requests, features=features)
 
 
@@ -92,7 +93,9 @@ def score_with(
     def supplied_probability(features: pa.Array) -> pa.Array:
         answer = np.asarray(predict(feature_matrix(features)), dtype=np.float64)
         if answer.shape not in ((len(features),), (len(features), 1), (len(features), 2)):
-            raise ValueError(f"The predictor returned shape {answer.shape} for {len(features)} x {len(FEATURES)} features")
+            raise ValueError(
+                f"The predictor returned shape {answer.shape} for {len(features)} x {len(FEATURES)} features"
+            )
         return pa.array(answer if answer.ndim == 1 else answer[:, -1])
 
     scored = encoded.withColumn("fraud_probability", batched(supplied_probability, "double")("features"))

@@ -8,7 +8,7 @@ from fraudlens.operators.skew import MAX_BLOCKS, MIN_BLOCK_ROWS, Cuts
 
 
 class Series:
-    """One row for every ``period`` from the first to the last of a sparse table. Added rows hold ``defaults`` or null."""
+    """A row for every ``period`` from a sparse table's first to its last. Added rows hold ``defaults`` or null."""
 
     def __init__(self, sparse: DataFrame, **defaults: int):
         sparse = materialize(sparse)

@@ -1,7 +1,7 @@
 """The request and response schemas as checks on whole tables.
 
-The request checks add ``request``, a struct of the ten typed fields, and ``errors``, the failing fields in request order
-joined by commas. A row is valid exactly when ``errors`` is empty.
+The request checks add ``request``, a struct of the ten typed fields, and ``errors``, the failing fields in request
+order joined by commas. A row is valid exactly when ``errors`` is empty.
 """
 
 from collections.abc import Sequence

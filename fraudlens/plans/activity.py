@@ -25,7 +25,9 @@ def bucketed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.trailing_activity(transactions, HOUR).selectExpr("event_id", "customer_id", *ACTIVITY_COLUMNS)
 
 
-def customer_activity_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = datetime(2025, 5, 5, 12)) -> DataFrame:
+def customer_activity_snapshot(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = datetime(2025, 5, 5, 12)
+) -> DataFrame:
     """Every recently active customer's activity at one moment, from the historical table and the stream together."""
     history = activity.history_as_transactions(read_table(spark, data_dir, "user_activity"))
     streamed = read_records(spark, data_dir, "transactions", activity.recent_at(as_of))

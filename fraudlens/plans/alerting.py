@@ -57,8 +57,12 @@ def handle_alert_batches(
     with cached(alerts.judge(_records(spark, data_dir), alert_threshold)) as judged:
         rendered = alerts.render(judged).selectExpr(*record, "headline", "document")
         posted = delivery.post(rendered, sender or FolderReceiver(spark, f"{out}/posted")).drop("document")
-        answered = extend(posted, outcome=f"IF({SUCCEEDED}, 'alert', 'failed')", headline=f"IF({SUCCEEDED}, headline, NULL)")
-        outcomes = replace_table(stack(answered, judged.where("outcome <> 'alert'").selectExpr(*record)), f"{out}/outcomes")
+        answered = extend(
+            posted, outcome=f"IF({SUCCEEDED}, 'alert', 'failed')", headline=f"IF({SUCCEEDED}, headline, NULL)"
+        )
+        outcomes = replace_table(
+            stack(answered, judged.where("outcome <> 'alert'").selectExpr(*record)), f"{out}/outcomes"
+        )
     replace_table(alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), outcomes), f"{out}/batch_failures")
     return outcomes.selectExpr("batch_id", "record_no", "message_id", "outcome", "headline")
 
@@ -93,7 +97,9 @@ def retry_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth of the dead-letter queue minute by minute, with an alarm while it is not empty."""
-    return delivery.dead_letter_depth(read_table(spark, data_dir, "delivery_attempts"), retry_dead_letter(spark, data_dir))
+    return delivery.dead_letter_depth(
+        read_table(spark, data_dir, "delivery_attempts"), retry_dead_letter(spark, data_dir)
+    )
 
 
 def alert_funnel(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:

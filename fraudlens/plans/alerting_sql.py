@@ -5,7 +5,8 @@ from fraudlens.plans.inputs_sql import ATTEMPTS, CAPTURES, finite
 from fraudlens.plans.requests_sql import JSON_OBJECT, json_number, json_text
 
 _RECORDS = f"""(
-SELECT *, {json_number("fraud_probability")} AS fraud_probability, {json_number("transaction_value")} AS transaction_value,
+SELECT *, {json_number("fraud_probability")} AS fraud_probability,
+       {json_number("transaction_value")} AS transaction_value,
        CASE WHEN doc IS NULL THEN 'failed'
             WHEN NOT json_exists(doc, '$.fraud_probability') THEN 'suppressed'
             WHEN fraud_probability IS NULL THEN 'failed'
@@ -24,12 +25,14 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, batch_i
 """
 
 SEND_TIMES = f"""
-SELECT message_id, min(sent_at) AS sent_at FROM {_RECORDS} WHERE message_id IS NOT NULL AND sent_at IS NOT NULL GROUP BY 1
+SELECT message_id, min(sent_at) AS sent_at
+  FROM {_RECORDS} WHERE message_id IS NOT NULL AND sent_at IS NOT NULL GROUP BY 1
 """
 
 QUEUED_CAPTURES = f"""
 SELECT CAST(inference_id AS VARCHAR) AS message_id, customer_id, location,
-       {finite("transaction_value")} AS transaction_value, {finite("fraud_probability")} AS fraud_probability, model_version
+       {finite("transaction_value")} AS transaction_value, {finite("fraud_probability")} AS fraud_probability,
+              model_version
 FROM {CAPTURES} WHERE fraud_flag
 """
 
@@ -54,7 +57,8 @@ BATCH_FAILURES = f"""
 SELECT batch_id, CAST(coalesce(len(records), 0) AS INT) AS record_count,
        CAST(coalesce(len(ids), 0) AS INT) AS failure_count, coalesce(ids, []) AS failed_ids
 FROM alert_batches LEFT JOIN (
-  SELECT batch_id, list(message_id ORDER BY record_no) AS ids FROM ({RECORD_OUTCOMES}) WHERE outcome = 'failed' GROUP BY 1)
+  SELECT batch_id, list(message_id ORDER BY record_no) AS ids
+  FROM ({RECORD_OUTCOMES}) WHERE outcome = 'failed' GROUP BY 1)
   USING (batch_id)
 """
 
@@ -62,7 +66,8 @@ _PLAIN_VALUES = ", ".join(f"json_extract_string(doc, '$.{key}')" for key in list
 
 ALERT_FIELDS = f"""
 SELECT * FROM (
-  SELECT batch_id, record_no, CAST(unnest(range(1, 11)) AS INT) AS field_no, unnest({list(FIELD_TITLES.values())}) AS title,
+  SELECT batch_id, record_no, CAST(unnest(range(1, 11)) AS INT) AS field_no,
+         unnest({list(FIELD_TITLES.values())}) AS title,
          unnest([{PERCENT_TEXT}, {AMOUNT_TEXT}, {_PLAIN_VALUES}]) AS value
   FROM {_RECORDS} WHERE outcome = 'alert')
 WHERE value IS NOT NULL
@@ -71,7 +76,8 @@ WHERE value IS NOT NULL
 ALERT_DOCUMENTS = f"""
 SELECT batch_id, record_no, headline, CAST(count(*) AS INT) AS field_count,
        CAST(to_json({{'text': headline, 'attachments': [{{'color': 'danger',
-         'fields': list({{'title': title, 'value': value, 'short': true}} ORDER BY field_no)}}]}}) AS VARCHAR) AS document
+         'fields': list({{'title': title, 'value': value, 'short': true}} ORDER BY field_no)}}]}}) AS VARCHAR)
+              AS document
 FROM ({ALERT_FIELDS}) JOIN ({RECORD_OUTCOMES}) USING (batch_id, record_no) GROUP BY 1, 2, 3
 """
 

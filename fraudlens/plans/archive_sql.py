@@ -32,7 +32,8 @@ FROM {SCORES} WHERE customer_id IS NOT NULL AND fraud_flag IS NOT NULL
 
 RETENTION_COUNTS = f"""
 SELECT store, CAST(stored_at AS DATE) AS record_date,
-       count(*) FILTER (stored_at + to_days(lifetime) > TIMESTAMP '2025-06-01 12:30:00') AS live, count(*) - live AS expired
+       count(*) FILTER (stored_at + to_days(lifetime) > TIMESTAMP '2025-06-01 12:30:00') AS live,
+              count(*) - live AS expired
 FROM (SELECT 'inference_log' AS store, captured_at AS stored_at, 90 AS lifetime FROM {CAPTURES}
       UNION ALL SELECT 'transactions', arrived_at, 1 FROM {TRANSACTIONS}
       UNION ALL SELECT 'demographic_changes', arrived_at, 1 FROM {CHANGES}

@@ -20,7 +20,7 @@ from fraudlens.sources.tables import read_table
 
 
 def build_monitor_baseline(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Store the training export's statistics and constraints in ``baseline``, and return one summary row per feature."""
+    """Store the training export's statistics and constraints in ``baseline``, and summarise each feature."""
     store = BaselineStore(f"{output_folder(spark, out)}/baseline")
     profile, categories, *_ = store.write(read_table(spark, data_dir, "training_export"))
     distinct = summarize(categories, ["feature"], _values="count(value)")
@@ -45,7 +45,9 @@ def baseline_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_baseline_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles 1 to 99 of the numeric training features, for exports too large to sort."""
     sketched = baselines.approximate_quantiles(read_table(spark, data_dir, "training_export"), 100)
-    steps = sketched.selectExpr("feature", "value_count", "posexplode(slice(quantiles, 1, 99)) AS (step, quantile_value)")
+    steps = sketched.selectExpr(
+        "feature", "value_count", "posexplode(slice(quantiles, 1, 99)) AS (step, quantile_value)"
+    )
     return steps.selectExpr("feature", "step + 1 AS percent", "value_count", "quantile_value")
 
 
@@ -86,6 +88,8 @@ def data_quality_monitor(
     ``data_quality_report`` names the feature and check of each hour's violations. A rerun replaces its hours.
     """
     profile, categories = chosen_baseline(spark, data_dir, baseline, "profile", "categories")
-    report = quality.hourly_report(captures(spark, data_dir, within=whole_periods(start, end, HOUR)), profile, categories)
+    report = quality.hourly_report(
+        captures(spark, data_dir, within=whole_periods(start, end, HOUR)), profile, categories
+    )
     stored = replace_periods(report, f"{output_folder(spark, out)}/data_quality_report", "hour_start")
     return quality.violation_counts(stored)

@@ -80,7 +80,8 @@ WHERE feature IN ('channel_type', 'gender', 'income_bracket') AND raw IS NOT NUL
 
 
 def _violations(check: str, name: str) -> str:
-    return f"(SELECT hour_start, CAST(count(*) FILTER (violation) AS INT) AS {name}_violations FROM ({check}) GROUP BY 1)"
+    violations = f"CAST(count(*) FILTER (violation) AS INT) AS {name}_violations"
+    return f"(SELECT hour_start, {violations} FROM ({check}) GROUP BY 1)"
 
 
 HOURLY_VIOLATIONS = f"""
@@ -90,5 +91,6 @@ FROM (SELECT date_trunc('hour', captured_at) AS hour_start, count(*) AS captures
 JOIN {_violations(HOURLY_COMPLETENESS, "completeness")} USING (hour_start)
 JOIN {_violations(HOURLY_TYPE_MISMATCHES, "type")} USING (hour_start)
 JOIN {_violations(HOURLY_RANGES, "range")} USING (hour_start)
-LEFT JOIN (SELECT hour_start, count(DISTINCT feature) AS unseen FROM ({UNSEEN_CATEGORIES}) GROUP BY 1) USING (hour_start)
+LEFT JOIN (SELECT hour_start, count(DISTINCT feature) AS unseen FROM ({UNSEEN_CATEGORIES}) GROUP BY 1)
+  USING (hour_start)
 """

@@ -63,7 +63,9 @@ def sustained_breach(
     return predictions.breach_runs(captures(spark, data_dir), days, lowest, highest)
 
 
-def score_distribution(spark: SparkSession, data_dir: str, *, baseline_end: datetime = datetime(2025, 1, 20)) -> DataFrame:
+def score_distribution(
+    spark: SparkSession, data_dir: str, *, baseline_end: datetime = datetime(2025, 1, 20)
+) -> DataFrame:
     """Compare each week's histogram and mean of scores with those logged before ``baseline_end``."""
     return predictions.score_histograms(captures(spark, data_dir, HAS_SCORE), baseline_end)
 

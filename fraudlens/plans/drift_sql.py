@@ -35,7 +35,8 @@ FROM shares GROUP BY 1, 2
 
 def _ks_distances(period: str, name: str) -> str:
     return f"""
-SELECT period AS {name}, feature, CAST(live_count AS BIGINT) AS live_count, CAST(base_count AS BIGINT) AS baseline_count,
+SELECT period AS {name}, feature, CAST(live_count AS BIGINT) AS live_count,
+       CAST(base_count AS BIGINT) AS baseline_count,
        max(abs(live_so_far / nullif(live_count, 0) - base_so_far / nullif(base_count, 0))) AS ks
 FROM (SELECT period, feature, sum(l) OVER rising AS live_so_far, sum(b) OVER rising AS base_so_far,
              sum(l) OVER everything AS live_count, sum(b) OVER everything AS base_count
@@ -60,7 +61,8 @@ FROM {CAPTURES} GROUP BY 1
 
 
 def _every_day(rows: str) -> str:
-    return f"""(SELECT CAST(unnest(generate_series(date_trunc('day', min(captured_at)), max(captured_at), INTERVAL 1 DAY))
+    return f"""(SELECT CAST(unnest(generate_series(date_trunc('day', min(captured_at)), max(captured_at),
+       INTERVAL 1 DAY))
   AS DATE) AS capture_date FROM {rows})"""
 
 
@@ -100,7 +102,8 @@ weeks AS (
   SELECT week_start, bucket, count(*) FILTER (own = bucket) AS captures, captures / count(*) AS live, avg(p) AS mean
   FROM scores WHERE NOT early GROUP BY 1, 2),
 baseline AS (
-  SELECT bucket, count(*) FILTER (own = bucket) / count(*) AS base, avg(p) AS base_mean FROM scores WHERE early GROUP BY 1)
+  SELECT bucket, count(*) FILTER (own = bucket) / count(*) AS base, avg(p) AS base_mean
+  FROM scores WHERE early GROUP BY 1)
 SELECT week_start, bucket, captures, live AS live_share, base AS baseline_share, mean - base_mean AS mean_shift,
        CASE WHEN base IS NOT NULL THEN sum({_PSI_TERM}) OVER (PARTITION BY week_start) END AS psi
 FROM weeks LEFT JOIN baseline USING (bucket)

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import stack
 from fraudlens.operators import endpoint
-from fraudlens.operators.endpoint import ERRORS, IS_TIMED, LATENCY, MAX_P99_MS, MAX_SERVER_ERRORS, MIN_CALLS, VOLUME_DROP
+from fraudlens.operators.endpoint import (
+    ERRORS,
+    IS_TIMED,
+    LATENCY,
+    MAX_P99_MS,
+    MAX_SERVER_ERRORS,
+    MIN_CALLS,
+    VOLUME_DROP,
+)
 from fraudlens.operators.series import Series
 from fraudlens.session import output_folder
 from fraudlens.sources.keyed_table import KeyedTable
@@ -16,7 +24,9 @@ INCIDENT_SCHEMA = "alarm_name string, started_at timestamp, ended_at timestamp,
 def latency_alarm(spark: SparkSession, data_dir: str, *, max_p99_ms: float = MAX_P99_MS) -> DataFrame:
     """Each minute's exact p99 latency, with an alarm when it is too high for three minutes running."""
     minutes = endpoint.latency_periods(read_records(spark, data_dir, "endpoint_calls", IS_TIMED), max_p99_ms)
-    return minutes.where("timed_calls > 0").selectExpr("period_start AS minute_start", "timed_calls", "p99_ms", "breach", "alarm")
+    return minutes.where("timed_calls > 0").selectExpr(
+        "period_start AS minute_start", "timed_calls", "p99_ms", "breach", "alarm"
+    )
 
 
 def error_alarm(spark: SparkSession, data_dir: str, *, max_errors: int = MAX_SERVER_ERRORS) -> DataFrame:
@@ -55,6 +65,8 @@ def endpoint_health_monitor(
         ERRORS.incidents(ERRORS.evaluate(Series(endpoint.error_periods(calls, max_errors)))),
         VOLUME_DROP.incidents(endpoint.volume_periods(calls, min_calls)),
     )
-    table = KeyedTable(f"{output_folder(spark, out)}/incidents", INCIDENT_SCHEMA, ("alarm_name", "started_at"), ("ended_at",))
+    table = KeyedTable(
+        f"{output_folder(spark, out)}/incidents", INCIDENT_SCHEMA, ("alarm_name", "started_at"), ("ended_at",)
+    )
     table.merge(incidents)
     return table.read(spark)

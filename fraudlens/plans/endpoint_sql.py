@@ -20,7 +20,8 @@ FROM {CALLS} GROUP BY 1
 VOLUME_BY_PERIOD = f"""
 SELECT *, count(*) FILTER (breach) OVER (ORDER BY period_start ROWS 2 PRECEDING) = 3 AS alarm
 FROM (SELECT period_start, count(call_id) AS calls, calls < 10 AS breach
-      FROM (SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, min(called_at)), max(called_at), INTERVAL 5 MINUTE))
+      FROM (SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, min(called_at)), max(called_at),
+              INTERVAL 5 MINUTE))
                    AS period_start FROM {CALLS})
       LEFT JOIN {CALLS} ON time_bucket(INTERVAL 5 MINUTE, called_at) = period_start GROUP BY 1)
 """

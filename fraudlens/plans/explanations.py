@@ -23,7 +23,9 @@ def feature_attributions(
     """Each feature's exact Shapley contribution to every logged request's margin, against the typical training row."""
     model = chosen_model(spark, data_dir, models, model_version)
     background = attribution.row_background(model, attribution.typical_row(_training_rows(spark, data_dir)))
-    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr("inference_id", *EXPLANATION)
+    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr(
+        "inference_id", *EXPLANATION
+    )
 
 
 def approx_feature_attributions(
@@ -32,7 +34,9 @@ def approx_feature_attributions(
     """Shapley contributions against the whole training population, which is summarised rather than sampled."""
     model = chosen_model(spark, data_dir, models, model_version)
     background = attribution.population_background(model, _training_rows(spark, data_dir))
-    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr("inference_id", *EXPLANATION)
+    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr(
+        "inference_id", *EXPLANATION
+    )
 
 
 def attribution_drift_monitor(
@@ -61,7 +65,9 @@ def top_feature_change(
 ) -> DataFrame:
     """For each week, whether the model's three most influential features differ from those at training."""
     model = chosen_model(spark, data_dir, models, model_version)
-    drift = attribution.attribution_drift(encode(captures(spark, data_dir)), "week_start", _training_rows(spark, data_dir), model)
+    drift = attribution.attribution_drift(
+        encode(captures(spark, data_dir)), "week_start", _training_rows(spark, data_dir), model
+    )
     return attribution.top_features(drift, "week_start")
 
 

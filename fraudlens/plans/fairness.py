@@ -14,17 +14,26 @@ from fraudlens.sources.tables import read_table
 
 
 def bias_monitor(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Compare each group's weekly flag rate with the others', in ``bias_report``. A rerun replaces its weeks."""
     metrics = fairness.group_metrics(captures(spark, data_dir, within=whole_periods(start, end, WEEK)))
-    report = fairness.with_bias_alarm(metrics).selectExpr(*GROUP, "n_group", "n_rest", "dppl", "disparate_impact", "tvd", "alarm")
+    report = fairness.with_bias_alarm(metrics).selectExpr(
+        *GROUP, "n_group", "n_rest", "dppl", "disparate_impact", "tvd", "alarm"
+    )
     return replace_periods(report, f"{output_folder(spark, out)}/bias_report", "week_start")
 
 
 def group_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each group is represented in weekly traffic, against the training export."""
-    return _metrics_with_baseline(spark, data_dir).selectExpr(*GROUP, "n_group", "n_rest", "imbalance", "baseline_imbalance", "alarm")
+    return _metrics_with_baseline(spark, data_dir).selectExpr(
+        *GROUP, "n_group", "n_rest", "imbalance", "baseline_imbalance", "alarm"
+    )
 
 
 def bias_bootstrap_interval(spark: SparkSession, data_dir: str, *, resamples: int = 1000, seed: int = 42) -> DataFrame:

@@ -13,7 +13,8 @@ UNION ALL SELECT *, 'income_bracket', income_bracket FROM {rows} WHERE income_br
 
 _GROUP_COUNTS = f"""(
 SELECT *, CAST(sum(n_group) OVER w - n_group AS BIGINT) AS n_rest, sum(f_group) OVER w - f_group AS f_rest
-FROM (SELECT {WEEK_START} AS week_start, attribute, group_name, count(*) AS n_group, count(*) FILTER (fraud_flag) AS f_group
+FROM (SELECT {WEEK_START} AS week_start, attribute, group_name, count(*) AS n_group,
+              count(*) FILTER (fraud_flag) AS f_group
       FROM {_members(CAPTURES)} WHERE fraud_flag IS NOT NULL GROUP BY 1, 2, 3)
 WINDOW w AS (PARTITION BY week_start, attribute))"""
 

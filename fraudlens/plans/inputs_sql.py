@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB statements. They are written for plainness, not speed, and share no logic with the jobs."""
+"""Building blocks of the DuckDB statements, which favour plainness and share no logic with the jobs."""
 
 
 def _distinct(table: str, *times: str) -> str:
@@ -36,7 +36,8 @@ def trim(text: str) -> str:
 
 def integer(text: str, ending: str = "") -> str:
     digits = f"replace(split_part({trim(text)}, '.', 1), '_', '')"
-    return f"CASE WHEN regexp_full_match({trim(text)}, '[+-]?[0-9]+(_[0-9]+)*{ending}') THEN TRY_CAST({digits} AS BIGINT) END"
+    readable = f"regexp_full_match({trim(text)}, '[+-]?[0-9]+(_[0-9]+)*{ending}')"
+    return f"CASE WHEN {readable} THEN TRY_CAST({digits} AS BIGINT) END"
 
 
 def whole(text: str) -> str:

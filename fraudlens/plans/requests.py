@@ -12,7 +12,9 @@ from fraudlens.sources.reports import replace_table, replace_text
 from fraudlens.sources.tables import read_table, spread
 from fraudlens.sources.timed_table import TimedTable
 
-CAPTURE_SCHEMA = f"{TABLES['scoring_requests']}, status int, fraud_flag boolean, fraud_probability double, model_version string"
+CAPTURE_SCHEMA = (
+    f"{TABLES['scoring_requests']}, status int, fraud_flag boolean, fraud_probability double, model_version string"
+)
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ SELECT request_id, doc, {json_text("customer_id")} AS customer_id, {_count("age"
            epoch_us(TRY_CAST(moment || CASE WHEN regexp_matches(moment, '(Z|[+-]\d\d:\d\d)$') THEN '' ELSE 'Z' END
                              AS TIMESTAMPTZ)) / 1e6 END) AS event_created_at_ts,
        coalesce({json_number("transaction_value")},
-         CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(amount AS DOUBLE) END)
+         CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+              THEN TRY_CAST(amount AS DOUBLE) END)
          AS transaction_value,
        {json_text("channel_type")} AS channel_type
 FROM (SELECT *, {json_text("event_created_at_ts")} AS moment, {trim(json_text("transaction_value"))} AS amount

@@ -22,7 +22,9 @@ from fraudlens.sources.tables import read_records, read_table
 def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialise each enriched transaction, valid or not, as the raw JSON request that a scoring service takes."""
     enriched = _enriched(spark, data_dir)
-    return enriched.selectExpr("event_id", "customer_id", f"{flat_json(REQUEST_FIELDS, dict(enriched.dtypes))} AS payload")
+    return enriched.selectExpr(
+        "event_id", "customer_id", f"{flat_json(REQUEST_FIELDS, dict(enriched.dtypes))} AS payload"
+    )
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -48,8 +50,8 @@ def batch_fraud_scoring(
     """Backfill ``scored_transactions``, with the invalid ones quarantined in a folder apart. A rerun replaces both."""
     model = chosen_model(spark, data_dir, models, model_version)
     scored = scoring.score_valid(scoring.encode(_routed(spark, data_dir)), model, threshold)
-    stored = replace_table(scored, f"{output_folder(spark, out)}/scored_transactions", "outcome").where("outcome = 'valid'")
-    return stored.selectExpr("event_id", "customer_id", *RESPONSE_FIELDS)
+    stored = replace_table(scored, f"{output_folder(spark, out)}/scored_transactions", "outcome")
+    return stored.where("outcome = 'valid'").selectExpr("event_id", "customer_id", *RESPONSE_FIELDS)
 
 
 def alert_candidates(
@@ -106,7 +108,9 @@ def rescore_inference_log(
 
     The log is left alone; the new scores are kept in ``models`` as that version's ``rescores``.
     """
-    logged = read_records(spark, data_dir, "inference_log").selectExpr("inference_id", "fraud_flag AS old_flag", *REQUEST_FIELDS)
+    logged = read_records(spark, data_dir, "inference_log").selectExpr(
+        "inference_id", "fraud_flag AS old_flag", *REQUEST_FIELDS
+    )
     scored = scoring.score(scoring.encode(logged), chosen_model(spark, data_dir, models, model_version), threshold)
     change = """CASE WHEN old_flag IS NULL THEN 'unscored' WHEN old_flag = fraud_flag THEN 'same'
         WHEN fraud_flag THEN 'raised' ELSE 'cleared' END"""

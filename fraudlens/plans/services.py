@@ -26,7 +26,9 @@ from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL
 from fraudlens.streaming.scoring import LiveScoring
 
 
-def live_ingest(spark: SparkSession, *, lines: str, out: str, interval: str = CHECKPOINT_INTERVAL) -> list[StreamingQuery]:
+def live_ingest(
+    spark: SparkSession, *, lines: str, out: str, interval: str = CHECKPOINT_INTERVAL
+) -> list[StreamingQuery]:
     """Turn JSON ``lines`` of events into the typed ``transactions`` table, setting ``broken_lines`` aside."""
     return [Ingest(out).start(spark.readStream.text(lines), interval)]
 
@@ -47,7 +49,8 @@ def live_scoring(
 ) -> list[StreamingQuery]:
     """Score live transactions into ``inference_log``, ``quarantine`` and ``alert_queue``.
 
-    To start warm, either give the ``out`` of a finished replay, or give the bootstrap's ``seed_buckets`` at every start.
+    To start warm, either give the ``out`` of a finished replay, or give the bootstrap's ``seed_buckets`` at every
+    start.
     """
     customers = CustomerStream(
         read_stream(spark, transactions, "transactions", file_format),
@@ -68,7 +71,7 @@ def live_alerts(
     retry_seconds: float = RETRY_SECONDS,
     interval: str = POLL_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Deliver the alert ``queue`` with retries and dead letters. Without a ``sender``, alerts are stored in ``posted``."""
+    """Deliver the alert ``queue`` with retries and dead letters. Without a ``sender``, alerts go to ``posted``."""
     sender = sender or FolderReceiver(spark, f"{out}/posted")
     consumer = AlertConsumer(f"{out}/delivery", sender, alert_threshold, retry_seconds)
     messages = alert_queue(queue).read_stream(spark)

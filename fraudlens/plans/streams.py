@@ -36,7 +36,9 @@ REPLAY_MEMORY = "15 minutes"
 CUSTOMER_TABLES = ("demographic_changes", "transactions")
 
 
-def stream_rolling_activity(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_rolling_activity(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep hourly buckets per customer, and emit each transaction with its 24-hour, 7-day and 30-day figures."""
     out = output_folder(spark, out)
     backlog = _landed(spark, data_dir, out, batches, "transactions")
@@ -100,7 +102,14 @@ def replay_history(
 ) -> DataFrame:
     """Cold-start the live job by replaying both streams, logging and queueing nothing from before ``emit_from``."""
     scored = stream_fraud_scoring(
-        spark, data_dir, out=out, models=models, model_version=model_version, threshold=threshold, emit_from=emit_from, batches=batches
+        spark,
+        data_dir,
+        out=out,
+        models=models,
+        model_version=model_version,
+        threshold=threshold,
+        emit_from=emit_from,
+        batches=batches,
     )
     return scored.selectExpr("event_id", "customer_id", *RESPONSE_FIELDS, *ACTIVITY_COLUMNS)
 
@@ -124,7 +133,9 @@ def stream_scoring_resume(
     arrivals = {1: during("arrived_at", None, stop_at), 2: during("arrived_at", stop_at, None), 3: None}
     for run_no, arrived in arrivals.items():
         if arrived:
-            backlog.land({name: read_table(spark, data_dir, name).where(arrived) for name in CUSTOMER_TABLES}, f"run-{run_no}")
+            backlog.land(
+                {name: read_table(spark, data_dir, name).where(arrived) for name in CUSTOMER_TABLES}, f"run-{run_no}"
+            )
         job.start(_customers(backlog), model, producer=str(run_no), interval=None).awaitTermination()
 
     record = f"customer_id string, subscription_type string, fraud_probability double, {ACTIVITY_SCHEMA}"
@@ -154,13 +165,18 @@ def stream_transactions_to_alerts(
     AlertConsumer(f"{job.path}/delivery", receiver, alert_threshold).drain(job.queue.read_stream(spark), ["sent_at"])
 
     document = "text string, attachments array<struct<fields: array<struct<title: string, value: string>>>>"
-    posts = receiver.read(spark).distinct().selectExpr("message_id", f"inline(array(from_json(document, '{document}')))")
+    posts = receiver.read(spark).distinct().selectExpr(
+        "message_id", f"inline(array(from_json(document, '{document}')))"
+    )
     shown = {"amount_text": "transaction_value", "customer_text": "customer_id", "age_text": "age"}
     return posts.selectExpr(
         "bigint(message_id) AS event_id",
         "text AS headline",
         "array_size(attachments[0].fields) AS field_count",
-        *(f"try_element_at(map_from_entries(attachments[0].fields), '{FIELD_TITLES[key]}') AS {name}" for name, key in shown.items()),
+        *(
+            f"try_element_at(map_from_entries(attachments[0].fields), '{FIELD_TITLES[key]}') AS {name}"
+            for name, key in shown.items()
+        ),
     )
 
 
@@ -178,7 +194,9 @@ def stream_prediction_metrics(
     return _kept_current(live_tables.PREDICTION_METRICS, spark, data_dir, output_folder(spark, out), batches)
 
 
-def stream_endpoint_metrics(spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_endpoint_metrics(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the scoring service's calls, errors and latency per minute current in ``endpoint_metrics``."""
     return _kept_current(live_tables.ENDPOINT_METRICS, spark, data_dir, output_folder(spark, out), batches)
 

@@ -26,7 +26,8 @@ FROM training_export WHERE location IS NOT NULL GROUP BY location
 """
 
 CODED_LOCATIONS = f"""
-SELECT inference_id, CASE WHEN code IS NOT NULL THEN 'known' WHEN location IS NULL THEN 'missing' ELSE 'unseen' END AS state,
+SELECT inference_id,
+       CASE WHEN code IS NOT NULL THEN 'known' WHEN location IS NULL THEN 'missing' ELSE 'unseen' END AS state,
        code AS location_code, {integer("location")} AS parsed_code
 FROM {CAPTURES} LEFT JOIN ({LOCATION_CODES}) USING (location)
 """

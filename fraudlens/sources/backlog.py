@@ -70,7 +70,9 @@ class Backlog:
     def _write(self, tables: Mapping[str, DataFrame], path: str) -> None:
         def positioned(table_no: int, name: str) -> DataFrame:
             arrival, tie_break = ARRIVAL_ORDER[name]
-            return tables[name].selectExpr(f"{arrival} AS _at", f"{table_no} AS _no", f"{tie_break} AS _id", f"struct(*) AS {name}")
+            return tables[name].selectExpr(
+                f"{arrival} AS _at", f"{table_no} AS _no", f"{tie_break} AS _id", f"struct(*) AS {name}"
+            )
 
         merged = stack(*(positioned(table_no, name) for table_no, name in enumerate(tables)))
         size = merged.count()

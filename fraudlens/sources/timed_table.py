@@ -56,7 +56,7 @@ class TimedTable:
         )
 
     def read(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The records from ``start``, included, to ``end``, excluded. Folders outside that range are not even listed."""
+        """The records from ``start``, included, to ``end``, excluded. Other folders are not even listed."""
         folders = self._folders(spark, to_micros(start or datetime.min), to_micros(end or datetime.max) - 1)
         return self._scan(spark, folders).where(during(self.time, start, end))
 

@@ -93,7 +93,9 @@ class AlertConsumer:
         """The state tells which ids are new, but not which of an id's records in this batch came first."""
         with cached(batch):
             new_ids = batch.selectExpr("_new_id AS message_id")
-            self._receive(first_records(batch.drop("_new_id"), order).join(new_ids, "message_id", "left_semi"), 1, batch_no)
+            self._receive(
+                first_records(batch.drop("_new_id"), order).join(new_ids, "message_id", "left_semi"), 1, batch_no
+            )
 
     def _receive_again(self, receive_no: int, failed: DataFrame, batch_no: int) -> None:
         last_failure = failed.selectExpr("unix_micros(max(handled_at)) / 1e6").first()[0]

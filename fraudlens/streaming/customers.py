@@ -116,7 +116,11 @@ class CustomerStream:
                 events = enrich_on_arrival(events, batch.where("change_seq IS NOT NULL"), cuts)
             if self.with_activity:
                 opening = batch.selectExpr("customer_id", "explode(buckets) AS b").selectExpr(
-                    "customer_id", "bigint(b[0]) AS hour", "bigint(b[1]) AS tx_count", "bigint(b[2]) AS value_count", "b[3] AS value_sum"
+                    "customer_id",
+                    "bigint(b[0]) AS hour",
+                    "bigint(b[1]) AS tx_count",
+                    "bigint(b[2]) AS value_count",
+                    "b[3] AS value_sum",
                 )
                 events = activity_on_arrival(events, opening, cuts, row_count + bucket_count)
             handle(events.where(emit), (first, last))
@@ -143,7 +147,8 @@ def _hourly_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         grouped = pa.table(batch).group_by(["customer_id", "hour"], use_threads=False)
         totals = grouped.aggregate([(measure, "sum") for measure in MEASURES])
-        yield from totals.rename_columns({f"{measure}_sum": measure for measure in MEASURES}).select(batch.schema.names).to_batches()
+        renamed = totals.rename_columns({f"{measure}_sum": measure for measure in MEASURES})
+        yield from renamed.select(batch.schema.names).to_batches()
 
 
 def _advance_entry(_: tuple, frames: Iterator[pd.DataFrame], entry: GroupState) -> Iterator[pd.DataFrame]:

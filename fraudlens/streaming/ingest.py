@@ -18,16 +18,18 @@ _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broke
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the text in ``value``. A ``line`` is ``whole`` if it is one event of the declared schema with id and arrival.
+    """Type the text in ``value``. A ``line`` is ``whole`` if it is one well-typed event with id and arrival.
 
     The JSON reader stops after the first value, so the line is parsed inside an envelope that must close properly.
     """
     envelope = """concat('{"event":', value, ',"closed":true}')"""
-    parsed = extend_once(lines, json=f"from_json({envelope}, 'event {_EVENT_TYPE}, closed boolean, broken string', {_STRICT})")
-    complete = "json.broken IS NULL AND json.closed AND json.event.event_id IS NOT NULL AND json.event.arrived_at IS NOT NULL"
+    parsed = extend_once(
+        lines, json=f"from_json({envelope}, 'event {_EVENT_TYPE}, closed boolean, broken string', {_STRICT})"
+    )
+    identified = "json.event.event_id IS NOT NULL AND json.event.arrived_at IS NOT NULL"
     return parsed.selectExpr(
         "value AS line",
-        f"({complete}) IS TRUE AS whole",
+        f"(json.broken IS NULL AND json.closed AND {identified}) IS TRUE AS whole",
         "json.event.event_id",
         "timestamp_seconds(json.event.arrived_at) AS arrived_at",
         "json.event.customer_id",

@@ -40,7 +40,9 @@ def match_verdicts(
     near = f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours + 2} HOURS"
     delay = "(unix_micros(confirmed_at) - unix_micros(captured_at))"
     matches = scores.join(judged, ["inference_id", "lane"]).where(f"{near} AND {delay} <= {hours * HOUR}")
-    return matches.selectExpr("inference_id", "confirmed_at", "label", "fraud_probability", f"{delay} / 1e6 AS delay_seconds")
+    return matches.selectExpr(
+        "inference_id", "confirmed_at", "label", "fraud_probability", f"{delay} / 1e6 AS delay_seconds"
+    )
 
 
 def store_matches(matches: DataFrame, folder: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:

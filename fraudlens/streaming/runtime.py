@@ -54,7 +54,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
         settings["spark.sql.shuffle.partitions"] = shuffle_partitions(spark)
         for name, value in settings.items():
             before = spark.conf.get(name, None)
-            restore.callback(partial(spark.conf.unset, name) if before is None else partial(spark.conf.set, name, before))
+            restore.callback(
+                partial(spark.conf.unset, name) if before is None else partial(spark.conf.set, name, before)
+            )
             spark.conf.set(name, value)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

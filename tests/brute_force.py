@@ -75,7 +75,9 @@ def typical_row(features: np.ndarray) -> np.ndarray:
     row = []
     for name, column in zip(FEATURES, features.T):
         values = sorted(column[~np.isnan(column)]) or [np.nan]
-        row.append(Counter(values).most_common(1)[0][0] if name in CATEGORICAL_FEATURES else values[(len(values) - 1) // 2])
+        row.append(
+            Counter(values).most_common(1)[0][0] if name in CATEGORICAL_FEATURES else values[(len(values) - 1) // 2]
+        )
     return np.array([row], dtype=np.float32)
 
 

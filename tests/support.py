@@ -30,7 +30,9 @@ def at(**offset: float) -> datetime:
 
 def _arrow(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -40,7 +42,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 def feature_frame(spark: SparkSession, features: np.ndarray) -> DataFrame:
     """A matrix with NaN for missing, as rows of ``id`` and ``features``."""
-    rows = [{name: None if math.isnan(value) else value for name, value in zip(FEATURES, row)} for row in features.tolist()]
+    rows = [
+        {name: None if math.isnan(value) else value for name, value in zip(FEATURES, row)} for row in features.tolist()
+    ]
     return frame(spark, f"id int, features struct<{', '.join(f'{name}: float' for name in FEATURES)}>", enumerate(rows))
 
 
@@ -72,7 +76,9 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Equal in any order, with doubles equal to nine digits."""
 
     def plain(row: dict) -> dict:
-        return {name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()}
+        return {
+            name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()
+        }
 
     def order(row: dict) -> list[str]:
         return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row.values()]

@@ -73,7 +73,9 @@ def test_trailing_activity_equals_brute_force(spark, any_blocks, grain):
 def test_freak_amounts_leave_no_trace_once_they_expire(spark):
     amounts = [1e300, 5e-300, 1e15, 0.1, -0.1]
     rows = [(day, at(), "c", at(days=min(day, 3)), amount) for day, amount in enumerate(amounts)]
-    sums = [row.tx_sum_24h for row in trailing_activity(frame(spark, "transactions", rows)).orderBy("event_id").collect()]
+    sums = [
+        row.tx_sum_24h for row in trailing_activity(frame(spark, "transactions", rows)).orderBy("event_id").collect()
+    ]
     assert sums == pytest.approx([1e300, 5e-300, 1e15, 0.1, 0.0], rel=1e-12, abs=0)
 
 
@@ -100,13 +102,21 @@ def test_activity_on_arrival_equals_one_event_at_a_time(spark, any_blocks):
 def test_range_sums(rows):
     slots, widths, weights = np.array(rows, dtype=np.int64).reshape(-1, 3).T
     totals = range_sums_so_far(slots, weights[:, None].astype(float), (slots - widths)[None])
-    expected = [sum(w for s, _, w in rows[: i + 1] if slot - width <= s <= slot) for i, (slot, width, _) in enumerate(rows)]
+    expected = [
+        sum(w for s, _, w in rows[: i + 1] if slot - width <= s <= slot) for i, (slot, width, _) in enumerate(rows)
+    ]
     assert totals[0, :, 0].tolist() == expected
 
 
 def test_a_change_applies_from_its_instant_and_replaces_the_whole_row(spark):
     changes = [
-        {"change_seq": 2, "change_ts": at(hours=1), "customer_id": "c", "subscription_type": "FREE", "income_bracket": "LOW"},
+        {
+            "change_seq": 2,
+            "change_ts": at(hours=1),
+            "customer_id": "c",
+            "subscription_type": "FREE",
+            "income_bracket": "LOW",
+        },
         {"change_seq": 1, "change_ts": at(hours=3), "customer_id": "c", "subscription_type": "PREMIUM"},
     ]
     times = [datetime(1970, 1, 1, tzinfo=UTC), at(hours=1), at(hours=4), None]
@@ -123,6 +133,8 @@ def test_enrichment_of_hot_customers(spark, tmp_path, small_blocks):
 
 
 def test_changes_may_come_as_maps_of_text(spark):
-    feed = frame(spark, "attributes map<string, string>", [([("age", "35"), ("tenure_months", "long"), ("hobby", "x")],)])
+    feed = frame(
+        spark, "attributes map<string, string>", [([("age", "35"), ("tenure_months", "long"), ("hobby", "x")],)]
+    )
     (row,) = coerce(from_attribute_map(feed, "attributes")).collect()
     assert (row.age, row.tenure_months, row.gender, row.errors) == (35, None, None, "tenure_months")

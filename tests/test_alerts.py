@@ -33,9 +33,22 @@ def test_outcomes(spark):
 
 def test_document(spark):
     place = ' The "Old" Zan\\Gate\n霧'
-    body = {"model_version": "", "location": place, "gender": None, "age": 0, "transaction_value": 1410.125, "fraud_probability": 0.8125}
+    body = {
+        "model_version": "",
+        "location": place,
+        "gender": None,
+        "age": 0,
+        "transaction_value": 1410.125,
+        "fraud_probability": 0.8125,
+    }
     (alert,) = rows_of(alerts.render(alerts.judge(messages(spark, [json.dumps(body)]))))
-    shown = {"Fraud Probability": "81.2%", "Transaction Value": "$1410.12", "Age": "0", "Location": place, "Model Version": ""}
+    shown = {
+        "Fraud Probability": "81.2%",
+        "Transaction Value": "$1410.12",
+        "Age": "0",
+        "Location": place,
+        "Model Version": "",
+    }
     fields = [{"title": title, "value": value, "short": True} for title, value in shown.items()]
     assert json.loads(alert["document"]) == {
         "text": ":rotating_light: *Fraud Alert* \N{EM DASH} 81.2% probability",
@@ -48,8 +61,14 @@ def test_a_failed_post_fails_only_its_own_record(spark, tmp_path):
     def sender(alert):
         return {"sent": 200, "refused": 429, "unanswered": None}[alert["message_id"]]
 
-    urgent = [{"message_id": name, "body": '{"fraud_probability": 0.6}'} for name in ("raises", "sent", "refused", "unanswered")]
-    data = write_tables(tmp_path / "data", alert_batches=[(1, at(), [*urgent, None, {"message_id": "calm", "body": "{}"}]), (2, at(), None)])
+    urgent = [
+        {"message_id": name, "body": '{"fraud_probability": 0.6}'}
+        for name in ("raises", "sent", "refused", "unanswered")
+    ]
+    data = write_tables(
+        tmp_path / "data",
+        alert_batches=[(1, at(), [*urgent, None, {"message_id": "calm", "body": "{}"}]), (2, at(), None)],
+    )
     handled = alerting.handle_alert_batches(spark, data, out=str(tmp_path), alert_threshold=0.6, sender=sender)
 
     outcomes = [row.outcome for row in handled.orderBy("record_no").collect()]
@@ -60,7 +79,9 @@ def test_a_failed_post_fails_only_its_own_record(spark, tmp_path):
 
 def test_attempts_count_up_to_the_first_success_or_third_failure(spark):
     scripts = {"second": [500, 200, 500], "too late": [None, 204, 429, 200], "waiting": [503]}
-    rows = [(hash((name, n)), name, at(minutes=n), status) for name in scripts for n, status in enumerate(scripts[name])]
+    rows = [
+        (hash((name, n)), name, at(minutes=n), status) for name in scripts for n, status in enumerate(scripts[name])
+    ]
     statuses = rows_of(delivery.delivery_status(frame(spark, "delivery_attempts", rows)).orderBy("message_id"))
     assert [tuple(row.values()) for row in statuses] == [
         ("second", "delivered", 2, at(minutes=1), None),

@@ -16,13 +16,24 @@ def test_options_are_typed():
     monitor = parse(["flag_rate_monitor", "--data-dir", "d", "--start", "2025-03-01T06:00", "--highest", "0.1"])
     assert (monitor.start, monitor.end, monitor.highest) == (datetime(2025, 3, 1, 6), None, 0.1)
     predictor = "fraudlens.models.scorecard:EXAMPLE_SCORECARD"
-    assert parse(["score_with_supplied_model", "--data-dir", "d", "--predictor", predictor]).predictor is EXAMPLE_SCORECARD
+    scoring = parse(["score_with_supplied_model", "--data-dir", "d", "--predictor", predictor])
+    assert scoring.predictor is EXAMPLE_SCORECARD
     with pytest.raises(SystemExit):
         parse(["live_scoring", "--out", "o"])
 
 
 def test_a_job_runs_with_its_settings(spark, tiny, tmp_path):
-    settings = ["--model-version", "v3", "--threshold", "0", "--out", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    settings = [
+        "--model-version",
+        "v3",
+        "--threshold",
+        "0",
+        "--out",
+        f"{tmp_path}/out",
+        "--result",
+        f"{tmp_path}/result",
+    ]
     cli.main(["batch_fraud_scoring", "--data-dir", tiny, *settings])
-    assert spark.read.parquet(f"{tmp_path}/result").select("model_version", "fraud_flag").distinct().collect() == [("v3", True)]
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert result.select("model_version", "fraud_flag").distinct().collect() == [("v3", True)]
     assert list(tmp_path.glob("out/scored_transactions/*/outcome=quarantined"))

@@ -68,7 +68,9 @@ def test_against_the_typical_row(spark, sample):
 
 
 def test_against_the_whole_population(spark, sample):
-    assert_explains(explanations.approx_feature_attributions(spark, sample.data), sample.nodes, sample.live, sample.training)
+    assert_explains(
+        explanations.approx_feature_attributions(spark, sample.data), sample.nodes, sample.live, sample.training
+    )
 
 
 def test_typical_row(spark, small_blocks):
@@ -81,7 +83,13 @@ def test_typical_row(spark, small_blocks):
 def test_attribution_drift(spark, sample):
     weeks, base = sample.weekly_means()
     expected = [
-        {"week_start": week, "feature": name, "live_mean": live, "baseline_mean": usual, "alarm": abs(live - usual) > 0.1}
+        {
+            "week_start": week,
+            "feature": name,
+            "live_mean": live,
+            "baseline_mean": usual,
+            "alarm": abs(live - usual) > 0.1,
+        }
         for week, means in weeks.items()
         for name, live, usual in zip(FEATURES, means.tolist(), base.tolist())
     ]
@@ -104,9 +112,15 @@ def test_retrain_signals(spark, sample):
     indices = run_sql(sample.data, drift_sql.WEEKLY_STABILITY).to_pylist()
     expected = []
     for week, means in sorted(weeks.items()):
-        flags = [row["fraud_flag"] for row in sample.captures if brute_force.monday(row) == week and row["fraud_flag"] is not None]
+        flags = [
+            row["fraud_flag"]
+            for row in sample.captures
+            if brute_force.monday(row) == week and row["fraud_flag"] is not None
+        ]
         drifting = sum(row["week_start"] == week and row["status"] == "alert" for row in indices)
-        expected.append((week, bool(flags) and not 0.005 <= np.mean(flags) <= 0.05, leaders(means) != leaders(base), drifting >= 2))
+        expected.append(
+            (week, bool(flags) and not 0.005 <= np.mean(flags) <= 0.05, leaders(means) != leaders(base), drifting >= 2)
+        )
     assert sorted(row[:4] for row in explanations.retrain_signal(spark, sample.data).collect()) == expected
 
 

@@ -49,7 +49,8 @@ def test_fixed_point_text_rounds_the_exact_binary_value(spark, decimals):
 
 
 def test_finite(spark):
-    assert evaluate(spark, finite("x"), "double", [math.nan, math.inf, -math.inf, None, -1e308]) == [None] * 4 + [-1e308]
+    values = [math.nan, math.inf, -math.inf, None, -1e308]
+    assert evaluate(spark, finite("x"), "double", values) == [None] * 4 + [-1e308]
 
 
 def test_ratios_compare_exactly_where_doubles_would_not(spark):
@@ -77,7 +78,9 @@ def test_date_and_time_text(spark):
 
 def test_periods_are_utc_in_any_session_zone(spark, setting):
     setting("spark.sql.session.timeZone", "Asia/Kathmandu")
-    sunday_night, before_epoch = datetime(2025, 3, 9, 23, 50, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)
+    sunday_night, before_epoch = datetime(2025, 3, 9, 23, 50, tzinfo=UTC), datetime(
+        1969, 12, 31, 23, 59, 59, tzinfo=UTC
+    )
     check(spark, clock.week_start("x"), "timestamp", {sunday_night: date(2025, 3, 3), before_epoch: date(1969, 12, 29)})
     check(spark, clock.truncate("x", clock.HOUR), "timestamp", {sunday_night: sunday_night.replace(minute=0)})
     check(spark, clock.assume_utc("x"), "timestamp_ntz", {sunday_night.replace(tzinfo=None): sunday_night})

@@ -16,7 +16,9 @@ from tests.trees import edge_features, leaf, random_trees
 def test_lookup_tables_equal_walking_the_trees(depth):
     nodes, features = random_trees(6, depth), edge_features(3000)
     model = Model("m", nodes)
-    assert np.array_equal(add_up(model.leaf_values, model.coder.outcomes(features)), brute_force.margins(nodes, features))
+    assert np.array_equal(
+        add_up(model.leaf_values, model.coder.outcomes(features)), brute_force.margins(nodes, features)
+    )
 
 
 def test_scores_and_threshold(spark, tiny):
@@ -56,12 +58,18 @@ def test_the_store_adds_versions_and_never_replaces_one(spark, tmp_path):
 
 
 def test_rows_are_scored_by_the_deployment_of_their_time(spark):
-    releases = [(1, at(days=1), "lost", 0.5), (3, at(days=2), "b", 0.5), (2, at(days=2), "a", 0.5), (4, at(days=3), "a", 0.6)]
+    releases = [
+        (1, at(days=1), "lost", 0.5),
+        (3, at(days=2), "b", 0.5),
+        (2, at(days=2), "a", 0.5),
+        (4, at(days=3), "a", 0.6),
+    ]
     history = scoring.deployment_history(frame(spark, "model_deployments", releases))
     models = {"a": Model("a", [leaf(0, 0, 0.0)]), "b": Model("b", [leaf(0, 0, math.log(3))])}
     rows = scoring.encode(frame(spark, "inference_log", [(day, at(days=day)) for day in range(4)]))
     scored = scoring.score_as_deployed(rows, "captured_at", history, models).orderBy("inference_id")
-    assert scored.selectExpr("deployment_id", "status", "fraud_flag", "round(fraud_probability, 9)", "model_version").collect() == [
+    answer = ("deployment_id", "status", "fraud_flag", "round(fraud_probability, 9)", "model_version")
+    assert scored.selectExpr(*answer).collect() == [
         (None, 503, None, None, None),
         (1, 503, None, None, "lost"),
         (3, 200, True, 0.75, "b"),
@@ -84,7 +92,9 @@ def test_supplied_predictors(spark):
         assert {row.model_version for row in scored} == {"unknown"}
 
 
-@pytest.mark.parametrize(("answer", "complaint"), [(1.5, "outside 0 to 1"), (math.nan, "outside 0 to 1"), ([0] * 3, "shape")])
+@pytest.mark.parametrize(
+    ("answer", "complaint"), [(1.5, "outside 0 to 1"), (math.nan, "outside 0 to 1"), ([0] * 3, "shape")]
+)
 def test_a_bad_predictor_fails_clearly(spark, answer, complaint):
     scored = scoring.score_with(feature_frame(spark, edge_features(1)), lambda batch: [answer] * len(batch))
     with pytest.raises(Exception, match=complaint):

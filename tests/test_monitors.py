@@ -34,7 +34,9 @@ def crowded(spark, tmp_path_factory):
     draw = random.Random(3)
 
     def moment():
-        return draw.choice([at(seconds=draw.random()), at(seconds=draw.random()), at(minutes=draw.randrange(9)), at(days=8)])
+        return draw.choice(
+            [at(seconds=draw.random()), at(seconds=draw.random()), at(minutes=draw.randrange(9)), at(days=8)]
+        )
 
     def amount(shift):
         return draw.choice([draw.expovariate(0.004) + shift] * 6 + [50.0, 50.0, -1.0, None, math.nan, math.inf])
@@ -53,10 +55,19 @@ def crowded(spark, tmp_path_factory):
     messages = [{"message_id": str(number), "sent_at": moment(), "body": "{}"} for number in range(600)]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        inference_log=[*logged, *logged[:99], {"inference_id": -1, "captured_at": at(days=20), "fraud_probability": 0.5}],
+        inference_log=[
+            *logged,
+            *logged[:99],
+            {"inference_id": -1, "captured_at": at(days=20), "fraud_probability": 0.5},
+        ],
         ground_truth=[(number, int(label), at(days=9)) for number, label in enumerate([False, *labels], start=-1)],
         training_export=[
-            {"example_id": n, "age": draw.choice([30, 30, 40, None]), "transaction_value": amount(0), "location": str(n % 900)}
+            {
+                "example_id": n,
+                "age": draw.choice([30, 30, 40, None]),
+                "transaction_value": amount(0),
+                "location": str(n % 900),
+            }
             for n in range(30_000)
         ],
         endpoint_calls=[(number, moment(), amount(0), 200) for number in range(30_000)],
@@ -88,7 +99,8 @@ def assert_near_rank(ordered, value, share):
 
 
 def test_approximate_baseline_quantiles(spark, crowded):
-    export, result = table_rows(crowded, "training_export"), data_quality.approx_baseline_quantiles(spark, crowded).collect()
+    export = table_rows(crowded, "training_export")
+    result = data_quality.approx_baseline_quantiles(spark, crowded).collect()
     values = {
         name: np.sort([row[name] for row in export if row[name] is not None and math.isfinite(row[name])])
         for name in ("age", "transaction_value")
@@ -118,12 +130,16 @@ def assert_last_column_within(result, exact, tolerance):
 
 def test_approximate_auc(spark, crowded, small):
     for data in (crowded, small):
-        assert_last_column_within(model_quality.approx_roc_auc(spark, data), run_sql(data, model_quality_sql.AUC_BY_WEEK), 0.002)
+        assert_last_column_within(
+            model_quality.approx_roc_auc(spark, data), run_sql(data, model_quality_sql.AUC_BY_WEEK), 0.002
+        )
 
 
 def test_approximate_ks(spark, crowded, small):
     for data in (crowded, small):
-        assert_last_column_within(drift.approx_feature_ks(spark, data), run_sql(data, drift_sql.DAILY_KS_DISTANCES), 0.003)
+        assert_last_column_within(
+            drift.approx_feature_ks(spark, data), run_sql(data, drift_sql.DAILY_KS_DISTANCES), 0.003
+        )
 
 
 def test_auc_equals_counting_pairs(spark, any_blocks):
@@ -151,7 +167,9 @@ def test_a_metric_exactly_at_its_tolerance_is_no_violation(spark):
 
 def test_scores_on_a_sweep_threshold_alert(spark):
     scores = [p / 100 for p in range(50, 101)] + [math.nextafter(p / 100, 0) for p in range(50, 101)]
-    captures = frame(spark, "fraud_flag boolean, fraud_probability double, label int", [(True, score, 1) for score in scores])
+    captures = frame(
+        spark, "fraud_flag boolean, fraud_probability double, label int", [(True, score, 1) for score in scores]
+    )
     alerts = dict(evaluation.threshold_sweep(captures).select("threshold_pct", "alerts").collect())
     assert alerts == {p: sum(score >= p / 100 for score in scores) for p in range(50, 101)}
 
@@ -175,14 +193,23 @@ def test_bias_limits_are_exact(spark):
 def test_bootstrap_intervals_agree_with_resampling_rows(spark, tmp_path):
     week = gender_groups(0, male=(30, 200), female=(150, 300))
     logged = [row | {"inference_id": n} for n, row in enumerate(week + gender_groups(1, other=(1, 2)))]
-    data = write_tables(tmp_path, inference_log=logged, training_export=[{"example_id": n, **row} for n, row in enumerate(week)])
+    data = write_tables(
+        tmp_path, inference_log=logged, training_export=[{"example_id": n, **row} for n, row in enumerate(week)]
+    )
     first, second = (sorted(fairness_jobs.bias_bootstrap_interval(spark, data).collect()) for _ in range(2))
     assert first == second
 
     drawn = np.random.default_rng(0).integers(len(week), size=(10_000, len(week)))
-    male, flagged = (np.array(values)[drawn] for values in zip(*((row["gender"] == "male", row["fraud_flag"]) for row in week)))
+    male, flagged = (
+        np.array(values)[drawn] for values in zip(*((row["gender"] == "male", row["fraud_flag"]) for row in week))
+    )
     own, rest = flagged.mean(axis=1, where=male), flagged.mean(axis=1, where=~male)
-    draws = {"dppl": rest - own, "disparate_impact": own / rest, "tvd": abs(rest - own), "imbalance": 1 - 2 * male.mean(axis=1)}
+    draws = {
+        "dppl": rest - own,
+        "disparate_impact": own / rest,
+        "tvd": abs(rest - own),
+        "imbalance": 1 - 2 * male.mean(axis=1),
+    }
     for row in first:
         if row.group_name == "male":
             low, high = np.percentile(draws[row.metric], [2.5, 97.5])

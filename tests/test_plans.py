@@ -15,7 +15,13 @@ def full_plans(setting, small_blocks):
 
 
 @pytest.mark.parametrize(
-    "job", [activity.rolling_activity, scoring.encode_features, requests.parse_requests, alerting.render_alerts, drift.feature_ks]
+    "job", [
+        activity.rolling_activity,
+        scoring.encode_features,
+        requests.parse_requests,
+        alerting.render_alerts,
+        drift.feature_ks,
+    ]
 )
 def test_jobs_without_a_model_stay_in_the_jvm_and_in_parallel(spark, tiny, job):
     plan = plan_of(job(spark, tiny))
@@ -34,7 +40,9 @@ def test_enrichment_scans_and_shuffles_the_transactions_once(spark, tiny):
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny):
-    (scan,) = (line for line in plan_of(model_quality.join_ground_truth(spark, tiny)).splitlines() if "inference_log" in line)
+    (scan,) = (
+        line for line in plan_of(model_quality.join_ground_truth(spark, tiny)).splitlines() if "inference_log" in line
+    )
     assert "LessThanOrEqual(captured_at" in scan
     assert "ReadSchema: struct<inference_id:bigint,captured_at:timestamp,fraud_probability:double>" in scan
 

@@ -30,7 +30,13 @@ def test_anything_but_one_json_object_is_a_body_error(spark):
     good = body()
     broken = [None, "", " ", "null", "17", '"text"', "[]", f"[{good}]", good[:-1], good + "}", good + " x", good + good]
     broken += [f"{good},{good}", f"{good}]}}", good + ',{"closed":true}]}', good.replace('"', "'"), good[:-1] + ",}"]
-    broken += ['{"age": NaN}', '{"age": 01}', '{"x": [tru], "customer_id": "c"}', '{"customer_id": "a\tb"}', '{"a": "\\']
+    broken += [
+        '{"age": NaN}',
+        '{"age": 01}',
+        '{"x": [tru], "customer_id": "c"}',
+        '{"customer_id": "a\tb"}',
+        '{"a": "\\',
+    ]
     assert {text: row["errors"] for text, row in checked(spark, broken).items()} == dict.fromkeys(broken, "body")
 
 
@@ -60,7 +66,9 @@ def test_typed_values(spark):
     tricky = ' "quoted" \\ \\" \\u0022 \n 霧 '
     first = body(age=" 44 ", tenure_months=2**63 - 1, location=tricky, transaction_value=" 1e2 ", gender="")
     second = '{"customer\\u005fid": "c", "age": 4.6e1, "event_created_at_ts": "2024-07-03 12:00:00+02:00"}'
-    typed = [{k: v for k, v in row["request"].items() if v is not None} for row in checked(spark, [first, second]).values()]
+    typed = [
+        {k: v for k, v in row["request"].items() if v is not None} for row in checked(spark, [first, second]).values()
+    ]
     assert typed[0] == json.loads(first) | {"age": 44, "transaction_value": 100.0}
     assert typed[1] == {"customer_id": "c", "age": 46, "event_created_at_ts": 1720000800.0}
 
@@ -85,19 +93,29 @@ def test_response_errors(spark):
     ("field", "feature", "cases"),
     [
         ("gender", "gender_code", {"male": 1, " MALE\xa0": 1, "\tFemale\n": 2, "other": 0, "": 0}),
-        ("subscription_type", "subscription_type_code", {"FREE": 0, " free": 0, "STANDARD": 1, "PREMIUM": 2, "X": None}),
+        (
+            "subscription_type",
+            "subscription_type_code",
+            {"FREE": 0, " free": 0, "STANDARD": 1, "PREMIUM": 2, "X": None},
+        ),
         ("income_bracket", "income_bracket_code", {"LOW": 0, "MED": 1, "high": 2, "": None}),
         ("channel_type", "channel_code", {"ONLINE": 0, "IN-STORE": 1, "IN_STORE": None}),
         ("location", "location", {"42": 42, "1_46": 146, "92.0": None, "Vorivale": None, "16777217": 16777216}),
         ("age", "age", {"0": 0, "29.0": 29, "130": 130, "33.5": None}),
-        ("transaction_value", "transaction_value", {0.0: 0, 0.1: float(np.float32(0.1)), 1e300: math.inf, math.nan: None}),
+        (
+            "transaction_value",
+            "transaction_value",
+            {0.0: 0, 0.1: float(np.float32(0.1)), 1e300: math.inf, math.nan: None},
+        ),
         ("event_created_at_ts", "event_created_at_ts", {datetime.fromtimestamp(1720000050, UTC): 1720000000}),
     ],
 )
 def test_codes(spark, field, feature, cases):
     cases = cases | {None: None}
     encoded = rows_of(encode(frame(spark, "inference_log", [{field: raw} for raw in cases])))
-    assert [row["features"] for row in encoded] == [dict.fromkeys(FEATURES) | {feature: code} for code in cases.values()]
+    assert [row["features"] for row in encoded] == [
+        dict.fromkeys(FEATURES) | {feature: code} for code in cases.values()
+    ]
 
 
 def test_strict_encoding_fails_on_an_unknown_category(spark):
@@ -131,7 +149,9 @@ def test_scoring_bodies_stores_every_output_once(spark, tiny, tmp_path):
     rows = [(1, at(hours=5), body()), (2, at(hours=6), body(age=-1)), (3, at(hours=6), None)]
     data = write_tables(tmp_path / "data", scoring_requests=rows, model_nodes=table_rows(tiny, "model_nodes"))
     for _ in range(2):
-        answers = {row["request_id"]: row for row in rows_of(requests.score_request_bodies(spark, data, out=str(tmp_path)))}
+        answers = {
+            row["request_id"]: row for row in rows_of(requests.score_request_bodies(spark, data, out=str(tmp_path)))
+        }
 
     assert [answers[number]["status"] for number in (1, 2, 3)] == [200, 422, 422]
     rejected = read_result(spark, f"{tmp_path}/rejected_requests").select("body", "errors").collect()
@@ -144,7 +164,9 @@ def test_scoring_bodies_stores_every_output_once(spark, tiny, tmp_path):
 
 def test_quarantined_transactions_keep_their_raw_values(spark, tmp_path):
     transactions = [(1, at(hours=1), "bad", at(hours=1), 5.0, "ONLINE"), (2, at(hours=1), "new", None, None, None)]
-    data = write_tables(tmp_path / "data", transactions=transactions, demographic_changes=[(1, at(), at(), "bad", "n/a")])
+    data = write_tables(
+        tmp_path / "data", transactions=transactions, demographic_changes=[(1, at(), at(), "bad", "n/a")]
+    )
     scoring.validate_transactions(spark, data, out=str(tmp_path))
     stored = current_path(spark, f"{tmp_path}/checked_transactions")
     assert spark.read.parquet(f"{stored}/outcome=quarantined").select("raw.age", "errors").collect() == [("n/a", "age")]

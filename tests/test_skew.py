@@ -18,7 +18,11 @@ def rows():
     draw = random.Random(1)
     keys = ["it's ${hot}", None, None]
     return [
-        (keys[number % 3] if number % 3 < 2 else f"cold {draw.randrange(200)}", number, draw.choice([None, *range(-9, 99)]))
+        (
+            keys[number % 3] if number % 3 < 2 else f"cold {draw.randrange(200)}",
+            number,
+            draw.choice([None, *range(-9, 99)]),
+        )
         for number in draw.sample(range(3000), 3000)
     ]
 
@@ -54,13 +58,17 @@ def test_results_do_not_depend_on_where_the_cuts_fall(spark, rows):
     points = [{"position": 7}, {"position": 7}, {"position": 8}, {"position": 10**9}, {"key": "absent"}]
     points += [{"key": "cold 5", "position": -1}, {"key": "cold 6", "position": 1500}]
     cuts = Cuts(("key",), ("position",), "struct<key:string,position:bigint>", points)
-    result = running(frame(spark, SCHEMA, rows), cuts, sums={"sum": "value"}, maxima={"max": "value"}, totals={"rows": "1"})
+    result = running(
+        frame(spark, SCHEMA, rows), cuts, sums={"sum": "value"}, maxima={"max": "value"}, totals={"rows": "1"}
+    )
     assert_same_rows(rows_of(result), expected_running(rows))
 
 
 def test_lookup_neither_loses_nor_multiplies_rows(spark, rows, any_blocks):
     table, names = frame(spark, SCHEMA, rows), {"it's ${hot}": "busy", "cold 1": "quiet", "unused": "spare"}
-    joined = lookup(table, frame(spark, "key string, name string", names.items()), find_cuts(table, ["key"], ["position"]))
+    joined = lookup(
+        table, frame(spark, "key string, name string", names.items()), find_cuts(table, ["key"], ["position"])
+    )
     assert Counter(map(tuple, joined.collect())) == Counter((*row, names.get(row[0])) for row in rows)
 
 

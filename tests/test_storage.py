@@ -99,7 +99,9 @@ def test_quality_report_names_violations_and_a_rerun_clears_them(spark, tmp_path
     export = [{"example_id": 1, "age": 30, "gender": "male", "transaction_value": 5.0}]
     clean = {"inference_id": 1, "captured_at": at(), "age": "30", "gender": "male", "transaction_value": 5.0}
     dirty = clean | {"age": "31", "gender": "Male", "tenure_months": "n/a", "transaction_value": None}
-    data_quality.build_monitor_baseline(spark, write_tables(tmp_path / "export", training_export=export), out=str(tmp_path))
+    data_quality.build_monitor_baseline(
+        spark, write_tables(tmp_path / "export", training_export=export), out=str(tmp_path)
+    )
 
     def violations(name, capture):
         data = write_tables(tmp_path / name, inference_log=[capture])

@@ -42,7 +42,9 @@ def test_the_live_job_goes_on_from_a_replay_and_survives_a_crash(spark, tiny, tm
     whole = write_tables(tmp_path / "whole", transactions=transactions, demographic_changes=changes, model_nodes=nodes)
     early = {"transactions": arrived(transactions, 0, 35), "demographic_changes": arrived(changes, 0, 35)}
     job, models = LiveScoring(str(tmp_path / "job")), f"{whole}/model_nodes.parquet"
-    streams.replay_history(spark, write_tables(tmp_path / "early", **early), out=job.path, models=models, emit_from=at(days=30), batches=2)
+    streams.replay_history(
+        spark, write_tables(tmp_path / "early", **early), out=job.path, models=models, emit_from=at(days=30), batches=2
+    )
 
     # The live folders overlap the replay, as after a redelivery.
     live = {
@@ -51,7 +53,11 @@ def test_the_live_job_goes_on_from_a_replay_and_survives_a_crash(spark, tiny, tm
     }
 
     def resume():
-        catch_up(services.live_scoring(spark, **live, models=models, model_version="v4", threshold=0.2, out=job.path, interval=""))
+        catch_up(
+            services.live_scoring(
+                spark, **live, models=models, model_version="v4", threshold=0.2, out=job.path, interval=""
+            )
+        )
 
     append = TimedTable.append
 
@@ -88,7 +94,9 @@ def test_a_restart_does_not_seed_again(spark, tmp_path, small_blocks):
 
 
 @pytest.mark.parametrize(
-    ("live", "sql"), [(CUSTOMERS, streams_sql.CURRENT_CUSTOMERS), (ENDPOINT_METRICS, streams_sql.CALLS_BY_MINUTE)], ids=["customers", "calls"]
+    ("live", "sql"),
+    [(CUSTOMERS, streams_sql.CURRENT_CUSTOMERS), (ENDPOINT_METRICS, streams_sql.CALLS_BY_MINUTE)],
+    ids=["customers", "calls"],
 )
 def test_live_tables_take_late_and_repeated_rows_across_restarts(spark, tiny, tmp_path, live, sql):
     rows = table_rows(tiny, live.source)
@@ -104,13 +112,16 @@ def test_verdicts_match_even_if_their_stream_runs_far_ahead(spark, tmp_path, set
     start = -54 * 24
     delays = [-1, 0, 48, 48, 48.001, 900]
     folders = {
-        "verdicts": land(spark, tmp_path / "verdicts", "ground_truth", [(1, 1, at(hours=start + delay)) for delay in delays]),
+        "verdicts": land(
+            spark, tmp_path / "verdicts", "ground_truth", [(1, 1, at(hours=start + delay)) for delay in delays]
+        ),
         "captures": str(tmp_path / "captures"),
     }
     for captures in ([], [(1, at(hours=start))] * 2):
         land(spark, folders["captures"], "inference_log", captures)
         catch_up(services.live_label_join(spark, **folders, out=str(tmp_path), interval=""))
-    assert sorted(row.delay_seconds for row in spark.read.parquet(f"{tmp_path}/label_matches").collect()) == [0, 48 * 3600]
+    matches = spark.read.parquet(f"{tmp_path}/label_matches").collect()
+    assert sorted(row.delay_seconds for row in matches) == [0, 48 * 3600]
 
 
 def test_ingest_sets_broken_lines_aside_and_resumes(spark, tmp_path):
@@ -119,7 +130,8 @@ def test_ingest_sets_broken_lines_aside_and_resumes(spark, tmp_path):
 
     broken = [line(2)[:-1], line(3) + line(4), line(None), line(5, transaction_value="much"), "", "[]"]
     (tmp_path / "lines").mkdir()
-    for name, lines in {"first": [line(1, customer_id="é\n"), *broken], "second": [line(1, customer_id="é\n"), line(6)]}.items():
+    repeated = line(1, customer_id="é\n")
+    for name, lines in {"first": [repeated, *broken], "second": [repeated, line(6)]}.items():
         (tmp_path / "lines" / name).write_text("\n".join(lines))
         catch_up(services.live_ingest(spark, lines=str(tmp_path / "lines"), out=str(tmp_path), interval=""))
 
@@ -185,7 +197,9 @@ def test_a_restart_keeps_pending_retries_and_posts_nothing_again(spark, tmp_path
 
 def test_a_running_consumer_waits_before_it_retries(spark, tmp_path):
     queue, posts = alert_queue(str(tmp_path / "queue")), tmp_path / "posts"
-    queries = services.live_alerts(spark, queue=queue.path, out=str(tmp_path), sender=recording_sender(posts), retry_seconds=8, interval="1 second")
+    queries = services.live_alerts(
+        spark, queue=queue.path, out=str(tmp_path), sender=recording_sender(posts), retry_seconds=8, interval="1 second"
+    )
     try:
         queue.append(frame(spark, queue.schema, [("flaky", at(), URGENT)]))
         for query in queries:

@@ -27,7 +27,8 @@ def test_exported_trees_score_as_mllib_does(spark):
     features = np.trunc(edge_features(1500))
     features[:, 2] = np.random.default_rng(0).geometric(0.15, len(features))
     features[::7, 2] = np.nan
-    label = "int((int(features.location > 8) + int(features.age IS NULL) + int(features.gender_code = 2) + id % 2 > 1) <=> true)"
+    risk = "int(features.location > 8) + int(features.age IS NULL) + int(features.gender_code = 2) + id % 2"
+    label = f"int(({risk} > 1) IS TRUE)"
     rows = extend(feature_frame(spark, features), example_id="id", label=label)
     settings = boosting.Boosting(trees=6, min_leaf_rows=5)
     codes = boosting.common_codes(rows.where("id < 1000"), settings)
@@ -92,8 +93,16 @@ def test_shares_round_exact_ties_to_even(spark):
 
 
 def test_rule_labels(spark, tmp_path):
-    traits = [(300.01, 5, " premium", 0.75), (300.0, 6, "FREE", 0.0), (math.nan, None, None, 0.0), (math.inf, 9, "", 0.35)]
-    rows = [dict(zip(("example_id", "transaction_value", "tenure_months", "subscription_type"), (n, *traits[n % 4]))) for n in range(2500)]
+    traits = [
+        (300.01, 5, " premium", 0.75),
+        (300.0, 6, "FREE", 0.0),
+        (math.nan, None, None, 0.0),
+        (math.inf, 9, "", 0.35),
+    ]
+    rows = [
+        dict(zip(("example_id", "transaction_value", "tenure_months", "subscription_type"), (n, *traits[n % 4])))
+        for n in range(2500)
+    ]
     labelled = training.rule_labels(spark, write_tables(tmp_path, training_export=rows)).collect()
     assert all(row.base_risk == traits[row.example_id % 4][3] for row in labelled)
     assert all(row.rule_label == (row.base_risk + 0.25 * row.noise > 0.55) for row in labelled)
@@ -101,8 +110,13 @@ def test_rule_labels(spark, tmp_path):
 
 
 def test_rejected_examples_are_set_aside_with_the_reason(spark, tmp_path):
-    rows = [{"example_id": 1, "label": 1, "channel_type": " online "}, {"example_id": 2, "label": -1, "income_bracket": ""}]
-    table = training.prepare_training_table(spark, write_tables(tmp_path / "data", training_export=rows), out=str(tmp_path))
+    rows = [
+        {"example_id": 1, "label": 1, "channel_type": " online "},
+        {"example_id": 2, "label": -1, "income_bracket": ""},
+    ]
+    table = training.prepare_training_table(
+        spark, write_tables(tmp_path / "data", training_export=rows), out=str(tmp_path)
+    )
     assert table.select("example_id", "channel_code").collect() == [(1, 0.0)]
     nominal = [field.name for field in table.schema if field.metadata.get("ml_attr") == {"type": "nominal"}]
     assert nominal == list(CATEGORICAL_FEATURES)
@@ -111,7 +125,13 @@ def test_rejected_examples_are_set_aside_with_the_reason(spark, tmp_path):
 
 def test_a_dictionary_gives_place_names_a_feature(spark):
     export = frame(spark, "training_export", [{"location": name} for name in ("9", "10", "Élvivale", "", None, "9")])
-    live = frame(spark, "inference_log", [{"inference_id": n, "location": x} for n, x in enumerate(["Élvivale", "9", "09", None])])
-    coded = examples.with_location_codes(live, examples.fit_location_dictionary(export), find_cuts(live, ["location"], ["inference_id"]))
+    live = frame(
+        spark,
+        "inference_log",
+        [{"inference_id": n, "location": x} for n, x in enumerate(["Élvivale", "9", "09", None])],
+    )
+    coded = examples.with_location_codes(
+        live, examples.fit_location_dictionary(export), find_cuts(live, ["location"], ["inference_id"])
+    )
     encoded = scoring.encode(coded, "location_code").orderBy("inference_id")
     assert [row.features.location for row in encoded.collect()] == [3, 2, None, None]

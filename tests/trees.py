@@ -11,7 +11,8 @@ _POINTS = [-1, 0, 0.1, 1, 2, 2.5, 3]
 
 def leaf(tree_no: int, node_no: int, value: float) -> dict:
     unused = {"feature": "", "threshold": 0.0, "categories": [], "missing_left": False, "left_no": -1, "right_no": -1}
-    return {"model_version": "v4", "tree_no": tree_no, "node_no": node_no, "node_kind": "leaf", "leaf_value": value} | unused
+    place = {"model_version": "v4", "tree_no": tree_no, "node_no": node_no}
+    return place | {"node_kind": "leaf", "leaf_value": value} | unused
 
 
 def random_trees(count: int, depth: int) -> list[dict]:

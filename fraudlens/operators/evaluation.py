@@ -10,7 +10,7 @@ from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import compare_ratios, snap_to_zero
 from fraudlens.models.ensemble import Model
 from fraudlens.operators.ordered import EARLIER, SO_FAR, over
-from fraudlens.operators.scoring import FRAUD_THRESHOLD, margin, margins_by_round, probability
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, margin, probability
 from fraudlens.operators.skew import BLOCK, Cuts, find_cuts
 
 SCORE_BUCKET = "int(least(floor(fraud_probability * 10), 9))"
@@ -83,26 +83,15 @@ def with_violated_metrics(counts: DataFrame, constraints: DataFrame) -> DataFram
     return extend(counts, violated=f"array_compact(CAST(array({', '.join(tests)}) AS array<string>))")
 
 
-def auc_by_round(examples: DataFrame, model: Model) -> DataFrame:
-    """The exact AUC of labelled ``features`` after each tree of a model. ``examples`` are read more than once."""
-    staged = examples.select("label", margins_by_round(model).alias("margins"))
-    rounds = staged.selectExpr("label", "posexplode(margins) AS (position, margin)")
-    cuts = find_cuts(rounds, ["position"], ["margin"], examples.count() * len(model.tree_nos))
-    tree_nos = f"array({', '.join(map(str, model.tree_nos))})"
-    return pair_counts(rounds, ["position"], "margin", cuts).selectExpr(
-        f"{tree_nos}[position] AS round_no", metric("auc")
-    )
-
-
 def compare_models(encoded: DataFrame, models: Sequence[Model], threshold: float, alert_threshold: float) -> DataFrame:
     """Each model's flags, alerts and mean score on all rows, and its metrics on those with a ``label``, in one pass."""
     margins = F.array(*(F.struct(F.lit(m.version).alias("model_version"), margin(m).alias("margin")) for m in models))
     scored = encoded.select("label", margins.alias("margins")).selectExpr("label", "inline(margins)")
     flagged, alerts = (f"{probability('margin')} >= {double_literal(bound)}" for bound in (threshold, alert_threshold))
     counts = pair_counts(
-        scored,
+        extend(scored, ranked="IF(label IS NULL, NULL, margin)"),
         ["model_version"],
-        "margin",
+        "ranked",
         scored_rows="count(*)",
         flagged=f"count_if({flagged})",
         alerts=f"count_if({alerts})",

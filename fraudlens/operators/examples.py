@@ -8,9 +8,9 @@ from fraudlens.functions.encoding import CATEGORY_CODES, category_code, is_unkno
 from fraudlens.functions.numbers import uniform
 from fraudlens.functions.text import failing_names
 from fraudlens.operators.labels import IS_VERDICT
-from fraudlens.operators.ordered import accumulate, running
+from fraudlens.operators.ordered import EARLIER, accumulate, over
 from fraudlens.operators.scoring import encode
-from fraudlens.operators.skew import Cuts, find_cuts, lookup
+from fraudlens.operators.skew import Cuts, lookup
 
 SEED = 42
 TEST_PERCENT = 20
@@ -53,16 +53,20 @@ def _held_out(examples: str, percent: int) -> str:
 def with_stratified_split(examples: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
     """Add ``split``, which is ``test`` for exactly the given share of each 0/1 label, to the nearest row.
 
-    Each label's examples are ranked by a seeded hash of their id to find the last one held out. Only ids are shuffled
-    for that, and the examples are then compared with those two cut-offs where they lie.
+    Examples are held out in the order of a seeded hash of their id. Hashes are uniform, so counting them in 65,536
+    ranges shows in which range each label's last held-out example lies, and only that range is ever sorted. The
+    examples themselves are compared with the two cut-offs where they lie.
     """
     drawn = extend(examples, _draw=f"xxhash64('split', {seed}L, example_id)")
-    draws = drawn.where(IS_VERDICT).selectExpr("label", "_draw", "example_id")
-    cuts = find_cuts(draws, ["label"], ["_draw", "example_id"])
-    ranked = running(draws, cuts, sums={"place": "1"}, totals={"size": "1"})
-    cut_offs = ranked.where(f"place = {_held_out('size', test_percent)}").selectExpr(
-        "label", "struct(_draw, example_id) AS _last_held_out"
+    draws = drawn.where(IS_VERDICT).selectExpr("label", "shiftright(_draw, 48) AS range_no", "_draw", "example_id")
+    wanted = _held_out("sum(size) OVER (PARTITION BY label)", test_percent)
+    ranges = extend(
+        summarize(draws, ["label", "range_no"], size="count(*)"),
+        still_wanted=f"{wanted} - coalesce(sum(size) {over(['label'], ['range_no'], EARLIER)}, 0)",
     )
+    deciding = draws.join(F.broadcast(ranges.where("still_wanted BETWEEN 1 AND size")), ["label", "range_no"])
+    ranked = extend(deciding, place=f"row_number() {over(['label'], ['_draw', 'example_id'])}")
+    cut_offs = ranked.where("place = still_wanted").selectExpr("label", "struct(_draw, example_id) AS _last_held_out")
     return drawn.join(F.broadcast(cut_offs), "label", "left").selectExpr(
         *examples.columns, "IF(struct(_draw, example_id) <= _last_held_out, 'test', 'train') AS split"
     )

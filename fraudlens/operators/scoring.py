@@ -50,19 +50,6 @@ def margin(model: Model) -> Column:
     return batched(tree_margin, "double")("features")
 
 
-def margins_by_round(model: Model) -> Column:
-    """The margin of ``features`` after each tree, as an array."""
-    coder, leaf_values = model.coder, model.leaf_values
-    last_groups = np.searchsorted([group.tree_no for group in model.groups], model.tree_nos, side="right") - 1
-
-    def staged_margins(features: pa.Array) -> pa.Array:
-        reached = np.take_along_axis(leaf_values, coder.outcomes(feature_matrix(features)), axis=1)
-        staged = reached.cumsum(axis=0)[last_groups].T
-        return pa.ListArray.from_arrays(np.arange(len(staged) + 1, dtype=np.int32) * len(last_groups), staged.ravel())
-
-    return batched(staged_margins, "array<double>")("features")
-
-
 def batched(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that runs once per row. Spark would copy an ordinary one into every filter on its result."""
     return F.arrow_udf(function, result_type).asNondeterministic()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import stack
+from fraudlens.frames import cached, concurrently, stack
 from fraudlens.operators import endpoint
 from fraudlens.operators.endpoint import (
     ERRORS,
@@ -59,14 +59,14 @@ def endpoint_health_monitor(
 
     A rerun adds no duplicates, and extends the record of an incident that has gone on.
     """
-    calls = read_records(spark, data_dir, "endpoint_calls")
-    incidents = stack(
-        LATENCY.incidents(endpoint.latency_periods(calls, max_p99_ms)),
-        ERRORS.incidents(ERRORS.evaluate(Series(endpoint.error_periods(calls, max_errors)))),
-        VOLUME_DROP.incidents(endpoint.volume_periods(calls, min_calls)),
-    )
-    table = KeyedTable(
-        f"{output_folder(spark, out)}/incidents", INCIDENT_SCHEMA, ("alarm_name", "started_at"), ("ended_at",)
-    )
-    table.merge(incidents)
+    with cached(read_records(spark, data_dir, "endpoint_calls").drop("call_id")) as calls:
+        incidents = concurrently(
+            spark,
+            lambda: LATENCY.incidents(endpoint.latency_periods(calls, max_p99_ms)),
+            lambda: ERRORS.incidents(ERRORS.evaluate(Series(endpoint.error_periods(calls, max_errors)))),
+            lambda: VOLUME_DROP.incidents(endpoint.volume_periods(calls, min_calls)),
+        )
+    path = f"{output_folder(spark, out)}/incidents"
+    table = KeyedTable(path, INCIDENT_SCHEMA, keys=("alarm_name", "started_at"), order=("ended_at",))
+    table.merge(stack(*incidents))
     return table.read(spark)

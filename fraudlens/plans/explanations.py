@@ -1,10 +1,14 @@
 """Jobs that explain scores, watch the explanations drift, and decide when to retrain."""
 
 from datetime import datetime
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.frames import cached, concurrently, materialize
 from fraudlens.functions.clock import WEEK, whole_periods
+from fraudlens.models.ensemble import Model
 from fraudlens.operators import attribution
 from fraudlens.operators.attribution import EXPLANATION
 from fraudlens.operators.drift import population_stability
@@ -12,6 +16,7 @@ from fraudlens.operators.predictions import flag_rates
 from fraudlens.operators.retraining import retrain_decisions
 from fraudlens.operators.scoring import encode
 from fraudlens.plans.inputs import LIVE_VERSION, captures, chosen_baseline, chosen_model
+from fraudlens.schemas import MONITORED_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.reports import replace_periods
 from fraudlens.sources.tables import read_table, spread
@@ -23,9 +28,7 @@ def feature_attributions(
     """Each feature's exact Shapley contribution to every logged request's margin, against the typical training row."""
     model = chosen_model(spark, data_dir, models, model_version)
     background = attribution.row_background(model, attribution.typical_row(_training_rows(spark, data_dir)))
-    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr(
-        "inference_id", *EXPLANATION
-    )
+    return _explained(spark, data_dir, model, background)
 
 
 def approx_feature_attributions(
@@ -34,9 +37,7 @@ def approx_feature_attributions(
     """Shapley contributions against the whole training population, which is summarised rather than sampled."""
     model = chosen_model(spark, data_dir, models, model_version)
     background = attribution.population_background(model, _training_rows(spark, data_dir))
-    return attribution.explain(encode(captures(spark, data_dir)), model, background).selectExpr(
-        "inference_id", *EXPLANATION
-    )
+    return _explained(spark, data_dir, model, background)
 
 
 def attribution_drift_monitor(
@@ -64,11 +65,7 @@ def top_feature_change(
     spark: SparkSession, data_dir: str, *, models: str | None = None, model_version: str = LIVE_VERSION
 ) -> DataFrame:
     """For each week, whether the model's three most influential features differ from those at training."""
-    model = chosen_model(spark, data_dir, models, model_version)
-    drift = attribution.attribution_drift(
-        encode(captures(spark, data_dir)), "week_start", _training_rows(spark, data_dir), model
-    )
-    return attribution.top_features(drift, "week_start")
+    return _top_features(captures(spark, data_dir), data_dir, chosen_model(spark, data_dir, models, model_version))
 
 
 def retrain_signal(
@@ -80,14 +77,29 @@ def retrain_signal(
     model_version: str = LIVE_VERSION,
 ) -> DataFrame:
     """Recommend retraining when two drift signals persist together, or else when the newest model is a quarter old."""
-    logged = captures(spark, data_dir)
-    histograms, categories = chosen_baseline(spark, data_dir, baseline, "histograms", "categories")
-    return retrain_decisions(
-        flag_rates(logged, "week_start"),
-        top_feature_change(spark, data_dir, models=models, model_version=model_version),
-        population_stability(logged, "week_start", histograms, categories),
-        read_table(spark, data_dir, "model_deployments"),
-    )
+
+    def tops(logged: DataFrame) -> DataFrame:
+        return _top_features(logged, data_dir, chosen_model(spark, data_dir, models, model_version))
+
+    def indices(logged: DataFrame) -> DataFrame:
+        histograms, categories = chosen_baseline(spark, data_dir, baseline, "histograms", "categories")
+        return materialize(population_stability(logged, "week_start", histograms, categories))
+
+    with cached(captures(spark, data_dir).selectExpr("week_start", "fraud_flag", *MONITORED_FIELDS)) as logged:
+        signals = concurrently(spark, partial(tops, logged), partial(indices, logged))
+        deployments = read_table(spark, data_dir, "model_deployments")
+        return retrain_decisions(flag_rates(logged, "week_start"), *signals, deployments)
+
+
+def _explained(spark: SparkSession, data_dir: str, model: Model, background: np.ndarray) -> DataFrame:
+    explained = attribution.explain(encode(captures(spark, data_dir)), model, background)
+    return explained.selectExpr("inference_id", *EXPLANATION)
+
+
+def _top_features(logged: DataFrame, data_dir: str, model: Model) -> DataFrame:
+    training = _training_rows(logged.sparkSession, data_dir)
+    drift = attribution.attribution_drift(encode(logged), "week_start", training, model)
+    return attribution.top_features(drift, "week_start")
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

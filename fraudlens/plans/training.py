@@ -15,6 +15,7 @@ from fraudlens.models.store import ModelStore, load_model
 from fraudlens.models.training import Boosting, fit_trees
 from fraudlens.operators import evaluation, examples, scoring
 from fraudlens.operators.examples import SEED
+from fraudlens.operators.learning_curve import auc_by_round
 from fraudlens.operators.skew import find_cuts
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model, labels
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES, REQUEST_FIELDS
@@ -88,7 +89,7 @@ def auc_by_boosting_round(
 ) -> DataFrame:
     """A model's exact AUC on the usable examples after each of its trees, to see where more trees stop helping."""
     usable = examples.usable_examples(spread(read_table(spark, data_dir, "training_export")))
-    return evaluation.auc_by_round(usable, chosen_model(spark, data_dir, models, model_version))
+    return auc_by_round(usable, chosen_model(spark, data_dir, models, model_version))
 
 
 def train_fraud_model(
@@ -170,7 +171,7 @@ def _train_and_score(split: DataFrame, store: ModelStore, version: str, settings
     """Scores come from the model as loaded back, so they are the ones that the scoring jobs will give."""
     store.add(fit_trees(split.where("split = 'train'"), version, settings))
     model = load_model(split.sparkSession, store.path, version)
-    curve = evaluation.auc_by_round(spread(split.where("split = 'test'")), model)
+    curve = auc_by_round(spread(split.where("split = 'test'")), model)
     stored = replace_table(curve, store.artifact_path(version, "auc_by_round"))
     logger.info("Held-out AUC of model %s: %s", version, stored.selectExpr("max_by(auc, round_no)").first()[0])
     return scoring.score(split, model)

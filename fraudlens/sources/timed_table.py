@@ -1,8 +1,10 @@
 """Append-only tables in folders by UTC date and hour: the inference log, the alert queue and quarantines."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,12 +19,25 @@ from fraudlens.sources.files import Folder
 BY_DAY = ("year", "month", "day")
 BY_HOUR = (*BY_DAY, "hour")
 
+ROWS_PER_WRITER = 250_000
 QUEUE_SCHEMA = "message_id string, sent_at timestamp, body string, producer string"
 
 # Parquet pages carry their own checksums, so a local disk need not put a second file into each of many folders.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+class Extent(NamedTuple):
+    """Bounds on some records: their first and last time in epoch microseconds, and their number."""
+
+    first: int
+    last: int
+    rows: int
+
+    @classmethod
+    def of(cls, records: DataFrame, time: str) -> Self:
+        return cls(*records.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))", "count(*)").first())
+
+
 @dataclass(frozen=True)
 class TimedTable:
     """Records with a unique ``key``, stored under ``year=/month=/day=[/hour=]`` of their ``time``."""
@@ -33,27 +48,29 @@ class TimedTable:
     time: str
     levels: tuple[str, ...] = BY_HOUR
 
-    def append(self, records: DataFrame, span: tuple[int, int] | None = None) -> None:
+    def append(self, records: DataFrame, extent: Extent | None = None) -> None:
         """Add those records that the table does not hold yet. Stored files are never touched.
 
         That makes a rerun, or a micro-batch redone after a crash, harmless. Only the stored keys within the records'
-        time span are read; a caller who knows that span, in epoch microseconds, may pass it to save a scan.
+        time span are read; a caller who knows their ``extent`` may pass it to save a scan.
         """
         spark = records.sparkSession
         records = records.selectExpr(*StructType.fromDDL(self.schema).names)
         if Folder(spark, self.path).exists():
-            first, last = span or time_span(records, self.time)
-            if first is None:
+            extent = extent or Extent.of(records, self.time)
+            if not extent.rows:
                 return
-            overlap = f"{self.time} >= timestamp_micros({first}) AND {self.time} <= timestamp_micros({last})"
-            if folders := self._folders(spark, first, last):
+            if folders := self._folders(spark, extent.first, extent.last):
+                overlap = f"{self.time} BETWEEN timestamp_micros({extent.first}) AND timestamp_micros({extent.last})"
                 records = records.join(self._scan(spark, folders).where(overlap), self.key, "left_anti")
 
         # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
-        ranged = records.repartitionByRange(shuffle_partitions(spark), self.time, self.key)
-        extend(ranged, **self._folder_numbers()).write.options(**_NO_CHECKSUM_FILES).parquet(
-            self.path, mode="append", partitionBy=list(self.levels)
-        )
+        writers = shuffle_partitions(spark)
+        if extent:
+            folder_count = (extent.last - extent.first) // self._folder_length + 1
+            writers = min(writers, max(folder_count, math.ceil(extent.rows / ROWS_PER_WRITER)))
+        foldered = extend(records.repartitionByRange(writers, self.time, self.key), **self._folder_numbers())
+        foldered.write.options(**_NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=list(self.levels))
 
     def read(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The records from ``start``, included, to ``end``, excluded. Other folders are not even listed."""
@@ -71,12 +88,15 @@ class TimedTable:
 
     def expired_folders(self, records: DataFrame, cutoff: datetime) -> DataFrame:
         """The innermost folders of the records that can hold nothing later than ``cutoff``."""
-        length = HOUR if "hour" in self.levels else DAY
-        first_live = (to_micros(cutoff) + 1) // length * length
+        first_live = (to_micros(cutoff) + 1) // self._folder_length * self._folder_length
         names = ", ".join(f"concat('{level}=', {value})" for level, value in self._folder_numbers().items())
         expired = records.where(f"{self.time} < timestamp_micros({first_live})")
         return expired.selectExpr(f"concat_ws('/', {text_literal(self.path)}, {names}) AS folder").distinct()
 
+    @property
+    def _folder_length(self) -> int:
+        return HOUR if "hour" in self.levels else DAY
+
     def _folder_numbers(self) -> dict[str, str]:
         hour = f"int(pmod({period_no(self.time, HOUR)}, 24))"
         return {level: hour if level == "hour" else f"{level}({utc_date(self.time)})" for level in self.levels}
@@ -110,11 +130,6 @@ class TimedTable:
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
 
-def time_span(records: DataFrame, time: str) -> tuple[int, int] | tuple[None, None]:
-    """The earliest and latest time of the records, in epoch microseconds."""
-    return tuple(records.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first())
-
-
 def inference_archive(path: str) -> TimedTable:
     """Raw requests and their responses by hour of capture, as the monitors read them."""
     return TimedTable(path, TABLES["inference_log"], "inference_id", "captured_at")

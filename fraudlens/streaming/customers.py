@@ -29,6 +29,7 @@ from fraudlens.schemas import DEMOGRAPHICS
 from fraudlens.session import ship_with_tasks
 from fraudlens.sources.files import Folder
 from fraudlens.sources.reports import current_path
+from fraudlens.sources.timed_table import Extent
 from fraudlens.streaming.runtime import REDELIVERY_WINDOW, drop_redeliveries, last_in_task, start
 
 ship_with_tasks(__name__)
@@ -37,8 +38,8 @@ ship_with_tasks(__name__)
 _CHANGE_TYPE = f"struct<change_ts: bigint, change_seq: bigint, {', '.join(f'{f}: string' for f in DEMOGRAPHICS)}>"
 _STATE_TYPE = f"struct<buckets: array<array<double>>, change: {_CHANGE_TYPE}>"
 
-BatchHandler = Callable[[DataFrame, tuple[int, int]], None]
-"""Takes a micro-batch's resolved transactions, and their first and last arrival in epoch microseconds."""
+BatchHandler = Callable[[DataFrame, Extent], None]
+"""Takes a micro-batch's resolved transactions and the extent of their arrival times."""
 
 
 @dataclass(frozen=True)
@@ -104,26 +105,20 @@ class CustomerStream:
 
     def _resolve(self, batch: DataFrame, handle: BatchHandler, emit: str) -> None:
         with cached(batch):
-            emitted_at = f"IF(event_id IS NOT NULL AND ({emit}), unix_micros(arrived_at), NULL)"
-            row_count, bucket_count, first, last = batch.selectExpr(
-                "count(*)", "coalesce(sum(array_size(buckets)), 0)", f"min({emitted_at})", f"max({emitted_at})"
-            ).first()
-            if first is None:
+            emitted = f"IF(event_id IS NOT NULL AND ({emit}), unix_micros(arrived_at), NULL)"
+            sizes = ("count(*)", "coalesce(sum(array_size(buckets)), 0)")
+            bounds = (f"{function}({emitted})" for function in ("min", "max", "count"))
+            row_count, bucket_count, *extent = batch.selectExpr(*sizes, *bounds).first()
+            extent = Extent(*extent)
+            if not extent.rows:
                 return
             events = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
             cuts = arrival_cuts(batch, row_count)
             if self.changes is not None:
                 events = enrich_on_arrival(events, batch.where("change_seq IS NOT NULL"), cuts)
             if self.with_activity:
-                opening = batch.selectExpr("customer_id", "explode(buckets) AS b").selectExpr(
-                    "customer_id",
-                    "bigint(b[0]) AS hour",
-                    "bigint(b[1]) AS tx_count",
-                    "bigint(b[2]) AS value_count",
-                    "b[3] AS value_sum",
-                )
-                events = activity_on_arrival(events, opening, cuts, row_count + bucket_count)
-            handle(events.where(emit), (first, last))
+                events = activity_on_arrival(events, _opening_buckets(batch), cuts, row_count + bucket_count)
+            handle(events.where(emit), extent)
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -131,6 +126,16 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(BUCKET_SCHEMA).option("recursiveFileLookup", True).parquet(current_path(spark, path))
 
 
+def _opening_buckets(batch: DataFrame) -> DataFrame:
+    return batch.selectExpr("customer_id", "explode(buckets) AS bucket").selectExpr(
+        "customer_id",
+        "bigint(bucket[0]) AS hour",
+        "bigint(bucket[1]) AS tx_count",
+        "bigint(bucket[2]) AS value_count",
+        "bucket[3] AS value_sum",
+    )
+
+
 def _recorded_entries(checkpoint: Folder, entries: int) -> int:
     marker = "state-entries-"
     if recorded := checkpoint.names(marker):

@@ -8,14 +8,14 @@ from fraudlens.frames import extend
 from fraudlens.models import training as boosting
 from fraudlens.models.ensemble import Model, ModelError
 from fraudlens.models.store import ModelStore, load_model
-from fraudlens.operators import examples, scoring
+from fraudlens.operators import examples, learning_curve, scoring
 from fraudlens.operators.skew import find_cuts
-from fraudlens.plans import data_quality, training
+from fraudlens.plans import data_quality, training, training_sql
 from fraudlens.schemas import CATEGORICAL_FEATURES
 from fraudlens.sources.reports import read_result
 from tests import brute_force
-from tests.support import feature_frame, frame, rows_of, write_tables
-from tests.trees import edge_features
+from tests.support import assert_matches_sql, feature_frame, frame, rows_of, write_tables
+from tests.trees import edge_features, random_trees
 
 
 def held_out_auc(rows):
@@ -69,7 +69,7 @@ def test_training_needs_both_classes(spark):
         boosting.fit_trees(extend(feature_frame(spark, edge_features(5)), example_id="id", label="0"), "v")
 
 
-def test_split_is_exact_seeded_and_independent_of_layout(spark, any_blocks):
+def test_split_is_exact_seeded_and_independent_of_layout(spark):
     rows = spark.range(2013).selectExpr("id AS example_id", "int(id % 20 = 0 OR id < 3) AS label")
 
     def held_out(table, seed):
@@ -81,6 +81,23 @@ def test_split_is_exact_seeded_and_independent_of_layout(spark, any_blocks):
     assert abs(sum(row.example_id < 900 for row in chosen) / 900 - 0.2) < 2 / 30
 
 
+def test_split_is_exact_when_hash_ranges_hold_several_examples(spark):
+    rows = spark.range(500_003).selectExpr("id AS example_id", "0 AS label")
+    assert examples.with_stratified_split(rows).where("split = 'test'").count() == 100_001
+
+
+def test_auc_by_round_is_the_same_without_the_broadcast(spark, tiny, monkeypatch):
+    monkeypatch.setattr(learning_curve, "MAX_BROADCAST_MARGINS", 0)
+    assert_matches_sql(training.auc_by_boosting_round(spark, tiny), tiny, training_sql.AUC_AFTER_EACH_TREE)
+
+
+@pytest.mark.parametrize("labels", [[], [0], [1]])
+def test_auc_by_round_is_null_without_both_classes(spark, labels):
+    rows = extend(feature_frame(spark, edge_features(len(labels))), label=str(sum(labels)))
+    curve = learning_curve.auc_by_round(rows, Model("m", random_trees(2, 1)))
+    assert sorted(curve.collect()) == [(0, None), (1, None)]
+
+
 def test_a_class_too_small_to_split_stays_in_training(spark):
     rows = frame(spark, "example_id bigint, label int", [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0)])
     split = Counter((row.label, row.split) for row in examples.with_stratified_split(rows).collect())

@@ -1,4 +1,4 @@
-"""Guards for dirty doubles, exact comparison of ratios and repeatable random numbers."""
+"""Guards for dirty doubles, exact comparison of ratios, binary search and repeatable random numbers."""
 
 from fractions import Fraction
 
@@ -38,6 +38,17 @@ def compare_ratios(left: Ratio, limit: float, minus: Ratio = ("0", "1")) -> str:
     return f"IF(({b}) > 0 AND ({d}) > 0, coalesce({exact}, {rounded}), NULL)"
 
 
+def search_strides(size: int) -> list[int]:
+    """The halving steps of a binary search among ``size`` sorted values."""
+    return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
+
+
+def count_at_most(ascending: str, size: int, value: str, *, strict: bool = False) -> str:
+    """How many of the ``size`` elements of a sorted array are at most ``value``, or with ``strict`` below it."""
+    advance = f"IF(get({ascending}, found + step - 1) {'<' if strict else '<='} {value}, found + step, found)"
+    return f"aggregate(array({', '.join(map(str, search_strides(size)))}), 0, (found, step) -> {advance})"
+
+
 def uniform(key: str, seed: int, purpose: str) -> str:
     """A pseudo-random double in [0, 1) that depends only on the key and seed. Purposes draw independently."""
     return f"(shiftrightunsigned(xxhash64('{purpose}', {seed}L, {key}), 11) / {2**53}D)"

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,11 +86,11 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     row_count, day_count, exponents = extent.first()
     pieces = _exact_pieces(exponents, row_count)
     ties = ["event_created_at_ts", "event_id"]
-    cuts = _isolate_cut_times(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count))
+    cuts = _align_with_ticks(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count))
 
     parts = {f"_part{i}": piece for i, piece in enumerate(pieces)}
     measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)", **parts}
-    rows = extend(cuts.gather_distinct(rows).selectExpr("*", *derived), **measures)
+    rows = extend(cuts.gather_distinct(rows, ["_tick", *ties]).selectExpr("*", *derived), **measures)
     own = _window_sums(["_customer", BLOCK], ties, measures, spans)
     summed = extend(rows, **own)
 
@@ -125,11 +126,19 @@ def _exact_pieces(exponents: list[int], row_count: int) -> dict[str, str]:
     return {f"bigint(_amount % pow(2, {low + width}) / pow(2, {low}))": f"pow(2, {low})" for low in starts}
 
 
-def _isolate_cut_times(cuts: Cuts) -> Cuts:
-    """Also cut just before and after each time of day that is cut, as transactions of one tick expire together."""
-    cut_times = {(point.get("_customer"), point["_time_of_day"] + after) for point in cuts.points for after in (0, 1)}
-    edges = [{"_customer": customer, "_time_of_day": time} for customer, time in sorted(cut_times, key=str)]
-    return replace(cuts, points=cuts.points + edges)
+def _align_with_ticks(cuts: Cuts) -> Cuts:
+    """Move each cut to the start of its time of day, since the transactions of one tick expire together.
+
+    A time of day that is busy enough for several cuts keeps them, and is fenced off from the times around it.
+    """
+    points = []
+    for (customer, time), tied in groupby(cuts.points, lambda point: (point.get("_customer"), point["_time_of_day"])):
+        start, end = ({"_customer": customer, "_time_of_day": time + ticks} for ticks in (0, 1))
+        if points[-1:] != [start]:
+            points.append(start)
+        if len(inner := list(tied)) > 1:
+            points += [*inner, end]
+    return replace(cuts, points=points)
 
 
 def _window_sums(keys: Sequence[str], ties: Sequence[str], measures: Sequence[str], spans: dict[str, int]) -> dict:

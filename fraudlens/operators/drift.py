@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from fraudlens.frames import extend, materialize, melt, stack, summarize
 from fraudlens.functions.encoding import finite_number
 from fraudlens.functions.literals import double_literal
-from fraudlens.functions.numbers import snap_to_zero
+from fraudlens.functions.numbers import count_at_most, snap_to_zero
 from fraudlens.operators.baseline import numeric_values
 from fraudlens.operators.ordered import SO_FAR, WHOLE, over, running
-from fraudlens.operators.skew import count_at_most, find_cuts
+from fraudlens.operators.skew import find_cuts
 from fraudlens.schemas import NUMERIC_FIELDS, TEXT_FIELDS
 
 SHARE_FLOOR = 1e-6

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from fraudlens.frames import extend, extend_once
 from fraudlens.functions import encoding
 from fraudlens.functions.literals import double_literal, text_literal
-from fraudlens.functions.numbers import is_probability
+from fraudlens.functions.numbers import count_at_most, is_probability
 from fraudlens.functions.text import fraction_text
 from fraudlens.models.ensemble import Model, add_up, feature_matrix
-from fraudlens.operators.skew import count_at_most
 from fraudlens.operators.validation import VALID
 from fraudlens.schemas import FEATURES, RESPONSE_FIELDS
 

@@ -9,12 +9,14 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.frames import extend, extend_once
+from fraudlens.frames import extend, extend_once, summarize
 from fraudlens.functions.literals import text_literal
+from fraudlens.functions.numbers import search_strides
 from fraudlens.session import shuffle_partitions
 
 BLOCK = "_block"
@@ -27,12 +29,16 @@ TARGET_BLOCK_ROWS = 1_000_000
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 32
 
-_JSON_OPTIONS = f"""map('timestampFormat', {text_literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")})"""
+_JSON_OPTIONS = f"""map('timestampFormat', {text_literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")}, 'timeZone', 'UTC')"""
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The points at which hot groups are cut. Each is a value of the ``keys`` followed by the ``order`` columns."""
+    """The points at which hot groups are cut, in ascending order.
+
+    Each gives the ``keys`` of a group and a place in its ``order``. A column that it leaves out is null and sorts
+    first.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -49,52 +55,48 @@ class Cuts:
             return rows
         if not self.points:
             return extend(rows, **{BLOCK: "int(NULL)"})
-        # A binary search with one column per step, so that it stays inside whole-stage code generation.
-        steps, passed = {"_cuts": self._array(), "_point": f"struct({', '.join([*self.keys, *self.order])})"}, "0"
-        for stride in _strides(len(self.points)):
-            steps[f"_passed{stride}"] = f"{passed} + IF(get(_cuts, {passed} + {stride - 1}) <= _point, {stride}, 0)"
+
+        # A binary search with columns for steps, so that it stays inside whole-stage code generation. Each step lists
+        # only the cuts that it can reach, which puts every cut into the plan once.
+        steps, passed = {"_point": f"struct({', '.join([*self.keys, *self.order])})"}, "0"
+        met_own_cut, passed_own_cut = [], []
+        for stride in search_strides(len(self.points)):
+            cut, reachable = f"_cut{stride}", self.points[stride - 1 :: 2 * stride]
+            steps[cut] = f"get({_array(reachable, self.point_type)}, shiftright({passed}, {stride.bit_length()}))"
+            steps[f"_passed{stride}"] = f"{passed} | IF({cut} <= _point, {stride}, 0)"
             passed = f"_passed{stride}"
+            met_own_cut.append(_same_keys(self.keys, "", cut))
+            passed_own_cut.append(f"({passed} & {stride}) > 0 AND {met_own_cut[-1]}")
+
+        block = f"""CASE WHEN {" OR ".join(passed_own_cut)} THEN 2 * {passed}
+            WHEN {" OR ".join(met_own_cut)} THEN 2 * {passed} + 1 END"""
         searched = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
-        before, after = (_same_keys(self.keys, "", f"get(_cuts, {passed} - {back})") for back in (1, 0))
-        block = f"CASE WHEN {before} THEN 2 * {passed} WHEN {after} THEN 2 * {passed} + 1 END"
         return extend_once(searched, **{BLOCK: block}).drop(*steps)
 
-    def gather_distinct(self, rows: DataFrame) -> DataFrame:
-        """Assign blocks, bring each block together and drop copies, all in the one shuffle that windows need anyway.
+    def gather_distinct(self, rows: DataFrame, window_order: Sequence[str] | None = None) -> DataFrame:
+        """Assign blocks and drop copies, within the one shuffle and sort that a window over the blocks needs anyway.
 
-        Copies are rows that agree in the keys and the order. A cut that occurs twice shows that the copies of one
-        record would fill a block, and only then are they collapsed by a shuffle of their own first.
+        Copies are rows that agree in the keys and in the window's order, by default that of the cuts. A cut that occurs
+        twice shows that the copies of one record would fill a block, and only then do they get a shuffle of their own.
         """
-        if len({json.dumps(point) for point in self.points}) < len(self.points):
-            rows = rows.dropDuplicates([*self.keys, *self.order])
-        group = [*self.keys, BLOCK] if self.points else list(self.keys)
-        return self.assign(rows).repartition(*group).dropDuplicates([*group, *self.order])
+        order = window_order or self.order
+        if any(point == following for point, following in pairwise(self.points)):
+            rows = rows.dropDuplicates([*self.keys, *order])
+        group = [*self.keys, BLOCK] if self.points else self.keys
+        gathered = self.assign(rows).repartition(*group)
+        others = {column: f"first({column})" for column in gathered.columns if column not in (*group, *order)}
+        return summarize(gathered, [*group, *order], **others)
 
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""
-        cuts = spark.sql(f"SELECT pos, col.* FROM posexplode({self._array()})")
-        follows_cut = _same_keys(self.keys, "", f"get({self._array()}, pos - 1)")
-        numbers = f"IF({follows_cut}, array(2 * pos + 2), array(2 * pos + 1, 2 * pos + 2))"
-        return cuts.selectExpr(*self.keys, f"explode({numbers}) AS {BLOCK}")
-
-    def _array(self) -> str:
-        points = text_literal(json.dumps(self.points))
-        return f"sort_array(from_json({points}, 'array<{self.point_type}>', {_JSON_OPTIONS}))"
-
-
-def _same_keys(keys: Sequence[str], prefix: str, point: str) -> str:
-    return " AND ".join([f"{point} IS NOT NULL", *(f"{point}.{key} <=> {prefix}{key}" for key in keys)])
-
-
-def _strides(size: int) -> list[int]:
-    return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
-
-
-def count_at_most(ascending: str, size: int, value: str, *, strict: bool = False) -> str:
-    """How many of the ``size`` elements of a sorted array are at most ``value``, or below it, by binary search."""
-    steps = ", ".join(map(str, _strides(size)))
-    advance = f"IF(get({ascending}, found + step - 1) {'<' if strict else '<='} {value}, found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
+        blocks = []
+        for number, point in enumerate(self.points):
+            group = {key: point.get(key) for key in self.keys}
+            if not blocks or blocks[-1]["owner"] != group:
+                blocks.append({"owner": group, BLOCK: 2 * number + 1})
+            blocks.append({"owner": group, BLOCK: 2 * number + 2})
+        listed = _array(blocks, f"struct<owner: {self.point_type}, {BLOCK}: int>")
+        return spark.sql(f"SELECT inline({listed})").selectExpr(*(f"owner.{key}" for key in self.keys), BLOCK)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Cuts:
@@ -108,16 +110,16 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
         return Cuts(tuple(keys), tuple(order))
 
     points = rows.selectExpr(f"struct({', '.join([*keys, *order])}) AS point")
+    point_type = points.schema[0].dataType.simpleString()
     sample = points.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / row_count), seed=0)
     # Cut at even steps through the sorted sample, but only in groups that reach on to a neighbouring step.
     reaches = (_same_keys(keys, "p.", f"get(points, i {side} {SAMPLES_PER_BLOCK})") for side in "-+")
-    is_cut = f"i > 0 AND i % {SAMPLES_PER_BLOCK} = 0 AND ({' OR '.join(reaches)})"
-    chosen = (
-        sample.selectExpr("sort_array(collect_list(point)) AS points")
-        .selectExpr(f"to_json(filter(points, (p, i) -> {is_cut}), {_JSON_OPTIONS})")
-        .first()[0]
-    )
-    return Cuts(tuple(keys), tuple(order), points.schema[0].dataType.simpleString(), json.loads(chosen))
+    chosen = f"filter(points, (p, i) -> i > 0 AND i % {SAMPLES_PER_BLOCK} = 0 AND ({' OR '.join(reaches)}))"
+    # JSON alters the odd value, such as malformed text, so the cuts are sorted as they will be read back.
+    read_back = f"from_json(to_json({chosen}, {_JSON_OPTIONS}), 'array<{point_type}>', {_JSON_OPTIONS})"
+    ordered = sample.selectExpr("sort_array(collect_list(point)) AS points")
+    (cuts,) = ordered.selectExpr(f"to_json(sort_array({read_back}), {_JSON_OPTIONS})").first()
+    return Cuts(tuple(keys), tuple(order), point_type, json.loads(cuts))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, cuts: Cuts) -> DataFrame:
@@ -132,3 +134,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, cuts: Cuts) -> DataFrame:
     copies = dimension.join(F.broadcast(cuts.blocks(facts.sparkSession)), keys, "left")
     salted, copies = (side.fillna({BLOCK: 0}) for side in (cuts.assign(facts), copies))
     return salted.join(copies, [*keys, BLOCK], "left").drop(BLOCK)
+
+
+def _array(values: list[dict], element_type: str) -> str:
+    return f"from_json({text_literal(json.dumps(values))}, 'array<{element_type}>', {_JSON_OPTIONS})"
+
+
+def _same_keys(keys: Sequence[str], prefix: str, point: str) -> str:
+    return " AND ".join([f"{point} IS NOT NULL", *(f"{point}.{key} <=> {prefix}{key}" for key in keys)])

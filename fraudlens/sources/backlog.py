@@ -3,8 +3,8 @@
 import hashlib
 import math
 import time
-import uuid
 from collections.abc import Mapping
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from fraudlens.frames import stack
 from fraudlens.sources.files import Folder
+from fraudlens.sources.versions import Versions
 
 ROWS_PER_FILE = 2_000_000
 
@@ -47,14 +48,12 @@ class Backlog:
         """
         self._schemas = {name: rows.schema for name, rows in tables.items()}
         name = hashlib.sha256(part.encode()).hexdigest()[:16]
-        folder = Folder(self._spark, f"{self._path}/{name}")
-        if not folder.exists():
-            # Streams pass over names that start with an underscore, so they never see a part half written.
-            draft = f"_{uuid.uuid4().hex}"
-            self._write(tables, f"{self._path}/{draft}")
-            self._stamp_in_order(Folder(self._spark, f"{self._path}/{draft}"))
-            Folder(self._spark, self._path).publish(draft, name)
-        even_share = math.ceil(len(_data_files(folder)) / self._batches)
+        # Streams pass over names that start with an underscore, so they see a file only once it has been moved.
+        drafts = Versions(self._spark, f"{self._path}/_drafts/{name}")
+        (draft,) = drafts.current() or [drafts.add(partial(self._write, tables))]
+        landing = Folder(self._spark, f"{self._path}/{name}")
+        _move_in_order(Folder(self._spark, draft), landing)
+        even_share = math.ceil(len(landing.names()) / self._batches)
         self._files_per_batch = max(1, min(even_share, self._spark.sparkContext.defaultParallelism))
         return self
 
@@ -80,15 +79,15 @@ class Backlog:
         files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
         merged.repartitionByRange(files, "_at", "_no", "_id").selectExpr(*tables).write.parquet(path)
 
-    @staticmethod
-    def _stamp_in_order(folder: Folder) -> None:
-        """A file stream goes by modification time, and tasks finish in any order."""
-        names, now = _data_files(folder), time.time_ns() // 1_000_000
-        for number, name in enumerate(names):
-            folder.set_modified_at(name, now + number)
-        if names and folder.modified_at(names[-1]) != now + len(names) - 1:
-            raise RuntimeError("A backlog needs a file system that can set modification times, such as HDFS")
 
+def _move_in_order(draft: Folder, landing: Folder) -> None:
+    """A file stream goes by modification time, and tasks finish in any order.
 
-def _data_files(folder: Folder) -> list[str]:
-    return sorted(folder.names("part-"), key=lambda name: int(name.split("-")[1]))
+    So each file is given a later time than the one before. An object store, which ignores that, dates it by its move.
+    """
+    landing.create()
+    stamp = 0
+    for number, name in sorted((int(name.split("-")[1]), name) for name in draft.names("part-")):
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        draft.set_modified_at(name, stamp)
+        draft.move(name, landing, f"{number:010d}.parquet")

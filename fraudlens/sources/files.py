@@ -39,14 +39,10 @@ class Folder:
         """Create an empty marker file."""
         self._files.createNewFile(self._child(name))
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished entry its final name, which must be free."""
-        if self.contains(name) or not self._files.rename(self._child(draft), self._child(name)):
-            raise OSError(f"Cannot publish {name} in {self.uri()}")
-
-    def modified_at(self, name: str) -> int:
-        """An entry's modification time in epoch milliseconds."""
-        return self._files.getFileStatus(self._child(name)).getModificationTime()
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move an entry to a name that must be free."""
+        if target.contains(new_name) or not self._files.rename(self._child(name), target._child(new_name)):
+            raise OSError(f"Cannot move {name} to {new_name} in {target.uri()}")
 
     def set_modified_at(self, name: str, millis: int) -> None:
         self._files.setTimes(self._child(name), millis, -1)

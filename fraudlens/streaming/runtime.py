@@ -29,6 +29,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A micro-batch is cached for seconds, which is too short for compression to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise every query starts Python workers and compiles classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # On a local disk a rename is atomic and files carry checksums anyway, and the defaults spawn a process for each step.
 _LOCAL_DISK_SETTINGS = {

@@ -32,11 +32,12 @@ def test_the_model_runs_once_even_under_a_filter_on_its_score(spark, tiny):
     assert plan_of(scoring.alert_candidates(spark, tiny)).count("ArrowEvalPython") == 1
 
 
-def test_enrichment_scans_and_shuffles_the_transactions_once(spark, tiny):
+def test_enrichment_scans_shuffles_and_sorts_the_transactions_once(spark, tiny):
     lines = plan_of(customers.enrich_as_of(spark, tiny)).splitlines()
     assert sum("transactions.parquet" in line for line in lines) == 1
     above_scan = lines[: next(number for number, line in enumerate(lines) if "transactions.parquet" in line)]
     assert sum("Exchange" in line for line in above_scan) == 1
+    assert sum("Sort [" in line for line in above_scan) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny):

@@ -80,6 +80,13 @@ def test_copies_get_a_shuffle_of_their_own_only_when_they_are_hot(spark, rows, s
     assert distinct.count() == len(rows)
 
 
+def test_text_that_json_cannot_carry_is_still_ranked_exactly(spark, small_blocks):
+    # Made-up bytes, most of them not valid UTF-8.
+    table = spark.range(0, 65536, 50).selectExpr("id", "string(unhex(lpad(hex(id), 4, '0'))) AS text")
+    ranked = running(table, find_cuts(table, [], ["text"]), sums={"place": "1"})
+    assert ranked.where("place <> id / 50 + 1").count() == 0
+
+
 def test_exact_quantiles_with_ties(spark, rows, any_blocks):
     counts = cumulative_counts(frame(spark, SCHEMA, rows), ["key"], "value")
     groups = {key: sorted(row[2] for row in rows if row[0] == key and row[2] is not None) for key, *_ in rows}

@@ -12,6 +12,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from fraudlens.models.ensemble import ModelError
 from fraudlens.session import build_session
 
 JOB_MODULES = (
@@ -72,7 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fraudlens").setLevel(logging.INFO)
 
     spark = build_session()
-    result = job(spark, **settings)
+    try:
+        result = job(spark, **settings)
+    except (ModelError, FileNotFoundError) as error:
+        raise SystemExit(f"fraudlens: {error}") from error
     if not isinstance(result, DataFrame):
         if result:
             spark.streams.awaitAnyTermination()

@@ -8,12 +8,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.frames import extend, summarize
+from fraudlens.frames import extend, materialize, stack, summarize
 from fraudlens.functions.clock import DAY, HOUR, assume_utc, floor_div, instant, period_no, truncate
 from fraudlens.functions.numbers import finite
 from fraudlens.operators.ordered import SO_FAR, over
 from fraudlens.operators.skew import BLOCK, Cuts, find_cuts
-from fraudlens.schemas import HORIZON_HOURS
+from fraudlens.schemas import ACTIVITY_COLUMNS, HORIZON_HOURS
 
 RETAINED_HOURS = max(HORIZON_HOURS.values())
 BUCKET_SCHEMA = "customer_id string, bucket_start timestamp, tx_count bigint, value_count bigint, value_sum double"
@@ -113,6 +113,18 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     return summed.selectExpr(*transactions.columns, *results)
 
 
+def activity_for(chosen: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add the exact activity to a few ``chosen`` transactions that have gained further columns, such as a score.
+
+    Each goes through the window as one more copy of its transaction, so the activity of all the others is never
+    shuffled for a join.
+    """
+    own = ("event_id", "customer_id", "event_created_at_ts", "transaction_value")
+    copies = materialize(chosen.selectExpr(*own, "struct(*) AS _chosen"))
+    rows = trailing_activity(stack(transactions.selectExpr(*own), copies))
+    return rows.where("_chosen IS NOT NULL").selectExpr("_chosen.*", *ACTIVITY_COLUMNS)
+
+
 def _exact_pieces(exponents: list[int], row_count: int) -> dict[str, str]:
     """Slice ``_amount`` into whole numbers of bits, as ``{piece: what one unit of it is worth}``, largest first.
 

@@ -1,5 +1,7 @@
 """What training data looked like, in raw values: the yardstick of the data-quality and drift monitors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fraudlens.frames import extend, melt, summarize
@@ -14,10 +16,10 @@ DATA_TYPES = {
 SKETCH_ACCURACY = 10_000
 
 
-def numeric_values(rows: DataFrame, *keep: str) -> DataFrame:
+def numeric_values(rows: DataFrame, *keep: str, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """One row per row and numeric ``feature``, with its finite ``value`` or null."""
     types = dict(rows.dtypes)
-    return melt(rows, keep, "feature", {field: {"value": finite_number(field, types)} for field in NUMERIC_FIELDS})
+    return melt(rows, keep, "feature", {field: {"value": finite_number(field, types)} for field in fields})
 
 
 def profile(export: DataFrame) -> DataFrame:
@@ -61,11 +63,11 @@ def histograms(export: DataFrame) -> DataFrame:
     )
 
 
-def approximate_quantiles(export: DataFrame, steps: int) -> DataFrame:
+def approximate_quantiles(export: DataFrame, steps: int, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """The ``quantiles`` at 1/steps, 2/steps, ... of each numeric feature, from mergeable sketches of a fixed size."""
     ranks = ", ".join(f"{step / steps!r}D" for step in range(1, steps + 1))
     return summarize(
-        numeric_values(export).where("value IS NOT NULL"),
+        numeric_values(export, fields=fields).where("value IS NOT NULL"),
         ["feature"],
         value_count="count(*)",
         quantiles=f"percentile_approx(value, array({ranks}), {SKETCH_ACCURACY})",

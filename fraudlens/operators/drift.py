@@ -13,7 +13,7 @@ from fraudlens.functions.numbers import count_at_most, snap_to_zero
 from fraudlens.operators.baseline import numeric_values
 from fraudlens.operators.ordered import SO_FAR, WHOLE, over, running
 from fraudlens.operators.skew import find_cuts
-from fraudlens.schemas import NUMERIC_FIELDS, TEXT_FIELDS
+from fraudlens.schemas import MONITORED_FIELDS, NUMERIC_FIELDS, TEXT_FIELDS
 
 SHARE_FLOOR = 1e-6
 PSI_INVESTIGATE = 0.1
@@ -105,7 +105,7 @@ def approximate_ks(captures: DataFrame, period: str, quantiles: DataFrame) -> Da
     A live value is reduced to how many quantiles lie below it and how many up to it, so each task hands on a bounded
     number of counts and ties are kept exactly.
     """
-    grids = {row.feature: row.quantiles for row in quantiles.take(len(NUMERIC_FIELDS))}
+    grids = {row.feature: row.quantiles for row in quantiles.take(len(MONITORED_FIELDS))}
     types, cases = dict(captures.dtypes), {}
     for field in NUMERIC_FIELDS:
         grid = grids.get(field, [])

@@ -79,17 +79,21 @@ def unseen_values(captures: DataFrame, categories: DataFrame) -> DataFrame:
     return counts.join(known, ["feature", "value"], "left_anti").selectExpr(*counts.columns)
 
 
-def hourly_report(captures: DataFrame, profile: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per hour, whose ``violations`` name the feature and check of everything that failed."""
+def hourly_report(log: DataFrame, profile: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per hour, whose ``violations`` name the feature and check of everything that failed.
+
+    ``log`` may hold copies. They are dropped for the checks that count, and cannot change which values are new.
+    """
     checks = {"completeness": completeness_check(profile), "type": type_check(), "range": range_check(profile)}
     failures = (
         f"IF({columns['violation']}, named_struct('feature', '{field}', 'check', '{name}'), NULL)"
         for name, check in checks.items()
         for field, columns in check.items()
     )
+    captures = log.dropDuplicates(["inference_id"])
     hours = _by_hour(captures, {"captures": "count(*)", "failed": f"array({', '.join(failures)})"})
     new_values = "sort_array(collect_set(named_struct('feature', feature, 'check', 'category')))"
-    unseen = summarize(unseen_values(captures, categories), ["hour_start"], unseen=new_values)
+    unseen = summarize(unseen_values(log, categories), ["hour_start"], unseen=new_values)
     return hours.join(unseen, "hour_start", "left").selectExpr(
         "hour_start", "captures", "concat(array_compact(failed), coalesce(unseen, array())) AS violations"
     )

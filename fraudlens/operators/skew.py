@@ -76,16 +76,15 @@ class Cuts:
     def gather_distinct(self, rows: DataFrame, window_order: Sequence[str] | None = None) -> DataFrame:
         """Assign blocks and drop copies, within the one shuffle and sort that a window over the blocks needs anyway.
 
-        Copies are rows that agree in the keys and in the window's order, by default that of the cuts. A cut that occurs
-        twice shows that the copies of one record would fill a block, and only then do they get a shuffle of their own.
+        Copies are rows that agree in the keys and in the window's order, by default that of the cuts. A value that only
+        some of them have is kept. A cut that occurs twice shows that the copies of one record would fill a block, and
+        only then do they get a shuffle of their own.
         """
         order = window_order or self.order
         if any(point == following for point, following in pairwise(self.points)):
-            rows = rows.dropDuplicates([*self.keys, *order])
+            rows = _merge_copies(rows, [*self.keys, *order])
         group = [*self.keys, BLOCK] if self.points else self.keys
-        gathered = self.assign(rows).repartition(*group)
-        others = {column: f"first({column})" for column in gathered.columns if column not in (*group, *order)}
-        return summarize(gathered, [*group, *order], **others)
+        return _merge_copies(self.assign(rows).repartition(*group), [*group, *order])
 
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""
@@ -136,6 +135,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, cuts: Cuts) -> DataFrame:
     return salted.join(copies, [*keys, BLOCK], "left").drop(BLOCK)
 
 
+def _merge_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """Unlike ``dropDuplicates``, this sorts by the columns in the order given, so a window can reuse the sort."""
+    values = {column: f"first({column}) IGNORE NULLS" for column in rows.columns if column not in identity}
+    return summarize(rows, identity, **values) if values else rows.distinct()
+
+
 def _array(values: list[dict], element_type: str) -> str:
     return f"from_json({text_literal(json.dumps(values))}, 'array<{element_type}>', {_JSON_OPTIONS})"
 

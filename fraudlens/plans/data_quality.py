@@ -12,7 +12,7 @@ from fraudlens.frames import summarize
 from fraudlens.functions.clock import HOUR, whole_periods
 from fraudlens.operators import baseline as baselines
 from fraudlens.operators import quality
-from fraudlens.plans.inputs import captures, chosen_baseline
+from fraudlens.plans.inputs import captures, chosen_baseline, logged
 from fraudlens.session import output_folder
 from fraudlens.sources.baseline_store import BaselineStore
 from fraudlens.sources.reports import replace_periods
@@ -88,8 +88,6 @@ def data_quality_monitor(
     ``data_quality_report`` names the feature and check of each hour's violations. A rerun replaces its hours.
     """
     profile, categories = chosen_baseline(spark, data_dir, baseline, "profile", "categories")
-    report = quality.hourly_report(
-        captures(spark, data_dir, within=whole_periods(start, end, HOUR)), profile, categories
-    )
+    report = quality.hourly_report(logged(spark, data_dir, whole_periods(start, end, HOUR)), profile, categories)
     stored = replace_periods(report, f"{output_folder(spark, out)}/data_quality_report", "hour_start")
     return quality.violation_counts(stored)

@@ -12,7 +12,7 @@ from fraudlens.schemas import TABLES
 from fraudlens.session import output_folder
 from fraudlens.sources.baseline_store import BaselineStore
 from fraudlens.sources.keyed_table import KeyedTable
-from fraudlens.sources.tables import read_records, read_table, table_path
+from fraudlens.sources.tables import read_table, table_path
 from fraudlens.sources.timed_table import inference_archive
 
 LIVE_VERSION = "v4"
@@ -31,16 +31,17 @@ def chosen_baseline(spark: SparkSession, data_dir: str, baseline: str | None, *p
     return BaselineStore(output_folder(spark)).write(read_table(spark, data_dir, "training_export"), *parts)
 
 
-def captures(spark: SparkSession, data_dir: str, where: str = "true", within: TimeRange = (None, None)) -> DataFrame:
-    """The distinct captures of the inference log, with their UTC ``capture_date`` and ``week_start``.
-
-    If the log is an hourly archive, only the folders ``within`` the range are opened.
-    """
+def logged(spark: SparkSession, data_dir: str, within: TimeRange = (None, None)) -> DataFrame:
+    """The inference log, copies included. If it is an hourly archive, only the folders ``within`` are opened."""
     archive = inference_archive(table_path(data_dir, "inference_log"))
     if archive.has_folders(spark):
-        distinct = archive.read(spark, *within).where(where).dropDuplicates([archive.key])
-    else:
-        distinct = read_records(spark, data_dir, "inference_log", f"({where}) AND {during('captured_at', *within)}")
+        return archive.read(spark, *within)
+    return read_table(spark, data_dir, "inference_log").where(during("captured_at", *within))
+
+
+def captures(spark: SparkSession, data_dir: str, where: str = "true", within: TimeRange = (None, None)) -> DataFrame:
+    """The distinct captures of the inference log, with their UTC ``capture_date`` and ``week_start``."""
+    distinct = logged(spark, data_dir, within).where(where).dropDuplicates(["inference_id"])
     return extend(distinct, capture_date=utc_date("captured_at"), week_start=week_start("captured_at"))
 
 

@@ -7,13 +7,13 @@ from fraudlens.functions.literals import double_literal
 from fraudlens.models.scorecard import EXAMPLE_SCORECARD
 from fraudlens.models.store import ModelStore, load_models
 from fraudlens.operators import scoring
-from fraudlens.operators.activity import trailing_activity
+from fraudlens.operators.activity import activity_for
 from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.demographics import enrich_as_of
 from fraudlens.operators.scoring import FRAUD_THRESHOLD, UNKNOWN_VERSION, Predictor
 from fraudlens.operators.validation import VALID, check_fields, routed
 from fraudlens.plans.inputs import CANDIDATE_VERSION, LIVE_VERSION, chosen_model
-from fraudlens.schemas import ACTIVITY_COLUMNS, REQUEST_FIELDS, RESPONSE_FIELDS
+from fraudlens.schemas import REQUEST_FIELDS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.reports import replace_table
 from fraudlens.sources.tables import read_records, read_table
@@ -65,8 +65,7 @@ def alert_candidates(
     """The transactions that should alert, each with who the customer is and what they have been doing lately."""
     scored = scoring.score(_encoded(spark, data_dir), chosen_model(spark, data_dir, models, model_version))
     alerts = scored.where(f"fraud_probability >= {double_literal(alert_threshold)}").drop("arrived_at")
-    activity = trailing_activity(read_table(spark, data_dir, "transactions"))
-    return alerts.join(activity.selectExpr("event_id", *ACTIVITY_COLUMNS), "event_id")
+    return activity_for(alerts, read_table(spark, data_dir, "transactions"))
 
 
 def score_by_deployment(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ import hashlib
 import math
 import time
 from collections.abc import Mapping
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +46,20 @@ class Backlog:
         ``part`` names these rows. If an earlier run landed them, they are left as they are and not streamed again.
         """
         self._schemas = {name: rows.schema for name, rows in tables.items()}
-        name = hashlib.sha256(part.encode()).hexdigest()[:16]
+        merged = stack(*(_positioned(rows, name, number) for number, (name, rows) in enumerate(tables.items())))
+        size, name = merged.count(), hashlib.sha256(part.encode()).hexdigest()[:16]
         # Streams pass over names that start with an underscore, so they see a file only once it has been moved.
-        drafts = Versions(self._spark, f"{self._path}/_drafts/{name}")
-        (draft,) = drafts.current() or [drafts.add(partial(self._write, tables))]
-        landing = Folder(self._spark, f"{self._path}/{name}")
+        drafts_path = f"{self._path}/_drafts/{name}"
+        if Folder(self._spark, drafts_path).remember("rows", size) != size:
+            raise ValueError(f"{part} has changed since it was streamed; land only the new rows, under another name")
+
+        files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
+        in_order = merged.repartitionByRange(files, "_at", "_table_no", "_id").selectExpr(*tables)
+        drafts, landing = Versions(self._spark, drafts_path), Folder(self._spark, f"{self._path}/{name}")
+        (draft,) = drafts.current() or [drafts.add(in_order.write.parquet)]
         _move_in_order(Folder(self._spark, draft), landing)
+
+        self.rows_landed += size
         even_share = math.ceil(len(landing.names()) / self._batches)
         self._files_per_batch = max(1, min(even_share, self._spark.sparkContext.defaultParallelism))
         return self
@@ -66,18 +73,11 @@ class Backlog:
         )
         return files.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*")
 
-    def _write(self, tables: Mapping[str, DataFrame], path: str) -> None:
-        def positioned(table_no: int, name: str) -> DataFrame:
-            arrival, tie_break = ARRIVAL_ORDER[name]
-            return tables[name].selectExpr(
-                f"{arrival} AS _at", f"{table_no} AS _no", f"{tie_break} AS _id", f"struct(*) AS {name}"
-            )
 
-        merged = stack(*(positioned(table_no, name) for table_no, name in enumerate(tables)))
-        size = merged.count()
-        self.rows_landed += size
-        files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
-        merged.repartitionByRange(files, "_at", "_no", "_id").selectExpr(*tables).write.parquet(path)
+def _positioned(rows: DataFrame, name: str, table_no: int) -> DataFrame:
+    arrival, tie_break = ARRIVAL_ORDER[name]
+    position = (f"{arrival} AS _at", f"{table_no} AS _table_no", f"{tie_break} AS _id")
+    return rows.selectExpr(*position, f"struct(*) AS {name}")
 
 
 def _move_in_order(draft: Folder, landing: Folder) -> None:

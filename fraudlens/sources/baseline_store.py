@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import concurrently
 from fraudlens.operators import baseline
+from fraudlens.schemas import NUMERIC_FIELDS
 from fraudlens.sources.reports import read_result, replace_table
 
 # profile: statistics and the completeness, type and range constraints. categories: distributions and value sets of text
@@ -15,7 +16,7 @@ PARTS = {
     "profile": baseline.profile,
     "categories": baseline.categories,
     "histograms": baseline.histograms,
-    "quantiles": partial(baseline.approximate_quantiles, steps=500),
+    "quantiles": partial(baseline.approximate_quantiles, steps=500, fields=(*NUMERIC_FIELDS, "event_created_at_ts")),
 }
 
 

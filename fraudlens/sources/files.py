@@ -39,6 +39,13 @@ class Folder:
         """Create an empty marker file."""
         self._files.createNewFile(self._child(name))
 
+    def remember(self, name: str, number: int) -> int:
+        """The number that was first given under this name, kept in the name of a marker file."""
+        for marker in self.names(f"{name}-"):
+            return int(marker.removeprefix(f"{name}-"))
+        self.mark(f"{name}-{number}")
+        return number
+
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Move an entry to a name that must be free."""
         if target.contains(new_name) or not self._files.rename(self._child(name), target._child(new_name)):

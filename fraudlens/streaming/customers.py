@@ -48,7 +48,7 @@ class CustomerStream:
 
     By default each customer has a state entry of their own. Every entry that a batch touches costs a call into Python,
     so where batches touch most customers, as in a replay, it pays to hash them onto ``state_entries`` shared ones. That
-    number is recorded with the checkpoint, and later starts use the recorded one.
+    number is recorded with the checkpoint, and later starts use the recorded one; changing it takes a new replay.
     """
 
     transactions: DataFrame
@@ -61,7 +61,7 @@ class CustomerStream:
     def start(self, handle: BatchHandler, checkpoint: str, interval: str | None, emit: str = "true") -> StreamingQuery:
         """Hand each micro-batch to ``handle``. Transactions that fail the ``emit`` condition only warm up the state."""
         spark = self.transactions.sparkSession
-        entries = _recorded_entries(Folder(spark, checkpoint), self.state_entries)
+        entries = Folder(spark, checkpoint).remember("state-entries", self.state_entries)
         writer = self._feed(entries).writeStream.foreachBatch(lambda batch, _: self._resolve(batch, handle, emit))
         return start(spark, writer, checkpoint, interval)
 
@@ -136,14 +136,6 @@ def _opening_buckets(batch: DataFrame) -> DataFrame:
     )
 
 
-def _recorded_entries(checkpoint: Folder, entries: int) -> int:
-    marker = "state-entries-"
-    if recorded := checkpoint.names(marker):
-        return int(recorded[0].removeprefix(marker))
-    checkpoint.mark(f"{marker}{entries}")
-    return entries
-
-
 def _updates(rows: DataFrame, kind: str, content: str) -> DataFrame:
     return rows.selectExpr("customer_id", f"to_json(struct(customer_id, {content} AS {kind})) AS update")
 

@@ -37,3 +37,8 @@ def test_a_job_runs_with_its_settings(spark, tiny, tmp_path):
     result = spark.read.parquet(f"{tmp_path}/result")
     assert result.select("model_version", "fraud_flag").distinct().collect() == [("v3", True)]
     assert list(tmp_path.glob("out/scored_transactions/*/outcome=quarantined"))
+
+
+def test_a_missing_model_ends_the_job_with_a_plain_message(spark, tiny):
+    with pytest.raises(SystemExit, match="There is no model 'v9'"):
+        cli.main(["score_request_bodies", "--data-dir", tiny, "--model-version", "v9"])

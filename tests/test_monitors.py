@@ -217,3 +217,15 @@ def test_bootstrap_intervals_agree_with_resampling_rows(spark, tmp_path):
             assert row.alarm == (row.metric != "imbalance")
         elif row.week_start == date(2025, 5, 5) and row.metric != "imbalance":
             assert (row.estimate, row.low, row.high, row.alarm) == (None, None, None, False)
+
+
+def test_reports_keep_their_rows_without_a_baseline_or_scores(spark, tmp_path):
+    data = write_tables(tmp_path, inference_log=[{"inference_id": 1, "captured_at": at(), "age": "30", "gender": "x"}])
+    baseline = data_quality.build_monitor_baseline(spark, data).select("present", "completeness", "mean")
+    assert baseline.collect() == [(0, None, None)] * 9
+    completeness = data_quality.check_completeness(spark, data).select("baseline_completeness", "violation")
+    assert completeness.collect() == [(None, False)] * 9
+    assert data_quality.check_value_ranges(spark, data).select("below", "above").collect() == [(0, 0)] * 2
+    assert data_quality.data_quality_monitor(spark, data).first()[1:] == (1, 0, 0, 0, 1, True)
+    sweep = model_quality.alert_threshold_sweep(spark, data)
+    assert sorted(sweep.collect()) == [(percent, 0, 0, 0, None, None) for percent in range(50, 101)]

@@ -29,7 +29,8 @@ def test_jobs_without_a_model_stay_in_the_jvm_and_in_parallel(spark, tiny, job):
 
 
 def test_the_model_runs_once_even_under_a_filter_on_its_score(spark, tiny):
-    assert plan_of(scoring.alert_candidates(spark, tiny)).count("ArrowEvalPython") == 1
+    flagged = scoring.score_with_supplied_model(spark, tiny).where("fraud_flag")
+    assert plan_of(flagged).count("ArrowEvalPython") == 1
 
 
 def test_enrichment_scans_shuffles_and_sorts_the_transactions_once(spark, tiny):

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fraudlens.plans import activity, services, streams, streams_sql
+from fraudlens.sources.backlog import Backlog
 from fraudlens.sources.tables import read_stream
 from fraudlens.sources.timed_table import TimedTable, alert_queue
 from fraudlens.streaming.consumer import AlertConsumer
 from fraudlens.streaming.ingest import Ingest
 from fraudlens.streaming.live_tables import CUSTOMERS, ENDPOINT_METRICS
+from fraudlens.streaming.runtime import start
 from fraudlens.streaming.scoring import LiveScoring
 from tests.awkward import awkward_changes, awkward_transactions
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, table_rows, write_tables
@@ -211,6 +213,20 @@ def test_a_running_consumer_waits_before_it_retries(spark, tmp_path):
     assert second - first >= 8
 
 
+def test_a_backlog_lands_a_part_once_and_refuses_one_that_has_changed(spark, tmp_path):
+    calls = frame(spark, "endpoint_calls", [(number, at(seconds=-number)) for number in range(30)])
+    for _ in range(2):
+        backlog = Backlog(spark, str(tmp_path / "backlog")).land({"endpoint_calls": calls}, "calls")
+    with pytest.raises(ValueError, match="has changed"):
+        backlog.land({"endpoint_calls": calls.limit(3)}, "calls")
+
+    batches = []
+    writer = backlog.stream("endpoint_calls").writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    start(spark, writer, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert len(batches) == 3
+    assert [row.call_id for batch in batches for row in sorted(batch, reverse=True)] == list(range(29, -1, -1))
+
+
 def test_streams_leave_the_session_settings_alone(spark, tmp_path):
     before = dict(spark.conf.getAll)
     changes = read_stream(spark, land(spark, tmp_path / "changes", "demographic_changes", []), "demographic_changes")

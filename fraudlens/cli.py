@@ -52,17 +52,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            name, help=description.splitlines()[0].replace("%", "%%"), description=description
-        )
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         signature = inspect.signature(job)
         for setting in list(signature.parameters.values())[1:]:
             _add_option(command, setting)
         if signature.return_annotation is DataFrame:
-            command.add_argument(
-                "--result", help="a new folder for the result as Parquet; otherwise a preview is shown"
-            )
+            command.add_argument("--result", help="a new folder for the result as Parquet, instead of a preview")
     return parser
 
 

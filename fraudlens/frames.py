@@ -23,11 +23,10 @@ def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     A filter on an ordinary column is pushed below its projection and repeats the expression at every mention. The
     output of a generator stops that, so these columns are evaluated once per row.
     """
-    computed = rows.selectExpr("*", *(f"{sql} AS _once_{name}" for name, sql in columns.items()))
-    fields = ", ".join(f"_once_{name} AS {name}" for name in columns)
-    return computed.selectExpr(
-        f"* EXCEPT ({', '.join(f'_once_{name}' for name in columns)})", f"inline(array(struct({fields})))"
-    )
+    drafts = {name: f"_once_{name}" for name in columns}
+    computed = rows.selectExpr("*", *(f"{columns[name]} AS {draft}" for name, draft in drafts.items()))
+    fields = ", ".join(f"{draft} AS {name}" for name, draft in drafts.items())
+    return computed.selectExpr(f"* EXCEPT ({', '.join(drafts.values())})", f"inline(array(struct({fields})))")
 
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:

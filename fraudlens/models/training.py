@@ -91,9 +91,8 @@ def _most_partitions(train: DataFrame) -> int:
 
 def common_codes(train: DataFrame, settings: Boosting) -> Codes:
     """Each categorical feature's most frequent codes, at most one per free bin."""
-    values = melt(
-        train, [], "feature", {name: {"code": f"try_cast(features.{name} AS int)"} for name in CATEGORICAL_FEATURES}
-    )
+    cases = {name: {"code": f"try_cast(features.{name} AS int)"} for name in CATEGORICAL_FEATURES}
+    values = melt(train, [], "feature", cases)
     counts = summarize(values.where("code IS NOT NULL"), ["feature", "code"], examples="count(*)")
     ranked = extend(counts, place="row_number() OVER (PARTITION BY feature ORDER BY examples DESC, code)")
     common = ranked.where(f"place <= {settings.bins - _FIRST_CODE_SLOT} AND examples >= {settings.min_category_rows}")

@@ -1,6 +1,6 @@
 """Customer activity over the trailing 24 hours, 7 days and 30 days of event time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -88,8 +88,8 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     ties = ["event_created_at_ts", "event_id"]
     cuts = _align_with_ticks(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count))
 
-    parts = {f"_part{i}": piece for i, piece in enumerate(pieces)}
-    measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)", **parts}
+    measures = {"_count": "1L", "_valued": "IF(_amount IS NULL, 0L, 1L)"}
+    measures |= {f"_piece{i}": piece for i, piece in enumerate(pieces)}
     rows = extend(cuts.gather_distinct(rows, ["_tick", *ties]).selectExpr("*", *derived), **measures)
     own = _window_sums(["_customer", BLOCK], ties, measures, spans)
     summed = extend(rows, **own)
@@ -101,16 +101,7 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
         joined = summed.join(others, ["_customer", BLOCK, "_day"], "left")
         summed = extend(joined, **{column: f"{column} + coalesce(_other{column}, 0)" for column in own})
 
-    results = []
-    for name in spans:
-        total = " + ".join(f"_part{i}_{name} * {unit}" for i, unit in enumerate(pieces.values()))
-        total = f"IF(_customer IS NOT NULL AND _valued_{name} > 0, {total}, NULL)"
-        results += [
-            f"IF(_customer IS NOT NULL, _count_{name}, NULL) AS tx_count_{name}",
-            f"{total} AS tx_sum_{name}",
-            f"try_divide({total}, _valued_{name}) AS tx_avg_{name}",
-        ]
-    return summed.selectExpr(*transactions.columns, *results)
+    return summed.selectExpr(*transactions.columns, *_activity_columns(list(pieces.values())))
 
 
 def activity_for(chosen: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -125,6 +116,16 @@ def activity_for(chosen: DataFrame, transactions: DataFrame) -> DataFrame:
     return rows.where("_chosen IS NOT NULL").selectExpr("_chosen.*", *ACTIVITY_COLUMNS)
 
 
+def _activity_columns(units: list[str]) -> Iterator[str]:
+    """The nine results from the window sums, given what one unit of each piece of an amount is worth."""
+    for name in HORIZON_HOURS:
+        total = " + ".join(f"_piece{i}_{name} * {unit}" for i, unit in enumerate(units))
+        total = f"IF(_customer IS NOT NULL AND _valued_{name} > 0, {total}, NULL)"
+        yield f"IF(_customer IS NOT NULL, _count_{name}, NULL) AS tx_count_{name}"
+        yield f"{total} AS tx_sum_{name}"
+        yield f"try_divide({total}, _valued_{name}) AS tx_avg_{name}"
+
+
 def _exact_pieces(exponents: list[int], row_count: int) -> dict[str, str]:
     """Slice ``_amount`` into whole numbers of bits, as ``{piece: what one unit of it is worth}``, largest first.
 

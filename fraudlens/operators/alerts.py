@@ -1,4 +1,4 @@
-"""From flagged scores to chat messages: queueing, judging, rendering and batching."""
+"""From flagged scores to chat messages: queueing, triage, rendering and batching."""
 
 from collections.abc import Sequence
 
@@ -65,7 +65,7 @@ def parse(messages: DataFrame) -> DataFrame:
     return extend(open_bodies(messages, FIELD_TITLES), **values)
 
 
-def judge(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+def triage(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Parse the messages and add their ``outcome``: alert, suppressed, or failed if the body cannot be handled.
 
     The threshold is an operations setting, separate from the model's. The body's own flag is not consulted.
@@ -80,7 +80,7 @@ def judge(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     return extend_once(parse(messages), outcome=outcome)
 
 
-def render(judged: DataFrame) -> DataFrame:
+def render(triaged: DataFrame) -> DataFrame:
     """Keep the alerts and add their ``fields``, ``headline`` and the JSON ``document`` to post."""
     values = {key: json_fields.as_display(token) for key, token in _TOKENS.items()}
     values["fraud_probability"] = f"concat({fixed_point_text('(fraud_probability * 100)', 1)}, '%')"
@@ -90,7 +90,7 @@ def render(judged: DataFrame) -> DataFrame:
         for number, (key, title) in enumerate(FIELD_TITLES.items(), start=1)
     )
     alerts = extend_once(
-        judged.where("outcome = 'alert'"), fields=f"filter(array({', '.join(entries)}), f -> f.value IS NOT NULL)"
+        triaged.where("outcome = 'alert'"), fields=f"filter(array({', '.join(entries)}), f -> f.value IS NOT NULL)"
     )
     headline = f"format_string({text_literal(HEADLINE)}, fields[0].value)"
     shown = "transform(fields, f -> named_struct('title', f.title, 'value', f.value, 'short', true))"
@@ -99,6 +99,14 @@ def render(judged: DataFrame) -> DataFrame:
     return extend(alerts, headline=headline, document=document)
 
 
+def read_documents(posts: DataFrame) -> DataFrame:
+    """From each posted ``document``, add its ``headline`` and the values ``shown`` by field title."""
+    layout = "text string, attachments array<struct<fields: array<struct<title: string, value: string>>>>"
+    opened = extend_once(posts, _document=f"from_json(document, '{layout}')")
+    shown = "map_from_entries(_document.attachments[0].fields)"
+    return extend(opened, headline="_document.text", shown=shown).drop("_document")
+
+
 def batch_answers(batches: DataFrame, handled: DataFrame) -> DataFrame:
     """For every batch, the ids of its failed records in order, so that only those are received again."""
     in_order = f"sort_array(collect_list(struct(record_no, {SHOWN_ID} AS id))).id"

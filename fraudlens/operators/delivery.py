@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from fraudlens.frames import extend, summarize
 from fraudlens.functions.clock import DAY, MINUTE, SECOND, period_no, period_start, utc_date
-from fraudlens.operators.ordered import running
+from fraudlens.operators.ordered import over, running
 from fraudlens.operators.series import Series
 from fraudlens.session import ship_with_tasks
 
@@ -67,9 +67,7 @@ def delivery_status(
 
     Spark applies the limit on the attempt number in every task before it shuffles, so a much-posted message is cheap.
     """
-    numbered = extend(
-        attempts, attempts="row_number() OVER (PARTITION BY message_id ORDER BY attempted_at, attempt_id)"
-    )
+    numbered = extend(attempts, attempts=f"row_number() {over(['message_id'], ['attempted_at', 'attempt_id'])}")
     attempt = "struct(attempts, attempted_at AS last_attempt_at)"
     status = f"""CASE WHEN bool_or({SUCCEEDED}) THEN 'delivered'
         WHEN count(*) = {max_receives} THEN 'dead' ELSE 'retry' END"""
@@ -98,10 +96,10 @@ def dead_letter_depth(attempts: DataFrame, statuses: DataFrame, days: int = DEAD
     )
 
 
-def funnel(judged: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Count judged messages by their day of receipt and what became of them."""
+def funnel(triaged: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Count triaged messages by their day of receipt and what became of them."""
     fate = "CASE outcome WHEN 'alert' THEN coalesce(status, 'unattempted') ELSE outcome END"
-    messages = extend(judged.join(statuses, "message_id", "left"), fate=fate)
+    messages = extend(triaged.join(statuses, "message_id", "left"), fate=fate)
     seconds = "(unix_micros(last_attempt_at) - unix_micros(received_at)) / 1e6"
     return summarize(
         messages,

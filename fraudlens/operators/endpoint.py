@@ -58,9 +58,8 @@ def latency_periods(calls: DataFrame, max_p99_ms: float = MAX_P99_MS) -> DataFra
     timed = calls.where(IS_TIMED).selectExpr(f"{period_no('called_at', LATENCY.length)} AS period", "latency_ms")
     minutes = cumulative_counts(timed, ["period"], "latency_ms").where(holds_quantile(99, 100))
     breach = f"latency_ms > {double_literal(max_p99_ms)} AS breach"
-    return LATENCY.evaluate(
-        Series(minutes.selectExpr("period", "total AS timed_calls", "latency_ms AS p99_ms", breach))
-    )
+    series = Series(minutes.selectExpr("period", "total AS timed_calls", "latency_ms AS p99_ms", breach))
+    return LATENCY.evaluate(series)
 
 
 def error_periods(calls: DataFrame, max_errors: int = MAX_SERVER_ERRORS) -> DataFrame:

@@ -37,9 +37,8 @@ def group_metrics(captures: DataFrame) -> DataFrame:
     """Per week, attribute and group of distinct captures: its sizes and flags, those of the rest, and four metrics."""
     decided = captures.where("fraud_flag IS NOT NULL")
     members = melt(decided, [f"{week_start('captured_at')} AS week_start", "fraud_flag"], "attribute", _ATTRIBUTES)
-    counts = summarize(
-        members.where("group_name IS NOT NULL"), GROUP, n_group="count(*)", f_group="count_if(fraud_flag)"
-    )
+    grouped = members.where("group_name IS NOT NULL")
+    counts = summarize(grouped, GROUP, n_group="count(*)", f_group="count_if(fraud_flag)")
     everyone = "OVER (PARTITION BY week_start, attribute)"
     counts = extend(counts, n_rest=f"sum(n_group) {everyone} - n_group", f_rest=f"sum(f_group) {everyone} - f_group")
     gap = "try_divide(f_rest, n_rest) - f_group / n_group"

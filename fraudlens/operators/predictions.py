@@ -53,13 +53,11 @@ def breach_runs(
 
 def rolling_mean(scores: DataFrame, days: int = 7) -> DataFrame:
     """For every day, the mean of its valid scores and of those in the ``days`` ending with it."""
-    daily = summarize(
-        scores, [f"{period_no('captured_at', DAY)} AS period"], scores="count(*)", total="sum(fraud_probability)"
-    )
+    day = f"{period_no('captured_at', DAY)} AS period"
+    daily = summarize(scores, [day], scores="count(*)", total="sum(fraud_probability)")
     series = Series(daily, scores=0)
-    counted_in = series.sparse.selectExpr(
-        f"explode(sequence(period, period + {days - 1})) AS period", "scores", "total"
-    )
+    window_ends = f"explode(sequence(period, period + {days - 1})) AS period"
+    counted_in = series.sparse.selectExpr(window_ends, "scores", "total")
     windows = summarize(counted_in, ["period"], window_scores="sum(scores)", window_mean="sum(total) / sum(scores)")
     return series.rows.join(windows, "period", "left").selectExpr(
         f"{day_date('period')} AS capture_date",

@@ -29,9 +29,8 @@ def retrain_decisions(
     runs = Series(signals).with_run_length("int(rate_signal) + int(rank_signal) + int(psi_signal) >= 2")
 
     releases = summarize(deployments, ["model_version"], day=period_no("min(deployed_at)", DAY))
-    following = releases.selectExpr(
-        "day", f"explode(sequence({_week_no('day')}, {_week_no(f'day + {days}')})) AS period"
-    )
+    weeks_in_reach = f"sequence({_week_no('day')}, {_week_no(f'day + {days}')})"
+    following = releases.selectExpr("day", f"explode({weeks_in_reach}) AS period")
     fresh = summarize(following, ["period"], fresh=f"bool_or({_monday('period + 1')} - day <= {days})")
     return (
         runs.where("rate_signal IS NOT NULL")

@@ -48,40 +48,39 @@ def handle_alert_batches(
     alert_threshold: float = ALERT_THRESHOLD,
     sender: Sender | None = None,
 ) -> DataFrame:
-    """Judge every queued record, post the alerts, and write ``outcomes`` and each batch's ``batch_failures``.
+    """Triage every queued record, post the alerts, and write ``outcomes`` and each batch's ``batch_failures``.
 
     A post that fails makes only its own record fail. Without a ``sender``, alerts are stored in ``posted``.
     """
     out = output_folder(spark, out)
     record = ("batch_id", "record_no", f"{SHOWN_ID} AS message_id", "outcome")
-    with cached(alerts.judge(_records(spark, data_dir), alert_threshold)) as judged:
-        rendered = alerts.render(judged).selectExpr(*record, "headline", "document")
+    with cached(alerts.triage(_records(spark, data_dir), alert_threshold)) as triaged:
+        rendered = alerts.render(triaged).selectExpr(*record, "headline", "document")
         posted = delivery.post(rendered, sender or FolderReceiver(spark, f"{out}/posted")).drop("document")
         answered = extend(
             posted, outcome=f"IF({SUCCEEDED}, 'alert', 'failed')", headline=f"IF({SUCCEEDED}, headline, NULL)"
         )
-        outcomes = replace_table(
-            stack(answered, judged.where("outcome <> 'alert'").selectExpr(*record)), f"{out}/outcomes"
-        )
+        unposted = triaged.where("outcome <> 'alert'").selectExpr(*record)
+        outcomes = replace_table(stack(answered, unposted), f"{out}/outcomes")
     replace_table(alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), outcomes), f"{out}/batch_failures")
     return outcomes.selectExpr("batch_id", "record_no", "message_id", "outcome", "headline")
 
 
 def alert_failures(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Each batch's partial-failure answer: the messages whose bodies cannot be handled and must be received again."""
-    judged = alerts.judge(_records(spark, data_dir), alert_threshold)
-    return alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), judged)
+    triaged = alerts.triage(_records(spark, data_dir), alert_threshold)
+    return alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), triaged)
 
 
 def format_alert_fields(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The titled fields that each alert shows, one row per field."""
-    rendered = alerts.render(alerts.judge(_records(spark, data_dir), alert_threshold))
+    rendered = alerts.render(alerts.triage(_records(spark, data_dir), alert_threshold))
     return rendered.selectExpr("batch_id", "record_no", "inline(fields)")
 
 
 def render_alerts(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Each alert as the JSON document that is posted to the chat channel."""
-    rendered = alerts.render(alerts.judge(_records(spark, data_dir), alert_threshold))
+    rendered = alerts.render(alerts.triage(_records(spark, data_dir), alert_threshold))
     return rendered.selectExpr("batch_id", "record_no", "headline", "array_size(fields) AS field_count", "document")
 
 
@@ -97,15 +96,14 @@ def retry_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth of the dead-letter queue minute by minute, with an alarm while it is not empty."""
-    return delivery.dead_letter_depth(
-        read_table(spark, data_dir, "delivery_attempts"), retry_dead_letter(spark, data_dir)
-    )
+    attempts = read_table(spark, data_dir, "delivery_attempts")
+    return delivery.dead_letter_depth(attempts, retry_dead_letter(spark, data_dir))
 
 
 def alert_funnel(spark: SparkSession, data_dir: str, *, alert_threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Account daily for every queued message: suppressed, malformed, delivered, waiting or dead."""
     messages = alerts.first_records(alerts.open_batches(read_table(spark, data_dir, "alert_batches")))
-    return delivery.funnel(alerts.judge(messages, alert_threshold), retry_dead_letter(spark, data_dir))
+    return delivery.funnel(alerts.triage(messages, alert_threshold), retry_dead_letter(spark, data_dir))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,13 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, batch_i
 
 SEND_TIMES = f"""
 SELECT message_id, min(sent_at) AS sent_at
-  FROM {_RECORDS} WHERE message_id IS NOT NULL AND sent_at IS NOT NULL GROUP BY 1
+FROM {_RECORDS} WHERE message_id IS NOT NULL AND sent_at IS NOT NULL GROUP BY 1
 """
 
 QUEUED_CAPTURES = f"""
 SELECT CAST(inference_id AS VARCHAR) AS message_id, customer_id, location,
        {finite("transaction_value")} AS transaction_value, {finite("fraud_probability")} AS fraud_probability,
-              model_version
+       model_version
 FROM {CAPTURES} WHERE fraud_flag
 """
 
@@ -77,7 +77,7 @@ ALERT_DOCUMENTS = f"""
 SELECT batch_id, record_no, headline, CAST(count(*) AS INT) AS field_count,
        CAST(to_json({{'text': headline, 'attachments': [{{'color': 'danger',
          'fields': list({{'title': title, 'value': value, 'short': true}} ORDER BY field_no)}}]}}) AS VARCHAR)
-              AS document
+         AS document
 FROM ({ALERT_FIELDS}) JOIN ({RECORD_OUTCOMES}) USING (batch_id, record_no) GROUP BY 1, 2, 3
 """
 

@@ -83,9 +83,8 @@ def apply_retention(
         return derived[store].where(where) if store in derived else read_records(spark, data_dir, store, where)
 
     log = read_table(spark, data_dir, "inference_log")
-    folders = inference_archive(table_path(data_dir, "inference_log")).expired_folders(
-        log, as_of - LIFETIMES["inference_log"]
-    )
+    archive = inference_archive(table_path(data_dir, "inference_log"))
+    folders = archive.expired_folders(log, as_of - LIFETIMES["inference_log"])
     outputs, ages = {"expired_log_folders": folders}, []
     for store, time in times.items():
         existed, expired = (f"{time} <= {instant(moment)}" for moment in (as_of, as_of - LIFETIMES[store]))

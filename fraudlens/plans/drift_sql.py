@@ -61,9 +61,8 @@ FROM {CAPTURES} GROUP BY 1
 
 
 def _every_day(rows: str) -> str:
-    return f"""(SELECT CAST(unnest(generate_series(date_trunc('day', min(captured_at)), max(captured_at),
-       INTERVAL 1 DAY))
-  AS DATE) AS capture_date FROM {rows})"""
+    days = "generate_series(date_trunc('day', min(captured_at)), max(captured_at), INTERVAL 1 DAY)"
+    return f"(SELECT CAST(unnest({days}) AS DATE) AS capture_date FROM {rows})"
 
 
 BREACH_RUNS = f"""

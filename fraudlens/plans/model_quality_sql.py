@@ -59,7 +59,8 @@ GROUP BY 1
 """
 
 DAILY_MODEL_QUALITY = f"""
-WITH scores AS (SELECT *, greatest(CAST(captured_at AS DATE), DATE '2025-01-19') AS capture_date
+WITH scores AS (
+  SELECT *, greatest(CAST(captured_at AS DATE), DATE '2025-01-19') AS capture_date
   FROM {LABELLED_SCORES}),
 days AS (
   SELECT capture_date, labelled, auc, "precision", recall
@@ -79,7 +80,7 @@ WITH scores AS MATERIALIZED (
   LEFT JOIN {LABELS} ON id = inference_id)
 SELECT model_version, flagged, alerts, mean_probability, auc, "precision", recall
 FROM (SELECT model_version, count(*) FILTER (fraud_flag) AS flagged,
-              count(*) FILTER (fraud_probability >= 0.7) AS alerts,
+             count(*) FILTER (fraud_probability >= 0.7) AS alerts,
              avg(fraud_probability) AS mean_probability, {_PRECISION_RECALL} FROM scores GROUP BY 1)
 LEFT JOIN {auc("(SELECT * FROM scores WHERE label IS NOT NULL)", "model_version", "margin")} USING (model_version)
 """

@@ -22,9 +22,8 @@ from fraudlens.sources.tables import read_records, read_table
 def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serialise each enriched transaction, valid or not, as the raw JSON request that a scoring service takes."""
     enriched = _enriched(spark, data_dir)
-    return enriched.selectExpr(
-        "event_id", "customer_id", f"{flat_json(REQUEST_FIELDS, dict(enriched.dtypes))} AS payload"
-    )
+    payload = flat_json(REQUEST_FIELDS, dict(enriched.dtypes))
+    return enriched.selectExpr("event_id", "customer_id", f"{payload} AS payload")
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

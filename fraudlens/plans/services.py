@@ -44,18 +44,20 @@ def live_scoring(
     threshold: float = FRAUD_THRESHOLD,
     seed_buckets: str | None = None,
     emit_from: datetime | None = None,
+    state_entries: int = 0,
     file_format: str = "parquet",
     interval: str = CHECKPOINT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Score live transactions into ``inference_log``, ``quarantine`` and ``alert_queue``.
 
     To start warm, either give the ``out`` of a finished replay, or give the bootstrap's ``seed_buckets`` at every
-    start.
+    start. If a batch touches a good part of all customers, set ``state_entries`` to about a sixteenth of their number.
     """
     customers = CustomerStream(
         read_stream(spark, transactions, "transactions", file_format),
         read_stream(spark, changes, "demographic_changes", file_format),
         read_seed(spark, seed_buckets) if seed_buckets else None,
+        state_entries=state_entries,
     )
     model = load_model(spark, models, model_version)
     return [LiveScoring(out).start(customers, model, threshold=threshold, emit_from=emit_from, interval=interval)]

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.functions.clock import during
-from fraudlens.operators.alerts import ALERT_THRESHOLD, FIELD_TITLES
+from fraudlens.operators.alerts import ALERT_THRESHOLD, FIELD_TITLES, read_documents
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
 from fraudlens.plans.activity import activity_bootstrap
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
@@ -133,9 +133,8 @@ def stream_scoring_resume(
     arrivals = {1: during("arrived_at", None, stop_at), 2: during("arrived_at", stop_at, None), 3: None}
     for run_no, arrived in arrivals.items():
         if arrived:
-            backlog.land(
-                {name: read_table(spark, data_dir, name).where(arrived) for name in CUSTOMER_TABLES}, f"run-{run_no}"
-            )
+            tables = {name: read_table(spark, data_dir, name).where(arrived) for name in CUSTOMER_TABLES}
+            backlog.land(tables, f"run-{run_no}")
         job.start(_customers(backlog), model, producer=str(run_no), interval=None).awaitTermination()
 
     record = f"customer_id string, subscription_type string, fraud_probability double, {ACTIVITY_SCHEMA}"
@@ -164,19 +163,12 @@ def stream_transactions_to_alerts(
     receiver = FolderReceiver(spark, f"{job.path}/posted")
     AlertConsumer(f"{job.path}/delivery", receiver, alert_threshold).drain(job.queue.read_stream(spark), ["sent_at"])
 
-    document = "text string, attachments array<struct<fields: array<struct<title: string, value: string>>>>"
-    posts = receiver.read(spark).distinct().selectExpr(
-        "message_id", f"inline(array(from_json(document, '{document}')))"
-    )
     shown = {"amount_text": "transaction_value", "customer_text": "customer_id", "age_text": "age"}
-    return posts.selectExpr(
+    return read_documents(receiver.read(spark).distinct()).selectExpr(
         "bigint(message_id) AS event_id",
-        "text AS headline",
-        "array_size(attachments[0].fields) AS field_count",
-        *(
-            f"try_element_at(map_from_entries(attachments[0].fields), '{FIELD_TITLES[key]}') AS {name}"
-            for name, key in shown.items()
-        ),
+        "headline",
+        "size(shown) AS field_count",
+        *(f"try_element_at(shown, '{FIELD_TITLES[key]}') AS {name}" for name, key in shown.items()),
     )
 
 

@@ -7,12 +7,17 @@ import uuid
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These change no result, so streaming queries adopt them on any session that has not set them.
+DATA_PATH_SETTINGS = {
+    # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Arrow batches stay bounded by their row count. With any lower limit, Spark measures a batch after every row.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+DEFAULT_SETTINGS = DATA_PATH_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Unlike the legacy INT96 encoding, this one has min/max statistics, so time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates more classes than the default cache holds, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudlens.frames import cached, extend, stack, summarize
-from fraudlens.operators.alerts import ALERT_THRESHOLD, first_records, judge, render
+from fraudlens.operators.alerts import ALERT_THRESHOLD, first_records, render, triage
 from fraudlens.operators.delivery import MAX_RECEIVES, MAX_SENDERS, RETRY_SECONDS, SUCCEEDED, Sender, post
 from fraudlens.sources.files import Folder
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
@@ -93,9 +93,8 @@ class AlertConsumer:
         """The state tells which ids are new, but not which of an id's records in this batch came first."""
         with cached(batch):
             new_ids = batch.selectExpr("_new_id AS message_id")
-            self._receive(
-                first_records(batch.drop("_new_id"), order).join(new_ids, "message_id", "left_semi"), 1, batch_no
-            )
+            firsts = first_records(batch.drop("_new_id"), order)
+            self._receive(firsts.join(new_ids, "message_id", "left_semi"), 1, batch_no)
 
     def _receive_again(self, receive_no: int, failed: DataFrame, batch_no: int) -> None:
         last_failure = failed.selectExpr("unix_micros(max(handled_at)) / 1e6").first()[0]
@@ -110,11 +109,11 @@ class AlertConsumer:
         if Folder(spark, path).exists():
             messages = messages.join(spark.read.schema(RECEIVE_SCHEMA).parquet(path), "message_id", "left_anti")
 
-        with cached(judge(extend(messages, receive_no=str(receive_no)), self.threshold)) as judged, self._turn:
+        with cached(triage(extend(messages, receive_no=str(receive_no)), self.threshold)) as triaged, self._turn:
             kept = (*columns, "receive_no", "outcome")
-            posted = post(render(judged).selectExpr(*kept, "document"), self.sender, self.senders)
+            posted = post(render(triaged).selectExpr(*kept, "document"), self.sender, self.senders)
             result = f"CASE WHEN outcome <> 'alert' THEN outcome WHEN {SUCCEEDED} THEN 'delivered' ELSE 'failed' END"
-            outcomes = stack(posted, judged.where("outcome <> 'alert'").selectExpr(*kept)).selectExpr(
+            outcomes = stack(posted, triaged.where("outcome <> 'alert'").selectExpr(*kept)).selectExpr(
                 "message_id",
                 "identified",
                 "receive_no",

@@ -23,9 +23,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The JSON reader stops after the first value, so the line is parsed inside an envelope that must close properly.
     """
     envelope = """concat('{"event":', value, ',"closed":true}')"""
-    parsed = extend_once(
-        lines, json=f"from_json({envelope}, 'event {_EVENT_TYPE}, closed boolean, broken string', {_STRICT})"
-    )
+    layout = f"event {_EVENT_TYPE}, closed boolean, broken string"
+    parsed = extend_once(lines, json=f"from_json({envelope}, '{layout}', {_STRICT})")
     identified = "json.event.event_id IS NOT NULL AND json.event.arrived_at IS NOT NULL"
     return parsed.selectExpr(
         "value AS line",

@@ -38,9 +38,8 @@ class LiveTable:
     def start(self, stream: DataFrame, folder: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
         table = self.table(stream.sparkSession, folder)
         if self.counted:
-            stream = drop_redeliveries(
-                stream.selectExpr(RECORD_IDS[self.source], *self.counted), RECORD_IDS[self.source]
-            )
+            record_id = RECORD_IDS[self.source]
+            stream = drop_redeliveries(stream.selectExpr(record_id, *self.counted), record_id)
         writer = self.rows(stream).writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
         return start(stream.sparkSession, writer, f"{folder}/checkpoints/{self.name}", interval)
 

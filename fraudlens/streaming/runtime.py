@@ -2,8 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
-from functools import partial
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fraudlens.frames import extend
-from fraudlens.session import ship_with_tasks, shuffle_partitions
+from fraudlens.session import DATA_PATH_SETTINGS, ship_with_tasks, shuffle_partitions
 from fraudlens.sources.files import Folder
 
 ship_with_tasks(__name__)
@@ -20,7 +19,7 @@ CHECKPOINT_INTERVAL = "60 seconds"
 # The streams keep a record for a day, so they cannot deliver it again after that.
 REDELIVERY_WINDOW = "24 hours"
 
-_STATE_SETTINGS = {
+_QUERY_SETTINGS = DATA_PATH_SETTINGS | {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,22 +44,31 @@ _starting = threading.Lock()
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval`` or, without one, until it has caught up with its input.
 
-    State lives in RocksDB and so is not limited by memory. State settings that the session makes itself take
+    State lives in RocksDB and so is not limited by memory. Settings that the session makes itself take
     precedence, and the session is left as it was: a query keeps the settings that it started with.
     """
     on_local_disk = Folder(spark, checkpoint).uri().startswith("file:")
-    defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
+    defaults = _QUERY_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _starting, ExitStack() as restore:
+    with _starting:
         settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
-        settings["spark.sql.shuffle.partitions"] = shuffle_partitions(spark)
+        with _temporarily(spark, settings | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
         for name, value in settings.items():
-            before = spark.conf.get(name, None)
-            restore.callback(
-                partial(spark.conf.unset, name) if before is None else partial(spark.conf.set, name, before)
-            )
             spark.conf.set(name, value)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def drop_redeliveries(stream: DataFrame, key: str, window: str = REDELIVERY_WINDOW) -> DataFrame:

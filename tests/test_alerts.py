@@ -1,4 +1,4 @@
-"""Judging, rendering and delivering alerts. All message bodies, broken ones included, are made up for the tests."""
+"""Triaging, rendering and delivering alerts. All message bodies, broken ones included, are made up for the tests."""
 
 import json
 
@@ -28,7 +28,7 @@ def test_outcomes(spark):
         '{"fraud_probability": 0.9, "transaction_value": "12"}': "failed",
         **dict.fromkeys(["not json", "[]", "", None, '{"fraud_probability": 0.9} and more'], "failed"),
     }
-    assert dict(alerts.judge(messages(spark, cases)).select("body", "outcome").collect()) == cases
+    assert dict(alerts.triage(messages(spark, cases)).select("body", "outcome").collect()) == cases
 
 
 def test_document(spark):
@@ -41,7 +41,7 @@ def test_document(spark):
         "transaction_value": 1410.125,
         "fraud_probability": 0.8125,
     }
-    (alert,) = rows_of(alerts.render(alerts.judge(messages(spark, [json.dumps(body)]))))
+    (alert,) = rows_of(alerts.render(alerts.triage(messages(spark, [json.dumps(body)]))))
     shown = {
         "Fraud Probability": "81.2%",
         "Transaction Value": "$1410.12",

@@ -95,13 +95,16 @@ class OutcomeCoder:
 
 
 class Model:
-    """One version of a boosted-tree model, built from its node rows."""
+    """One version of a boosted-tree model, built from its node rows.
 
-    def __init__(self, version: str, nodes: Iterable[dict]):
+    A model that was trained on dictionary codes instead of area codes carries those ``locations`` with it.
+    """
+
+    def __init__(self, version: str, nodes: Iterable[dict], locations: dict[str, int] | None = None):
         trees: dict[int, dict[int, dict]] = {}
         for node in nodes:
             trees.setdefault(node["tree_no"], {})[node["node_no"]] = node
-        self.version = version
+        self.version, self.locations = version, locations
         self.tree_nos = sorted(trees)
         self.groups = [group for no in self.tree_nos for group in _leaf_groups(no, _leaves(version, no, trees[no]))]
         self.coder = OutcomeCoder(self.groups)

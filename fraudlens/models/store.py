@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from fraudlens.models.ensemble import Model, ModelError
 from fraudlens.schemas import TABLES
 from fraudlens.sources.files import Folder
+from fraudlens.sources.reports import read_result, replace_table
+from fraudlens.sources.versions import Versions
 
 # Models travel to every task, so this bounds how many nodes may be loaded at once.
 MAX_NODES = 250_000
+# How many of the most frequent locations a model tells apart. It takes rarer ones, like unseen ones, as missing.
+CODED_LOCATIONS = 250
 
 
 def load_models(spark: SparkSession, path: str, versions: Iterable[str] | None = None) -> dict[str, Model]:
     """Load the listed versions, or all, from a node table or a model store. Versions that it lacks are left out."""
-    if Folder(spark, path).contains("nodes"):
-        path = ModelStore(path).nodes_path
+    store = ModelStore(path) if Folder(spark, path).contains("nodes") else None
     try:
-        nodes = spark.read.schema(TABLES["model_nodes"]).parquet(path)
+        nodes = spark.read.schema(TABLES["model_nodes"]).parquet(store.nodes_path if store else path)
     except AnalysisException as error:
         raise ModelError(f"Cannot read models from {path}") from error
     if versions is not None:
@@ -30,8 +33,11 @@ def load_models(spark: SparkSession, path: str, versions: Iterable[str] | None =
     rows = nodes.limit(MAX_NODES + 1).toArrow().to_pylist()
     if len(rows) > MAX_NODES:
         raise ModelError(f"The models asked for in {path} have more than {MAX_NODES} nodes; load fewer versions")
-    found = sorted({row["model_version"] for row in rows})
-    return {version: Model(version, (row for row in rows if row["model_version"] == version)) for version in found}
+    models = {}
+    for version in sorted({row["model_version"] for row in rows}):
+        own = [row for row in rows if row["model_version"] == version]
+        models[version] = Model(version, own, store.locations(spark, version) if store else None)
+    return models
 
 
 def load_model(spark: SparkSession, path: str, version: str) -> Model:
@@ -60,6 +66,18 @@ class ModelStore:
         prefix = "model_version="
         return [unquote(name.removeprefix(prefix)) for name in Folder(spark, self.nodes_path).names(prefix)]
 
+    def add_locations(self, version: str, dictionary: DataFrame) -> None:
+        """Record that a version is to be trained and scored on the codes of a location dictionary."""
+        frequent = dictionary.orderBy(F.desc("examples"), "code").limit(CODED_LOCATIONS)
+        replace_table(frequent, self.artifact_path(version, "location_codes"))
+
+    def locations(self, spark: SparkSession, version: str) -> dict[str, int] | None:
+        """A version's location codes, if it has any."""
+        path = self.artifact_path(version, "location_codes")
+        if not Versions(spark, path).current():
+            return None
+        return {row.location: row.code for row in read_result(spark, path).take(CODED_LOCATIONS)}
+
     def add(self, nodes: DataFrame) -> None:
         """Store the versions that are new. Each becomes a single file, so a reader sees all of a model or none."""
         new = nodes.where(~F.col("model_version").isin(self.versions(nodes.sparkSession)))

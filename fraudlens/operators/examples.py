@@ -1,5 +1,7 @@
 """Training examples: encoding, labelling by rule, splitting, class balance and the location dictionary."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ _NOISE_WEIGHT = 0.25
 _RISK_LIMIT = 0.55
 
 
-def usable_examples(export: DataFrame) -> DataFrame:
-    """``example_id``, ``features`` and ``label`` of the rows that have a verdict and only known categories."""
-    return encode(export.where(f"{_REJECTION} = ''")).selectExpr("example_id", "features", "label")
+def usable_examples(export: DataFrame, locations: Mapping[str, int] | None = None) -> DataFrame:
+    """The id, raw location, ``features`` and label of the rows that have a verdict and only known categories."""
+    usable = encode(export.where(f"{_REJECTION} = ''"), locations)
+    return usable.selectExpr("example_id", "location", "features", "label")
 
 
 def rejected_examples(export: DataFrame) -> DataFrame:

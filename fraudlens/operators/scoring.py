@@ -24,9 +24,9 @@ MAX_DEPLOYMENTS = 10_000
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
-def encode(requests: DataFrame, location: str | None = None, *, strict: bool = False) -> DataFrame:
+def encode(requests: DataFrame, locations: Mapping[str, int] | None = None, *, strict: bool = False) -> DataFrame:
     """Add the ``features`` struct. What cannot be read is missing, unless ``strict`` makes an unknown category fail."""
-    features = encoding.features(dict(requests.dtypes), location)
+    features = encoding.features(dict(requests.dtypes), locations)
     if strict:
         for field in encoding.CATEGORY_CODES:
             failure = f"raise_error('Unknown {field}: ' || {field})"
@@ -46,7 +46,14 @@ def margin(model: Model) -> Column:
     def tree_margin(features: pa.Array) -> pa.Array:
         return pa.array(add_up(leaf_values, coder.outcomes(feature_matrix(features))))
 
-    return batched(tree_margin, "double")("features")
+    return batched(tree_margin, "double")(_features_for(model))
+
+
+def _features_for(model: Model) -> Column:
+    """A model with a dictionary codes the raw location itself, so one encoding serves every version."""
+    if model.locations is None:
+        return F.col("features")
+    return F.col("features").withField("location", F.expr(f"float({encoding.location_code(model.locations)})"))
 
 
 def batched(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -135,8 +142,12 @@ def score_as_deployed(encoded: DataFrame, time: str, history: list[Row], models:
         model_version=f"get({listed((text_literal(row.model_version) for row in history), 'string')}, _live)",
         _threshold=f"get({listed((double_literal(row.fraud_threshold) for row in history), 'double')}, _live)",
     )
+    features = F.col("features")
+    for version, model in models.items():
+        if model.locations is not None:
+            features = F.when(F.col("model_version") == version, _features_for(model)).otherwise(features)
     scored = extend(
-        placed.withColumn("_margin", batched(deployed_margin, "double")("model_version", "features")),
+        placed.withColumn("_margin", batched(deployed_margin, "double")("model_version", features)),
         status="IF(_margin IS NULL, 503, 200)",
         fraud_flag=f"{probability('_margin')} >= _threshold",
         fraud_probability=probability("_margin"),

@@ -27,7 +27,7 @@ def feature_attributions(
 ) -> DataFrame:
     """Each feature's exact Shapley contribution to every logged request's margin, against the typical training row."""
     model = chosen_model(spark, data_dir, models, model_version)
-    background = attribution.row_background(model, attribution.typical_row(_training_rows(spark, data_dir)))
+    background = attribution.row_background(model, attribution.typical_row(_training_rows(spark, data_dir, model)))
     return _explained(spark, data_dir, model, background)
 
 
@@ -36,7 +36,7 @@ def approx_feature_attributions(
 ) -> DataFrame:
     """Shapley contributions against the whole training population, which is summarised rather than sampled."""
     model = chosen_model(spark, data_dir, models, model_version)
-    background = attribution.population_background(model, _training_rows(spark, data_dir))
+    background = attribution.population_background(model, _training_rows(spark, data_dir, model))
     return _explained(spark, data_dir, model, background)
 
 
@@ -55,9 +55,11 @@ def attribution_drift_monitor(
 
     Unlike per-feature histograms, this notices changes in how features combine, and ignores those the model ignores.
     """
-    weeks = encode(captures(spark, data_dir, within=whole_periods(start, end, WEEK)))
     model = chosen_model(spark, data_dir, models, model_version)
-    report = attribution.attribution_drift(weeks, "week_start", _training_rows(spark, data_dir), model, tolerance)
+    weeks = encode(captures(spark, data_dir, within=whole_periods(start, end, WEEK)), model.locations)
+    report = attribution.attribution_drift(
+        weeks, "week_start", _training_rows(spark, data_dir, model), model, tolerance
+    )
     return replace_periods(report, f"{output_folder(spark, out)}/attribution_drift", "week_start")
 
 
@@ -92,15 +94,15 @@ def retrain_signal(
 
 
 def _explained(spark: SparkSession, data_dir: str, model: Model, background: np.ndarray) -> DataFrame:
-    explained = attribution.explain(encode(captures(spark, data_dir)), model, background)
+    explained = attribution.explain(encode(captures(spark, data_dir), model.locations), model, background)
     return explained.selectExpr("inference_id", *EXPLANATION)
 
 
 def _top_features(logged: DataFrame, data_dir: str, model: Model) -> DataFrame:
-    training = _training_rows(logged.sparkSession, data_dir)
-    drift = attribution.attribution_drift(encode(logged), "week_start", training, model)
+    training = _training_rows(logged.sparkSession, data_dir, model)
+    drift = attribution.attribution_drift(encode(logged, model.locations), "week_start", training, model)
     return attribution.top_features(drift, "week_start")
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode(spread(read_table(spark, data_dir, "training_export")))
+def _training_rows(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+    return encode(spread(read_table(spark, data_dir, "training_export")), model.locations)

@@ -47,7 +47,7 @@ def rule_labels(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> Data
 def stratified_split(spark: SparkSession, data_dir: str, *, test_percent: int = 20, seed: int = SEED) -> DataFrame:
     """Split the usable examples into train and test, keeping the class shares exactly."""
     usable = examples.usable_examples(read_table(spark, data_dir, "training_export"))
-    return examples.with_stratified_split(usable.drop("features"), test_percent, seed)
+    return examples.with_stratified_split(usable.selectExpr("example_id", "label"), test_percent, seed)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,9 @@ def auc_by_boosting_round(
     spark: SparkSession, data_dir: str, *, models: str | None = None, model_version: str = LIVE_VERSION
 ) -> DataFrame:
     """A model's exact AUC on the usable examples after each of its trees, to see where more trees stop helping."""
-    usable = examples.usable_examples(spread(read_table(spark, data_dir, "training_export")))
-    return auc_by_round(usable, chosen_model(spark, data_dir, models, model_version))
+    model = chosen_model(spark, data_dir, models, model_version)
+    export = spread(read_table(spark, data_dir, "training_export"))
+    return auc_by_round(examples.usable_examples(export, model.locations), model)
 
 
 def train_fraud_model(
@@ -101,11 +102,13 @@ def train_fraud_model(
     trees: int = Boosting.trees,
     seed: int = SEED,
     label_by_rule: bool = False,
+    code_locations: bool = False,
 ) -> DataFrame:
     """Train on 80% of the export, add the model to the store in ``models``, and score every example with it.
 
     The held-out AUC after each tree is stored with the version as ``auc_by_round``, and the last is logged. Where
-    no verdicts exist yet, ``label_by_rule`` trains a stand-in model on the labels of the risk heuristic.
+    no verdicts exist yet, ``label_by_rule`` trains a stand-in model on the labels of the risk heuristic. With
+    ``code_locations`` the model gets a location dictionary, which every scoring job then applies, so place names count.
     """
     out = output_folder(spark, out)
     store = ModelStore(f"{out}/models")
@@ -113,7 +116,10 @@ def train_fraud_model(
     export = read_table(spark, data_dir, "training_export")
     if label_by_rule:
         export = extend(examples.label_by_rule(export, "example_id", seed), label="rule_label")
-    split = materialize(examples.with_stratified_split(_sorted_out(export, out), seed=seed))
+    if code_locations:
+        store.add_locations(version, examples.fit_location_dictionary(export))
+    usable = _sorted_out(export, out, store.locations(spark, version))
+    split = materialize(examples.with_stratified_split(usable, seed=seed))
     scored = _train_and_score(split, store, version, Boosting(trees=trees, seed=seed))
     return scored.selectExpr("example_id", "label", "split", "fraud_probability")
 
@@ -143,7 +149,7 @@ def retrain_on_recent_labels(
         "fraud_probability AS logged_probability",
         *REQUEST_FIELDS,
     )
-    split = materialize(scoring.encode(labelled))
+    split = materialize(scoring.encode(labelled, store.locations(spark, version)))
     scored = _train_and_score(split, store, version, Boosting(trees=trees))
 
     sources = {"retrained": {"score": "fraud_probability"}, "logged": {"score": "logged_probability"}}
@@ -155,9 +161,9 @@ def retrain_on_recent_labels(
     return scored.selectExpr("example_id AS inference_id", "label", "split", "fraud_probability")
 
 
-def _sorted_out(export: DataFrame, out: str) -> DataFrame:
+def _sorted_out(export: DataFrame, out: str, locations: dict[str, int] | None = None) -> DataFrame:
     replace_table(examples.rejected_examples(export), f"{out}/rejected_examples")
-    return examples.usable_examples(export)
+    return examples.usable_examples(export, locations)
 
 
 def _new_version(spark: SparkSession, store: ModelStore, version: str | None) -> str:

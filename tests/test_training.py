@@ -9,12 +9,12 @@ from fraudlens.models import training as boosting
 from fraudlens.models.ensemble import Model, ModelError
 from fraudlens.models.store import ModelStore, load_model
 from fraudlens.operators import examples, learning_curve, scoring
-from fraudlens.operators.skew import find_cuts
-from fraudlens.plans import data_quality, training, training_sql
+from fraudlens.plans import data_quality, explanations, training, training_sql
+from fraudlens.plans import scoring as scoring_jobs
 from fraudlens.schemas import CATEGORICAL_FEATURES
 from fraudlens.sources.reports import read_result
 from tests import brute_force
-from tests.support import assert_matches_sql, feature_frame, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, at, feature_frame, frame, rows_of, write_tables
 from tests.trees import edge_features, random_trees
 
 
@@ -140,15 +140,26 @@ def test_rejected_examples_are_set_aside_with_the_reason(spark, tmp_path):
     assert read_result(spark, f"{tmp_path}/rejected_examples").select("reason").collect() == [("income_bracket,label",)]
 
 
-def test_a_dictionary_gives_place_names_a_feature(spark):
-    export = frame(spark, "training_export", [{"location": name} for name in ("9", "10", "Élvivale", "", None, "9")])
-    live = frame(
-        spark,
-        "inference_log",
-        [{"inference_id": n, "location": x} for n, x in enumerate(["Élvivale", "9", "09", None])],
+def test_a_model_trained_on_location_codes_applies_them_in_every_job(spark, tmp_path):
+    # Made-up places, of which one is always fraud.
+    places = ['Élvivale "${north}"', "Vorivale", "7", None]
+    rows = [{"location": place, "customer_id": str(number)} for number, place in enumerate(places)]
+    data = write_tables(
+        tmp_path / "data",
+        training_export=[rows[n % 4] | {"example_id": n, "label": int(n % 4 == 0)} for n in range(400)],
+        inference_log=[row | {"inference_id": n, "captured_at": at()} for n, row in enumerate(rows)],
+        demographic_changes=[row | {"change_seq": n, "change_ts": at()} for n, row in enumerate(rows)],
+        transactions=[(n, at(), str(n)) for n in range(4)],
+        model_deployments=[(1, at(), "places", 0.5)],
     )
-    coded = examples.with_location_codes(
-        live, examples.fit_location_dictionary(export), find_cuts(live, ["location"], ["inference_id"])
-    )
-    encoded = scoring.encode(coded, "location_code").orderBy("inference_id")
-    assert [row.features.location for row in encoded.collect()] == [3, 2, None, None]
+    out, chosen = str(tmp_path), {"models": f"{tmp_path}/models", "model_version": "places"}
+    trained = training.train_fraud_model(spark, data, out=out, model_version="places", trees=5, code_locations=True)
+    assert held_out_auc(rows_of(trained)) == 1
+    assert max(row.auc for row in training.auc_by_boosting_round(spark, data, **chosen).collect()) == 1
+
+    for flagged in (
+        scoring_jobs.batch_fraud_scoring(spark, data, **chosen).where("fraud_flag"),
+        scoring_jobs.score_by_deployment(spark, data, out=out).where("fraud_flag"),
+        explanations.approx_feature_attributions(spark, data, **chosen).where("phi_location > 0"),
+    ):
+        assert [row[0] for row in flagged.collect()] == [0]

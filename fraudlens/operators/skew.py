@@ -104,7 +104,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
     row_count = rows.count() if row_count is None else row_count
     wanted = max(4 * shuffle_partitions(spark), math.ceil(row_count / TARGET_BLOCK_ROWS))
     worthwhile = row_count // int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    blocks = min(wanted, worthwhile, MAX_BLOCKS)
+    return cut_evenly(rows, keys, order, row_count, min(wanted, worthwhile))
+
+
+def cut_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, blocks: int) -> Cuts:
+    """Cut the groups that hold more than one in ``blocks`` of all rows into pieces of about that size."""
+    blocks = min(blocks, MAX_BLOCKS, row_count)
     if blocks < 2:
         return Cuts(tuple(keys), tuple(order))
 

@@ -1,8 +1,8 @@
-"""Listing and marking files on whichever Hadoop file system a path names. Nothing here deletes."""
+"""Listing and marking files on whichever Hadoop file system a path names."""
 
 from pyspark.sql import SparkSession
 
-from fraudlens.session import ship_with_tasks
+from fraudlens.session import output_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -56,3 +56,12 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop.Path(self._path, name)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared scratch space. It is removed again when the application ends."""
+    path = output_folder(spark)
+    made = Folder(spark, path)
+    made.create()
+    made._files.deleteOnExit(made._path)
+    return path

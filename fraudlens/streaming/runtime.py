@@ -2,7 +2,6 @@
 
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fraudlens.frames import extend
-from fraudlens.session import DATA_PATH_SETTINGS, ship_with_tasks, shuffle_partitions
+from fraudlens.session import DATA_PATH_SETTINGS, session_settings, ship_with_tasks, shuffle_partitions
 from fraudlens.sources.files import Folder
 
 ship_with_tasks(__name__)
@@ -52,25 +51,10 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _starting:
         settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
-        with _temporarily(spark, settings | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+        with session_settings(spark, settings | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def drop_redeliveries(stream: DataFrame, key: str, window: str = REDELIVERY_WINDOW) -> DataFrame:
     """Let each key through once. Keys are forgotten by processing time, so no record is ever dropped for being late."""
     seen = extend(last_in_task(stream, [key]), _seen_at="current_timestamp()")

@@ -197,7 +197,7 @@ def _score_block(order: int, backoff: float, total: int, leave_out: bool, rows:
     seen = distinct[np.cumsum(new_ngram) - 1]
     if leave_out:
         own = np.diff(arrays.run_offsets(new_ngram | arrays.run_starts(np.tile(document, order)[cells])))
-        seen, total = seen - np.repeat(own, own), total - lengths[document]
+        seen, total = np.maximum(seen - np.repeat(own, own), 0), total - lengths[document]
     counts = np.zeros(exists.shape, np.int64)
     counts.ravel()[cells] = seen
 

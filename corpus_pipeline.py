@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import bpe, jaccard, jobs, line_dedup, mixing, toxicity
-from fraudlens.llm.dataflow import stored
+from fraudlens.llm.dataflow import stored, unpacked
 from fraudlens.llm.tables import read_table
 
 
@@ -30,8 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     edited = line_dedup.delete_repeated_runs(_beside(docs, "doc_id", "text", moved="text"))
     untouched = F.col("n_deleted_lines") == 0
     n_chars = F.when(untouched, F.col("original.n_chars")).otherwise(F.length("text"))
-    restored = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return edited.where(untouched | F.col("text").rlike(r"\S")).select(F.inline(F.array(restored)))
+    kept = edited.where(untouched | F.col("text").rlike(r"\S"))
+    return unpacked(kept, "original", text=F.col("text"), n_chars=n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

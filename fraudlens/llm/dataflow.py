@@ -53,6 +53,13 @@ def with_text_result(docs: DataFrame, name: str, data_type: str, kernel: Callabl
     return docs.withColumn(name, compute(readable_text()))
 
 
+def unpacked(rows: DataFrame, struct: str, /, **changes: Column) -> DataFrame:
+    """The fields of a struct column as the only columns, with some added or replaced."""
+    names = (name.lower() if name.lower() in changes else name for name in rows.schema[struct].dataType.names)
+    columns = {name: F.col(struct)[name] for name in names} | changes
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, having: str, **totals: str) -> DataFrame:
     """The rows of the groups whose ``totals`` satisfy ``having``, with those totals. The rows are read twice.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.frames import summarize
 from fraudlens.functions.literals import text_literal
-from fraudlens.llm.dataflow import stored, with_group_totals
+from fraudlens.llm.dataflow import stored, unpacked, with_group_totals
 from fraudlens.llm.words import WORD_PATTERN
 
 MIN_LINES = 3
@@ -93,5 +93,4 @@ def _without(docs: DataFrame, deletions: DataFrame) -> DataFrame:
     kept = f"lines -> transform(array_except(sequence(0, size(lines) - 1), {deleted}), number -> lines[number])"
     text = f"IF(runs IS NULL, row.text, array_join(transform(array(split(row.text, '\\n')), {kept})[0], '\\n'))"
     count = f"IF(runs IS NULL, 0, size({deleted}))"
-    edited = F.col("row").withField("text", F.expr(text)).withField("n_deleted_lines", F.expr(count))
-    return rows.select(F.inline(F.array(edited)))
+    return unpacked(rows, "row", text=F.expr(text), n_deleted_lines=F.expr(count))

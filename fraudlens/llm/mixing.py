@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.frames import extend, stack, summarize
 from fraudlens.functions.literals import double_literal
-from fraudlens.llm.dataflow import stored
+from fraudlens.llm.dataflow import stored, unpacked
 from fraudlens.llm.words import WORD_PATTERN
 from fraudlens.operators.ordered import running
 from fraudlens.operators.skew import find_cuts
@@ -83,11 +83,9 @@ def mix_sources(
 
     targets = stored(_share_budget(stored(weights(sources)), budget, max_epochs))
     plan = stored(targets.join(_thresholds(draws, targets, hint), "key", "left"))
-    mixed = F.col("row")
-    for name in ("size", "source_size", "target"):
-        mixed = mixed.withField(name, F.col(name))
-    mixed = mixed.withField("copies", F.expr("int(epochs + IF(draw < threshold, 1, 0))"))
-    return rows.join(hint(plan), "key").select(F.inline(F.array(mixed)))
+    figures = {name: F.col(name) for name in ("size", "source_size", "target")}
+    copies = F.expr("int(epochs + IF(draw < threshold, 1, 0))")
+    return unpacked(rows.join(hint(plan), "key"), "row", **figures, copies=copies)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

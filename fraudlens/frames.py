@@ -24,9 +24,9 @@ def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     output of a generator stops that, so these columns are evaluated once per row.
     """
     drafts = {name: f"_once_{name}" for name in columns}
-    computed = rows.selectExpr("*", *(f"{columns[name]} AS {draft}" for name, draft in drafts.items()))
+    drafted = rows.selectExpr("*", *(f"{columns[name]} AS {draft}" for name, draft in drafts.items()))
     fields = ", ".join(f"{draft} AS {name}" for name, draft in drafts.items())
-    return computed.selectExpr(f"* EXCEPT ({', '.join(drafts.values())})", f"inline(array(struct({fields})))")
+    return drafted.selectExpr(f"* EXCEPT ({', '.join(drafts.values())})", f"inline(array(struct({fields})))")
 
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
@@ -65,6 +65,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`cached`, but filled at once, so that actions which start together do not each compute the rows."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that small ones fill the cores that others leave idle."""
 

@@ -1,10 +1,8 @@
 """The codes that turn raw request fields into model features. Training and scoring share them."""
 
-import json
 from collections.abc import Mapping
 
 from fraudlens.functions.clock import assume_utc, epoch_seconds
-from fraudlens.functions.literals import text_literal
 from fraudlens.functions.numbers import finite
 from fraudlens.functions.text import integer_text, trimmed
 
@@ -58,19 +56,12 @@ def finite_number(field: str, types: Mapping[str, str]) -> str:
     return f"double({finite(field) if types[field] in ('double', 'float') else number(field, types)})"
 
 
-def location_code(locations: Mapping[str, int] | None) -> str:
-    """A location's code in a model's dictionary or, for a model without one, its value if it is an area code."""
-    if locations is None:
-        return integer_text("location")
-    return f"try_element_at(from_json({text_literal(json.dumps(locations))}, 'map<string, int>'), location)"
-
-
-def features(types: Mapping[str, str], locations: Mapping[str, int] | None = None) -> str:
+def features(types: Mapping[str, str]) -> str:
     """The nine model features as a struct of 32-bit floats, null where missing."""
     values = {
         "age": number("age", types),
         "gender_code": gender_code("gender"),
-        "location": location_code(locations),
+        "location": integer_text("location"),
         "subscription_type_code": category_code("subscription_type"),
         "tenure_months": number("tenure_months", types),
         "income_bracket_code": category_code("income_bracket"),

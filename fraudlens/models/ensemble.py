@@ -7,6 +7,7 @@ splits form one byte, and whatever the group adds for the row, be it margin or S
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ import pyarrow as pa
 from fraudlens.schemas import FEATURES
 from fraudlens.session import ship_with_tasks
 
+if TYPE_CHECKING:
+    from fraudlens.models.locations import Locations
+
 ship_with_tasks(__name__)
 
 MAX_TABLE_BYTES = 2**27
@@ -100,7 +104,7 @@ class Model:
     A model that was trained on dictionary codes instead of area codes carries those ``locations`` with it.
     """
 
-    def __init__(self, version: str, nodes: Iterable[dict], locations: dict[str, int] | None = None):
+    def __init__(self, version: str, nodes: Iterable[dict], locations: "Locations | None" = None):
         trees: dict[int, dict[int, dict]] = {}
         for node in nodes:
             trees.setdefault(node["tree_no"], {})[node["node_no"]] = node

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.models.ensemble import Model, ModelError
+from fraudlens.models.locations import Locations
 from fraudlens.schemas import TABLES
 from fraudlens.sources.files import Folder
 from fraudlens.sources.reports import read_result, replace_table
@@ -16,8 +17,6 @@ from fraudlens.sources.versions import Versions
 
 # Models travel to every task, so this bounds how many nodes may be loaded at once.
 MAX_NODES = 250_000
-# How many of the most frequent locations a model tells apart. It takes rarer ones, like unseen ones, as missing.
-CODED_LOCATIONS = 250
 
 
 def load_models(spark: SparkSession, path: str, versions: Iterable[str] | None = None) -> dict[str, Model]:
@@ -66,17 +65,27 @@ class ModelStore:
         prefix = "model_version="
         return [unquote(name.removeprefix(prefix)) for name in Folder(spark, self.nodes_path).names(prefix)]
 
-    def add_locations(self, version: str, dictionary: DataFrame) -> None:
-        """Record that a version is to be trained and scored on the codes of a location dictionary."""
-        frequent = dictionary.orderBy(F.desc("examples"), "code").limit(CODED_LOCATIONS)
-        replace_table(frequent, self.artifact_path(version, "location_codes"))
-
-    def locations(self, spark: SparkSession, version: str) -> dict[str, int] | None:
-        """A version's location codes, if it has any."""
-        path = self.artifact_path(version, "location_codes")
-        if not Versions(spark, path).current():
-            return None
-        return {row.location: row.code for row in read_result(spark, path).take(CODED_LOCATIONS)}
+    def add_locations(self, version: str, dictionary: DataFrame) -> DataFrame:
+        """Store the whole dictionary on whose codes a version is to be trained and scored, and return it."""
+        if version in self.versions(dictionary.sparkSession):
+            raise ModelError(f"Model {version!r} already exists in {self.path}, and other codes would change its scores")
+        return replace_table(dictionary, self.artifact_path(version, "location_dictionary"))
+
+    def locations(self, spark: SparkSession, version: str) -> Locations | None:
+        """A version's location dictionary, if it has one."""
+        path = self.artifact_path(version, "location_dictionary")
+        return Locations(read_result(spark, path)) if Versions(spark, path).current() else None
+
+    def add_coded(self, nodes: DataFrame, dictionaries: DataFrame) -> None:
+        """Store the new versions that were trained on dictionary codes, each after its dictionary.
+
+        One whose dictionary was not delivered is left out, so that it can never be loaded and scored without it.
+        """
+        delivered = nodes.select("model_version").intersect(dictionaries.select("model_version")).collect()
+        new = sorted({row.model_version for row in delivered} - set(self.versions(nodes.sparkSession)))
+        for version in new:
+            self.add_locations(version, dictionaries.where(F.col("model_version") == version).drop("model_version"))
+        self.add(nodes.where(F.col("model_version").isin(new)))
 
     def add(self, nodes: DataFrame) -> None:
         """Store the versions that are new. Each becomes a single file, so a reader sees all of a model or none."""

@@ -1,31 +1,38 @@
 """Fitting class-weighted boosted trees with MLlib, and exporting them as the node table that scoring loads."""
 
+import json
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.frames import extend, melt, summarize
+from fraudlens.frames import extend, melt
 from fraudlens.functions.literals import double_literal, text_literal
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES
 from fraudlens.session import output_folder, shared_folder
 
 # MLlib takes no missing values. These lie just outside the 32-bit floats, so a missing number is below every threshold.
 _BELOW_ALL, _ABOVE_ALL = "-1e39", "1e39"
-# Category slots: one for a missing value, one shared by rare codes, then one for each common code.
-_MISSING_SLOT, _RARE_SLOT, _FIRST_CODE_SLOT = 0, 1, 2
+# MLlib keeps statistics per category for every node that it splits, and the model lists the categories.
+MAX_CATEGORIES = 1_000_000
+# Stands for infinities, which a node cannot list. No 32-bit float has this value.
+_NO_INTEGER = 2**40 + 1
 # Boosting runs several short Spark jobs per tree, so small partitions would spend their time on scheduling.
 _ROWS_PER_PARTITION = 10_000
 
-Codes = dict[str, list[int]]
+Codes = dict[str, list[int | None]]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings. A category needs ``min_category_rows`` examples to be told apart from other rare ones."""
+    """Training settings. ``bins`` is raised to the number of categories where there are more.
+
+    MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` regularises instead. It drops no row.
+    """
 
     trees: int = 200
     depth: int = 4
@@ -35,7 +42,6 @@ class Boosting:
     seed: int = 42
     bins: int = 256
     min_leaf_rows: int = 20
-    min_category_rows: int = 20
 
 
 def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -> DataFrame:
@@ -43,20 +49,26 @@ def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -
 
     ``train`` is read several times, so pass a stored result.
     """
-    codes = common_codes(train, settings)
+    codes = category_codes(train)
     return export_nodes(train.sparkSession, fit_classifier(train, codes, settings), version, codes)
 
 
-def feature_vector(codes: Codes) -> Column:
-    """``features`` as an MLlib vector whose metadata marks the categorical ones as unordered."""
-    slots = {"numeric": [], "nominal": []}
+def with_feature_vector(rows: DataFrame, codes: Codes) -> DataFrame:
+    """Turn ``features`` into an MLlib vector. Each category is its place in ``codes``, and is marked as unordered."""
+    slots, inputs, slotted = {"numeric": [], "nominal": []}, [], rows
     for index, name in enumerate(FEATURES):
         if name in codes:
-            slots["nominal"].append({"idx": index, "name": name, "num_vals": _FIRST_CODE_SLOT + len(codes[name])})
+            places = pa.table({"_code": pa.array(codes[name], pa.int64()), f"_slot{index}": range(len(codes[name]))})
+            known = F.broadcast(rows.sparkSession.createDataFrame(places))
+            slotted = slotted.join(known, F.expr(f"{_code(name)} <=> _code")).drop("_code")
+            slots["nominal"].append({"idx": index, "name": name, "num_vals": max(2, len(codes[name]))})
+            inputs.append(f"double(_slot{index})")
         else:
             slots["numeric"].append({"idx": index, "name": name})
-    vector = array_to_vector(F.expr(f"array({', '.join(_model_input(name, codes) for name in FEATURES)})"))
-    return vector.alias("features", metadata={"ml_attr": {"attrs": slots, "num_attrs": len(FEATURES)}})
+            inputs.append(f"least(greatest(double(features.{name}), {_BELOW_ALL}), {_ABOVE_ALL})")
+    vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
+    described = vector.alias("features", metadata={"ml_attr": {"attrs": slots, "num_attrs": len(FEATURES)}})
+    return slotted.select(*(column for column in rows.columns if column != "features"), described)
 
 
 def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTClassificationModel:
@@ -67,9 +79,9 @@ def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTCla
 
     # Row sampling follows the position of a row, so a fixed layout makes the fit repeatable.
     partitions = min(math.ceil((negatives + positives) / _ROWS_PER_PARTITION), _most_partitions(train))
-    laid_out = train.repartition(partitions, "example_id").sortWithinPartitions("example_id")
+    laid_out = with_feature_vector(train, codes).repartition(partitions, "example_id").sortWithinPartitions("example_id")
     weight = F.expr(f"IF(label = 1, {double_literal(negatives / positives)}, 1D) AS weight")
-    instances = laid_out.select(feature_vector(codes), "label", weight)
+    instances = laid_out.select("features", "label", weight)
     shared_folder(train.sparkSession)
     classifier = GBTClassifier(
         maxIter=settings.trees,
@@ -77,7 +89,7 @@ def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTCla
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(float(settings.column_sampling)),
-        maxBins=settings.bins,
+        maxBins=max(settings.bins, *map(len, codes.values())),
         minInstancesPerNode=settings.min_leaf_rows,
         weightCol="weight",
         seed=settings.seed,
@@ -89,27 +101,17 @@ def _most_partitions(train: DataFrame) -> int:
     return max(train.rdd.getNumPartitions(), train.sparkSession.sparkContext.defaultParallelism)
 
 
-def common_codes(train: DataFrame, settings: Boosting) -> Codes:
-    """Each categorical feature's most frequent codes, at most one per free bin."""
-    cases = {name: {"code": f"try_cast(features.{name} AS int)"} for name in CATEGORICAL_FEATURES}
-    values = melt(train, [], "feature", cases)
-    counts = summarize(values.where("code IS NOT NULL"), ["feature", "code"], examples="count(*)")
-    ranked = extend(counts, place="row_number() OVER (PARTITION BY feature ORDER BY examples DESC, code)")
-    common = ranked.where(f"place <= {settings.bins - _FIRST_CODE_SLOT} AND examples >= {settings.min_category_rows}")
-    rows = common.collect()
-    return {name: sorted(row.code for row in rows if row.feature == name) for name in CATEGORICAL_FEATURES}
-
+def category_codes(train: DataFrame) -> Codes:
+    """Every code of each categorical feature, however rare, with None for missing. Too many raise ``ValueError``."""
+    cases = {name: {"code": _code(name)} for name in CATEGORICAL_FEATURES}
+    found = melt(train, [], "feature", cases).distinct().limit(MAX_CATEGORIES + 1).toArrow().sort_by("code").to_pylist()
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"The training rows have more than {MAX_CATEGORIES} categories")
+    return {name: [row["code"] for row in found if row["feature"] == name] for name in CATEGORICAL_FEATURES}
 
-def _int_array(numbers: list[int]) -> str:
-    return f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
 
-
-def _model_input(name: str, codes: Codes) -> str:
-    value = f"features.{name}"
-    if name not in codes:
-        return f"least(greatest(double({value}), {_BELOW_ALL}), {_ABOVE_ALL})"
-    position = f"coalesce(array_position({_int_array(codes[name])}, try_cast({value} AS int)), 0)"
-    return f"double(IF({value} IS NULL, {_MISSING_SLOT}, {_RARE_SLOT} + {position}))"
+def _code(name: str) -> str:
+    return f"IF(features.{name} IS NULL, NULL, coalesce(try_cast(features.{name} AS bigint), {_NO_INTEGER}L))"
 
 
 def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: str, codes: Codes) -> DataFrame:
@@ -117,7 +119,7 @@ def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: s
     saved = f"{output_folder(spark)}/boosted_trees"
     fitted.write().save(saved)
     names = f"array({', '.join(map(text_literal, FEATURES))})"
-    known = f"array({', '.join(_int_array(codes.get(name, [])) for name in FEATURES)})"
+    known = f"from_json('{json.dumps([codes.get(name, []) for name in FEATURES])}', 'array<array<bigint>>')"
     weights = f"array({', '.join(map(double_literal, fitted.treeWeights))})"
 
     nodes = spark.read.parquet(f"{saved}/data").selectExpr(
@@ -127,12 +129,11 @@ def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: s
         "CASE WHEN nodeData.leftChild < 0 THEN 'leaf' WHEN nodeData.split.numCategories < 0 THEN 'number' "
         "ELSE 'category' END AS node_kind",
     )
-    # A node lists the codes that go left, and rare codes cannot be listed. Where they go left, the sides are swapped.
-    nodes = extend(nodes, swapped=f"node_kind = 'category' AND array_contains(test, {_RARE_SLOT}D)")
-
-    def goes_left(slot: str | int) -> str:
-        return f"array_contains(test, double({slot})) <> swapped"
-
+    # Codes that training never saw are in no list, and so go right. Where infinities go left, the sides are swapped.
+    listed = f"transform(test, slot -> {known}[split.featureIndex][int(slot)])"
+    nodes = extend(nodes, going_left=f"IF(node_kind = 'category', {listed}, array())")
+    nodes = extend(nodes, swapped=f"array_contains(going_left, {_NO_INTEGER}L) IS TRUE")
+    nodes = extend(nodes, going_left=f"IF(swapped, array_except({known}[split.featureIndex], going_left), going_left)")
     return nodes.selectExpr(
         f"{text_literal(version)} AS model_version",
         "tree_no",
@@ -141,9 +142,8 @@ def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: s
         f"coalesce(get({names}, split.featureIndex), '') AS feature",
         # MLlib goes left up to and including its threshold. This nudge is smaller than any gap between 32-bit floats.
         "IF(node_kind = 'number', test[0] + greatest(abs(test[0]) * 1e-12, 1e-60), 0D) AS threshold",
-        f"IF(node_kind = 'category', filter({known}[split.featureIndex], (code, i) -> "
-        f"{goes_left(f'i + {_FIRST_CODE_SLOT}')}), {_int_array([])}) AS categories",
-        f"IF(node_kind = 'category', {goes_left(_MISSING_SLOT)}, node_kind = 'number') AS missing_left",
+        "sort_array(array_compact(going_left)) AS categories",
+        "node_kind = 'number' OR exists(going_left, code -> code IS NULL) AS missing_left",
         "IF(swapped, rightChild, leftChild) AS left_no",
         "IF(swapped, leftChild, rightChild) AS right_no",
         # MLlib's probability is the logistic function of twice its weighted sum of trees.

@@ -10,7 +10,7 @@ from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import compare_ratios, snap_to_zero
 from fraudlens.models.ensemble import Model
 from fraudlens.operators.ordered import EARLIER, SO_FAR, over
-from fraudlens.operators.scoring import FRAUD_THRESHOLD, margin, probability
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, margin, probability, with_locations
 from fraudlens.operators.skew import BLOCK, Cuts, find_cuts
 
 SCORE_BUCKET = "int(least(floor(fraud_probability * 10), 9))"
@@ -85,8 +85,12 @@ def with_violated_metrics(counts: DataFrame, constraints: DataFrame) -> DataFram
 
 def compare_models(encoded: DataFrame, models: Sequence[Model], threshold: float, alert_threshold: float) -> DataFrame:
     """Each model's flags, alerts and mean score on all rows, and its metrics on those with a ``label``, in one pass."""
-    margins = F.array(*(F.struct(F.lit(m.version).alias("model_version"), margin(m).alias("margin")) for m in models))
-    scored = encoded.select("label", margins.alias("margins")).selectExpr("label", "inline(margins)")
+    encoded, margins = extend(encoded, _plain="features"), []
+    for number, model in enumerate(models):
+        own = f"_features{number}"
+        encoded = extend(with_locations(extend(encoded, features="_plain"), model.locations), **{own: "features"})
+        margins.append(F.struct(F.lit(model.version).alias("model_version"), margin(model, own).alias("margin")))
+    scored = encoded.select("label", F.array(*margins).alias("margins")).selectExpr("label", "inline(margins)")
     flagged, alerts = (f"{probability('margin')} >= {double_literal(bound)}" for bound in (threshold, alert_threshold))
     counts = pair_counts(
         extend(scored, ranked="IF(label IS NULL, NULL, margin)"),

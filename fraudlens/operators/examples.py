@@ -1,7 +1,5 @@
 """Training examples: encoding, labelling by rule, splitting, class balance and the location dictionary."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from fraudlens.frames import extend, summarize
 from fraudlens.functions.encoding import CATEGORY_CODES, category_code, is_unknown_category
 from fraudlens.functions.numbers import uniform
 from fraudlens.functions.text import failing_names
+from fraudlens.models.locations import Locations
 from fraudlens.operators.labels import IS_VERDICT
 from fraudlens.operators.ordered import EARLIER, accumulate, over
 from fraudlens.operators.scoring import encode
@@ -31,7 +30,7 @@ _NOISE_WEIGHT = 0.25
 _RISK_LIMIT = 0.55
 
 
-def usable_examples(export: DataFrame, locations: Mapping[str, int] | None = None) -> DataFrame:
+def usable_examples(export: DataFrame, locations: Locations | None = None) -> DataFrame:
     """The id, raw location, ``features`` and label of the rows that have a verdict and only known categories."""
     usable = encode(export.where(f"{_REJECTION} = ''"), locations)
     return usable.selectExpr("example_id", "location", "features", "label")

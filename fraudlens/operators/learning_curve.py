@@ -1,79 +1,33 @@
 """A model's exact AUC after each of its trees."""
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fraudlens.frames import stack, summarize
+from fraudlens.frames import materialize
 from fraudlens.models.ensemble import Model, feature_matrix
 from fraudlens.operators.evaluation import metric, pair_counts
 from fraudlens.operators.scoring import batched
 from fraudlens.operators.skew import find_cuts
 
-# 32 MiB of doubles.
-MAX_BROADCAST_MARGINS = 2**22
-
-Staging = Callable[[pa.StructArray], np.ndarray]
-"""Gives a batch's margins after each tree, with one row per tree and one column per example."""
-
 
 def auc_by_round(examples: DataFrame, model: Model) -> DataFrame:
-    """One row of ``round_no`` and ``auc`` per tree, from ``features`` with 0/1 labels. They are read more than once.
+    """One row of ``round_no`` and ``auc`` per tree, from ``features`` with 0/1 labels.
 
-    Fraud is rare. While the margins of the positives are few enough to broadcast, each negative is ranked among them
-    where it lies. Beyond that, every example's margin in every boosting round is shuffled and ranked.
+    Each example walks the trees once, and its margins after all of them are stored. They are then ranked tree by tree,
+    in blocks, with equal margins counted before the shuffle.
     """
-    staging, rounds = _staging(model), len(model.tree_nos)
-    size, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives * rounds <= MAX_BROADCAST_MARGINS:
-        counts = _rank_among_positives(examples, staging, rounds)
-    else:
-        counts = _rank_by_shuffle(examples, staging, rounds, size)
-    return counts.selectExpr(f"array({', '.join(map(str, model.tree_nos))})[int(position)] AS round_no", metric("auc"))
-
-
-def _staging(model: Model) -> Staging:
-    coder, leaf_values = model.coder, model.leaf_values
+    coder, leaf_values, trees = model.coder, model.leaf_values, len(model.tree_nos)
     last_groups = np.searchsorted([group.tree_no for group in model.groups], model.tree_nos, side="right") - 1
 
-    def staged_margins(features: pa.StructArray) -> np.ndarray:
+    def staged_margins(features: pa.Array) -> pa.Array:
         reached = np.take_along_axis(leaf_values, coder.outcomes(feature_matrix(features)), axis=1)
-        return reached.cumsum(axis=0)[last_groups]
-
-    return staged_margins
-
-
-def _rank_among_positives(examples: DataFrame, staging: Staging, rounds: int) -> DataFrame:
-    spark = examples.sparkSession
-    frauds = examples.where("label = 1").selectExpr("features").toArrow()["features"].combine_chunks()
-    ordered = spark.sparkContext.broadcast(np.sort(staging(frauds)))
-
-    def count_wins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wins = [
-                sum((len(positives) - positives.searchsorted(negatives, side)).sum() for side in ("left", "right"))
-                for positives, negatives in zip(ordered.value, np.sort(staging(batch["features"])))
-            ]
-            yield pa.record_batch({"position": range(rounds), "negatives": [len(batch)] * rounds, "half_wins": wins})
-
-    negatives = examples.where("label = 0").selectExpr("features")
-    partial = negatives.mapInArrow(count_wins, "position bigint, negatives bigint, half_wins bigint")
-    return summarize(
-        stack(partial, spark.range(rounds, numPartitions=1).toDF("position")),
-        ["position"],
-        positives=f"{len(frauds)}L",
-        negatives="sum(negatives)",
-        half_wins="sum(CAST(half_wins AS decimal(28, 0)))",
-    )
-
-
-def _rank_by_shuffle(examples: DataFrame, staging: Staging, rounds: int, size: int) -> DataFrame:
-    def margin_lists(features: pa.Array) -> pa.Array:
-        offsets = np.arange(len(features) + 1, dtype=np.int32) * rounds
-        return pa.ListArray.from_arrays(offsets, staging(features).T.ravel())
+        offsets = np.arange(len(features) + 1, dtype=np.int32) * trees
+        return pa.ListArray.from_arrays(offsets, reached.cumsum(axis=0)[last_groups].T.ravel())
 
-    staged = examples.select("label", batched(margin_lists, "array<double>")("features").alias("margins"))
+    staged = materialize(examples.select("label", batched(staged_margins, "array<double>")("features").alias("margins")))
     margins = staged.selectExpr("label", "posexplode(margins) AS (position, margin)")
-    return pair_counts(margins, ["position"], "margin", find_cuts(margins, ["position"], ["margin"], size * rounds))
+    cuts = find_cuts(margins, ["position"], ["margin"], staged.count() * trees)
+    numbers = f"SELECT posexplode(array({', '.join(map(str, model.tree_nos))})) AS (position, round_no)"
+    counts = examples.sparkSession.sql(numbers).join(pair_counts(margins, ["position"], "margin", cuts), "position", "left")
+    return counts.selectExpr("round_no", metric("auc"))

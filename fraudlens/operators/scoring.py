@@ -1,6 +1,7 @@
 """Encoding requests and scoring them. Every step is a map over Arrow batches and needs no shuffle."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from fraudlens.functions.literals import double_literal, text_literal
 from fraudlens.functions.numbers import count_at_most, is_probability
 from fraudlens.functions.text import fraction_text
 from fraudlens.models.ensemble import Model, add_up, feature_matrix
+from fraudlens.models.locations import Locations
 from fraudlens.operators.validation import VALID
 from fraudlens.schemas import FEATURES, RESPONSE_FIELDS
 
@@ -24,14 +26,32 @@ MAX_DEPLOYMENTS = 10_000
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
-def encode(requests: DataFrame, locations: Mapping[str, int] | None = None, *, strict: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class SuppliedModel:
+    """A caller's own model: any callable, or any object that has ``predict_proba`` or ``predict``.
+
+    It is given rows of nine 32-bit features with NaN for missing, and returns for each row either both class
+    probabilities or only that of fraud.
+    """
+
+    predictor: Predictor
+    version: str = UNKNOWN_VERSION
+    locations: Locations | None = None
+
+
+def encode(requests: DataFrame, locations: Locations | None = None, *, strict: bool = False) -> DataFrame:
     """Add the ``features`` struct. What cannot be read is missing, unless ``strict`` makes an unknown category fail."""
-    features = encoding.features(dict(requests.dtypes), locations)
+    features = encoding.features(dict(requests.dtypes))
     if strict:
         for field in encoding.CATEGORY_CODES:
             failure = f"raise_error('Unknown {field}: ' || {field})"
             features = f"IF({encoding.is_unknown_category(field)}, {failure}, {features})"
-    return extend(requests, features=features)
+    return with_locations(extend(requests, features=features), locations)
+
+
+def with_locations(encoded: DataFrame, locations: Locations | None, where: str = "true") -> DataFrame:
+    """Code the raw location by a model's dictionary, if it has one. So one encoding serves every version."""
+    return locations.recode(encoded, where) if locations else encoded
 
 
 def probability(margin: str) -> str:
@@ -39,21 +59,34 @@ def probability(margin: str) -> str:
     return f"(1 / (1 + exp(-{margin})))"
 
 
-def margin(model: Model) -> Column:
-    """The sum of the leaves that ``features`` reaches."""
-    coder, leaf_values = model.coder, model.leaf_values
+def margin(model: Model, features: str = "features") -> Column:
+    """The sum of the leaves that the features reach. Their location must be coded as the model expects."""
+    return _output(model, features)
+
+
+def _output(model: Model | SuppliedModel, features: str) -> Column:
+    kernel = _kernel(model)
+
+    def model_output(batch: pa.Array) -> pa.Array:
+        return pa.array(kernel(feature_matrix(batch)))
 
-    def tree_margin(features: pa.Array) -> pa.Array:
-        return pa.array(add_up(leaf_values, coder.outcomes(feature_matrix(features))))
+    return batched(model_output, "double")(features)
 
-    return batched(tree_margin, "double")(_features_for(model))
 
+def _kernel(model: Model | SuppliedModel) -> Callable[[np.ndarray], np.ndarray]:
+    """What tasks run on a matrix of features. Trees give margins, and a supplied model gives probabilities."""
+    if isinstance(model, Model):
+        coder, leaf_values = model.coder, model.leaf_values
+        return lambda matrix: add_up(leaf_values, coder.outcomes(matrix))
+    predict = getattr(model.predictor, "predict_proba", None) or getattr(model.predictor, "predict", model.predictor)
 
-def _features_for(model: Model) -> Column:
-    """A model with a dictionary codes the raw location itself, so one encoding serves every version."""
-    if model.locations is None:
-        return F.col("features")
-    return F.col("features").withField("location", F.expr(f"float({encoding.location_code(model.locations)})"))
+    def supplied_probability(matrix: np.ndarray) -> np.ndarray:
+        answer, rows = np.asarray(predict(matrix), dtype=np.float64), len(matrix)
+        if answer.shape not in ((rows,), (rows, 1), (rows, 2)):
+            raise ValueError(f"The predictor returned shape {answer.shape} for {rows} x {len(FEATURES)} features")
+        return answer if answer.ndim == 1 else answer[:, -1]
+
+    return supplied_probability
 
 
 def batched(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -61,51 +94,41 @@ def batched(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
-def score(encoded: DataFrame, model: Model, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
+def score(encoded: DataFrame, model: Model | SuppliedModel, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """Replace ``features`` by the response: flag, probability and model version."""
-    scored = extend(encoded.withColumn("features", margin(model)), fraud_probability=probability("features"))
-    return _respond(scored, threshold, model.version)
+    scored = with_locations(encoded, model.locations).withColumn("features", _output(model, "features"))
+    checked = _checked_probability(model, "features")
+    return scored.selectExpr(
+        *(column for column in scored.columns if column not in ("features", "fraud_probability")),
+        f"{checked} >= {double_literal(threshold)} AS fraud_flag",
+        f"{checked} AS fraud_probability",
+        f"{text_literal(model.version)} AS model_version",
+    )
 
 
-def score_valid(encoded: DataFrame, model: Model, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
+def score_valid(encoded: DataFrame, model: Model | SuppliedModel, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """As :func:`score` for checked rows. Invalid ones are kept, with a null response."""
-    scored = score(encoded, model, threshold)
+    return only_if_valid(encoded, lambda rows: score(rows, model, threshold))
+
+
+def only_if_valid(encoded: DataFrame, respond: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a scoring step to checked rows. It sees no value of an invalid row, whose response is null."""
+    scored = respond(extend(encoded, features=f"IF({VALID}, features, NULL)"))
     return extend(scored, **{field: f"IF({VALID}, {field}, NULL)" for field in RESPONSE_FIELDS})
 
 
 def score_with(
     encoded: DataFrame, predictor: Predictor, threshold: float = FRAUD_THRESHOLD, version: str = UNKNOWN_VERSION
 ) -> DataFrame:
-    """As :func:`score`, with any callable or any object that has ``predict_proba`` or ``predict``.
-
-    It is given rows of nine 32-bit features with NaN for missing, and returns for each row either both class
-    probabilities or only that of fraud.
-    """
-    predict = getattr(predictor, "predict_proba", None) or getattr(predictor, "predict", predictor)
+    """As :func:`score`, with the predictor of a :class:`SuppliedModel`."""
+    return score(encoded, SuppliedModel(predictor, version), threshold)
 
-    def supplied_probability(features: pa.Array) -> pa.Array:
-        answer = np.asarray(predict(feature_matrix(features)), dtype=np.float64)
-        if answer.shape not in ((len(features),), (len(features), 1), (len(features), 2)):
-            raise ValueError(
-                f"The predictor returned shape {answer.shape} for {len(features)} x {len(FEATURES)} features"
-            )
-        return pa.array(answer if answer.ndim == 1 else answer[:, -1])
 
-    scored = encoded.withColumn("fraud_probability", batched(supplied_probability, "double")("features"))
-    return _respond(scored, threshold, version)
-
-
-def _respond(scored: DataFrame, threshold: float, version: str) -> DataFrame:
-    """Complete the response. A probability outside [0, 1] means a broken model, and fails the job."""
-    complaint = text_literal(f"Model {version!r} gave a probability outside 0 to 1: ")
-    failure = f"raise_error(concat({complaint}, coalesce(string(fraud_probability), 'null')))"
-    checked = f"IF({is_probability('fraud_probability')}, fraud_probability, {failure})"
-    return scored.selectExpr(
-        *(column for column in scored.columns if column not in ("features", "fraud_probability")),
-        f"{checked} >= {double_literal(threshold)} AS fraud_flag",
-        f"{checked} AS fraud_probability",
-        f"{text_literal(version)} AS model_version",
-    )
+def _checked_probability(model: Model | SuppliedModel, output: str) -> str:
+    """A probability outside [0, 1] means a broken model, and fails the job."""
+    value = probability(output) if isinstance(model, Model) else output
+    complaint = text_literal(f"Model {model.version!r} gave a probability outside 0 to 1: ")
+    return f"IF({is_probability(value)}, {value}, raise_error(concat({complaint}, coalesce(string({value}), 'null'))))"
 
 
 def deployment_history(deployments: DataFrame) -> list[Row]:
@@ -117,20 +140,21 @@ def deployment_history(deployments: DataFrame) -> list[Row]:
     return sorted(history)
 
 
-def score_as_deployed(encoded: DataFrame, time: str, history: list[Row], models: Mapping[str, Model]) -> DataFrame:
+def score_as_deployed(
+    encoded: DataFrame, time: str, history: list[Row], models: Mapping[str, Model | SuppliedModel]
+) -> DataFrame:
     """Score each row with the version and threshold that were live at its ``time``, all versions in one pass.
 
     Adds ``deployment_id`` and ``status``, which is 503 where no deployment or no model was there to answer.
     """
-    kernels = {version: (model.coder, model.leaf_values) for version, model in models.items()}
+    kernels = {version: _kernel(model) for version, model in models.items()}
 
-    def deployed_margin(versions: pa.Array, features: pa.Array) -> pa.Array:
-        matrix, margins = feature_matrix(features), np.full(len(features), np.nan)
+    def deployed_output(versions: pa.Array, features: pa.Array) -> pa.Array:
+        matrix, outputs = feature_matrix(features), np.full(len(features), np.nan)
         for version in kernels.keys() & set(versions.unique().to_pylist()):
-            coder, leaf_values = kernels[version]
             mine = pc.equal(versions, version).fill_null(False).to_numpy(zero_copy_only=False)
-            margins[mine] = add_up(leaf_values, coder.outcomes(matrix[mine]))
-        return pa.array(margins, from_pandas=True)
+            outputs[mine] = kernels[version](matrix[mine])
+        return pa.array(outputs)
 
     def listed(values, kind: str) -> str:
         return f"CAST(array({', '.join(values)}) AS array<{kind}>)"
@@ -142,17 +166,16 @@ def score_as_deployed(encoded: DataFrame, time: str, history: list[Row], models:
         model_version=f"get({listed((text_literal(row.model_version) for row in history), 'string')}, _live)",
         _threshold=f"get({listed((double_literal(row.fraud_threshold) for row in history), 'double')}, _live)",
     )
-    features = F.col("features")
+    chosen = "double(NULL)"
     for version, model in models.items():
-        if model.locations is not None:
-            features = F.when(F.col("model_version") == version, _features_for(model)).otherwise(features)
+        is_live = f"model_version = {text_literal(version)}"
+        placed = with_locations(placed, model.locations, is_live)
+        chosen = f"IF({is_live}, {_checked_probability(model, '_output')}, {chosen})"
+    answered = placed.withColumn("_output", batched(deployed_output, "double")("model_version", "features"))
     scored = extend(
-        placed.withColumn("_margin", batched(deployed_margin, "double")("model_version", features)),
-        status="IF(_margin IS NULL, 503, 200)",
-        fraud_flag=f"{probability('_margin')} >= _threshold",
-        fraud_probability=probability("_margin"),
+        answered, status=f"IF({chosen} IS NULL, 503, 200)", fraud_flag=f"{chosen} >= _threshold", fraud_probability=chosen
     )
-    return scored.drop("features", "_live", "_threshold", "_margin")
+    return scored.drop("features", "location_code", "_live", "_threshold", "_output")
 
 
 def audit_lines(scored: DataFrame) -> DataFrame:

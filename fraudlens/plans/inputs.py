@@ -1,5 +1,7 @@
 """Inputs that several jobs prepare in the same way."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import extend
@@ -17,6 +19,9 @@ from fraudlens.sources.timed_table import inference_archive
 
 LIVE_VERSION = "v4"
 CANDIDATE_VERSION = "v5"
+CODED_VERSION = "v7"
+# The traffic logged before this time sets the baselines of scores and of model quality.
+VALIDATION_END = datetime(2025, 1, 20)
 
 
 def chosen_model(spark: SparkSession, data_dir: str, models: str | None, version: str) -> Model:

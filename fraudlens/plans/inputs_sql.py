@@ -70,27 +70,27 @@ def encoded(rows: str, keep: str, seconds: str = "epoch_us(event_created_at_ts)
     return f"(SELECT {keep}, {ENCODED_COLUMNS} FROM (SELECT *, {seconds} AS seconds FROM {rows}))"
 
 
-def leaves(rows: str) -> str:
+def leaves(rows: str, nodes: str = "model_nodes") -> str:
     """The leaf that each row of ``id``, ``model_version`` and features reaches in every tree of that version."""
     value = "CASE feature " + " ".join(f"WHEN '{name}' THEN {name}" for name in FEATURES.split(", ")) + " END"
     return f"""(
 WITH RECURSIVE walk AS (
   SELECT id, {FEATURES}, model_version, tree_no, node_no
-  FROM {rows} JOIN model_nodes USING (model_version) WHERE node_no = 0
+  FROM {rows} JOIN {nodes} USING (model_version) WHERE node_no = 0
   UNION ALL
   SELECT id, {FEATURES}, model_version, tree_no,
          CASE WHEN CASE WHEN x IS NULL THEN missing_left WHEN node_kind = 'number' THEN x < threshold
                         ELSE list_contains(CAST(categories AS DOUBLE[]), x) END THEN left_no ELSE right_no END
   FROM (SELECT *, CAST({value} AS DOUBLE) AS x
-        FROM walk JOIN model_nodes USING (model_version, tree_no, node_no) WHERE node_kind <> 'leaf'))
+        FROM walk JOIN {nodes} USING (model_version, tree_no, node_no) WHERE node_kind <> 'leaf'))
 SELECT id, model_version, tree_no, leaf_value
-FROM walk JOIN model_nodes USING (model_version, tree_no, node_no) WHERE node_kind = 'leaf')"""
+FROM walk JOIN {nodes} USING (model_version, tree_no, node_no) WHERE node_kind = 'leaf')"""
 
 
-def responses(rows: str) -> str:
+def responses(rows: str, nodes: str = "model_nodes") -> str:
     """The margin, probability and flag of each row of ``id``, ``model_version`` and features."""
     return f"""(SELECT id, model_version, sum(leaf_value) AS margin, 1 / (1 + exp(-margin)) AS fraud_probability,
-  fraud_probability >= 0.5 AS fraud_flag FROM {leaves(rows)} GROUP BY id, model_version)"""
+  fraud_probability >= 0.5 AS fraud_flag FROM {leaves(rows, nodes)} GROUP BY id, model_version)"""
 
 
 def auc(rows: str, key: str, score: str) -> str:

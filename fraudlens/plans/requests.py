@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import cached, concurrently, extend
+from fraudlens.frames import computed, concurrently, extend
 from fraudlens.operators import capture, scoring
 from fraudlens.operators.validation import INVALID, VALID, check_bodies, routed
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
@@ -35,22 +35,27 @@ def score_request_bodies(
     *,
     out: str | None = None,
     models: str | None = None,
-    model_version: str = LIVE_VERSION,
+    model_version: str | None = None,
+    predictor: scoring.Predictor | None = None,
     threshold: float = scoring.FRAUD_THRESHOLD,
     capture_percent: float = 100.0,
 ) -> DataFrame:
     """Answer every raw request: status 200 with a score, or 422 if it is invalid.
 
     Writes the ``responses``, the ``rejected_requests``, ``audit_lines`` as text, and a ``capture`` of raw requests and
-    responses by hour.
+    responses by hour. ``model_version`` names stored trees, by default the live ones, or the caller's own ``predictor``.
     """
-    model, out = chosen_model(spark, data_dir, models, model_version), output_folder(spark, out)
+    out = output_folder(spark, out)
+    if predictor:
+        model = scoring.SuppliedModel(predictor, model_version or scoring.UNKNOWN_VERSION)
+    else:
+        model = chosen_model(spark, data_dir, models, model_version or LIVE_VERSION)
     requests = _checked(spark, data_dir).selectExpr("request_id", "received_at", "body", "errors", "request.*")
     scored = scoring.score_valid(scoring.encode(requests), model, threshold)
     answers = extend(scored, status=f"IF({VALID}, 200, 422)", customer_id=f"IF({VALID}, customer_id, NULL)")
     response = ("request_id", "status", "customer_id", *RESPONSE_FIELDS)
     log = TimedTable(f"{out}/capture", CAPTURE_SCHEMA, "request_id", "received_at")
-    with cached(answers.selectExpr(*response, "received_at", "body", "errors")) as answered:
+    with computed(answers.selectExpr(*response, "received_at", "body", "errors")) as answered:
         rejected = answered.where(INVALID).selectExpr("request_id", "received_at", "body", "errors")
         responses, *_ = concurrently(
             spark,

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.functions.json_fields import flat_json
 from fraudlens.functions.literals import double_literal
+from fraudlens.models.ensemble import ModelError
+from fraudlens.models.locations import LOCATION_STATE
 from fraudlens.models.scorecard import EXAMPLE_SCORECARD
 from fraudlens.models.store import ModelStore, load_models
 from fraudlens.operators import scoring
@@ -12,7 +14,7 @@ from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.demographics import enrich_as_of
 from fraudlens.operators.scoring import FRAUD_THRESHOLD, UNKNOWN_VERSION, Predictor
 from fraudlens.operators.validation import VALID, check_fields, routed
-from fraudlens.plans.inputs import CANDIDATE_VERSION, LIVE_VERSION, chosen_model
+from fraudlens.plans.inputs import CANDIDATE_VERSION, CODED_VERSION, LIVE_VERSION, chosen_model
 from fraudlens.schemas import REQUEST_FIELDS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.reports import replace_table
@@ -53,6 +55,33 @@ def batch_fraud_scoring(
     return stored.where("outcome = 'valid'").selectExpr("event_id", "customer_id", *RESPONSE_FIELDS)
 
 
+def score_with_location_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    models: str | None = None,
+    model_version: str = CODED_VERSION,
+    threshold: float = FRAUD_THRESHOLD,
+) -> DataFrame:
+    """Backfill ``scored_transactions`` with a model that has a location dictionary, so that place names count.
+
+    Without a store in ``models``, the delivered coded models and their dictionaries are first added to the one below
+    ``out``. Locations match exactly; one that the dictionary lacks scores like a missing one, and is never added.
+    """
+    out = output_folder(spark, out)
+    store = ModelStore(models or f"{out}/models")
+    if not models:
+        store.add_coded(read_table(spark, data_dir, "coded_model_nodes"), read_table(spark, data_dir, "model_locations"))
+    model = load_models(spark, store.path, [model_version]).get(model_version)
+    if not (model and model.locations):
+        raise ModelError(f"There is no model {model_version!r} with a location dictionary in {store.path}")
+    scored = scoring.score_valid(scoring.encode(_routed(spark, data_dir)), model, threshold)
+    stored = replace_table(scored, f"{out}/scored_transactions", "outcome").where("outcome = 'valid'")
+    state = f"{LOCATION_STATE} AS location_state"
+    return stored.selectExpr("event_id", "customer_id", state, "location_code", *RESPONSE_FIELDS)
+
+
 def alert_candidates(
     spark: SparkSession,
     data_dir: str,

@@ -45,23 +45,42 @@ ALERTING_TRANSACTIONS = f"""
 SELECT * FROM ({scored_records(AS_OF_EVENT_TIME, EXACT_TRAILING_ACTIVITY)}) WHERE fraud_probability >= 0.7
 """
 
-SCORES_AS_DEPLOYED = f"""
+_SCORECARD = """1 / (1 + exp(-(-3.05
+  + 0.004 * CAST(coalesce(transaction_value, 0) AS DOUBLE)
+  + 0.5 * CAST(coalesce(subscription_type_code, 0) AS DOUBLE)
+  - 0.01 * CAST(least(coalesce(tenure_months, 0), 120) AS DOUBLE)
+  - 0.3 * CAST(coalesce(channel_code, 0) AS DOUBLE))))"""
+
+
+def deployed_scores(rows: str, uses_scorecard: str = "false") -> str:
+    """The answers to the valid ones of some enriched transactions, by the deployment in force at their arrival."""
+    features = encoded("placed", "event_id AS id, model_version")
+    return f"""
 WITH placed AS MATERIALIZED (
-  SELECT * FROM {_VALID} LEFT JOIN {DEPLOYMENTS} ON deployed_at <= arrived_at
+  SELECT * FROM {_valid(rows)} LEFT JOIN {DEPLOYMENTS} ON deployed_at <= arrived_at
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY deployed_at DESC, deployment_id DESC) = 1)
 SELECT event_id, deployment_id, CASE WHEN id IS NULL THEN 503 ELSE 200 END AS status,
-       fraud_probability >= fraud_threshold AS fraud_flag, fraud_probability, placed.model_version
-FROM placed LEFT JOIN {responses(encoded("placed", "event_id AS id, model_version"))} ON id = event_id
+       fraud_probability >= fraud_threshold AS fraud_flag, fraud_probability, model_version
+FROM placed LEFT JOIN (SELECT id, fraud_probability FROM {responses(features)}
+                       UNION ALL SELECT id, {_SCORECARD} FROM {features} WHERE {uses_scorecard}) ON id = event_id
 """
 
+
+SCORES_AS_DEPLOYED = deployed_scores(AS_OF_EVENT_TIME)
+
 SCORECARD_SCORES = f"""
 SELECT event_id, p >= 0.4 AS fraud_flag, p AS fraud_probability, 'unknown' AS model_version
-FROM (SELECT event_id, 1 / (1 + exp(-(-3.05
-               + 0.004 * CAST(coalesce(transaction_value, 0) AS DOUBLE)
-               + 0.5 * CAST(coalesce(subscription_type_code, 0) AS DOUBLE)
-               - 0.01 * CAST(least(coalesce(tenure_months, 0), 120) AS DOUBLE)
-               - 0.3 * CAST(coalesce(channel_code, 0) AS DOUBLE)))) AS p
-      FROM ({TRANSACTION_FEATURES}))
+FROM (SELECT event_id, {_SCORECARD} AS p FROM ({TRANSACTION_FEATURES}))
+"""
+
+SCORES_ON_LOCATION_CODES = f"""
+WITH coded AS MATERIALIZED (
+  SELECT v.* REPLACE (CAST(code AS VARCHAR) AS location), code AS location_code,
+         CASE WHEN v.location IS NULL THEN 'missing' WHEN code IS NULL THEN 'unseen' ELSE 'known' END AS location_state
+  FROM {_VALID} v LEFT JOIN model_locations d ON d.location = v.location AND d.model_version = 'v7')
+SELECT event_id, customer_id, location_state, location_code, fraud_flag, fraud_probability, model_version
+FROM coded JOIN {responses(encoded("coded", "event_id AS id, 'v7' AS model_version"), "coded_model_nodes")}
+  ON id = event_id
 """
 
 CANDIDATE_SCORES = f"""

@@ -11,6 +11,7 @@ from fraudlens.functions.clock import instant
 from fraudlens.functions.numbers import is_probability
 from fraudlens.functions.text import integer_text
 from fraudlens.models.ensemble import ModelError
+from fraudlens.models.locations import LOCATION_STATE, Locations
 from fraudlens.models.store import ModelStore, load_model
 from fraudlens.models.training import Boosting, fit_trees
 from fraudlens.operators import evaluation, examples, scoring
@@ -21,7 +22,7 @@ from fraudlens.plans.inputs import LIVE_VERSION, chosen_model, labels
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES, REQUEST_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.baseline_store import BaselineStore
-from fraudlens.sources.reports import read_result, replace_table
+from fraudlens.sources.reports import replace_table
 from fraudlens.sources.tables import read_records, read_table, spread
 
 logger = logging.getLogger(__name__)
@@ -58,10 +59,10 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_dictionary(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_version: str = LIVE_VERSION
 ) -> DataFrame:
-    """Fit the codes of raw locations, and store them in ``models`` beside the version that they belong to."""
+    """Fit the codes of raw locations, and store them in ``models`` for a version that is yet to be trained."""
     store = ModelStore(f"{output_folder(spark, out)}/models")
     fitted = examples.fit_location_dictionary(read_table(spark, data_dir, "training_export"))
-    return replace_table(fitted, store.artifact_path(model_version, "location_dictionary"))
+    return store.add_locations(model_version, fitted)
 
 
 def apply_location_dictionary(
@@ -71,14 +72,16 @@ def apply_location_dictionary(
 
     Without a model store in ``models``, the dictionary of the training export is stored first.
     """
-    if models:
-        dictionary = read_result(spark, ModelStore(models).artifact_path(model_version, "location_dictionary"))
-    else:
+    if not models:
         dictionary = location_dictionary(spark, data_dir, model_version=model_version)
+    elif stored := ModelStore(models).locations(spark, model_version):
+        dictionary = stored.table
+    else:
+        raise ModelError(f"Model {model_version!r} has no location dictionary in {models}")
     cuts = find_cuts(read_table(spark, data_dir, "inference_log"), ["location"], ["inference_id"])
     return examples.with_location_codes(read_records(spark, data_dir, "inference_log"), dictionary, cuts).selectExpr(
         "inference_id",
-        "CASE WHEN location IS NULL THEN 'missing' WHEN location_code IS NULL THEN 'unseen' ELSE 'known' END AS state",
+        f"{LOCATION_STATE} AS state",
         "location_code",
         f"{integer_text('location')} AS parsed_code",
     )
@@ -133,11 +136,12 @@ def retrain_on_recent_labels(
     train_from: datetime = datetime(2025, 2, 24),
     test_from: datetime = datetime(2025, 4, 14),
     trees: int = Boosting.trees,
+    code_locations: bool = False,
 ) -> DataFrame:
     """Answer drift by training a new version on recent labelled captures, and test it on the weeks that follow.
 
     Stored with the version are a ``comparison`` of its test AUC with that of the logged scores, and a fresh monitor
-    ``baseline`` from the raw training rows.
+    ``baseline`` from the raw training rows. With ``code_locations`` it gets a dictionary of their locations too.
     """
     store = ModelStore(f"{output_folder(spark, out)}/models")
     version = _new_version(spark, store, model_version)
@@ -149,6 +153,8 @@ def retrain_on_recent_labels(
         "fraud_probability AS logged_probability",
         *REQUEST_FIELDS,
     )
+    if code_locations:
+        store.add_locations(version, examples.fit_location_dictionary(labelled.where("split = 'train'")))
     split = materialize(scoring.encode(labelled, store.locations(spark, version)))
     scored = _train_and_score(split, store, version, Boosting(trees=trees))
 
@@ -161,7 +167,7 @@ def retrain_on_recent_labels(
     return scored.selectExpr("example_id AS inference_id", "label", "split", "fraud_probability")
 
 
-def _sorted_out(export: DataFrame, out: str, locations: dict[str, int] | None = None) -> DataFrame:
+def _sorted_out(export: DataFrame, out: str, locations: Locations | None = None) -> DataFrame:
     replace_table(examples.rejected_examples(export), f"{out}/rejected_examples")
     return examples.usable_examples(export, locations)
 

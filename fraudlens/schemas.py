@@ -1,5 +1,10 @@
 """Declared table schemas and the field groups that the jobs share."""
 
+_NODES = (
+    "model_version string, tree_no int, node_no int, node_kind string, feature string, threshold double, "
+    "categories array<bigint>, missing_left boolean, left_no int, right_no int, leaf_value double"
+)
+
 TABLES = {
     "transactions": (
         "event_id bigint, arrived_at timestamp, customer_id string, event_created_at_ts timestamp, "
@@ -13,6 +18,7 @@ TABLES = {
         "change_seq bigint, change_ts timestamp, arrived_at timestamp, customer_id string, age string, gender string, "
         "location string, subscription_type string, tenure_months string, income_bracket string"
     ),
+    "demographic_maps": "change_seq bigint, change_ts timestamp, arrived_at timestamp, attributes map<string, string>",
     "scoring_requests": "request_id bigint, received_at timestamp, body string",
     "inference_log": (
         "inference_id bigint, captured_at timestamp, customer_id string, age string, gender string, location string, "
@@ -32,10 +38,9 @@ TABLES = {
     ),
     "delivery_attempts": "attempt_id bigint, message_id string, attempted_at timestamp, http_status int",
     "endpoint_calls": "call_id bigint, called_at timestamp, latency_ms double, status_code int",
-    "model_nodes": (
-        "model_version string, tree_no int, node_no int, node_kind string, feature string, threshold double, "
-        "categories array<int>, missing_left boolean, left_no int, right_no int, leaf_value double"
-    ),
+    "model_nodes": _NODES,
+    "coded_model_nodes": _NODES,
+    "model_locations": "model_version string, location string, code int",
     "model_deployments": "deployment_id bigint, deployed_at timestamp, model_version string, fraud_threshold double",
 }
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudlens.schemas import FEATURES, TABLES
@@ -21,6 +22,8 @@ START = datetime(2025, 5, 1, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -56,6 +59,17 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def land(spark: SparkSession, folder: Path | str, schema: str, rows: Iterable[dict | tuple]) -> str:
+    """Add one file to a folder that a stream follows."""
+    frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
+def catch_up(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -67,8 +81,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 @cache
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
 
 

@@ -162,6 +162,15 @@ def test_scoring_bodies_stores_every_output_once(spark, tiny, tmp_path):
     assert spark.read.text(current_path(spark, f"{tmp_path}/audit_lines")).collect() == [(line,)]
 
 
+def test_bodies_are_scored_by_a_supplied_predictor_that_never_sees_an_invalid_value(spark, tmp_path):
+    def by_age(features):
+        return [0.5 if age != age else age / 128 for age in features[:, 0].tolist()]
+
+    data = write_tables(tmp_path, scoring_requests=[(n, at(), body(age=age)) for n, age in enumerate([32, None, 500])])
+    answers = requests.score_request_bodies(spark, data, predictor=by_age, model_version="mine").orderBy("request_id")
+    assert [row[-2:] for row in answers.collect()] == [(0.25, "mine"), (0.5, "mine"), (None, None)]
+
+
 def test_quarantined_transactions_keep_their_raw_values(spark, tmp_path):
     transactions = [(1, at(hours=1), "bad", at(hours=1), 5.0, "ONLINE"), (2, at(hours=1), "new", None, None, None)]
     data = write_tables(

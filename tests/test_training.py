@@ -5,16 +5,17 @@ import numpy as np
 import pytest
 
 from fraudlens.frames import extend
+from fraudlens.models import locations
 from fraudlens.models import training as boosting
 from fraudlens.models.ensemble import Model, ModelError
 from fraudlens.models.store import ModelStore, load_model
 from fraudlens.operators import examples, learning_curve, scoring
-from fraudlens.plans import data_quality, explanations, training, training_sql
+from fraudlens.plans import data_quality, explanations, model_quality, training
 from fraudlens.plans import scoring as scoring_jobs
 from fraudlens.schemas import CATEGORICAL_FEATURES
 from fraudlens.sources.reports import read_result
 from tests import brute_force
-from tests.support import assert_matches_sql, at, feature_frame, frame, rows_of, write_tables
+from tests.support import at, feature_frame, frame, rows_of, table_rows, write_tables
 from tests.trees import edge_features, random_trees
 
 
@@ -31,12 +32,12 @@ def test_exported_trees_score_as_mllib_does(spark):
     label = f"int(({risk} > 1) IS TRUE)"
     rows = extend(feature_frame(spark, features), example_id="id", label=label)
     settings = boosting.Boosting(trees=6, min_leaf_rows=5)
-    codes = boosting.common_codes(rows.where("id < 1000"), settings)
+    codes = boosting.category_codes(rows)
     fitted = boosting.fit_classifier(rows.where("id < 1000"), codes, settings)
 
     model = Model("new", rows_of(boosting.export_nodes(spark, fitted, "new", codes)))
     ours = [row.fraud_probability for row in scoring.score(rows, model).orderBy("id").collect()]
-    theirs = fitted.transform(rows.select("id", boosting.feature_vector(codes))).orderBy("id").select("probability")
+    theirs = fitted.transform(boosting.with_feature_vector(rows, codes)).orderBy("id").select("probability")
     assert len(set(ours)) > 10
     assert ours == pytest.approx([row.probability[1] for row in theirs.collect()], abs=1e-12)
 
@@ -86,9 +87,13 @@ def test_split_is_exact_when_hash_ranges_hold_several_examples(spark):
     assert examples.with_stratified_split(rows).where("split = 'test'").count() == 100_001
 
 
-def test_auc_by_round_is_the_same_without_the_broadcast(spark, tiny, monkeypatch):
-    monkeypatch.setattr(learning_curve, "MAX_BROADCAST_MARGINS", 0)
-    assert_matches_sql(training.auc_by_boosting_round(spark, tiny), tiny, training_sql.AUC_AFTER_EACH_TREE)
+def test_auc_by_round_equals_counting_pairs(spark, any_blocks):
+    rows, nodes = extend(feature_frame(spark, edge_features(200)), label="int(id % 3 = 0)"), random_trees(3, 2)
+    expected = {}
+    for last in range(3):
+        scored = scoring.score(rows, Model("m", [node for node in nodes if node["tree_no"] <= last])).collect()
+        expected[last] = brute_force.auc([row.label for row in scored], [row.fraud_probability for row in scored])
+    assert dict(learning_curve.auc_by_round(rows, Model("m", nodes)).collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("labels", [[], [0], [1]])
@@ -156,6 +161,7 @@ def test_a_model_trained_on_location_codes_applies_them_in_every_job(spark, tmp_
     trained = training.train_fraud_model(spark, data, out=out, model_version="places", trees=5, code_locations=True)
     assert held_out_auc(rows_of(trained)) == 1
     assert max(row.auc for row in training.auc_by_boosting_round(spark, data, **chosen).collect()) == 1
+    assert model_quality.compare_model_versions(spark, data, models=chosen["models"]).first().flagged == 1
 
     for flagged in (
         scoring_jobs.batch_fraud_scoring(spark, data, **chosen).where("fraud_flag"),
@@ -163,3 +169,51 @@ def test_a_model_trained_on_location_codes_applies_them_in_every_job(spark, tmp_
         explanations.approx_feature_attributions(spark, data, **chosen).where("phi_location > 0"),
     ):
         assert [row[0] for row in flagged.collect()] == [0]
+
+
+def test_each_of_over_a_thousand_locations_keeps_its_code_from_retraining_to_scoring(spark, tmp_path, monkeypatch):
+    # Made-up places, of which every third is always fraud.
+    places = 1100
+    logged = [
+        {"inference_id": n, "captured_at": at(days=n // (2 * places)), "location": f"place {n % places}"}
+        for n in range(3 * places)
+    ]
+    verdicts = [(n, int(n % places % 3 == 0), at(days=2)) for n in range(3 * places)]
+    strangers = [{"inference_id": -n, "captured_at": at(), "location": name} for n, name in ((1, "nowhere"), (2, None))]
+    data = write_tables(tmp_path / "data", inference_log=logged + strangers, ground_truth=verdicts)
+    settings = {"train_from": at(), "test_from": at(days=1), "trees": 4, "code_locations": True}
+    retrained = training.retrain_on_recent_labels(spark, data, out=str(tmp_path), model_version="many", **settings)
+    assert held_out_auc(rows_of(retrained)) == 1
+
+    chosen = {"models": f"{tmp_path}/models", "model_version": "many"}
+    coded = training.apply_location_dictionary(spark, data, **chosen)
+    assert {row.location_code for row in coded.collect()} == {*range(places), None}
+    monkeypatch.setattr(locations, "MAX_BROADCAST_BYTES", 0)
+    scores = {row.inference_id: row for row in scoring_jobs.rescore_inference_log(spark, data, **chosen).collect()}
+    assert all(scores[n].new_flag == label for n, label, _ in verdicts)
+    assert scores[-1].new_probability == scores[-2].new_probability
+
+
+def test_area_codes_beyond_32_bits_are_categories_of_their_own(spark):
+    features = np.full((90, 9), np.nan)
+    features[:, 2] = np.resize([2.0**40, 2.0**41, np.nan], len(features))
+    rows = extend(feature_frame(spark, features), example_id="id", label="int(id % 3 = 0)")
+    nodes = boosting.fit_trees(rows, "wide", boosting.Boosting(trees=1, column_sampling=1, min_leaf_rows=1))
+    assert all(row.fraud_flag == row.label for row in scoring.score(rows, Model("wide", rows_of(nodes))).collect())
+
+
+def test_scoring_with_a_delivered_dictionary(spark, tiny, tmp_path):
+    names = ["Made-up Vale", "made-up vale", "7", "", None]
+    tables = {
+        "coded_model_nodes": table_rows(tiny, "coded_model_nodes"),
+        "transactions": [(n, at(), str(n)) for n in range(len(names) + 1)],
+        "demographic_changes": [(n, at(), at(), str(n), None, None, name) for n, name in enumerate(names)],
+    }
+    dictionary = [("v7", "Made-up Vale", 7), ("v7", "", 3), ("v6", "7", 1)]
+    data = write_tables(tmp_path / "data", **tables, model_locations=dictionary)
+    scored = scoring_jobs.score_with_location_dictionary(spark, data).orderBy("event_id").collect()
+    assert [row.location_state for row in scored] == ["known", "unseen", "unseen", "known", "missing", "missing"]
+    assert [row.location_code for row in scored] == [7, None, None, 3, None, None]
+    assert len({row.fraud_probability for row in scored if row.location_code is None}) == 1
+    with pytest.raises(ModelError, match="with a location dictionary"):
+        scoring_jobs.score_with_location_dictionary(spark, write_tables(tmp_path / "bare", **tables))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,11 @@ AMOUNT = finite("transaction_value")
 
 MAX_BROADCAST_CELLS = 500_000
 
+# An amount is a freak if its binary exponent lies this margin beyond those of all but this share at either end.
+_EXPONENT = f"floor(log2(abs({AMOUNT})))"
+_FREAK_SHARE = 0.005
+_FREAK_MARGIN = 24
+
 
 def history_as_transactions(user_activity: DataFrame) -> DataFrame:
     """The database export of earlier transactions, with the stream's column names. Its times are UTC."""
@@ -68,9 +74,36 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     A hot customer is cut by *time of day*, not by date. Horizons are whole days, so a window begins and ends in the
     same block. Another block's transactions of any one day then lie wholly inside the window or wholly outside it, and
     a small table of daily totals per block accounts for them.
+
+    Exact totals take more accumulators the more the amounts differ in size. So the few customers who have a freak
+    amount are windowed apart, and do not set the cost of everybody else.
     """
     if DAY % grain:
         raise ValueError("The grain must divide a day")
+    day = f"coalesce({period_no('event_created_at_ts', DAY)}, 0) AS day"
+    shape = summarize(transactions, [day, f"{_EXPONENT} AS power"], size="count(*)")
+    row_count, day_count, exponents, (low, high) = shape.selectExpr(
+        "coalesce(sum(size), 0)",
+        "count(DISTINCT day)",
+        "collect_set(power)",
+        f"coalesce(percentile(power, array({_FREAK_SHARE}D, {1 - _FREAK_SHARE}D), size), array(0D, 0D))",
+    ).first()
+    windowed = partial(_windowed, grain=grain, day_count=day_count)
+    low, high = low - _FREAK_MARGIN, high + _FREAK_MARGIN
+    ordinary = [exponent for exponent in exponents if low <= exponent <= high]
+    if len(ordinary) == len(exponents):
+        return windowed(transactions, exponents, row_count)
+
+    freaks = transactions.where(f"{_EXPONENT} NOT BETWEEN {low} AND {high}")
+    customers = freaks.selectExpr("xxhash64(customer_id) AS _freak").distinct()
+    if 2 * _FREAK_SHARE * row_count <= MAX_BROADCAST_CELLS:
+        customers = F.broadcast(customers)
+    few, most = (transactions.join(customers, F.expr("xxhash64(customer_id) = _freak"), how) for how in ("semi", "anti"))
+    few = materialize(few)
+    return windowed(most, ordinary, row_count).union(windowed(few, exponents, few.count()))
+
+
+def _windowed(transactions: DataFrame, exponents: list[int], row_count: int, grain: int, day_count: int) -> DataFrame:
     day_ticks = DAY // grain
     spans = {name: hours * HOUR // grain for name, hours in HORIZON_HOURS.items()}
     rows = transactions.selectExpr(
@@ -81,9 +114,6 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     )
     derived = (f"{AMOUNT} AS _amount", f"{floor_div('_tick', day_ticks)} AS _day")
 
-    shape = summarize(rows.selectExpr(*derived), ["_day", "floor(log2(abs(_amount))) AS power"], size="count(*)")
-    extent = shape.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT _day)", "collect_set(power)")
-    row_count, day_count, exponents = extent.first()
     pieces = _exact_pieces(exponents, row_count)
     ties = ["event_created_at_ts", "event_id"]
     cuts = _align_with_ticks(find_cuts(rows, ["_customer"], ["_time_of_day", *ties], row_count))
@@ -108,11 +138,15 @@ def activity_for(chosen: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add the exact activity to a few ``chosen`` transactions that have gained further columns, such as a score.
 
     Each goes through the window as one more copy of its transaction, so the activity of all the others is never
-    shuffled for a join.
+    shuffled for a join. Customers without a chosen transaction are not windowed at all.
     """
     own = ("event_id", "customer_id", "event_created_at_ts", "transaction_value")
     copies = materialize(chosen.selectExpr(*own, "struct(*) AS _chosen"))
-    rows = trailing_activity(stack(transactions.selectExpr(*own), copies))
+    customers = copies.selectExpr("xxhash64(customer_id) AS _wanted").distinct()
+    if copies.count() <= MAX_BROADCAST_CELLS:
+        customers = F.broadcast(customers)
+    theirs = transactions.selectExpr(*own).join(customers, F.expr("xxhash64(customer_id) = _wanted"), "semi")
+    rows = trailing_activity(materialize(stack(theirs, copies)))
     return rows.where("_chosen IS NOT NULL").selectExpr("_chosen.*", *ACTIVITY_COLUMNS)
 
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fraudlens.frames import extend, summarize
+from fraudlens.frames import extend, materialize, summarize
 from fraudlens.functions.clock import HOUR, MINUTE, period_no, period_start, truncate
 from fraudlens.functions.literals import double_literal
 from fraudlens.operators.baseline import SKETCH_ACCURACY
-from fraudlens.operators.ordered import cumulative_counts, holds_quantile
+from fraudlens.operators.ordered import accumulate, cumulative_counts, holds_quantile
 from fraudlens.operators.series import Series
 
 IS_TIMED = "(latency_ms >= 0 AND latency_ms < double('inf'))"
@@ -31,21 +31,22 @@ class Alarm:
     length: int
     periods: int
 
-    def evaluate(self, series: Series, breach: str = "breach") -> DataFrame:
-        """Every period with its ``period_start``, the ``run_length`` of breaches ending there and the ``alarm``."""
-        runs = series.with_run_length(breach)
-        return extend(runs, period_start=period_start("period", self.length), alarm=f"run_length >= {self.periods}")
-
-    def incidents(self, evaluated: DataFrame) -> DataFrame:
-        """One row per unbroken stretch of alarming periods. All periods of a run share ``period - run_length``."""
-        runs = summarize(
-            evaluated.where("alarm"),
-            ["period - run_length AS run"],
-            started_at=period_start("min(period)", self.length),
-            ended_at=period_start("max(period) + 1", self.length),
-            periods="count(*)",
+    def evaluate(self, periods: DataFrame) -> DataFrame:
+        """Add ``period_start`` and ``alarm``. A period that has no row does not breach, and costs nothing."""
+        periods = materialize(periods)
+        reach = f"explode(sequence(period, period + {self.periods - 1})) AS period"
+        votes = summarize(periods.where("breach").selectExpr(reach), ["period"], alarm=f"count(*) = {self.periods}")
+        voted = periods.join(votes, "period", "left")
+        return extend(voted, period_start=period_start("period", self.length), alarm="alarm IS TRUE")
+
+    def incidents(self, runs: DataFrame) -> DataFrame:
+        """One row per unbroken stretch of alarming periods, from the runs of breaches from ``first`` to ``last``."""
+        return runs.where(f"last - first + 1 >= {self.periods}").selectExpr(
+            f"'{self.name}' AS alarm_name",
+            f"{period_start(f'first + {self.periods - 1}', self.length)} AS started_at",
+            f"{period_start('last + 1', self.length)} AS ended_at",
+            f"last - first + 2 - {self.periods} AS periods",
         )
-        return runs.selectExpr(f"'{self.name}' AS alarm_name", "started_at", "ended_at", "periods")
 
 
 LATENCY = Alarm("latency", MINUTE, 3)
@@ -54,12 +55,11 @@ VOLUME_DROP = Alarm("volume_drop", 5 * MINUTE, 3)
 
 
 def latency_periods(calls: DataFrame, max_p99_ms: float = MAX_P99_MS) -> DataFrame:
-    """The exact 99th percentile of every minute between the first and last timed call, and the latency alarm."""
+    """The exact 99th percentile of each minute with timed calls."""
     timed = calls.where(IS_TIMED).selectExpr(f"{period_no('called_at', LATENCY.length)} AS period", "latency_ms")
     minutes = cumulative_counts(timed, ["period"], "latency_ms").where(holds_quantile(99, 100))
     breach = f"latency_ms > {double_literal(max_p99_ms)} AS breach"
-    series = Series(minutes.selectExpr("period", "total AS timed_calls", "latency_ms AS p99_ms", breach))
-    return LATENCY.evaluate(series)
+    return minutes.selectExpr("period", "total AS timed_calls", "latency_ms AS p99_ms", breach)
 
 
 def error_periods(calls: DataFrame, max_errors: int = MAX_SERVER_ERRORS) -> DataFrame:
@@ -70,9 +70,29 @@ def error_periods(calls: DataFrame, max_errors: int = MAX_SERVER_ERRORS) -> Data
 
 
 def volume_periods(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
-    """The calls of every five minutes, and the volume alarm. Silent periods count: they are how an outage shows."""
-    counts = summarize(calls, [f"{period_no('called_at', VOLUME_DROP.length)} AS period"], calls="count(*)")
-    return extend(VOLUME_DROP.evaluate(Series(counts, calls=0), f"calls < {min_calls}"), breach="run_length > 0")
+    """The calls of every five minutes. Silent periods get a row too: they are how an outage shows."""
+    return extend(Series(_volumes(calls), calls=0).rows, breach=f"calls < {min_calls}")
+
+
+def breach_runs(periods: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` period of each longest run of adjacent breaches."""
+    numbered = accumulate(periods.where("breach").selectExpr("period"), [], ["period"], sums={"place": "1"})
+    return summarize(numbered, ["period - place AS run"], first="min(period)", last="max(period)")
+
+
+def quiet_runs(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
+    """The :func:`breach_runs` of :func:`volume_periods`, found as the gaps between busy periods without listing them."""
+    volumes = materialize(_volumes(calls))
+    ends = summarize(volumes, [], ends="array(min(period) - 1, max(period) + 1)").selectExpr("explode(ends) AS period")
+    busy = volumes.where(f"calls >= {min_calls}").selectExpr("period").union(ends)
+    # Each busy period closes the gap before it, and then opens the next.
+    edges = busy.selectExpr("period", "explode(array(false, true)) AS opens")
+    gaps = accumulate(edges, [], ["period", "opens"], maxima={"first": "IF(opens, period + 1, NULL)"})
+    return gaps.where(f"NOT opens AND first < period AND 0 < {min_calls}").selectExpr("first", "period - 1 AS last")
+
+
+def _volumes(calls: DataFrame) -> DataFrame:
+    return summarize(calls, [f"{period_no('called_at', VOLUME_DROP.length)} AS period"], calls="count(*)")
 
 
 def hourly_latency(calls: DataFrame) -> DataFrame:

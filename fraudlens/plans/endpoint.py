@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.frames import cached, concurrently, stack
+from fraudlens.frames import computed, concurrently, stack
 from fraudlens.operators import endpoint
 from fraudlens.operators.endpoint import (
     ERRORS,
@@ -13,7 +13,6 @@ from fraudlens.operators.endpoint import (
     MIN_CALLS,
     VOLUME_DROP,
 )
-from fraudlens.operators.series import Series
 from fraudlens.session import output_folder
 from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.tables import read_records
@@ -24,7 +23,7 @@ INCIDENT_SCHEMA = "alarm_name string, started_at timestamp, ended_at timestamp,
 def latency_alarm(spark: SparkSession, data_dir: str, *, max_p99_ms: float = MAX_P99_MS) -> DataFrame:
     """Each minute's exact p99 latency, with an alarm when it is too high for three minutes running."""
     minutes = endpoint.latency_periods(read_records(spark, data_dir, "endpoint_calls", IS_TIMED), max_p99_ms)
-    return minutes.where("timed_calls > 0").selectExpr(
+    return LATENCY.evaluate(minutes).selectExpr(
         "period_start AS minute_start", "timed_calls", "p99_ms", "breach", "alarm"
     )
 
@@ -38,7 +37,7 @@ def error_alarm(spark: SparkSession, data_dir: str, *, max_errors: int = MAX_SER
 def volume_drop_alarm(spark: SparkSession, data_dir: str, *, min_calls: int = MIN_CALLS) -> DataFrame:
     """Alarm when traffic stays below a minimum for three five-minute periods, the sign of a failure upstream."""
     periods = endpoint.volume_periods(read_records(spark, data_dir, "endpoint_calls"), min_calls)
-    return periods.selectExpr("period_start", "calls", "breach", "alarm")
+    return VOLUME_DROP.evaluate(periods).selectExpr("period_start", "calls", "breach", "alarm")
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +58,12 @@ def endpoint_health_monitor(
 
     A rerun adds no duplicates, and extends the record of an incident that has gone on.
     """
-    with cached(read_records(spark, data_dir, "endpoint_calls").drop("call_id")) as calls:
+    with computed(read_records(spark, data_dir, "endpoint_calls").drop("call_id")) as calls:
         incidents = concurrently(
             spark,
-            lambda: LATENCY.incidents(endpoint.latency_periods(calls, max_p99_ms)),
-            lambda: ERRORS.incidents(ERRORS.evaluate(Series(endpoint.error_periods(calls, max_errors)))),
-            lambda: VOLUME_DROP.incidents(endpoint.volume_periods(calls, min_calls)),
+            lambda: LATENCY.incidents(endpoint.breach_runs(endpoint.latency_periods(calls, max_p99_ms))),
+            lambda: ERRORS.incidents(endpoint.breach_runs(endpoint.error_periods(calls, max_errors))),
+            lambda: VOLUME_DROP.incidents(endpoint.quiet_runs(calls, min_calls)),
         )
     path = f"{output_folder(spark, out)}/incidents"
     table = KeyedTable(path, INCIDENT_SCHEMA, keys=("alarm_name", "started_at"), order=("ended_at",))

@@ -30,6 +30,7 @@ JOB_MODULES = (
     "explanations",
     "fairness",
     "model_quality",
+    "incidents",
     "endpoint",
 )
 

@@ -64,6 +64,11 @@ def day_date(number: str) -> str:
     return f"date_from_unix_date(int({number}))"
 
 
+def start_of(period: str, data_type: str) -> str:
+    """The time at which a period starts, given as a UTC date or as that time."""
+    return period_start(f"unix_date({period})", DAY) if data_type == "date" else period
+
+
 def utc_date(time: str) -> str:
     """The UTC date of a time."""
     return day_date(period_no(time, DAY))

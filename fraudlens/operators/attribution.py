@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.frames import materialize, melt, stack, summarize
+from fraudlens.functions.clock import DAY, FIRST_MONDAY, day_date
 from fraudlens.functions.literals import double_literal
 from fraudlens.functions.numbers import snap_to_zero
 from fraudlens.models.ensemble import OUTCOMES, Model, add_up, feature_matrix
 from fraudlens.models.shapley import contribution_tables
 from fraudlens.operators.ordered import cumulative_counts, holds_quantile
 from fraudlens.operators.scoring import batched
+from fraudlens.operators.series import Series
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES
 
 EXPLANATION = ("margin", "base_margin", *(f"phi_{feature}" for feature in FEATURES))
@@ -111,3 +113,16 @@ def top_features(drift: DataFrame, period: str, top: int = 3) -> DataFrame:
         "live <> base AS changed",
         "array_join(array_except(live, base), ',') AS newcomers",
     )
+
+
+def change_runs(tops: DataFrame, weeks: int) -> DataFrame:
+    """For every week, how long its :func:`top_features` have been changed. A week without captures ends a run."""
+    monday = FIRST_MONDAY // DAY
+    series = Series(extend(tops, period=f"(unix_date(week_start) - {monday}) div 7"))
+    return series.with_run_length("changed").selectExpr(
+        f"{day_date(f'period * 7 + {monday}')} AS week_start",
+        "live_top",
+        "run_length > 0 AS changed",
+        "int(run_length) AS run_weeks",
+        f"run_length > {weeks} AS sustained",
+    )

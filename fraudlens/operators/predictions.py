@@ -68,13 +68,15 @@ def rolling_mean(scores: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def mean_shift_runs(scores: DataFrame, baseline_end: datetime, tolerance: float, days: int) -> DataFrame:
-    """For every day from ``baseline_end`` on, how long the 7-day mean score has been far from the mean before then.
+def mean_shift_runs(
+    scores: DataFrame, baseline_end: datetime, tolerance: float = 0.25, days: int = 14, since: datetime | None = None
+) -> DataFrame:
+    """For every day ``since``, how long the 7-day mean score has been far from the mean before ``baseline_end``.
 
     ``tolerance`` is a share of that baseline mean. A shift is ``sustained`` once it has lasted more than ``days``.
     """
     baseline = scores.where(f"captured_at < {instant(baseline_end)}").selectExpr("avg(fraud_probability)")
-    means = rolling_mean(scores).where(f"capture_date >= {utc_date(instant(baseline_end))}")
+    means = rolling_mean(scores).where(f"capture_date >= {utc_date(instant(since))}" if since else "true")
     series = Series(extend(means, period="unix_date(capture_date)").withColumn("baseline_mean", baseline.scalar()))
     shifted = f"abs(mean_7d - baseline_mean) > {double_literal(tolerance)} * baseline_mean"
     return series.with_run_length(shifted).selectExpr(

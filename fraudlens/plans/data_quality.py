@@ -88,6 +88,7 @@ def data_quality_monitor(
     ``data_quality_report`` names the feature and check of each hour's violations. A rerun replaces its hours.
     """
     profile, categories = chosen_baseline(spark, data_dir, baseline, "profile", "categories")
-    report = quality.hourly_report(logged(spark, data_dir, whole_periods(start, end, HOUR)), profile, categories)
-    stored = replace_periods(report, f"{output_folder(spark, out)}/data_quality_report", "hour_start")
+    hours = whole_periods(start, end, HOUR)
+    report = quality.hourly_report(logged(spark, data_dir, hours), profile, categories)
+    stored = replace_periods(report, f"{output_folder(spark, out)}/data_quality_report", "hour_start", hours)
     return quality.violation_counts(stored)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.functions.clock import DAY, WEEK, whole_periods
 from fraudlens.operators import drift, predictions
 from fraudlens.operators.predictions import HAS_SCORE, HIGHEST_RATE, LOWEST_RATE
-from fraudlens.plans.inputs import captures, chosen_baseline
+from fraudlens.plans.inputs import VALIDATION_END, captures, chosen_baseline
 from fraudlens.session import output_folder
 from fraudlens.sources.reports import replace_periods
 from fraudlens.sources.tables import read_table
@@ -24,9 +24,9 @@ def feature_drift_monitor(
 ) -> DataFrame:
     """Each feature's weekly population stability index, kept in ``feature_drift``. A rerun replaces its weeks."""
     histograms, categories = chosen_baseline(spark, data_dir, baseline, "histograms", "categories")
-    weeks = captures(spark, data_dir, within=whole_periods(start, end, WEEK))
-    indices = drift.population_stability(weeks, "week_start", histograms, categories)
-    return replace_periods(indices, f"{output_folder(spark, out)}/feature_drift", "week_start")
+    weeks = whole_periods(start, end, WEEK)
+    indices = drift.population_stability(captures(spark, data_dir, within=weeks), "week_start", histograms, categories)
+    return replace_periods(indices, f"{output_folder(spark, out)}/feature_drift", "week_start", weeks)
 
 
 def feature_ks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,9 @@ def flag_rate_monitor(
     highest: float = HIGHEST_RATE,
 ) -> DataFrame:
     """The daily share of flagged transactions against its band, kept in ``flag_rates``. A rerun replaces its days."""
-    days = captures(spark, data_dir, within=whole_periods(start, end, DAY))
-    rates = predictions.flag_rates(days, "capture_date", lowest, highest)
-    return replace_periods(rates, f"{output_folder(spark, out)}/flag_rates", "capture_date")
+    days = whole_periods(start, end, DAY)
+    rates = predictions.flag_rates(captures(spark, data_dir, within=days), "capture_date", lowest, highest)
+    return replace_periods(rates, f"{output_folder(spark, out)}/flag_rates", "capture_date", days)
 
 
 def sustained_breach(
@@ -63,9 +63,7 @@ def sustained_breach(
     return predictions.breach_runs(captures(spark, data_dir), days, lowest, highest)
 
 
-def score_distribution(
-    spark: SparkSession, data_dir: str, *, baseline_end: datetime = datetime(2025, 1, 20)
-) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: str, *, baseline_end: datetime = VALIDATION_END) -> DataFrame:
     """Compare each week's histogram and mean of scores with those logged before ``baseline_end``."""
     return predictions.score_histograms(captures(spark, data_dir, HAS_SCORE), baseline_end)
 
@@ -79,9 +77,10 @@ def sustained_score_shift(
     spark: SparkSession,
     data_dir: str,
     *,
-    baseline_end: datetime = datetime(2025, 1, 20),
+    baseline_end: datetime = VALIDATION_END,
     tolerance: float = 0.25,
     days: int = 14,
 ) -> DataFrame:
     """Alarm when the rolling mean score stays away from its baseline, which can happen well before flags change."""
-    return predictions.mean_shift_runs(captures(spark, data_dir, HAS_SCORE), baseline_end, tolerance, days)
+    scores = captures(spark, data_dir, HAS_SCORE)
+    return predictions.mean_shift_runs(scores, baseline_end, tolerance, days, since=baseline_end)

@@ -56,11 +56,12 @@ def attribution_drift_monitor(
     Unlike per-feature histograms, this notices changes in how features combine, and ignores those the model ignores.
     """
     model = chosen_model(spark, data_dir, models, model_version)
-    weeks = encode(captures(spark, data_dir, within=whole_periods(start, end, WEEK)), model.locations)
+    within = whole_periods(start, end, WEEK)
+    weeks = encode(captures(spark, data_dir, within=within), model.locations)
     report = attribution.attribution_drift(
         weeks, "week_start", _training_rows(spark, data_dir, model), model, tolerance
     )
-    return replace_periods(report, f"{output_folder(spark, out)}/attribution_drift", "week_start")
+    return replace_periods(report, f"{output_folder(spark, out)}/attribution_drift", "week_start", within)
 
 
 def top_feature_change(
@@ -70,6 +71,14 @@ def top_feature_change(
     return _top_features(captures(spark, data_dir), data_dir, chosen_model(spark, data_dir, models, model_version))
 
 
+def sustained_top_feature_change(
+    spark: SparkSession, data_dir: str, *, models: str | None = None, model_version: str = LIVE_VERSION, weeks: int = 2
+) -> DataFrame:
+    """Tell a lasting change of the three most influential features from a short one, by how many weeks it has held."""
+    tops = top_feature_change(spark, data_dir, models=models, model_version=model_version)
+    return attribution.change_runs(tops, weeks)
+
+
 def retrain_signal(
     spark: SparkSession,
     data_dir: str,

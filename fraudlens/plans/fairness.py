@@ -22,11 +22,12 @@ def bias_monitor(
     end: datetime | None = None,
 ) -> DataFrame:
     """Compare each group's weekly flag rate with the others', in ``bias_report``. A rerun replaces its weeks."""
-    metrics = fairness.group_metrics(captures(spark, data_dir, within=whole_periods(start, end, WEEK)))
+    weeks = whole_periods(start, end, WEEK)
+    metrics = fairness.group_metrics(captures(spark, data_dir, within=weeks))
     report = fairness.with_bias_alarm(metrics).selectExpr(
         *GROUP, "n_group", "n_rest", "dppl", "disparate_impact", "tvd", "alarm"
     )
-    return replace_periods(report, f"{output_folder(spark, out)}/bias_report", "week_start")
+    return replace_periods(report, f"{output_folder(spark, out)}/bias_report", "week_start", weeks)
 
 
 def group_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fraudlens.operators.evaluation import METRICS, metric
 from fraudlens.operators.labels import IS_VERDICT, attach_labels, current_labels
 from fraudlens.operators.predictions import HAS_SCORE
 from fraudlens.operators.scoring import FRAUD_THRESHOLD
-from fraudlens.plans.inputs import captures, label_table, labelled_scores, labels
+from fraudlens.plans.inputs import VALIDATION_END, captures, label_table, labelled_scores, labels
 from fraudlens.session import output_folder
 from fraudlens.sources.reports import read_result, replace_periods, replace_table
 from fraudlens.sources.tables import read_table, table_path
@@ -70,7 +70,7 @@ def model_quality_monitor(
     out: str | None = None,
     constraints: str | None = None,
     stored_labels: str | None = None,
-    validation_end: datetime = datetime(2025, 1, 20),
+    validation_end: datetime = VALIDATION_END,
     start: datetime | None = None,
     end: datetime | None = None,
     tolerance: float = 0.05,
@@ -89,7 +89,8 @@ def model_quality_monitor(
         derived = evaluation.quality_constraints(evaluation.quality_counts(validation, []), tolerance)
         rules = replace_table(derived, f"{out}/model_quality_constraints")
 
-    monitored = labelled_scores(spark, data_dir, whole_periods(start or validation_end, end, DAY), stored_labels)
+    within = whole_periods(start or validation_end, end, DAY)
+    monitored = labelled_scores(spark, data_dir, within, stored_labels)
     days = evaluation.quality_counts(monitored, ["capture_date"])
     report = evaluation.with_violated_metrics(days, rules).selectExpr(
         "capture_date",
@@ -99,7 +100,7 @@ def model_quality_monitor(
         "array_size(violated) AS violations",
         "array_size(violated) > 0 AS alarm",
     )
-    return replace_periods(report, f"{out}/model_quality_report", "capture_date").drop("violated")
+    return replace_periods(report, f"{out}/model_quality_report", "capture_date", within).drop("violated")
 
 
 def compare_model_versions(

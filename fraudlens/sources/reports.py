@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import materialize
+from fraudlens.functions.clock import TimeRange, during, start_of
 from fraudlens.sources.versions import Versions
 
 
@@ -27,18 +28,22 @@ def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> D
 
 
 def replace_text(lines: DataFrame, path: str) -> None:
-    """Store the ``line`` column as text files in place of an earlier run's."""
-    Versions(lines.sparkSession, path).add(lines.selectExpr("line").write.text)
+    """Store the ``line`` column as text files in place of an earlier run's.
+
+    Backslashes and line breaks are escaped, so that no value can forge a line.
+    """
+    escaped = r"replace(replace(replace(line, chr(92), r'\\'), chr(10), r'\n'), chr(13), r'\r')"
+    Versions(lines.sparkSession, path).add(lines.selectExpr(escaped).write.text)
 
 
-def replace_periods(report: DataFrame, path: str, period: str) -> DataFrame:
-    """Store a monitor's report, replacing its hours, days or weeks and keeping all others. Returns the report.
+def replace_periods(report: DataFrame, path: str, period: str, within: TimeRange) -> DataFrame:
+    """Store a monitor's report in place of all periods ``within`` its range, also emptied ones. Returns the report.
 
     A report has a few rows per period however heavy the traffic, so the whole table is written again.
     """
     spark = report.sparkSession
     if not Versions(spark, path).current():
         return replace_table(report, path)
-    report = materialize(report)
-    replace_table(report.unionByName(read_result(spark, path).join(report, period, "left_anti")), path)
+    report, replaced = materialize(report), during(start_of(period, dict(report.dtypes)[period]), *within)
+    replace_table(report.unionByName(read_result(spark, path).where(f"NOT ({replaced})")), path)
     return report

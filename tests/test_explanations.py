@@ -107,6 +107,20 @@ def test_top_features(spark, sample):
     assert sorted(explanations.top_feature_change(spark, sample.data).collect()) == sorted(expected)
 
 
+def test_a_change_of_top_features_is_sustained_from_its_third_week(spark):
+    weeks = [date(2025, 1, 6) + timedelta(weeks=number) for number in range(7)]
+    tops = {0: ("a", True), 1: ("b", True), 3: ("a", True), 4: ("b", True), 5: ("b", True), 6: ("c", False)}
+    table = frame(spark, "week_start date, live_top string, changed boolean", [(weeks[n], *tops[n]) for n in tops])
+    expected = [(weeks[n], *tops.get(n, (None, False)), run, run == 3) for n, run in enumerate([1, 2, 0, 1, 2, 3, 0])]
+    assert sorted(attribution.change_runs(table, 2).collect()) == expected
+
+
+def test_sustained_changes_cover_the_weeks_of_the_log(spark, sample):
+    weeks, _ = sample.weekly_means()
+    runs = explanations.sustained_top_feature_change(spark, sample.data).where("live_top IS NOT NULL").collect()
+    assert {row.week_start: row.live_top for row in runs} == {week: ",".join(leaders(weeks[week])) for week in weeks}
+
+
 def test_retrain_signals(spark, sample):
     weeks, base = sample.weekly_means()
     indices = run_sql(sample.data, drift_sql.WEEKLY_STABILITY).to_pylist()

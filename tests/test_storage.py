@@ -7,7 +7,7 @@ import pytest
 from fraudlens import session
 from fraudlens.plans import archive, data_quality, drift, inputs
 from fraudlens.sources.keyed_table import KeyedTable
-from fraudlens.sources.reports import read_result, replace_table
+from fraudlens.sources.reports import current_path, read_result, replace_table, replace_text
 from fraudlens.sources.timed_table import inference_archive
 from fraudlens.sources.versions import Versions
 from tests.support import at, frame, rows_of, write_tables
@@ -95,6 +95,20 @@ def test_a_rerun_replaces_its_days_and_keeps_the_others(spark, tmp_path):
     assert [row.status for row in stored.collect()] == ["low", "low", "high", "low"]
 
 
+def test_a_rerun_clears_an_hour_that_has_no_captures_any_more(spark, tmp_path):
+    export, logged = [{"example_id": 1}], [(hour, at(hours=hour)) for hour in range(3)]
+    for name, rows, hours in (("first", logged, {}), ("second", [], {"start": at(hours=1), "end": at(hours=2)})):
+        data = write_tables(tmp_path / name, training_export=export, inference_log=rows)
+        data_quality.data_quality_monitor(spark, data, out=str(tmp_path), **hours)
+    stored = rows_of(read_result(spark, f"{tmp_path}/data_quality_report"))
+    assert sorted(row["hour_start"] for row in stored) == [at(), at(hours=2)]
+
+
+def test_no_value_can_forge_a_line_in_text_files(spark, tmp_path):
+    replace_text(frame(spark, "line string", [("a\nb\r\\n",)]), str(tmp_path))
+    assert spark.read.text(current_path(spark, str(tmp_path))).collect() == [(r"a\nb\r\\n",)]
+
+
 def test_quality_report_names_violations_and_a_rerun_clears_them(spark, tmp_path):
     export = [{"example_id": 1, "age": 30, "gender": "male", "transaction_value": 5.0}]
     clean = {"inference_id": 1, "captured_at": at(), "age": "30", "gender": "male", "transaction_value": 5.0}

@@ -26,13 +26,21 @@ ship_with_tasks(__name__)
 
 MEASURES = ("tx_count", "value_count", "value_sum")
 ROWS_PER_SHARD = 250_000
+# Buckets count amounts in this unit, so that no number of finite ones overflows. A power of two changes no digit.
+SUM_UNIT = 2.0**64
+
+
+def in_sum_units(amount: str) -> str:
+    """An amount as buckets hold it. Null adds nothing, and a total that has overflowed stays too large for a double."""
+    return f"least(greatest(coalesce({amount}, 0D) / {SUM_UNIT!r}D, -1e300D), 1e300D)"
+
 
 # What a transaction adds to its customer's bucket. The hour is null if it counts for nobody.
 CONTRIBUTION = {
     "hour": f"IF({COUNTS_FOR_A_CUSTOMER}, {period_no('event_created_at_ts', HOUR)}, NULL)",
     "tx_count": "1L",
     "value_count": f"IF({AMOUNT} IS NULL, 0L, 1L)",
-    "value_sum": f"coalesce({AMOUNT}, 0D)",
+    "value_sum": in_sum_units(AMOUNT),
 }
 
 
@@ -50,7 +58,7 @@ def activity_on_arrival(events: DataFrame, opening: DataFrame, cuts: Cuts, row_c
     rows = cuts.assign(stack(extend(events, **CONTRIBUTION), opening))
     if cuts.points:
         rows = stack(rows, _block_openings(rows))
-    shards = max(4 * shuffle_partitions(events.sparkSession), math.ceil(row_count / ROWS_PER_SHARD))
+    shards = max(shuffle_partitions(events.sparkSession), math.ceil(row_count / ROWS_PER_SHARD))
     sharded = extend(rows, _shard=f"pmod(xxhash64(customer_id, {BLOCK}), {shards})")
 
     schema = StructType([*events.schema.toNullable(), *StructType.fromDDL(ACTIVITY_SCHEMA)])
@@ -59,14 +67,17 @@ def activity_on_arrival(events: DataFrame, opening: DataFrame, cuts: Cuts, row_c
 
 
 def _block_openings(rows: DataFrame) -> DataFrame:
-    """The buckets with which each later block of a hot customer starts: the totals of the blocks before it."""
+    """The buckets with which each later block of a hot customer starts: what is left of the blocks before it."""
     bucket = ["customer_id", "hour"]
     hot = rows.where(f"{BLOCK} IS NOT NULL AND hour IS NOT NULL")
     added = summarize(hot, [*bucket, BLOCK], **{measure: f"sum({measure})" for measure in MEASURES})
+    replaced = f"coalesce(lead({BLOCK}) {over(bucket, [BLOCK])}, max({BLOCK}) OVER (PARTITION BY customer_id))"
+    far_newer = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {RETAINED_HOURS}L PRECEDING"
+    expired = f"min({BLOCK}) {over(['customer_id'], ['hour DESC'], far_newer)}"
     reached = extend(
         added,
         **{measure: f"sum({measure}) {over(bucket, [BLOCK], SO_FAR)}" for measure in MEASURES},
-        _until=f"coalesce(lead({BLOCK}) {over(bucket, [BLOCK])}, max({BLOCK}) OVER (PARTITION BY customer_id))",
+        _until=f"least({replaced}, {expired})",
     )
     following = f"sequence({BLOCK} + 2 - {BLOCK} % 2, _until, 2)"
     return reached.where(f"{BLOCK} < _until").selectExpr(*bucket, *MEASURES, f"explode({following}) AS {BLOCK}")
@@ -86,10 +97,12 @@ def _shard_activity(shard: pa.Table, schema: pa.Schema) -> pa.Table:
 
     result = shard
     for name, horizon in zip(HORIZON_HOURS, totals):
-        count, valued, total = horizon.T
+        count, valued, units = horizon.T
+        with np.errstate(over="ignore"):
+            total, mean = units * SUM_UNIT, units / np.maximum(valued, 1) * SUM_UNIT
         result = result.append_column(f"tx_count_{name}", pa.array(count.astype(np.int64), mask=~counted))
         result = result.append_column(f"tx_sum_{name}", pa.array(total, mask=valued == 0))
-        result = result.append_column(f"tx_avg_{name}", pa.array(total / np.maximum(valued, 1), mask=valued == 0))
+        result = result.append_column(f"tx_avg_{name}", pa.array(mean, mask=valued == 0))
     return result.filter(shard["event_id"].is_valid()).select(schema.names).cast(schema)
 
 

@@ -35,6 +35,11 @@ is run again posts again, so a receiver that must not show an alert twice should
 """
 
 
+def accept_all(_: Mapping[str, Any]) -> int:
+    """The sender of dry runs. Spark stores the accepted documents, so they can go wherever Spark can write."""
+    return 200
+
+
 def post(alerts: DataFrame, sender: Sender, senders: int = MAX_SENDERS) -> DataFrame:
     """Add each alert's ``http_status``, the ``error`` that the sender raised, if any, and when it was ``answered_at``.
 

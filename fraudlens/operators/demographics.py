@@ -18,8 +18,12 @@ SNAPSHOT_COLUMNS = ("customer_id", "change_seq", "change_ts", *DEMOGRAPHICS)
 
 
 def from_attribute_map(changes: DataFrame, column: str) -> DataFrame:
-    """Spread a feed's ``map<string, string>`` of attributes into the six demographic columns."""
-    return extend(changes, **{field: f"try_element_at({column}, '{field}')" for field in DEMOGRAPHICS}).drop(column)
+    """Spread a feed's ``map<string, string>`` of attributes into the six demographic columns.
+
+    Unless the records have a ``customer_id`` beside the map, that is read from it too. Keys match exactly.
+    """
+    fields = DEMOGRAPHICS if "customer_id" in changes.columns else ("customer_id", *DEMOGRAPHICS)
+    return extend(changes, **{field: f"try_element_at({column}, '{field}')" for field in fields}).drop(column)
 
 
 def coerce(changes: DataFrame) -> DataFrame:

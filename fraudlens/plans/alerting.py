@@ -8,7 +8,6 @@ from fraudlens.operators.alerts import ALERT_THRESHOLD, SHOWN_ID
 from fraudlens.operators.delivery import SUCCEEDED, Sender
 from fraudlens.schemas import REQUEST_FIELDS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
-from fraudlens.sources.receiver import FolderReceiver
 from fraudlens.sources.reports import replace_table
 from fraudlens.sources.tables import read_records, read_table, spread
 from fraudlens.sources.timed_table import alert_queue
@@ -50,18 +49,20 @@ def handle_alert_batches(
 ) -> DataFrame:
     """Triage every queued record, post the alerts, and write ``outcomes`` and each batch's ``batch_failures``.
 
-    A post that fails makes only its own record fail. Without a ``sender``, alerts are stored in ``posted``.
+    A post that fails makes only its own record fail. Accepted alerts, which without a ``sender`` are all of them, are
+    stored in ``posted``.
     """
     out = output_folder(spark, out)
     record = ("batch_id", "record_no", f"{SHOWN_ID} AS message_id", "outcome")
     with cached(alerts.triage(_records(spark, data_dir), alert_threshold)) as triaged:
         rendered = alerts.render(triaged).selectExpr(*record, "headline", "document")
-        posted = delivery.post(rendered, sender or FolderReceiver(spark, f"{out}/posted")).drop("document")
+        posted = delivery.post(rendered, sender or delivery.accept_all)
         answered = extend(
             posted, outcome=f"IF({SUCCEEDED}, 'alert', 'failed')", headline=f"IF({SUCCEEDED}, headline, NULL)"
         )
         unposted = triaged.where("outcome <> 'alert'").selectExpr(*record)
         outcomes = replace_table(stack(answered, unposted), f"{out}/outcomes")
+    replace_table(outcomes.where("outcome = 'alert'").selectExpr("message_id", "document"), f"{out}/posted")
     replace_table(alerts.batch_answers(read_table(spark, data_dir, "alert_batches"), outcomes), f"{out}/batch_failures")
     return outcomes.selectExpr("batch_id", "record_no", "message_id", "outcome", "headline")
 

@@ -3,6 +3,8 @@
 Each returns its running queries and resumes from its checkpoint below ``out``. With an empty ``interval`` it stops once
 it has caught up, which suits a scheduler. Any other streaming DataFrame, such as one read from a message broker, can be
 given to the classes in :mod:`fraudlens.streaming` in the same way.
+
+A micro-batch takes the oldest waiting files up to ``batch_bytes``, and at least one. The rest wait for later batches.
 """
 
 from datetime import datetime
@@ -10,27 +12,45 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.models.ensemble import ModelError
 from fraudlens.models.store import load_model
 from fraudlens.operators.alerts import ALERT_THRESHOLD
-from fraudlens.operators.delivery import RETRY_SECONDS, Sender
-from fraudlens.operators.scoring import FRAUD_THRESHOLD
-from fraudlens.sources.receiver import FolderReceiver
+from fraudlens.operators.delivery import RETRY_SECONDS, Sender, accept_all
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, UNKNOWN_VERSION, Predictor, SuppliedModel
 from fraudlens.sources.tables import read_stream
 from fraudlens.sources.timed_table import alert_queue
-from fraudlens.streaming.consumer import POLL_INTERVAL, AlertConsumer
+from fraudlens.streaming.change_feed import ChangeFeed
+from fraudlens.streaming.consumer import ALERT_BATCH_BYTES, POLL_INTERVAL, AlertConsumer
 from fraudlens.streaming.customers import CustomerStream, read_seed
 from fraudlens.streaming.ingest import Ingest
-from fraudlens.streaming.labels import LANES, VERDICT_HOURS, match_verdicts, store_matches
+from fraudlens.streaming.labels import VERDICT_HOURS, LabelJoin
 from fraudlens.streaming.live_tables import LIVE_TABLES
+from fraudlens.streaming.rollout import Rollout
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL
 from fraudlens.streaming.scoring import LiveScoring
 
+BATCH_BYTES = 256 << 20
+
 
 def live_ingest(
-    spark: SparkSession, *, lines: str, out: str, interval: str = CHECKPOINT_INTERVAL
+    spark: SparkSession, *, lines: str, out: str, batch_bytes: int = BATCH_BYTES, interval: str = CHECKPOINT_INTERVAL
 ) -> list[StreamingQuery]:
     """Turn JSON ``lines`` of events into the typed ``transactions`` table, setting ``broken_lines`` aside."""
-    return [Ingest(out).start(spark.readStream.text(lines), interval)]
+    return [Ingest(out).start(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(lines), interval)]
+
+
+def live_change_feed(
+    spark: SparkSession,
+    *,
+    maps: str,
+    out: str,
+    file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
+    interval: str = CHECKPOINT_INTERVAL,
+) -> list[StreamingQuery]:
+    """Turn a feed of attribute ``maps`` into the ``demographic_changes`` log and the ``typed_customers`` table."""
+    feed = read_stream(spark, maps, "demographic_maps", file_format, maxBytesPerTrigger=batch_bytes)
+    return [ChangeFeed(out).start(feed, interval)]
 
 
 def live_scoring(
@@ -38,28 +58,37 @@ def live_scoring(
     *,
     transactions: str,
     changes: str,
-    models: str,
-    model_version: str,
     out: str,
+    models: str | None = None,
+    model_version: str = UNKNOWN_VERSION,
+    predictor: Predictor | None = None,
+    deployments: str | None = None,
     threshold: float = FRAUD_THRESHOLD,
     seed_buckets: str | None = None,
     emit_from: datetime | None = None,
-    state_entries: int = 0,
     file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
     interval: str = CHECKPOINT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Score live transactions into ``inference_log``, ``quarantine`` and ``alert_queue``.
 
-    To start warm, either give the ``out`` of a finished replay, or give the bootstrap's ``seed_buckets`` at every
-    start. If a batch touches a good part of all customers, set ``state_entries`` to about a sixteenth of their number.
+    ``model_version`` names trees in ``models``, or the caller's own ``predictor``. With a table of ``deployments``, that
+    decides instead which version and threshold are live, and releases need no restart.
+
+    To start warm, give the ``out`` of a finished replay, or the bootstrap's ``seed_buckets`` at the first start. Only
+    transactions wait for later batches, so they never overtake a change that has landed.
     """
+    if not models and (deployments or not predictor):
+        raise ModelError("Name the models to score with")
+    if deployments:
+        model = Rollout(deployments, models, {model_version: predictor} if predictor else None)
+    else:
+        model = SuppliedModel(predictor, model_version) if predictor else load_model(spark, models, model_version)
     customers = CustomerStream(
-        read_stream(spark, transactions, "transactions", file_format),
+        read_stream(spark, transactions, "transactions", file_format, maxBytesPerTrigger=batch_bytes),
         read_stream(spark, changes, "demographic_changes", file_format),
         read_seed(spark, seed_buckets) if seed_buckets else None,
-        state_entries=state_entries,
     )
-    model = load_model(spark, models, model_version)
     return [LiveScoring(out).start(customers, model, threshold=threshold, emit_from=emit_from, interval=interval)]
 
 
@@ -71,12 +100,12 @@ def live_alerts(
     sender: Sender | None = None,
     alert_threshold: float = ALERT_THRESHOLD,
     retry_seconds: float = RETRY_SECONDS,
+    batch_bytes: int = ALERT_BATCH_BYTES,
     interval: str = POLL_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Deliver the alert ``queue`` with retries and dead letters. Without a ``sender``, alerts go to ``posted``."""
-    sender = sender or FolderReceiver(spark, f"{out}/posted")
-    consumer = AlertConsumer(f"{out}/delivery", sender, alert_threshold, retry_seconds)
-    messages = alert_queue(queue).read_stream(spark)
+    """Deliver the alert ``queue`` with retries and dead letters. Without a ``sender``, alerts are only recorded."""
+    consumer = AlertConsumer(f"{out}/delivery", sender or accept_all, alert_threshold, retry_seconds)
+    messages = alert_queue(queue).read_stream(spark, maxBytesPerTrigger=batch_bytes)
     if interval:
         return consumer.start(messages, ["sent_at"], interval)
     consumer.drain(messages, ["sent_at"])
@@ -84,13 +113,19 @@ def live_alerts(
 
 
 def live_table(
-    spark: SparkSession, *, name: str, source: str, out: str, interval: str = CHECKPOINT_INTERVAL
+    spark: SparkSession,
+    *,
+    name: str,
+    source: str,
+    out: str,
+    batch_bytes: int = BATCH_BYTES,
+    interval: str = CHECKPOINT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Keep ``customers``, ``prediction_metrics`` or ``endpoint_metrics`` current from the folder of its ``source``."""
     if name not in LIVE_TABLES:
         raise ValueError(f"There is no live table {name!r}; choose from {', '.join(LIVE_TABLES)}")
     table = LIVE_TABLES[name]
-    return [table.start(read_stream(spark, source, table.source), out, interval)]
+    return [table.start(read_stream(spark, source, table.source, maxBytesPerTrigger=batch_bytes), out, interval)]
 
 
 def live_label_join(
@@ -100,9 +135,10 @@ def live_label_join(
     verdicts: str,
     out: str,
     hours: int = VERDICT_HOURS,
-    lanes: int = LANES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str = CHECKPOINT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Append each verdict that is confirmed in time, with its capture's score, to ``label_matches``."""
-    streams = read_stream(spark, captures, "inference_log"), read_stream(spark, verdicts, "ground_truth")
-    return [store_matches(match_verdicts(*streams, hours, lanes), out, interval)]
+    folders = {"inference_log": captures, "ground_truth": verdicts}
+    streams = (read_stream(spark, path, name, maxBytesPerTrigger=batch_bytes) for name, path in folders.items())
+    return [LabelJoin(out, hours).start(*streams, interval)]

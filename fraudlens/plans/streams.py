@@ -8,30 +8,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.frames import computed
 from fraudlens.functions.clock import during
+from fraudlens.models.scorecard import EXAMPLE_SCORECARD
 from fraudlens.operators.alerts import ALERT_THRESHOLD, FIELD_TITLES, read_documents
-from fraudlens.operators.scoring import FRAUD_THRESHOLD
+from fraudlens.operators.delivery import accept_all
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, Predictor
 from fraudlens.plans.activity import activity_bootstrap
 from fraudlens.plans.inputs import LIVE_VERSION, chosen_model
 from fraudlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, DEMOGRAPHICS, RESPONSE_FIELDS
 from fraudlens.session import output_folder
 from fraudlens.sources.backlog import Backlog
-from fraudlens.sources.receiver import FolderReceiver
-from fraudlens.sources.tables import read_table
-from fraudlens.sources.timed_table import BY_DAY, TimedTable
+from fraudlens.sources.tables import read_table, table_path
+from fraudlens.sources.timed_table import BY_DAY, Extent, TimedTable
 from fraudlens.sources.versions import Versions
 from fraudlens.streaming import live_tables
 from fraudlens.streaming.consumer import AlertConsumer
 from fraudlens.streaming.customers import CustomerStream, read_seed
-from fraudlens.streaming.labels import VERDICT_HOURS, match_verdicts, store_matches
+from fraudlens.streaming.labels import VERDICT_HOURS, LabelJoin
+from fraudlens.streaming.rollout import Rollout
 from fraudlens.streaming.scoring import LiveScoring
 
 BATCHES = 3
-# A replay sizes its state by its backlog, so that an entry holds a handful of customers at any scale.
-ROWS_PER_STATE_ENTRY = 500
-MIN_STATE_ENTRIES = 256
-# In a sorted backlog copies lie side by side, so a replay need not remember ids for long.
-REPLAY_MEMORY = "15 minutes"
 # Changes come first, so that one which arrives together with a transaction already applies to it.
 CUSTOMER_TABLES = ("demographic_changes", "transactions")
 
@@ -42,7 +40,7 @@ def stream_rolling_activity(
     """Keep hourly buckets per customer, and emit each transaction with its 24-hour, 7-day and 30-day figures."""
     out = output_folder(spark, out)
     backlog = _landed(spark, data_dir, out, batches, "transactions")
-    return _resolved(_replayed(backlog), out, "live_activity", ACTIVITY_SCHEMA)
+    return _resolved(CustomerStream(backlog.stream("transactions")), out, "live_activity", ACTIVITY_SCHEMA)
 
 
 def stream_bootstrapped_activity(
@@ -54,7 +52,7 @@ def stream_bootstrapped_activity(
         activity_bootstrap(spark, data_dir, out=out)
     seed = read_seed(spark, f"{out}/activity_buckets")
     backlog = _landed(spark, data_dir, out, batches, "transactions")
-    return _resolved(_replayed(backlog, seed=seed), out, "seeded_activity", ACTIVITY_SCHEMA)
+    return _resolved(CustomerStream(backlog.stream("transactions"), seed=seed), out, "seeded_activity", ACTIVITY_SCHEMA)
 
 
 def stream_enrich_demographics(
@@ -63,7 +61,7 @@ def stream_enrich_demographics(
     """Enrich live transactions from the live change stream, so that an update reaches the very next transaction."""
     out = output_folder(spark, out)
     backlog = _landed(spark, data_dir, out, batches, *CUSTOMER_TABLES)
-    customers = _replayed(backlog, changes=backlog.stream("demographic_changes"), with_activity=False)
+    customers = _customers(backlog, with_activity=False)
     columns = ", ".join(["change_seq bigint", *(f"{field} string" for field in DEMOGRAPHICS)])
     return _resolved(customers, out, "enriched_transactions", columns)
 
@@ -89,6 +87,29 @@ def stream_fraud_scoring(
     return job.scored_records(spark)
 
 
+def stream_model_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    models: str | None = None,
+    predictor: Predictor = EXAMPLE_SCORECARD,
+    predictor_version: str = "v2",
+    batches: int = BATCHES,
+) -> DataFrame:
+    """The live job in one unbroken run, under which models are released and rolled back as the deployments say.
+
+    ``predictor_version`` is served by the caller's own ``predictor``. Returns the answer to every valid transaction,
+    with status 503 where no model was live.
+    """
+    job, models = LiveScoring(output_folder(spark, out)), models or table_path(data_dir, "model_nodes")
+    rollout = Rollout(table_path(data_dir, "model_deployments"), models, {predictor_version: predictor})
+    customers = _customers(_landed(spark, data_dir, job.path, batches, *CUSTOMER_TABLES))
+    job.start(customers, rollout, interval=None).awaitTermination()
+    answer = ("deployment_id", "status", *RESPONSE_FIELDS, "tx_count_30d")
+    return job.log.read(spark).where("status <> 422").selectExpr("inference_id AS event_id", "customer_id", *answer)
+
+
 def replay_history(
     spark: SparkSession,
     data_dir: str,
@@ -155,16 +176,16 @@ def stream_transactions_to_alerts(
 ) -> DataFrame:
     """The whole live path: the scoring job and the alert consumer, coupled only by the queue.
 
-    Alerts go to the dry-run receiver in ``posted``, and the result is what it holds.
+    Alerts go to the dry-run receiver, and the result is what it accepted.
     """
     model, job = chosen_model(spark, data_dir, models, model_version), LiveScoring(output_folder(spark, out))
     customers = _customers(_landed(spark, data_dir, job.path, batches, *CUSTOMER_TABLES))
     job.start(customers, model, interval=None).awaitTermination()
-    receiver = FolderReceiver(spark, f"{job.path}/posted")
-    AlertConsumer(f"{job.path}/delivery", receiver, alert_threshold).drain(job.queue.read_stream(spark), ["sent_at"])
+    consumer = AlertConsumer(f"{job.path}/delivery", accept_all, alert_threshold)
+    consumer.drain(job.queue.read_stream(spark), ["sent_at"])
 
     shown = {"amount_text": "transaction_value", "customer_text": "customer_id", "age_text": "age"}
-    return read_documents(receiver.read(spark).distinct()).selectExpr(
+    return read_documents(consumer.delivered(spark)).selectExpr(
         "bigint(message_id) AS event_id",
         "headline",
         "size(shown) AS field_count",
@@ -197,11 +218,10 @@ def stream_label_join(
     spark: SparkSession, data_dir: str, *, out: str | None = None, hours: int = VERDICT_HOURS, batches: int = BATCHES
 ) -> DataFrame:
     """Match verdicts to scores as they are confirmed, appending each match once to ``label_matches``."""
-    out = output_folder(spark, out)
-    backlog = _landed(spark, data_dir, out, batches, "inference_log", "ground_truth")
-    matches = match_verdicts(backlog.stream("inference_log"), backlog.stream("ground_truth"), hours)
-    store_matches(matches, out, None).awaitTermination()
-    return spark.read.schema(matches.schema).parquet(f"{out}/label_matches")
+    job = LabelJoin(output_folder(spark, out), hours)
+    backlog = _landed(spark, data_dir, job.path, batches, "inference_log", "ground_truth")
+    job.start(backlog.stream("inference_log"), backlog.stream("ground_truth"), None).awaitTermination()
+    return job.matches.read(spark).drop(*BY_DAY)
 
 
 def _landed(spark: SparkSession, data_dir: str, out: str, batches: int, *names: str) -> Backlog:
@@ -210,20 +230,20 @@ def _landed(spark: SparkSession, data_dir: str, out: str, batches: int, *names:
     return backlog.land({name: read_table(spark, data_dir, name) for name in names}, str(data_dir))
 
 
-def _replayed(backlog: Backlog, **parts) -> CustomerStream:
-    entries = max(MIN_STATE_ENTRIES, backlog.rows_landed // ROWS_PER_STATE_ENTRY)
-    transactions = backlog.stream("transactions")
-    return CustomerStream(transactions, state_entries=entries, redelivery_window=REPLAY_MEMORY, **parts)
-
-
-def _customers(backlog: Backlog) -> CustomerStream:
-    return _replayed(backlog, changes=backlog.stream("demographic_changes"))
+def _customers(backlog: Backlog, with_activity: bool = True) -> CustomerStream:
+    transactions, changes = backlog.stream("transactions"), backlog.stream("demographic_changes")
+    return CustomerStream(transactions, changes, with_activity=with_activity)
 
 
 def _resolved(customers: CustomerStream, out: str, name: str, columns: str) -> DataFrame:
     schema = f"event_id bigint, arrived_at timestamp, customer_id string, {columns}"
     table = TimedTable(f"{out}/{name}", schema, "event_id", "arrived_at", BY_DAY)
-    customers.start(table.append, f"{out}/checkpoints/{name}", None).awaitTermination()
+
+    def store(resolved: DataFrame, extent: Extent) -> None:
+        with computed(resolved):
+            table.append(resolved, extent)
+
+    customers.start(store, f"{out}/checkpoints/{name}", None).awaitTermination()
     return table.read(customers.transactions.sparkSession).drop("arrived_at", *BY_DAY)
 
 

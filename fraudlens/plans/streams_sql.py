@@ -4,7 +4,7 @@ from fraudlens.plans.activity_sql import HAS_ACTIVITY, activity_columns
 from fraudlens.plans.alerting_sql import AMOUNT_TEXT, HEADLINE_TEXT
 from fraudlens.plans.customers_sql import enriched, newest_changes
 from fraudlens.plans.inputs_sql import CALLS, CAPTURES, DEMOGRAPHICS, TRANSACTIONS, VERDICTS, finite
-from fraudlens.plans.scoring_sql import scored_records
+from fraudlens.plans.scoring_sql import deployed_scores, scored_records
 
 
 def _activity_on_arrival(history: str) -> str:
@@ -32,6 +32,11 @@ DEMOGRAPHICS_ON_ARRIVAL = f"SELECT event_id, customer_id, change_seq, {DEMOGRAPH
 
 LIVE_SCORES = scored_records(_ENRICHED, ACTIVITY_ON_ARRIVAL)
 
+LIVE_SCORES_AS_DEPLOYED = f"""
+SELECT event_id, customer_id, deployment_id, status, fraud_flag, fraud_probability, model_version, tx_count_30d
+FROM ({deployed_scores(_ENRICHED, "model_version = 'v2'")}) JOIN ({ACTIVITY_ON_ARRIVAL}) USING (event_id)
+"""
+
 _WITH_ARRIVAL = f"({LIVE_SCORES}) JOIN (SELECT event_id, arrived_at FROM {TRANSACTIONS}) USING (event_id)"
 
 SCORES_AFTER_WARM_UP = f"""

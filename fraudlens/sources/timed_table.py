@@ -44,33 +44,55 @@ class TimedTable:
 
     path: str
     schema: str
-    key: str
+    key: str | tuple[str, ...]
     time: str
     levels: tuple[str, ...] = BY_HOUR
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def append(self, records: DataFrame, extent: Extent | None = None) -> None:
         """Add those records that the table does not hold yet. Stored files are never touched.
 
         That makes a rerun, or a micro-batch redone after a crash, harmless. Only the stored keys within the records'
         time span are read; a caller who knows their ``extent`` may pass it to save a scan.
         """
-        spark = records.sparkSession
-        records = records.selectExpr(*StructType.fromDDL(self.schema).names)
-        if Folder(spark, self.path).exists():
+        records = records.selectExpr(*self.columns)
+        if Folder(records.sparkSession, self.path).exists():
             extent = extent or Extent.of(records, self.time)
-            if not extent.rows:
-                return
-            if folders := self._folders(spark, extent.first, extent.last):
-                overlap = f"{self.time} BETWEEN timestamp_micros({extent.first}) AND timestamp_micros({extent.last})"
-                records = records.join(self._scan(spark, folders).where(overlap), self.key, "left_anti")
-
-        # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
-        writers = shuffle_partitions(spark)
+            records = self.absent(records, extent)
+        self.write(records, extent)
+
+    def absent(self, records: DataFrame, extent: Extent, among: str = "true") -> DataFrame:
+        """The records whose key is not ``among`` the stored rows that meet a condition."""
+        spark = records.sparkSession
+        if not extent.rows or not (folders := self._folders(spark, extent.first, extent.last)):
+            return records
+        stored = self._scan(spark, folders).where(f"{self._within(extent.first, extent.last)} AND {among}")
+        return records.join(stored, self._keys, "left_anti").selectExpr(*records.columns)
+
+    def write(self, records: DataFrame, extent: Extent | None = None) -> None:
+        """Add records without looking whether they are there. Many are sampled first, so cache costly ones."""
+        if extent and not extent.rows:
+            return
+        writers = shuffle_partitions(records.sparkSession)
+        folders = (f"{number} AS {level}" for level, number in self._folder_numbers().items())
+        foldered = records.selectExpr(*self.columns, *folders)
         if extent:
             folder_count = (extent.last - extent.first) // self._folder_length + 1
             writers = min(writers, max(folder_count, math.ceil(extent.rows / ROWS_PER_WRITER)))
-        foldered = extend(records.repartitionByRange(writers, self.time, self.key), **self._folder_numbers())
-        foldered.write.options(**_NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=list(self.levels))
+        if extent and extent.rows <= ROWS_PER_WRITER:
+            dealt = foldered.repartition(writers, *self.levels)
+        else:
+            # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
+            dealt = foldered.repartitionByRange(writers, self.time, *self._keys)
+        dealt.write.options(**_NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=list(self.levels))
+
+    def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """The records from ``first`` to ``last`` in epoch microseconds, both included, without the folder columns."""
+        first, last = max(first, to_micros(datetime.min)), min(last, to_micros(datetime.max))
+        return self._scan(spark, self._folders(spark, first, last)).where(self._within(first, last)).drop(*self.levels)
 
     def read(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The records from ``start``, included, to ``end``, excluded. Other folders are not even listed."""
@@ -93,6 +115,13 @@ class TimedTable:
         expired = records.where(f"{self.time} < timestamp_micros({first_live})")
         return expired.selectExpr(f"concat_ws('/', {text_literal(self.path)}, {names}) AS folder").distinct()
 
+    @property
+    def _keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
+    def _within(self, first: int, last: int) -> str:
+        return f"{self.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+
     @property
     def _folder_length(self) -> int:
         return HOUR if "hour" in self.levels else DAY

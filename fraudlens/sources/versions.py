@@ -22,19 +22,19 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self._path, self._folder = path, Folder(spark, path)
 
-    def add(self, write: Callable[[str], None], kind: str = SNAPSHOT) -> str:
-        """Have ``write`` fill the next folder, commit it, and return its path."""
+    def add(self, write: Callable[[str], None], kind: str = SNAPSHOT, label: str = "") -> str:
+        """Have ``write`` fill the next folder, commit it, and return its path. A ``label`` goes into its name."""
         number = max((int(name.partition("-")[0]) for name in self._names()), default=0) + 1
-        name = f"{number:010d}-{kind}"
+        name = "-".join(filter(None, (f"{number:010d}", label, kind)))
         write(f"{self._path}/{name}")
         self._folder.mark(f"{name}/{_COMMITTED}")
         return f"{self._path}/{name}"
 
-    def current(self) -> list[str]:
+    def current(self, without_label: str | None = None) -> list[str]:
         """The paths that make up the table now: its last snapshot, then the changes since."""
         paths = []
         for name in reversed(self._names()):
-            if self._folder.contains(f"{name}/{_COMMITTED}"):
+            if without_label not in name.split("-") and self._folder.contains(f"{name}/{_COMMITTED}"):
                 paths.insert(0, f"{self._path}/{name}")
                 if name.endswith(SNAPSHOT):
                     break

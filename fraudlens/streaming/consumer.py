@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fraudlens.frames import cached, extend, stack, summarize
+from fraudlens.frames import computed, extend, stack, summarize
 from fraudlens.operators.alerts import ALERT_THRESHOLD, first_records, render, triage
 from fraudlens.operators.delivery import MAX_RECEIVES, MAX_SENDERS, RETRY_SECONDS, SUCCEEDED, Sender, post
 from fraudlens.sources.files import Folder
 from fraudlens.sources.timed_table import BY_DAY, TimedTable
-from fraudlens.streaming.runtime import drop_redeliveries, start
+from fraudlens.streaming.runtime import start
 
 POLL_INTERVAL = "5 seconds"
+# Posts are recorded batch by batch, so small batches bound what a crash can post again.
+ALERT_BATCH_BYTES = 1 << 20
 RECEIVE_SCHEMA = (
     "message_id string, identified boolean, receive_no int, handled_at timestamp, result string, posted boolean, "
-    "http_status int, error string"
+    "http_status int, error string, document string"
 )
 
 
@@ -60,6 +62,10 @@ class AlertConsumer:
         """Every receive so far, with the outcome of its post if it made one."""
         return spark.read.schema(RECEIVE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{self.path}/receives")
 
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        """The ``message_id`` and ``document`` of every post that the receiver accepted."""
+        return self.receives(spark).where("result = 'delivered'").selectExpr("message_id", "document")
+
     def statuses(self, spark: SparkSession) -> DataFrame:
         """Each message's status (delivered, suppressed, retry or dead), its receives and its posts."""
         last = "max_by(result, receive_no)"
@@ -81,20 +87,16 @@ class AlertConsumer:
         for receive_no in range(1, self.max_receives + 1):
             Folder(spark, self._receives_path(receive_no)).create()
             if receive_no == 1:
-                new_ids = drop_redeliveries(named.selectExpr("message_id AS _new_id"), "_new_id")
-                writer = stack(named, new_ids).writeStream.foreachBatch(partial(self._receive_new, order))
+                writer = named.writeStream.foreachBatch(partial(self._receive_new, order))
             else:
-                earlier = spark.readStream.schema(failures).option("recursiveFileLookup", True)
+                earlier = spark.readStream.schema(failures)
+                earlier = earlier.options(recursiveFileLookup=True, maxBytesPerTrigger=ALERT_BATCH_BYTES)
                 failed = earlier.parquet(self._receives_path(receive_no - 1)).where("result = 'failed'")
                 writer = failed.writeStream.foreachBatch(partial(self._receive_again, receive_no))
             yield start(spark, writer, f"{self.path}/checkpoints/receive-{receive_no}", interval)
 
     def _receive_new(self, order: Sequence[str], batch: DataFrame, batch_no: int) -> None:
-        """The state tells which ids are new, but not which of an id's records in this batch came first."""
-        with cached(batch):
-            new_ids = batch.selectExpr("_new_id AS message_id")
-            firsts = first_records(batch.drop("_new_id"), order)
-            self._receive(firsts.join(new_ids, "message_id", "left_semi"), 1, batch_no)
+        self._receive(first_records(batch, order), 1, batch_no)
 
     def _receive_again(self, receive_no: int, failed: DataFrame, batch_no: int) -> None:
         last_failure = failed.selectExpr("unix_micros(max(handled_at)) / 1e6").first()[0]
@@ -103,13 +105,13 @@ class AlertConsumer:
             self._receive(failed.selectExpr("message.*"), receive_no, batch_no)
 
     def _receive(self, messages: DataFrame, receive_no: int, batch_no: int) -> None:
-        """Handle the messages and record the outcomes. A batch that is redone skips those already recorded."""
+        """Handle those messages for which this receive is not on record, from a late copy or before a crash."""
         spark, columns = messages.sparkSession, messages.columns
         path = f"{self._receives_path(receive_no)}/batch-{batch_no}"
-        if Folder(spark, path).exists():
-            messages = messages.join(spark.read.schema(RECEIVE_SCHEMA).parquet(path), "message_id", "left_anti")
+        handled = spark.read.schema(RECEIVE_SCHEMA).parquet(self._receives_path(receive_no), recursiveFileLookup=True)
+        messages = messages.join(handled, "message_id", "left_anti")
 
-        with cached(triage(extend(messages, receive_no=str(receive_no)), self.threshold)) as triaged, self._turn:
+        with computed(triage(extend(messages, receive_no=str(receive_no)), self.threshold)) as triaged, self._turn:
             kept = (*columns, "receive_no", "outcome")
             posted = post(render(triaged).selectExpr(*kept, "document"), self.sender, self.senders)
             result = f"CASE WHEN outcome <> 'alert' THEN outcome WHEN {SUCCEEDED} THEN 'delivered' ELSE 'failed' END"
@@ -122,6 +124,7 @@ class AlertConsumer:
                 "outcome = 'alert' AS posted",
                 "http_status",
                 "error",
+                "document",
                 f"IF({result} = 'failed', struct({', '.join(columns)}), NULL) AS message",
             )
             outcomes.write.mode("append").parquet(path)

@@ -1,193 +1,124 @@
 """Live transactions with their customer's rolling activity and current demographics.
 
 The usual design sends all of a customer's events through one stateful function, which makes a busy customer one task's
-problem. Here the state store only remembers. It is sent hourly totals and newest changes that were reduced before the
-shuffle, and it answers with what it held for those customers *before* the batch. The events themselves bypass it, and
-are resolved against those opening states by batch operators that split hot customers. A batch therefore costs in
-proportion to its own size, not to the number of customers.
+problem and costs a call into Python per customer. Here the state is three typed tables in the checkpoint: the ids taken,
+hourly buckets, and demographic changes. A batch scans the last two for its own customers, resolves its events against
+those rows with the batch operators that split hot customers, and adds its own totals. No state is kept by Python code.
 
-The results do not depend on where batches are cut, provided that both streams are read in their joint order of arrival.
+The results do not depend on where batches are cut, or on how far the change stream runs ahead of the transactions.
 """
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from operator import add, itemgetter
+from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fraudlens.frames import cached, extend, stack
+from fraudlens.frames import cached, concurrently, extend, stack, summarize
 from fraudlens.functions.clock import HOUR, period_no
-from fraudlens.operators.activity import BUCKET_SCHEMA, RETAINED_HOURS
-from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activity_on_arrival, arrival_cuts
+from fraudlens.operators.activity import RETAINED_HOURS
+from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activity_on_arrival, arrival_cuts, in_sum_units
 from fraudlens.operators.demographics import CHANGE_ORDER, enrich_on_arrival
-from fraudlens.schemas import DEMOGRAPHICS
-from fraudlens.session import ship_with_tasks
-from fraudlens.sources.files import Folder
-from fraudlens.sources.reports import current_path
+from fraudlens.operators.ordered import newest
+from fraudlens.schemas import TABLES
+from fraudlens.sources.reports import read_result
 from fraudlens.sources.timed_table import Extent
-from fraudlens.streaming.runtime import REDELIVERY_WINDOW, drop_redeliveries, last_in_task, start
+from fraudlens.streaming.runtime import start
+from fraudlens.streaming.state import CarriedRows, SeenIds
 
-ship_with_tasks(__name__)
+# A batch's customers are broadcast as 8-byte hashes if it has at most this many events, and shuffled otherwise.
+MAX_BROADCAST_CUSTOMERS = 4_000_000
 
-# A customer's state is JSON of this type. A bucket is its hour followed by the measures, and times are microseconds.
-_CHANGE_TYPE = f"struct<change_ts: bigint, change_seq: bigint, {', '.join(f'{f}: string' for f in DEMOGRAPHICS)}>"
-_STATE_TYPE = f"struct<buckets: array<array<double>>, change: {_CHANGE_TYPE}>"
+_BUCKETS = "customer_id string, hour bigint, tx_count bigint, value_count bigint, value_sum double"
 
 BatchHandler = Callable[[DataFrame, Extent], None]
-"""Takes a micro-batch's resolved transactions and the extent of their arrival times."""
+"""Takes a micro-batch's resolved transactions and bounds on their arrival times and number."""
 
 
 @dataclass(frozen=True)
 class CustomerStream:
-    """Streams of ``transactions`` and, optionally, of demographic ``changes`` and of ``seed`` buckets from history.
+    """Streams of ``transactions`` and, optionally, of demographic ``changes``.
 
-    By default each customer has a state entry of their own. Every entry that a batch touches costs a call into Python,
-    so where batches touch most customers, as in a replay, it pays to hash them onto ``state_entries`` shared ones. That
-    number is recorded with the checkpoint, and later starts use the recorded one; changing it takes a new replay.
+    A ``seed`` table of buckets from history joins the very first batch, so a restart never adds it again.
     """
 
     transactions: DataFrame
     changes: DataFrame | None = None
     seed: DataFrame | None = None
     with_activity: bool = True
-    state_entries: int = 0
-    redelivery_window: str = REDELIVERY_WINDOW
 
     def start(self, handle: BatchHandler, checkpoint: str, interval: str | None, emit: str = "true") -> StreamingQuery:
         """Hand each micro-batch to ``handle``. Transactions that fail the ``emit`` condition only warm up the state."""
-        spark = self.transactions.sparkSession
-        entries = Folder(spark, checkpoint).remember("state-entries", self.state_entries)
-        writer = self._feed(entries).writeStream.foreachBatch(lambda batch, _: self._resolve(batch, handle, emit))
-        return start(spark, writer, checkpoint, interval)
-
-    def _feed(self, entries: int) -> DataFrame:
-        """The new events, the changes, and the opening state of every customer that either of them names."""
-        passed = [drop_redeliveries(self.transactions, "event_id", self.redelivery_window)]
-        updates = [self._transaction_updates()]
-        if self.changes is not None:
-            passed.append(last_in_task(self.changes, ["change_seq"]))
-            change = f"struct(unix_micros(change_ts) AS change_ts, change_seq, {', '.join(DEMOGRAPHICS)})"
-            updates.append(_updates(last_in_task(self.changes, ["customer_id"], CHANGE_ORDER), "change", change))
-        if self.seed is not None:
-            bucket = f"array({period_no('bucket_start', HOUR)}, tx_count, value_count, coalesce(value_sum, 0D))"
-            updates.append(_updates(self.seed, "seed", bucket))
-
-        entry = f"string(pmod(xxhash64(customer_id), {entries}))" if entries else "customer_id"
-        openings = (
-            stack(*updates)
-            .selectExpr(f"{entry} AS entry", "update")
-            .groupBy("entry")
-            .applyInPandasWithState(
-                _advance_entry,
-                outputStructType="customer_id string, state string",
-                stateStructType="states map<string, string>",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-            .selectExpr("customer_id", f"from_json(state, '{_STATE_TYPE}', map('mode', 'FAILFAST')) AS state")
-            .selectExpr("customer_id", "state.buckets", "state.change.*")
-        )
-        return stack(*passed, extend(openings, change_ts="timestamp_micros(change_ts)"))
-
-    def _transaction_updates(self) -> DataFrame:
-        known = self.transactions.where("customer_id IS NOT NULL")
-        if not self.with_activity:
-            return _updates(last_in_task(known.selectExpr("customer_id"), ["customer_id"]), "bucket", "NULL")
-        contributions = extend(known, **CONTRIBUTION).selectExpr("event_id", "customer_id", *CONTRIBUTION)
-        distinct = drop_redeliveries(contributions, "event_id", self.redelivery_window).drop("event_id")
-        totals = distinct.mapInArrow(_hourly_totals, distinct.schema.toNullable())
-        return _updates(totals, "bucket", f"IF(hour IS NULL, NULL, array(hour, {', '.join(MEASURES)}))")
-
-    def _resolve(self, batch: DataFrame, handle: BatchHandler, emit: str) -> None:
-        with cached(batch):
-            emitted = f"IF(event_id IS NOT NULL AND ({emit}), unix_micros(arrived_at), NULL)"
-            sizes = ("count(*)", "coalesce(sum(array_size(buckets)), 0)")
-            bounds = (f"{function}({emitted})" for function in ("min", "max", "count"))
-            row_count, bucket_count, *extent = batch.selectExpr(*sizes, *bounds).first()
-            extent = Extent(*extent)
-            if not extent.rows:
-                return
-            events = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
-            cuts = arrival_cuts(batch, row_count)
+        feed = self.transactions if self.changes is None else stack(self.transactions, self.changes)
+        writer = feed.writeStream.foreachBatch(partial(self._advance, f"{checkpoint}/customers", handle, emit))
+        return start(feed.sparkSession, writer, checkpoint, interval)
+
+    def _advance(self, state: str, handle: BatchHandler, emit: str, batch: DataFrame, batch_no: int) -> None:
+        spark, seen = batch.sparkSession, SeenIds(f"{state}/ids", "event_id", "arrived_at")
+        delivered = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
+        extent = Extent.of(delivered, "arrived_at")
+        with cached(seen.unseen(delivered, extent, batch_no)) as events:
+            emitted = Extent.of(events.where(emit), "arrived_at")
+            steps, context = [partial(seen.add, events, extent, batch_no)], []
+            if self.with_activity:
+                buckets = CarriedRows(f"{state}/buckets", _BUCKETS)
+                seed = [self.seed] if self.seed is not None and batch_no == 0 else []
+                added = stack(_totals(extend(events, **CONTRIBUTION)), *seed)
+                steps.append(partial(buckets.add, added, batch_no, _retained_buckets))
+                context += [buckets.before(spark, batch_no), *seed]
             if self.changes is not None:
-                events = enrich_on_arrival(events, batch.where("change_seq IS NOT NULL"), cuts)
+                changes = CarriedRows(f"{state}/changes", TABLES["demographic_changes"])
+                arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns)
+                arrived = arrived.distinct()
+                steps.append(partial(changes.add, arrived, batch_no, partial(_changes_needed_from, extent.first)))
+                context += [changes.before(spark, batch_no), arrived]
+            if emitted.rows:
+                steps.append(partial(self._resolve, events, extent.rows, stack(*context), handle, emit, emitted))
+            concurrently(spark, *reversed(steps))
+
+    def _resolve(
+        self, events: DataFrame, size: int, context: DataFrame, handle: BatchHandler, emit: str, emitted: Extent
+    ) -> None:
+        """Give at most ``size`` events what ``context``, the buckets and changes of all customers, holds for theirs."""
+        customers = events.selectExpr("xxhash64(customer_id) AS _customer").distinct()
+        if size <= MAX_BROADCAST_CUSTOMERS:
+            customers = F.broadcast(customers)
+        with cached(context.join(customers, F.expr("xxhash64(customer_id) = _customer"), "left_semi")) as known:
+            is_change = "false" if self.changes is None else "change_seq IS NOT NULL"
+            known_count, change_count = known.selectExpr("count(*)", f"count_if({is_change})").first()
+            changes = known.where(is_change)
+            cuts = arrival_cuts(stack(events, changes), size + change_count)
             if self.with_activity:
-                events = activity_on_arrival(events, _opening_buckets(batch), cuts, row_count + bucket_count)
-            handle(events.where(emit), extent)
+                opening = known.where("hour IS NOT NULL").selectExpr("customer_id", "hour", *MEASURES)
+                events = activity_on_arrival(events, opening, cuts, size + known_count)
+            if self.changes is not None:
+                events = enrich_on_arrival(events, changes, cuts)
+            handle(events.where(emit), emitted)
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored buckets of the historical table, as the stream that seeds the state."""
-    return spark.readStream.schema(BUCKET_SCHEMA).option("recursiveFileLookup", True).parquet(current_path(spark, path))
+    """The stored buckets of the historical table, in the form in which they seed the state."""
+    hour, value_sum = period_no("bucket_start", HOUR), in_sum_units("value_sum")
+    return read_result(spark, path).selectExpr(
+        "customer_id", f"{hour} AS hour", "tx_count", "value_count", f"{value_sum} AS value_sum"
+    )
 
 
-def _opening_buckets(batch: DataFrame) -> DataFrame:
-    return batch.selectExpr("customer_id", "explode(buckets) AS bucket").selectExpr(
-        "customer_id",
-        "bigint(bucket[0]) AS hour",
-        "bigint(bucket[1]) AS tx_count",
-        "bigint(bucket[2]) AS value_count",
-        "bucket[3] AS value_sum",
-    )
+def _totals(rows: DataFrame) -> DataFrame:
+    sums = {measure: f"sum({measure})" for measure in MEASURES}
+    return summarize(rows.where("hour IS NOT NULL"), ["customer_id", "hour"], **sums)
+
+
+def _retained_buckets(buckets: DataFrame) -> DataFrame:
+    aged = extend(_totals(buckets), _age="max(hour) OVER (PARTITION BY customer_id) - hour")
+    return aged.where(f"_age < {RETAINED_HOURS}").drop("_age")
 
 
-def _updates(rows: DataFrame, kind: str, content: str) -> DataFrame:
-    return rows.selectExpr("customer_id", f"to_json(struct(customer_id, {content} AS {kind})) AS update")
-
-
-def _hourly_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grouped = pa.table(batch).group_by(["customer_id", "hour"], use_threads=False)
-        totals = grouped.aggregate([(measure, "sum") for measure in MEASURES])
-        renamed = totals.rename_columns({f"{measure}_sum": measure for measure in MEASURES})
-        yield from renamed.select(batch.schema.names).to_batches()
-
-
-def _advance_entry(_: tuple, frames: Iterator[pd.DataFrame], entry: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the states of the customers that the batch names as they were, and store them with its updates folded in."""
-    states = dict(entry.get[0]) if entry.exists else {}
-    touched: dict[str, _Customer] = {}
-    for frame in frames:
-        for update in map(json.loads, frame["update"]):
-            customer_id = update["customer_id"]
-            if customer_id not in touched:
-                touched[customer_id] = _Customer(states.get(customer_id))
-            touched[customer_id].take(update)
-    entry.update((states | {customer_id: customer.closing_state() for customer_id, customer in touched.items()},))
-    yield pd.DataFrame({"customer_id": list(touched), "state": [each.opening_state() for each in touched.values()]})
-
-
-class _Customer:
-    """One customer's state during a batch."""
-
-    def __init__(self, stored: str | None):
-        state = json.loads(stored or "{}")
-        self._stored, self._seed = stored, []
-        self._buckets = {hour: measures for hour, *measures in state.get("buckets", [])}
-        self._change = state.get("change")
-
-    def take(self, update: dict) -> None:
-        """Seed buckets count only for a customer who has no state yet, so history is never added twice."""
-        if update.get("seed") and not self._stored:
-            self._seed.append(update["seed"])
-            self._add(*update["seed"])
-        if update.get("bucket"):
-            self._add(*update["bucket"])
-        if update.get("change"):
-            self._change = max(update["change"], self._change or update["change"], key=itemgetter(*CHANGE_ORDER))
-
-    def opening_state(self) -> str:
-        return self._stored or json.dumps({"buckets": self._seed})
-
-    def closing_state(self) -> str:
-        oldest_kept = max(self._buckets, default=0) - (RETAINED_HOURS - 1)
-        kept = [[hour, *measures] for hour, measures in self._buckets.items() if hour >= oldest_kept]
-        return json.dumps({"buckets": kept, "change": self._change}, separators=(",", ":"))
-
-    def _add(self, hour: float, *measures: float) -> None:
-        self._buckets[hour] = list(map(add, self._buckets.get(hour, [0] * len(measures)), measures))
+def _changes_needed_from(position: int | None, changes: DataFrame) -> DataFrame:
+    """A superseded change goes only once the transactions have passed the arrival of the one that supersedes it."""
+    if position is None:
+        return changes.distinct()
+    passed = f"arrived_at <= timestamp_micros({position})"
+    return newest(changes.where(passed), ["customer_id"], CHANGE_ORDER).union(changes.where(f"NOT {passed}").distinct())

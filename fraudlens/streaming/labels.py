@@ -1,51 +1,75 @@
 """Matching verdicts to scores while both stream in."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.frames import cached, concurrently, extend, stack
 from fraudlens.functions.clock import HOUR
 from fraudlens.operators.labels import IS_VERDICT
-from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, REDELIVERY_WINDOW, last_in_task, start
+from fraudlens.operators.skew import find_cuts, lookup
+from fraudlens.sources.timed_table import BY_DAY, Extent, TimedTable
+from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, start
 
 VERDICT_HOURS = 48
-LANES = 2
 
+_VERDICT = "inference_id bigint, confirmed_at timestamp, label int"
+_VERDICT_KEY = ("inference_id", "confirmed_at", "label")
 
-def match_verdicts(
-    captures: DataFrame,
-    verdicts: DataFrame,
-    hours: int = VERDICT_HOURS,
-    lanes: int = LANES,
-    lateness: str = REDELIVERY_WINDOW,
-) -> DataFrame:
-    """Each distinct verdict given within ``hours`` of its capture, with that capture's score.
 
-    Either stream may run ahead of the other by any amount, since the slower one sets the watermark. A capture is
-    forgotten once both streams are past its deadline. Within itself, a stream may be out of order by ``lateness``.
+@dataclass(frozen=True)
+class LabelJoin:
+    """Appends to ``label_matches`` each distinct verdict given within ``hours`` of its capture, with the score.
 
-    Copies collapse before the join. The distinct verdicts of a much-disputed capture are salted over ``lanes`` tasks,
-    at the price of keeping each score that many times.
+    Both sides rest in folders by date, and a batch opens only those that its own rows can match. So captures past their
+    deadline are neither held in state nor read again, yet no row is dropped for being late, and either stream may run
+    ahead by any amount. Every table takes a row once, so copies and batches that are redone add nothing.
     """
 
-    def distinct(stream: DataFrame, time: str, key: list[str]) -> DataFrame:
-        return last_in_task(stream, key).withWatermark(time, lateness).dropDuplicates(key)
-
-    scores = captures.selectExpr("inference_id", "captured_at", "fraud_probability")
-    scores = distinct(scores, "captured_at", ["inference_id", "captured_at"])
-    judged = distinct(verdicts.where(IS_VERDICT), "confirmed_at", ["inference_id", "confirmed_at", "label"])
-    scores = scores.selectExpr("*", f"explode(sequence(0L, {lanes - 1}L)) AS lane")
-    judged = judged.selectExpr("*", f"pmod(xxhash64(confirmed_at), {lanes}) AS lane")
-    # Spark reads its state limits from an interval, but adds intervals on the session's wall clock. So that bound has
-    # room for a change to or from summer time, and the exact one is in microseconds.
-    near = f"confirmed_at >= captured_at AND confirmed_at <= captured_at + INTERVAL {hours + 2} HOURS"
-    delay = "(unix_micros(confirmed_at) - unix_micros(captured_at))"
-    matches = scores.join(judged, ["inference_id", "lane"]).where(f"{near} AND {delay} <= {hours * HOUR}")
-    return matches.selectExpr(
-        "inference_id", "confirmed_at", "label", "fraud_probability", f"{delay} / 1e6 AS delay_seconds"
-    )
-
-
-def store_matches(matches: DataFrame, folder: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
-    """Append to ``label_matches``. Spark's file sink commits each batch exactly once."""
-    writer = matches.writeStream.format("parquet").option("path", f"{folder}/label_matches")
-    return start(matches.sparkSession, writer, f"{folder}/checkpoints/label_matches", interval)
+    path: str
+    hours: int = VERDICT_HOURS
+
+    @property
+    def matches(self) -> TimedTable:
+        schema = f"{_VERDICT}, fraud_probability double, delay_seconds double"
+        return TimedTable(f"{self.path}/label_matches", schema, _VERDICT_KEY, "confirmed_at", BY_DAY)
+
+    @property
+    def scores(self) -> TimedTable:
+        schema = "inference_id bigint, captured_at timestamp, fraud_probability double"
+        return TimedTable(f"{self._checkpoint}/scores", schema, "inference_id", "captured_at", BY_DAY)
+
+    @property
+    def verdicts(self) -> TimedTable:
+        return TimedTable(f"{self._checkpoint}/verdicts", _VERDICT, _VERDICT_KEY, "confirmed_at", BY_DAY)
+
+    def start(self, captures: DataFrame, verdicts: DataFrame, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+        """Start or resume."""
+        both = stack(captures.selectExpr(*self.scores.columns), verdicts.where(IS_VERDICT))
+        return start(both.sparkSession, both.writeStream.foreachBatch(self._match), self._checkpoint, interval)
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.path}/checkpoints/label_matches"
+
+    def _match(self, batch: DataFrame, _: int) -> None:
+        spark, reach = batch.sparkSession, self.hours * HOUR
+
+        def store(table: TimedTable, later: int) -> list[int]:
+            """Returns the first and last time at which a verdict that involves these rows can have been given."""
+            rows = batch.where(f"{table.time} IS NOT NULL").selectExpr(*table.columns)
+            extent = Extent.of(rows, table.time)
+            table.append(rows.distinct(), extent)
+            return [extent.first, extent.last + later] if extent.rows else []
+
+        captured, judged = concurrently(spark, lambda: store(self.scores, reach), lambda: store(self.verdicts, 0))
+        if not (times := captured + judged):
+            return
+        verdicts = self.verdicts.between(spark, min(times), max(times))
+        scores = self.scores.between(spark, min(times) - reach, max(times))
+        extent = Extent.of(verdicts, "confirmed_at")
+        joined = lookup(verdicts, scores, find_cuts(verdicts, ["inference_id"], ["confirmed_at"], extent.rows))
+        delay = "(unix_micros(confirmed_at) - unix_micros(captured_at))"
+        timely = joined.where(f"{delay} BETWEEN 0 AND {reach}")
+        self.matches.append(extend(timely, delay_seconds=f"{delay} / 1e6"), extent)

@@ -6,22 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.frames import extend, summarize
+from fraudlens.frames import cached, extend, summarize
 from fraudlens.functions.clock import HOUR, MINUTE, truncate
 from fraudlens.operators.demographics import CHANGE_ORDER, SNAPSHOT_COLUMNS
 from fraudlens.operators.endpoint import IS_REJECTED, IS_SERVER_ERROR, IS_TIMED, MAX_SERVER_ERRORS
 from fraudlens.operators.predictions import HAS_SCORE, VERSION
 from fraudlens.schemas import RECORD_IDS, RESPONSE_FIELDS, TABLES
 from fraudlens.sources.keyed_table import KeyedTable
-from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, drop_redeliveries, start
+from fraudlens.sources.timed_table import BY_DAY, Extent, TimedTable
+from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL, start
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table into which the new or changed ``rows`` of a ``source`` stream are merged after every micro-batch.
 
-    Of two rows with one key, the later by ``order`` wins, so a batch that is redone changes nothing. If ``counted``
-    names source columns, ``rows`` is given those of each record once.
+    Of two rows with one key, the later by ``order`` wins, so a batch that is redone changes nothing. For a table of
+    metrics, ``counted`` names the source columns that they need, the time first. Those are stored once per record, and
+    each ``period`` that a batch spans is counted again, so a copy never counts twice however late it comes.
     """
 
     name: str
@@ -30,18 +32,35 @@ class LiveTable:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     counted: tuple[str, ...] = ()
+    period: int = HOUR
 
     def table(self, spark: SparkSession, folder: str) -> KeyedTable:
         schema = self.rows(spark.read.schema(TABLES[self.source]).parquet()).schema
         return KeyedTable(f"{folder}/{self.name}", schema.toNullable().toDDL(), self.keys, self.order)
 
     def start(self, stream: DataFrame, folder: str, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
-        table = self.table(stream.sparkSession, folder)
+        table, checkpoint = self.table(stream.sparkSession, folder), f"{folder}/checkpoints/{self.name}"
+
+        def update(batch: DataFrame, _: int) -> None:
+            if self.counted:
+                self._count_again(batch, table, f"{checkpoint}/records")
+            else:
+                table.merge(self.rows(batch))
+
         if self.counted:
-            record_id = RECORD_IDS[self.source]
-            stream = drop_redeliveries(stream.selectExpr(record_id, *self.counted), record_id)
-        writer = self.rows(stream).writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
-        return start(stream.sparkSession, writer, f"{folder}/checkpoints/{self.name}", interval)
+            stream = stream.selectExpr(RECORD_IDS[self.source], *self.counted)
+        return start(stream.sparkSession, stream.writeStream.foreachBatch(update), checkpoint, interval)
+
+    def _count_again(self, batch: DataFrame, table: KeyedTable, path: str) -> None:
+        key, time = RECORD_IDS[self.source], self.counted[0]
+        records = TimedTable(path, batch.schema.toDDL(), key, time, BY_DAY)
+        with cached(batch.dropDuplicates([key])) as distinct:
+            extent = Extent.of(distinct, time)
+            if not extent.rows:
+                return
+            records.append(distinct, extent)
+            first, last = (bound - bound % self.period for bound in (extent.first, extent.last))
+            table.merge(self.rows(records.between(batch.sparkSession, first, last + self.period - 1)))
 
 
 def hourly_predictions(captures: DataFrame) -> DataFrame:
@@ -92,5 +111,6 @@ ENDPOINT_METRICS = LiveTable(
     keys=("minute_start",),
     order=("calls",),
     counted=("called_at", "latency_ms", "status_code"),
+    period=MINUTE,
 )
 LIVE_TABLES = {table.name: table for table in (CUSTOMERS, PREDICTION_METRICS, ENDPOINT_METRICS)}

@@ -1,30 +1,16 @@
-"""Starting streaming queries, and the steps that all at-least-once streams share."""
+"""Starting streaming queries."""
 
 import threading
-from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudlens.frames import extend
-from fraudlens.session import DATA_PATH_SETTINGS, session_settings, ship_with_tasks, shuffle_partitions
+from fraudlens.session import DATA_PATH_SETTINGS, session_settings, shuffle_partitions
 from fraudlens.sources.files import Folder
 
-ship_with_tasks(__name__)
-
 CHECKPOINT_INTERVAL = "60 seconds"
-# The streams keep a record for a day, so they cannot deliver it again after that.
-REDELIVERY_WINDOW = "24 hours"
 
 _QUERY_SETTINGS = DATA_PATH_SETTINGS | {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so old state can be dropped along with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A micro-batch is cached for seconds, which is too short for compression to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise every query starts Python workers and compiles classes of its own.
@@ -43,8 +29,8 @@ _starting = threading.Lock()
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval`` or, without one, until it has caught up with its input.
 
-    State lives in RocksDB and so is not limited by memory. Settings that the session makes itself take
-    precedence, and the session is left as it was: a query keeps the settings that it started with.
+    Settings that the session makes itself take precedence, and the session is left as it was: a query keeps the
+    settings that it started with.
     """
     on_local_disk = Folder(spark, checkpoint).uri().startswith("file:")
     defaults = _QUERY_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
@@ -53,25 +39,3 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
         settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
         with session_settings(spark, settings | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def drop_redeliveries(stream: DataFrame, key: str, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Let each key through once. Keys are forgotten by processing time, so no record is ever dropped for being late."""
-    seen = extend(last_in_task(stream, [key]), _seen_at="current_timestamp()")
-    return seen.withWatermark("_seen_at", window).dropDuplicatesWithinWatermark([key]).drop("_seen_at")
-
-
-def last_in_task(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Keep each key's last row by ``order`` within every Arrow batch.
-
-    Stateful operators have no partial aggregation. Ahead of one, this keeps a hot key from flooding a single task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.sort_by([(column, "ascending") for column in order]) if order else batch
-            numbered = pa.table(rows.select(list(keys))).append_column("row", pa.array(np.arange(len(rows))))
-            last = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "max")])
-            yield rows.take(last["row_max"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema)

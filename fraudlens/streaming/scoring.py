@@ -6,17 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.frames import cached, concurrently, extend
+from fraudlens.frames import computed, concurrently, extend
 from fraudlens.functions.clock import during
 from fraudlens.models.ensemble import Model
 from fraudlens.operators.alerts import flagged_messages
 from fraudlens.operators.demographics import coerce
-from fraudlens.operators.scoring import FRAUD_THRESHOLD, encode, score_valid
-from fraudlens.operators.validation import INVALID, check_fields
+from fraudlens.operators.scoring import FRAUD_THRESHOLD, SuppliedModel, encode, only_if_valid, score
+from fraudlens.operators.validation import VALID, check_fields
 from fraudlens.schemas import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, DEMOGRAPHICS, REQUEST_FIELDS, RESPONSE_FIELDS, TABLES
 from fraudlens.sources.tables import table_path
-from fraudlens.sources.timed_table import BY_DAY, TimedTable, alert_queue
+from fraudlens.sources.timed_table import BY_DAY, Extent, TimedTable, alert_queue
 from fraudlens.streaming.customers import CustomerStream
+from fraudlens.streaming.rollout import Rollout
 from fraudlens.streaming.runtime import CHECKPOINT_INTERVAL
 
 SCORED_RECORD = (*REQUEST_FIELDS, *RESPONSE_FIELDS, *ACTIVITY_COLUMNS)
@@ -34,13 +35,13 @@ class LiveScoring:
 
     @property
     def log(self) -> TimedTable:
-        """Every raw request with its activity and its response, which is null if the request was invalid."""
-        schema = f"{TABLES['inference_log']}, {ACTIVITY_SCHEMA}"
+        """Every raw request with its activity and response. ``status`` is 200, 422 if invalid or 503 if unscored."""
+        schema = f"{TABLES['inference_log']}, {ACTIVITY_SCHEMA}, deployment_id bigint, status int"
         return TimedTable(table_path(self.path, "inference_log"), schema, "inference_id", "captured_at")
 
     @property
     def quarantine(self) -> TimedTable:
-        """Invalid transactions with their raw values and errors."""
+        """Invalid and unscored transactions with their raw values, and the reason in ``errors``."""
         schema = ", ".join([TABLES["transactions"], *(f"{field} string" for field in (*DEMOGRAPHICS, "errors"))])
         return TimedTable(f"{self.path}/quarantine", schema, "event_id", "arrived_at", BY_DAY)
 
@@ -52,24 +53,31 @@ class LiveScoring:
     def start(
         self,
         customers: CustomerStream,
-        model: Model,
+        model: Model | SuppliedModel | Rollout,
         *,
         threshold: float = FRAUD_THRESHOLD,
         emit_from: datetime | None = None,
         producer: str = "live",
         interval: str | None = CHECKPOINT_INTERVAL,
     ) -> StreamingQuery:
-        """Start or resume. Transactions that arrived before ``emit_from`` build up state and are written nowhere."""
+        """Start or resume. Transactions that arrived before ``emit_from`` build up state and are written nowhere.
 
-        def publish(enriched: DataFrame, span: tuple[int, int]) -> None:
-            scored = score_valid(encode(check_fields(enriched).drop("request")), model, threshold)
-            with cached(scored) as answered:
-                messages = flagged_messages(coerce(answered), "event_id", "arrived_at", SCORED_RECORD, producer)
+        ``threshold`` goes with a single model; a rollout takes each deployment's own.
+        """
+
+        def publish(enriched: DataFrame, span: Extent) -> None:
+            def respond(encoded: DataFrame) -> DataFrame:
+                if isinstance(model, Rollout):
+                    return model.score(encoded, span)
+                return extend(score(encoded, model, threshold), deployment_id="bigint(NULL)", status="200")
+
+            scored = only_if_valid(encode(check_fields(enriched).drop("request")), respond)
+            with computed(extend(scored, status=f"IF({VALID}, status, 422)")) as answered:
                 concurrently(
                     enriched.sparkSession,
-                    lambda: self.queue.append(messages, span),
                     lambda: self.log.append(extend(answered, inference_id="event_id", captured_at="arrived_at"), span),
-                    lambda: self.quarantine.append(answered.where(INVALID), span),
+                    lambda: self.queue.append(_messages(answered, producer), span),
+                    lambda: self.quarantine.append(_set_aside(answered), span),
                 )
 
         emit = during("arrived_at", emit_from, None)
@@ -79,3 +87,12 @@ class LiveScoring:
         """The valid transactions so far, as flat records of typed request, response and activity."""
         answered = coerce(self.log.read(spark).where("fraud_probability IS NOT NULL"))
         return answered.selectExpr("inference_id AS event_id", *SCORED_RECORD)
+
+
+def _messages(answered: DataFrame, producer: str) -> DataFrame:
+    return flagged_messages(coerce(answered), "event_id", "arrived_at", SCORED_RECORD, producer)
+
+
+def _set_aside(answered: DataFrame) -> DataFrame:
+    reason = "CASE WHEN status = 422 THEN errors WHEN deployment_id IS NULL THEN 'no_deployment' ELSE 'no_model' END"
+    return extend(answered.where("status <> 200"), errors=reason)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from fraudlens.functions.clock import HOUR, to_micros
 from fraudlens.operators.activity import trailing_activity
-from fraudlens.operators.arrival_activity import activity_on_arrival, arrival_cuts, range_sums_so_far
+from fraudlens.operators.arrival_activity import SUM_UNIT, activity_on_arrival, arrival_cuts, range_sums_so_far
 from fraudlens.operators.demographics import coerce, enrich_as_of, from_attribute_map
 from fraudlens.plans import customers, customers_sql
 from fraudlens.schemas import ACTIVITY_COLUMNS, HORIZON_HOURS
@@ -79,6 +79,15 @@ def test_freak_amounts_leave_no_trace_once_they_expire(spark):
     assert sums == pytest.approx([1e300, 5e-300, 1e15, 0.1, 0.0], rel=1e-12, abs=0)
 
 
+def test_customers_with_freak_amounts_are_summed_exactly_apart(spark):
+    ordinary = [(n, at(), str(n % 50), at(minutes=n), 2.5) for n in range(1000)]
+    freaks = [(-1, at(), "0", at(hours=-20), 1e60), (-2, at(), "alone", at(), 3e-40), (-3, at(), None, at(), 1e50)]
+    result = trailing_activity(frame(spark, "transactions", ordinary + freaks))
+    expected = {n: 1e60 if n % 50 == 0 and n < 240 else 2.5 * (n // 50 + 1) for n in range(1000)}
+    expected |= {-1: 1e60, -2: 3e-40, -3: None}
+    assert dict(result.select("event_id", "tx_sum_24h").collect()) == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_activity_on_arrival_equals_one_event_at_a_time(spark, any_blocks):
     events = sorted(distinct(awkward_transactions(900)), key=lambda event: (event["arrived_at"], event["event_id"]))
     history = {"customer_id": "hot", "event_created_at_ts": at(hours=-3), "transaction_value": 7.5}
@@ -92,7 +101,7 @@ def test_activity_on_arrival_equals_one_event_at_a_time(spark, any_blocks):
 
     table = frame(spark, "transactions", random.Random(0).sample(events, len(events)))
     schema = "customer_id string, hour bigint, tx_count bigint, value_count bigint, value_sum double"
-    opening = frame(spark, schema, [("hot", tick(history, HOUR), 1, 1, 7.5)])
+    opening = frame(spark, schema, [("hot", tick(history, HOUR), 1, 1, 7.5 / SUM_UNIT)])
     result = activity_on_arrival(table, opening, arrival_cuts(table), len(events))
     assert_same_rows(rows_of(result.select("event_id", *ACTIVITY_COLUMNS)), expected)
 

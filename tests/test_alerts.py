@@ -1,6 +1,7 @@
 """Triaging, rendering and delivering alerts. All message bodies, broken ones included, are made up for the tests."""
 
 import json
+import time
 
 from fraudlens.operators import alerts, delivery
 from fraudlens.plans import alerting
@@ -75,6 +76,19 @@ def test_a_failed_post_fails_only_its_own_record(spark, tmp_path):
     assert outcomes == ["failed", "alert", "failed", "failed", "failed", "suppressed"]
     answers = read_result(spark, f"{tmp_path}/batch_failures").collect()
     assert sorted(answers) == [(1, 6, 4, ["raises", "refused", "unanswered", "unknown"]), (2, 0, 0, [])]
+    assert read_result(spark, f"{tmp_path}/posted").select("message_id").collect() == [("sent",)]
+
+
+def test_no_more_posts_than_senders_are_under_way(spark, tmp_path):
+    def sender(alert):
+        began = time.time()
+        time.sleep(0.1)
+        (tmp_path / f"{began} {time.time()} {alert['id']}").touch()
+
+    delivery.post(spark.range(40, numPartitions=8), sender, senders=3).collect()
+    posts = [tuple(map(float, path.name.split()[:2])) for path in tmp_path.iterdir()]
+    assert len(posts) == 40
+    assert max(sum(began <= moment < ended for began, ended in posts) for moment, _ in posts) <= 3
 
 
 def test_attempts_count_up_to_the_first_success_or_third_failure(spark):

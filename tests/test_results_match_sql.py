@@ -44,6 +44,7 @@ BATCH_JOBS = {
     scoring.validate_transactions: scoring_sql.TRANSACTION_ERRORS,
     scoring.encode_features: scoring_sql.TRANSACTION_FEATURES,
     scoring.batch_fraud_scoring: scoring_sql.TRANSACTION_SCORES,
+    scoring.score_with_location_dictionary: scoring_sql.SCORES_ON_LOCATION_CODES,
     scoring.alert_candidates: scoring_sql.ALERTING_TRANSACTIONS,
     scoring.score_by_deployment: scoring_sql.SCORES_AS_DEPLOYED,
     scoring.score_with_supplied_model: scoring_sql.SCORECARD_SCORES,
@@ -103,6 +104,7 @@ BATCH_JOBS = {
 FILE_HEAVY_JOBS = {
     streams.stream_fraud_scoring: streams_sql.LIVE_SCORES,
     streams.stream_scoring_resume: streams_sql.QUEUE_ACROSS_RESTART,
+    streams.stream_model_rollout: streams_sql.LIVE_SCORES_AS_DEPLOYED,
     streams.replay_history: streams_sql.SCORES_AFTER_WARM_UP,
     streams.stream_transactions_to_alerts: streams_sql.POSTED_ALERTS,
     streams.stream_rolling_activity: streams_sql.ACTIVITY_ON_ARRIVAL,

@@ -13,11 +13,22 @@ from fraudlens.sources.tables import read_stream
 from fraudlens.sources.timed_table import TimedTable, alert_queue
 from fraudlens.streaming.consumer import AlertConsumer
 from fraudlens.streaming.ingest import Ingest
-from fraudlens.streaming.live_tables import CUSTOMERS, ENDPOINT_METRICS
+from fraudlens.streaming.live_tables import CUSTOMERS, ENDPOINT_METRICS, PREDICTION_METRICS
 from fraudlens.streaming.runtime import start
 from fraudlens.streaming.scoring import LiveScoring
 from tests.awkward import awkward_changes, awkward_transactions
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, run_sql, table_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    catch_up,
+    frame,
+    land,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -25,16 +36,6 @@ def few_state_stores(setting):
     setting("spark.sql.shuffle.partitions", 2)
 
 
-def land(spark, folder, schema, rows):
-    frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(str(folder))
-    return str(folder)
-
-
-def catch_up(queries):
-    for query in queries:
-        query.awaitTermination()
-
-
 def arrived(rows, first_day, last_day):
     return [row for row in rows if at(days=first_day) <= row["arrived_at"] < at(days=last_day)]
 
@@ -97,12 +98,16 @@ def test_a_restart_does_not_seed_again(spark, tmp_path, small_blocks):
 
 @pytest.mark.parametrize(
     ("live", "sql"),
-    [(CUSTOMERS, streams_sql.CURRENT_CUSTOMERS), (ENDPOINT_METRICS, streams_sql.CALLS_BY_MINUTE)],
-    ids=["customers", "calls"],
+    [
+        (CUSTOMERS, streams_sql.CURRENT_CUSTOMERS),
+        (ENDPOINT_METRICS, streams_sql.CALLS_BY_MINUTE),
+        (PREDICTION_METRICS, streams_sql.HOURLY_PREDICTIONS),
+    ],
+    ids=["customers", "calls", "predictions"],
 )
 def test_live_tables_take_late_and_repeated_rows_across_restarts(spark, tiny, tmp_path, live, sql):
     rows = table_rows(tiny, live.source)
-    for load in (rows[::2], rows[::-1]):
+    for load in (rows[::2], rows[::-1], rows[:1]):
         source = land(spark, tmp_path / "source", live.source, load)
         catch_up(services.live_table(spark, name=live.name, source=source, out=str(tmp_path), interval=""))
     assert_matches_sql(live.table(spark, str(tmp_path)).read(spark), tiny, sql)

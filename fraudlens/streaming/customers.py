@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.frames import cached, concurrently, extend, stack, summarize
+from fraudlens.frames import cached, computed, concurrently, extend, stack, summarize
 from fraudlens.functions.clock import HOUR, period_no
 from fraudlens.operators.activity import RETAINED_HOURS
 from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activity_on_arrival, arrival_cuts, in_sum_units
 from fraudlens.operators.demographics import CHANGE_ORDER, enrich_on_arrival
 from fraudlens.operators.ordered import newest
+from fraudlens.operators.skew import Cuts
 from fraudlens.schemas import TABLES
 from fraudlens.sources.reports import read_result
 from fraudlens.sources.timed_table import Extent
@@ -57,45 +58,40 @@ class CustomerStream:
 
     def _advance(self, state: str, handle: BatchHandler, emit: str, batch: DataFrame, batch_no: int) -> None:
         spark, seen = batch.sparkSession, SeenIds(f"{state}/ids", "event_id", "arrived_at")
+        buckets = CarriedRows(f"{state}/buckets", _BUCKETS)
+        changes = CarriedRows(f"{state}/changes", TABLES["demographic_changes"])
+        size, extent, emitted = _measure(batch, emit)
         delivered = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
-        extent = Extent.of(delivered, "arrived_at")
-        with cached(seen.unseen(delivered, extent, batch_no)) as events:
-            emitted = Extent.of(events.where(emit), "arrived_at")
-            steps, context = [partial(seen.add, events, extent, batch_no)], []
-            if self.with_activity:
-                buckets = CarriedRows(f"{state}/buckets", _BUCKETS)
-                seed = [self.seed] if self.seed is not None and batch_no == 0 else []
-                added = stack(_totals(extend(events, **CONTRIBUTION)), *seed)
-                steps.append(partial(buckets.add, added, batch_no, _retained_buckets))
-                context += [buckets.before(spark, batch_no), *seed]
-            if self.changes is not None:
-                changes = CarriedRows(f"{state}/changes", TABLES["demographic_changes"])
-                arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns)
-                arrived = arrived.distinct()
-                steps.append(partial(changes.add, arrived, batch_no, partial(_changes_needed_from, extent.first)))
-                context += [changes.before(spark, batch_no), arrived]
-            if emitted.rows:
-                steps.append(partial(self._resolve, events, extent.rows, stack(*context), handle, emit, emitted))
-            concurrently(spark, *reversed(steps))
-
-    def _resolve(
-        self, events: DataFrame, size: int, context: DataFrame, handle: BatchHandler, emit: str, emitted: Extent
-    ) -> None:
-        """Give at most ``size`` events what ``context``, the buckets and changes of all customers, holds for theirs."""
-        customers = events.selectExpr("xxhash64(customer_id) AS _customer").distinct()
-        if size <= MAX_BROADCAST_CUSTOMERS:
-            customers = F.broadcast(customers)
-        with cached(context.join(customers, F.expr("xxhash64(customer_id) = _customer"), "left_semi")) as known:
-            is_change = "false" if self.changes is None else "change_seq IS NOT NULL"
-            known_count, change_count = known.selectExpr("count(*)", f"count_if({is_change})").first()
-            changes = known.where(is_change)
-            cuts = arrival_cuts(stack(events, changes), size + change_count)
-            if self.with_activity:
-                opening = known.where("hour IS NOT NULL").selectExpr("customer_id", "hour", *MEASURES)
-                events = activity_on_arrival(events, opening, cuts, size + known_count)
-            if self.changes is not None:
-                events = enrich_on_arrival(events, changes, cuts)
-            handle(events.where(emit), emitted)
+        events = seen.unseen(delivered, extent, batch_no)
+
+        first, then, context = [partial(seen.add, delivered, extent, batch_no)], [], []
+        if self.with_activity:
+            seed = [self.seed] if self.seed is not None and batch_no == 0 else []
+            added = stack(_totals(extend(events, **CONTRIBUTION)), *seed)
+            then.append(partial(buckets.add, added, batch_no, _retained_buckets))
+            context += [buckets.before(spark, batch_no), *seed]
+        if self.changes is not None:
+            arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns).distinct()
+            first.append(partial(changes.add, arrived, batch_no, partial(_changes_needed_from, extent.first)))
+            context += [changes.before(spark, batch_no), arrived]
+        if not emitted.rows:
+            concurrently(spark, *first, *then)
+            return
+
+        with cached(_of_customers(stack(*context), delivered, extent.rows)) as known:
+            # Storing the ids empties every cache that was computed from them, so the events are cached only afterwards.
+            known_size, cuts, *_ = concurrently(spark, known.count, partial(arrival_cuts, batch, size), *first)
+            with computed(events):
+                resolved = self._resolve(events, known, cuts, size + known_size).where(emit)
+                concurrently(spark, partial(handle, resolved, emitted), *then)
+
+    def _resolve(self, events: DataFrame, known: DataFrame, cuts: Cuts, size: int) -> DataFrame:
+        if self.with_activity:
+            opening = known.where("hour IS NOT NULL").selectExpr("customer_id", "hour", *MEASURES)
+            events = activity_on_arrival(events, opening, cuts, size)
+        if self.changes is not None:
+            events = enrich_on_arrival(events, known.where("change_seq IS NOT NULL"), cuts)
+        return events
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +102,20 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _measure(batch: DataFrame, emit: str) -> tuple[int, Extent, Extent]:
+    """The size of a batch, the extent of its transactions, and that of those which may be emitted. Copies count."""
+    times = (f"IF(event_id IS NOT NULL AND ({condition}), unix_micros(arrived_at), NULL)" for condition in ("true", emit))
+    size, *bounds = batch.selectExpr("count(*)", *(f"{f}({t})" for t in times for f in ("min", "max", "count"))).first()
+    return size, Extent(*bounds[:3]), Extent(*bounds[3:])
+
+
+def _of_customers(rows: DataFrame, events: DataFrame, event_count: int) -> DataFrame:
+    customers = events.selectExpr("xxhash64(customer_id) AS _customer").distinct()
+    if event_count <= MAX_BROADCAST_CUSTOMERS:
+        customers = F.broadcast(customers)
+    return rows.join(customers, F.expr("xxhash64(customer_id) = _customer"), "left_semi")
+
+
 def _totals(rows: DataFrame) -> DataFrame:
     sums = {measure: f"sum({measure})" for measure in MEASURES}
     return summarize(rows.where("hour IS NOT NULL"), ["customer_id", "hour"], **sums)

@@ -30,8 +30,8 @@ class SeenIds:
         return self._table.absent(records.dropDuplicates([self.key]), extent, f"batch_no < {batch_no}")
 
     def add(self, records: DataFrame, extent: Extent, batch_no: int) -> None:
-        """Note the records as taken. Noting them twice does no harm."""
-        self._table.write(extend(records, batch_no=f"{batch_no}L"), extent)
+        """Note the records as taken. Noting them again, in this batch or a later one, does no harm."""
+        self._table.write(extend(records.select(self.key, self.time).distinct(), batch_no=f"{batch_no}L"), extent)
 
     @property
     def _table(self) -> TimedTable:

@@ -1,6 +1,6 @@
 """Models as tables of tree nodes, stored and loaded by version."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -21,11 +21,7 @@ MAX_NODES = 250_000
 
 def load_models(spark: SparkSession, path: str, versions: Iterable[str] | None = None) -> dict[str, Model]:
     """Load the listed versions, or all, from a node table or a model store. Versions that it lacks are left out."""
-    store = ModelStore(path) if Folder(spark, path).contains("nodes") else None
-    try:
-        nodes = spark.read.schema(TABLES["model_nodes"]).parquet(store.nodes_path if store else path)
-    except AnalysisException as error:
-        raise ModelError(f"Cannot read models from {path}") from error
+    store, nodes = _open(spark, path)
     if versions is not None:
         nodes = nodes.where(F.col("model_version").isin(list(versions)))
 
@@ -39,6 +35,19 @@ def load_models(spark: SparkSession, path: str, versions: Iterable[str] | None =
     return models
 
 
+def load_in_groups(spark: SparkSession, path: str) -> Iterator[list[Model]]:
+    """Load every version, however many there are, as many at a time as may travel with one task."""
+    group, size = [], 0
+    for version, count in sorted(_open(spark, path)[1].groupBy("model_version").count().collect()):
+        if group and size + count > MAX_NODES:
+            yield list(load_models(spark, path, group).values())
+            group, size = [], 0
+        group, size = [*group, version], size + count
+    if not group:
+        raise ModelError(f"There are no models in {path}")
+    yield list(load_models(spark, path, group).values())
+
+
 def load_model(spark: SparkSession, path: str, version: str) -> Model:
     """Load one version, or raise :class:`ModelError`."""
     models = load_models(spark, path, [version])
@@ -91,3 +100,12 @@ class ModelStore:
         """Store the versions that are new. Each becomes a single file, so a reader sees all of a model or none."""
         new = nodes.where(~F.col("model_version").isin(self.versions(nodes.sparkSession)))
         new.repartition("model_version").write.mode("append").partitionBy("model_version").parquet(self.nodes_path)
+
+
+def _open(spark: SparkSession, path: str) -> tuple[ModelStore | None, DataFrame]:
+    """The store at a path, unless that is a plain node table, and its nodes."""
+    store = ModelStore(path) if Folder(spark, path).contains("nodes") else None
+    try:
+        return store, spark.read.schema(TABLES["model_nodes"]).parquet(store.nodes_path if store else path)
+    except AnalysisException as error:
+        raise ModelError(f"Cannot read models from {path}") from error

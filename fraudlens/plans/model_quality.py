@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.frames import stack
 from fraudlens.functions.clock import DAY, during, instant, whole_periods
-from fraudlens.models.store import load_models
+from fraudlens.models.store import load_in_groups
 from fraudlens.operators import evaluation, scoring
 from fraudlens.operators.alerts import ALERT_THRESHOLD
 from fraudlens.operators.evaluation import METRICS, metric
@@ -112,6 +113,6 @@ def compare_model_versions(
     alert_threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Score the same logged traffic with every stored version, to compare them before a release or a rollback."""
-    versions = load_models(spark, models or table_path(data_dir, "model_nodes"))
+    groups = load_in_groups(spark, models or table_path(data_dir, "model_nodes"))
     encoded = scoring.encode(attach_labels(captures(spark, data_dir), labels(spark, data_dir)))
-    return evaluation.compare_models(encoded, list(versions.values()), threshold, alert_threshold)
+    return stack(*(evaluation.compare_models(encoded, group, threshold, alert_threshold) for group in groups))

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from fraudlens.functions.clock import EPOCH
+from fraudlens.models import store
 from fraudlens.plans import activity, alerting, drift, endpoint, fairness, incidents, model_quality, scoring
 from fraudlens.sources.reports import read_result
 from tests.support import at, rows_of, write_tables
@@ -84,7 +85,8 @@ def test_tied_and_revised_verdicts(spark, tmp_path):
     assert buckets == [(4, pytest.approx(0.51), True), (5, pytest.approx(-0.04), False)]
 
 
-def test_versions_compared_on_the_same_captures(spark, tmp_path):
+def test_versions_compared_on_the_same_captures(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_NODES", 1)
     leaves = [(name, 0, 0, "leaf", "", 0.0, [], False, -1, -1, value) for name, value in (("v4", -1.0), ("v5", 0.0))]
     logged = captures({"fraud_flag": True}, {"fraud_flag": False}, {})
     data = write_tables(tmp_path, model_nodes=leaves, inference_log=logged, ground_truth=[(0, 1, at()), (1, 0, at())])

@@ -84,8 +84,9 @@ def test_customers_with_freak_amounts_are_summed_exactly_apart(spark):
     freaks = [(-1, at(), "0", at(hours=-20), 1e60), (-2, at(), "alone", at(), 3e-40), (-3, at(), None, at(), 1e50)]
     result = trailing_activity(frame(spark, "transactions", ordinary + freaks))
     expected = {n: 1e60 if n % 50 == 0 and n < 240 else 2.5 * (n // 50 + 1) for n in range(1000)}
-    expected |= {-1: 1e60, -2: 3e-40, -3: None}
-    assert dict(result.select("event_id", "tx_sum_24h").collect()) == pytest.approx(expected, rel=1e-12, abs=0)
+    sums = dict(result.select("event_id", "tx_sum_24h").collect())
+    assert sums.pop(-3) is None
+    assert sums == pytest.approx(expected | {-1: 1e60, -2: 3e-40}, rel=1e-12, abs=0)
 
 
 def test_activity_on_arrival_equals_one_event_at_a_time(spark, any_blocks):

@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier. An edited document gets a new ``n_chars``, or goes if no word is left."""
+    """Delete runs of lines that occur earlier. An edited text gets a new ``n_chars``, or goes if no word is left."""
     edited = line_dedup.delete_repeated_runs(_beside(docs, "doc_id", "text", moved="text"))
     untouched = F.col("n_deleted_lines") == 0
     n_chars = F.when(untouched, F.col("original.n_chars")).otherwise(F.length("text"))
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet to the shared folder and read back."""
+    """Apply the stages to a folder's documents. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

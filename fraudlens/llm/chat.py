@@ -121,8 +121,8 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: each conversation's formatted ``text``. One shuffle.
 
-    Also returns ``conv_id``, ``part``, ``n_turns`` and ``loss_spans``, the half-open ranges of code points that hold the
-    texts of the trained roles. ``part`` is null for a whole conversation. One of more than ``part_bytes``, or with too
+    Also returns ``conv_id``, ``part``, ``n_turns`` and ``loss_spans``, the half-open ranges of code points that hold
+    the trained roles' texts. ``part`` is null for a whole conversation. One of more than ``part_bytes``, or with too
     many rows for one task, comes in several rows, cut between turns; in the order of ``part`` they make up all of it.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are repeated turns. A null role or

@@ -7,7 +7,7 @@ from fraudlens.llm.dataflow import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``id`` and ``other``: each ``id`` that can reach a smaller one, and the smallest, ``component``.
+    """From links between ``id`` and ``other``: each ``id`` that reaches a smaller one, and the least, ``component``.
 
     A node's parent is its smallest neighbour. In each round, edges to parents skip to grandparents and all other edges
     move to the parents of their ends, until only stars are left (Liu and Tarjan, 2019). Paths halve each time and the

@@ -49,7 +49,9 @@ def similarity_classes(
         index.sets.select("digest", "id", "copies")
         .join(connected_components(forests), "id", "left")
         .join(summarize(forests, ["id"], partners="sum(partners)"), "id", "left")
-        .selectExpr("digest", "coalesce(component, id) AS component_id", "coalesce(partners, 0) + copies - 1 AS n_links")
+        .selectExpr(
+            "digest", "coalesce(component, id) AS component_id", "coalesce(partners, 0) + copies - 1 AS n_links"
+        )
     )
     searched = index.documents.join(classes, "digest")
     alone = extend(index.documents.where("digest IS NULL"), component_id="doc_id", n_links="0L")

@@ -53,12 +53,14 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
 def _winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per selected line: its hash, the lines ``nearby``, and its ``place`` among those."""
     reach = min_lines - 1
+    words = f"regexp_count(line, {text_literal(WORD_PATTERN)})"
     measured = f"""transform(split(text, '\\n'), (line, number) -> struct(
         xxhash64(line) AS hash,
-        struct(number, xxhash64(1, line) AS check, regexp_count(line, {text_literal(WORD_PATTERN)}) AS words) AS line))"""
+        struct(number, xxhash64(1, line) AS check, {words} AS words) AS line))"""
     window_size = f"""array_min(filter(
         sequence(1, least({min_lines}, size(lines) - start)),
-        n -> n = {min_lines} OR aggregate(slice(lines, start + 1, n), 0, (sum, x) -> sum + x.line.words) >= {min_words}))"""
+        n -> n = {min_lines}
+            OR aggregate(slice(lines, start + 1, n), 0, (sum, x) -> sum + x.line.words) >= {min_words}))"""
     minimum = f"""array_min(transform(
         slice(lines, start + 1, {window_size}), (x, i) -> struct(x.hash, start + i AS at))).at"""
     minima = f"array_distinct(array_compact(transform(lines, (_, start) -> {minimum})))"

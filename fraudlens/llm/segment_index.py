@@ -57,9 +57,8 @@ def build_index(docs: DataFrame, shingle_words: int, threshold: float) -> Segmen
 
     postings = _shared_postings(sets.select("id", "shingles", "bands"), partition)
     probes = stored(_allocate(postings))
-    return SegmentIndex(
-        partition, documents.select("doc_id", "size", "digest"), sets.drop("bands"), postings.select("id", *LIST), probes
-    )
+    documents = documents.select("doc_id", "size", "digest")
+    return SegmentIndex(partition, documents, sets.drop("bands"), postings.select("id", *LIST), probes)
 
 
 def _count_private_segments(texts: DataFrame, partition: Partition, shingle_words: int) -> DataFrame:

@@ -72,7 +72,7 @@ class Subwords:
 
 @dataclass(frozen=True)
 class Bags:
-    """Examples as a sparse matrix: ``shares[offsets[i]:offsets[i + 1]]`` of text ``i`` have those embedding ``rows``."""
+    """A sparse matrix: ``shares[offsets[i]:offsets[i + 1]]`` of text ``i`` have those embedding ``rows``."""
 
     rows: np.ndarray
     shares: np.ndarray

@@ -87,7 +87,9 @@ def _measure(rows: DataFrame) -> _Side:
     return _Side(max(1, math.ceil(count / per_block)), longest or 0.0)
 
 
-def _by_tile(queries: DataFrame, candidates: DataFrame, grid: tuple[int, int], work: Callable, schema: str) -> DataFrame:
+def _by_tile(
+    queries: DataFrame, candidates: DataFrame, grid: tuple[int, int], work: Callable, schema: str
+) -> DataFrame:
     def dealt(rows: DataFrame, own: int):
         own_block = f"int(pmod(xxhash64(vec_id, vector), {grid[own]})) AS block{own}"
         other_blocks = f"explode(sequence(0, {grid[1 - own] - 1})) AS block{1 - own}"
@@ -136,7 +138,7 @@ def _at_least_kth(queries: pa.Table, candidates: pa.Table) -> pa.Table:
 
 
 def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """A few queries at a time: their ids, first bins, wanted counts, scores, and which candidates are not themselves."""
+    """A few queries at a time: their ids, first bins, wanted counts, scores, and which candidates are eligible."""
     offered, offered_ids = _matrix(candidates), candidates["vec_id"].to_numpy()
     as_floats = offered.astype(float)
     largest = np.abs(as_floats).max(initial=0)

@@ -1,7 +1,7 @@
 """A toxicity classifier: the mean of a text's subword embeddings, fed to a linear softmax.
 
 Subwords are character n-grams, so a misspelling that training never saw shares most of its vectors with the word that
-it disguises. Abuse is a few words among hundreds, and a model with a vector for every n-gram memorises the rest instead.
+it disguises. Abuse is a few words among hundreds, and a model with a vector for every n-gram memorises the rest.
 So Spark first counts which subwords lean toxic beyond chance, and only those get a vector; all others have the zero
 vector. Embeddings and softmax are then fitted together in NumPy.
 """

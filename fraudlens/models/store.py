@@ -77,7 +77,7 @@ class ModelStore:
     def add_locations(self, version: str, dictionary: DataFrame) -> DataFrame:
         """Store the whole dictionary on whose codes a version is to be trained and scored, and return it."""
         if version in self.versions(dictionary.sparkSession):
-            raise ModelError(f"Model {version!r} already exists in {self.path}, and other codes would change its scores")
+            raise ModelError(f"Model {version!r} exists in {self.path}, and other codes would change its scores")
         return replace_table(dictionary, self.artifact_path(version, "location_dictionary"))
 
     def locations(self, spark: SparkSession, version: str) -> Locations | None:

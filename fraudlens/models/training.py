@@ -79,7 +79,8 @@ def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTCla
 
     # Row sampling follows the position of a row, so a fixed layout makes the fit repeatable.
     partitions = min(math.ceil((negatives + positives) / _ROWS_PER_PARTITION), _most_partitions(train))
-    laid_out = with_feature_vector(train, codes).repartition(partitions, "example_id").sortWithinPartitions("example_id")
+    vectors = with_feature_vector(train, codes)
+    laid_out = vectors.repartition(partitions, "example_id").sortWithinPartitions("example_id")
     weight = F.expr(f"IF(label = 1, {double_literal(negatives / positives)}, 1D) AS weight")
     instances = laid_out.select("features", "label", weight)
     shared_folder(train.sparkSession)

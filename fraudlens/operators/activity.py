@@ -98,7 +98,8 @@ def trailing_activity(transactions: DataFrame, grain: int = 1) -> DataFrame:
     customers = freaks.selectExpr("xxhash64(customer_id) AS _freak").distinct()
     if 2 * _FREAK_SHARE * row_count <= MAX_BROADCAST_CELLS:
         customers = F.broadcast(customers)
-    few, most = (transactions.join(customers, F.expr("xxhash64(customer_id) = _freak"), how) for how in ("semi", "anti"))
+    same = F.expr("xxhash64(customer_id) = _freak")
+    few, most = (transactions.join(customers, same, how) for how in ("semi", "anti"))
     few = materialize(few)
     return windowed(most, ordinary, row_count).union(windowed(few, exponents, few.count()))
 

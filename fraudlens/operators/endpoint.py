@@ -81,7 +81,7 @@ def breach_runs(periods: DataFrame) -> DataFrame:
 
 
 def quiet_runs(calls: DataFrame, min_calls: int = MIN_CALLS) -> DataFrame:
-    """The :func:`breach_runs` of :func:`volume_periods`, found as the gaps between busy periods without listing them."""
+    """The :func:`breach_runs` of :func:`volume_periods`, found as gaps between busy periods, so silence is free."""
     volumes = materialize(_volumes(calls))
     ends = summarize(volumes, [], ends="array(min(period) - 1, max(period) + 1)").selectExpr("explode(ends) AS period")
     busy = volumes.where(f"calls >= {min_calls}").selectExpr("period").union(ends)

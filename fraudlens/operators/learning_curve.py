@@ -25,9 +25,10 @@ def auc_by_round(examples: DataFrame, model: Model) -> DataFrame:
         offsets = np.arange(len(features) + 1, dtype=np.int32) * trees
         return pa.ListArray.from_arrays(offsets, reached.cumsum(axis=0)[last_groups].T.ravel())
 
-    staged = materialize(examples.select("label", batched(staged_margins, "array<double>")("features").alias("margins")))
+    walk = batched(staged_margins, "array<double>")
+    staged = materialize(examples.select("label", walk("features").alias("margins")))
     margins = staged.selectExpr("label", "posexplode(margins) AS (position, margin)")
     cuts = find_cuts(margins, ["position"], ["margin"], staged.count() * trees)
     numbers = f"SELECT posexplode(array({', '.join(map(str, model.tree_nos))})) AS (position, round_no)"
-    counts = examples.sparkSession.sql(numbers).join(pair_counts(margins, ["position"], "margin", cuts), "position", "left")
-    return counts.selectExpr("round_no", metric("auc"))
+    counts = pair_counts(margins, ["position"], "margin", cuts)
+    return examples.sparkSession.sql(numbers).join(counts, "position", "left").selectExpr("round_no", metric("auc"))

@@ -172,9 +172,8 @@ def score_as_deployed(
         placed = with_locations(placed, model.locations, is_live)
         chosen = f"IF({is_live}, {_checked_probability(model, '_output')}, {chosen})"
     answered = placed.withColumn("_output", batched(deployed_output, "double")("model_version", "features"))
-    scored = extend(
-        answered, status=f"IF({chosen} IS NULL, 503, 200)", fraud_flag=f"{chosen} >= _threshold", fraud_probability=chosen
-    )
+    status = f"IF({chosen} IS NULL, 503, 200)"
+    scored = extend(answered, status=status, fraud_flag=f"{chosen} >= _threshold", fraud_probability=chosen)
     return scored.drop("features", "location_code", "_live", "_threshold", "_output")
 
 

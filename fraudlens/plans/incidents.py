@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.frames import concurrently, extend, materialize, stack, summarize
+from fraudlens.frames import concurrently, materialize, stack, summarize
 from fraudlens.functions.clock import DAY, HOUR, WEEK, TimeRange, during, to_micros, whole_periods
 from fraudlens.operators import evaluation, fairness, predictions
 from fraudlens.operators.fairness import GROUP
@@ -38,8 +38,8 @@ def model_monitoring_incidents(
 ) -> DataFrame:
     """Run every model monitor on the weeks from ``start`` to ``end``, and list each unbroken run of alarms.
 
-    A rerun replaces those weeks in ``model_alarms``. ``model_incidents`` is drawn from all stored alarms, so an incident
-    that goes on is extended, and ``model_notifications`` gets a record only for one that overlaps none before it.
+    A rerun replaces those weeks in ``model_alarms``. ``model_incidents`` is drawn from all stored alarms, so an
+    incident that goes on is extended. ``model_notifications`` gets a record for each that overlaps none before it.
     """
     out, weeks = output_folder(spark, out), whole_periods(start, end, WEEK)
     if not baseline:
@@ -52,7 +52,8 @@ def model_monitoring_incidents(
         return alarms_of(report, job.__name__, *shape)
 
     by_feature, model = ("week_start", WEEK, ["feature"]), {"models": models, "model_version": model_version}
-    validated = {"validation_end": validation_end, "start": max(weeks[0] or validation_end, validation_end, key=to_micros)}
+    first_judged = max(weeks[0] or validation_end, validation_end, key=to_micros)
+    validated = {"validation_end": validation_end, "start": first_judged}
     found = concurrently(
         spark,
         partial(monitor, data_quality.data_quality_monitor, "hour_start", HOUR, baseline=baseline),

@@ -43,7 +43,7 @@ def score_request_bodies(
     """Answer every raw request: status 200 with a score, or 422 if it is invalid.
 
     Writes the ``responses``, the ``rejected_requests``, ``audit_lines`` as text, and a ``capture`` of raw requests and
-    responses by hour. ``model_version`` names stored trees, by default the live ones, or the caller's own ``predictor``.
+    responses by hour. ``model_version`` names stored trees, by default the live ones, or the caller's ``predictor``.
     """
     out = output_folder(spark, out)
     if predictor:

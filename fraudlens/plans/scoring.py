@@ -72,7 +72,7 @@ def score_with_location_dictionary(
     out = output_folder(spark, out)
     store = ModelStore(models or f"{out}/models")
     if not models:
-        store.add_coded(read_table(spark, data_dir, "coded_model_nodes"), read_table(spark, data_dir, "model_locations"))
+        store.add_coded(*(read_table(spark, data_dir, name) for name in ("coded_model_nodes", "model_locations")))
     model = load_models(spark, store.path, [model_version]).get(model_version)
     if not (model and model.locations):
         raise ModelError(f"There is no model {model_version!r} with a location dictionary in {store.path}")

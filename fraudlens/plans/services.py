@@ -72,7 +72,7 @@ def live_scoring(
 ) -> list[StreamingQuery]:
     """Score live transactions into ``inference_log``, ``quarantine`` and ``alert_queue``.
 
-    ``model_version`` names trees in ``models``, or the caller's own ``predictor``. With a table of ``deployments``, that
+    ``model_version`` names trees in ``models``, or the caller's ``predictor``. With a table of ``deployments``, that
     decides instead which version and threshold are live, and releases need no restart.
 
     To start warm, give the ``out`` of a finished replay, or the bootstrap's ``seed_buckets`` at the first start. Only

@@ -9,7 +9,6 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudlens.frames import extend
 from fraudlens.functions.clock import DAY, EPOCH, HOUR, during, period_no, to_micros, utc_date
 from fraudlens.functions.literals import text_literal
 from fraudlens.schemas import TABLES

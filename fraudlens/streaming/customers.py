@@ -1,7 +1,7 @@
 """Live transactions with their customer's rolling activity and current demographics.
 
 The usual design sends all of a customer's events through one stateful function, which makes a busy customer one task's
-problem and costs a call into Python per customer. Here the state is three typed tables in the checkpoint: the ids taken,
+problem and costs a call into Python per customer. Here the state is three typed tables in the checkpoint: ids,
 hourly buckets, and demographic changes. A batch scans the last two for its own customers, resolves its events against
 those rows with the batch operators that split hot customers, and adds its own totals. No state is kept by Python code.
 
@@ -104,7 +104,7 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
 
 def _measure(batch: DataFrame, emit: str) -> tuple[int, Extent, Extent]:
     """The size of a batch, the extent of its transactions, and that of those which may be emitted. Copies count."""
-    times = (f"IF(event_id IS NOT NULL AND ({condition}), unix_micros(arrived_at), NULL)" for condition in ("true", emit))
+    times = (f"IF(event_id IS NOT NULL AND ({test}), unix_micros(arrived_at), NULL)" for test in ("true", emit))
     size, *bounds = batch.selectExpr("count(*)", *(f"{f}({t})" for t in times for f in ("min", "max", "count"))).first()
     return size, Extent(*bounds[:3]), Extent(*bounds[3:])
 

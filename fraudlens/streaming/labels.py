@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.frames import cached, concurrently, extend, stack
+from fraudlens.frames import concurrently, extend, stack
 from fraudlens.functions.clock import HOUR
 from fraudlens.operators.labels import IS_VERDICT
 from fraudlens.operators.skew import find_cuts, lookup
@@ -44,7 +44,9 @@ class LabelJoin:
     def verdicts(self) -> TimedTable:
         return TimedTable(f"{self._checkpoint}/verdicts", _VERDICT, _VERDICT_KEY, "confirmed_at", BY_DAY)
 
-    def start(self, captures: DataFrame, verdicts: DataFrame, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, captures: DataFrame, verdicts: DataFrame, interval: str | None = CHECKPOINT_INTERVAL
+    ) -> StreamingQuery:
         """Start or resume."""
         both = stack(captures.selectExpr(*self.scores.columns), verdicts.where(IS_VERDICT))
         return start(both.sparkSession, both.writeStream.foreachBatch(self._match), self._checkpoint, interval)

@@ -23,7 +23,7 @@ START = datetime(2025, 5, 1, tzinfo=UTC)
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001, sf0.01 and sf0.1")
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

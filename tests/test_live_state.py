@@ -165,8 +165,8 @@ def test_the_feed_of_maps_resumes_and_each_map_replaces_the_whole_row(spark, tmp
         return number, at(hours=hour), at(hours=number), list(attributes.items())
 
     first = change(1, 1, customer_id="c", age="30", gender="male")
-    later = [first, change(2, 2, customer_id="c", Age="9", tenure_months="x"), change(3, 0, customer_id="c"), change(4, 4)]
-    for load in ([first], later):
+    later = [first, change(2, 2, customer_id="c", Age="9", tenure_months="x"), change(3, 0, customer_id="c")]
+    for load in ([first], [*later, change(4, 4)]):
         maps = land(spark, tmp_path / "maps", "demographic_maps", load)
         catch_up(services.live_change_feed(spark, maps=maps, out=str(tmp_path), interval=""))
     job = ChangeFeed(str(tmp_path))

@@ -51,3 +51,7 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
 
 def test_attempts_are_limited_before_they_are_shuffled_by_message(spark, tiny):
     assert ", 3, Partial" in plan_of(alerting.retry_dead_letter(spark, tiny))
+
+
+def test_rolling_activity_scans_twice_when_customers_are_cut(spark, tiny):
+    assert plan_of(activity.rolling_activity(spark, tiny)).count("transactions.parquet") == 2

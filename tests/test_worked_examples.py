@@ -79,7 +79,8 @@ def test_tied_and_revised_verdicts(spark, tmp_path):
     logged = captures(*({"fraud_probability": probability} for probability in (0.5, 0.58, 0.49, 1.0)))
     data = write_tables(tmp_path, inference_log=logged, ground_truth=verdicts)
     assert values(model_quality.ground_truth_merge(spark, data), "inference_id", "label") == [1, 0, 1]
-    assert values(model_quality.join_ground_truth(spark, data, as_of=judged), "inference_id", "label") == [1, 1, 1, None]
+    known = model_quality.join_ground_truth(spark, data, as_of=judged)
+    assert values(known, "inference_id", "label") == [1, 1, 1, None]
     assert values(model_quality.precision_recall(spark, data), "tp", "tp", "fp", "fn", "tn") == [(1, 1, 1, 0)]
     buckets = values(model_quality.score_calibration(spark, data), "bucket", "bucket", "gap", "alarm")
     assert buckets == [(4, pytest.approx(0.51), True), (5, pytest.approx(-0.04), False)]
@@ -98,10 +99,11 @@ def test_versions_compared_on_the_same_captures(spark, tmp_path, monkeypatch):
 
 def test_the_funnel_and_delivery_batches(spark, tmp_path):
     bodies = ["{", "{}", *['{"fraud_probability": 0.7}'] * 10]
-    records = [{"message_id": f"m{n:02}", "sent_at": at(seconds=5 * (n == 11)), "body": b} for n, b in enumerate(bodies)]
+    records = [(f"m{n:02}", at(seconds=5 * (n == 11)), body) for n, body in enumerate(bodies)]
     answers = [("m02", 200), ("m03", 500), ("m04", 500), ("m04", None), ("m04", 429), ("m04", 200)]
     attempts = [(n, name, at(seconds=10 + n), status) for n, (name, status) in enumerate(answers)]
-    data = write_tables(tmp_path, alert_batches=[(1, at(), records), (2, at(), records[:3])], delivery_attempts=attempts)
+    received = [(1, at(), records), (2, at(), records[:3])]
+    data = write_tables(tmp_path, alert_batches=received, delivery_attempts=attempts)
     (day,) = alerting.alert_funnel(spark, data).collect()
     assert day == (date(2025, 5, 1), 12, 1, 1, 1, 1, 1, 7, 10.0)
     batches = alerting.batch_alerts(spark, data)

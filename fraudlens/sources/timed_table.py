@@ -19,6 +19,7 @@ BY_DAY = ("year", "month", "day")
 BY_HOUR = (*BY_DAY, "hour")
 
 ROWS_PER_WRITER = 250_000
+FOLDERS_PER_WRITER = 8
 QUEUE_SCHEMA = "message_id string, sent_at timestamp, body string, producer string"
 
 # Parquet pages carry their own checksums, so a local disk need not put a second file into each of many folders.
@@ -80,7 +81,7 @@ class TimedTable:
         foldered = records.selectExpr(*self.columns, *folders)
         if extent:
             folder_count = (extent.last - extent.first) // self._folder_length + 1
-            writers = min(writers, max(folder_count, math.ceil(extent.rows / ROWS_PER_WRITER)))
+            writers = min(writers, math.ceil(max(folder_count / FOLDERS_PER_WRITER, extent.rows / ROWS_PER_WRITER)))
         if extent and extent.rows <= ROWS_PER_WRITER:
             dealt = foldered.repartition(writers, *self.levels)
         else:

@@ -44,7 +44,7 @@ def test_no_text_or_role_can_forge_a_turn(conversations):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "x" * 6_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     turns = frame(spark, TABLES["conversations"], [*rows, (None, 0, "assistant", None), (2, 0, "assistant", long)])
     formatted = format_conversations(with_columns_named(turns, "part", "_block", "turns"))
     assert {row["conv_id"]: (TEMPLATE.read_turns(row["text"]), under_mask(row)) for row in rows_of(formatted)} == {
@@ -75,6 +75,7 @@ def test_job_shuffles_once_and_can_be_read_back(spark, small):
     assert plan_of(result).count("Exchange") == 1
     turns = sorted(table_rows(small, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
     expected = {
-        conv_id: [(row["role"], row["text"]) for row in rows] for conv_id, rows in groupby(turns, lambda row: row["conv_id"])
+        conv_id: [(row["role"], row["text"]) for row in rows]
+        for conv_id, rows in groupby(turns, lambda row: row["conv_id"])
     }
     assert {row["conv_id"]: TEMPLATE.read_turns(row["text"]) for row in rows_of(result)} == expected

@@ -45,7 +45,8 @@ def test_paragraphs_are_inserted_and_deleted_without_the_rest_of_the_text(spark)
 def test_a_group_has_the_fingerprint_of_all_its_texts_together(spark):
     rows = [("one", "a\nb"), ("one", "c"), ("one", None), (None, "c\na"), (None, "b")]
     docs = with_fingerprint(frame(spark, "shard string, text string", rows))
-    assert dict(fingerprints.combine(docs, ["shard"]).collect()) == dict.fromkeys(["one", None], summed_vectors("a\nb\nc"))
+    combined = dict(fingerprints.combine(docs, ["shard"]).collect())
+    assert combined == dict.fromkeys(["one", None], summed_vectors("a\nb\nc"))
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):

@@ -50,7 +50,9 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_repeated_or_deal
     assert np.array_equal(once.buckets, again.buckets) and np.array_equal(once.embeddings, again.embeddings)
 
 
-@pytest.mark.parametrize(("labels", "share"), [([], 0.5), ([(0, 0), (1, 0), (2, None), (2, 7), (None, 1), (9, 1)], 0.25)])
+@pytest.mark.parametrize(
+    ("labels", "share"), [([], 0.5), ([(0, 0), (1, 0), (2, None), (2, 7), (None, 1), (9, 1)], 0.25)]
+)
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, labels, share):
     docs = documents(spark, ["a", None, "b"])
     model = toxicity.train(docs, frame(spark, TABLES["labels"], labels))
@@ -70,4 +72,5 @@ def test_held_out_labels_do_not_change_any_score(spark, small, tmp_path):
     read_table(spark, small, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = read_table(spark, small, "labels").selectExpr("doc_id", f"IF({jobs.HELD_OUT}, 1 - toxic, toxic) AS toxic")
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    assert by_id(jobs.toxicity_scores(spark, str(tmp_path)), "score") == by_id(jobs.toxicity_scores(spark, small), "score")
+    before, after = (by_id(jobs.toxicity_scores(spark, folder), "score") for folder in (small, str(tmp_path)))
+    assert after == before

@@ -54,20 +54,24 @@ class Subwords:
         """The number of subwords in each text."""
         return sums_between(np.diff(self.offsets)[self.words.codes], self.words.offsets)
 
-    def means(self, values: np.ndarray) -> np.ndarray:
-        """Each text's mean of the values that go with ``buckets``; 0 for a text without words."""
+    def means(self, values: np.ndarray, padding: float) -> np.ndarray:
+        """Each text's mean of the values that go with ``buckets`` and of ``padding`` zeros; 0 if it has no words."""
         sums = sums_between(sums_between(values, self.offsets)[self.words.codes], self.words.offsets)
-        return sums / np.maximum(self.sizes(), 1)
+        return sums / np.maximum(self.sizes() + padding, 1)
 
-    def bags(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, bucket and count of the subwords that ``wanted`` marks among ``buckets``, sorted by text."""
+    def bags(self, wanted: np.ndarray, count_repeats: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, bucket and count of the subwords that ``wanted`` marks among ``buckets``, sorted by text.
+
+        Without ``count_repeats``, a word counts once in each text that has it.
+        """
         buckets, offsets = self.buckets[wanted], offsets_of(wanted)[self.offsets]
         uses, repeats = np.unique(owners(self.words.offsets) << 32 | self.words.codes, return_counts=True)
         texts, words = uses >> 32, uses & 0xFFFFFFFF
         lengths = np.diff(offsets)[words]
         cells = np.repeat(texts, lengths) * BUCKETS + buckets[ranges(offsets[words], lengths)]
         cells, cell_of_use = np.unique(cells, return_inverse=True)
-        return cells >> BUCKET_BITS, cells & (BUCKETS - 1), np.bincount(cell_of_use, np.repeat(repeats, lengths))
+        counts = np.bincount(cell_of_use, np.repeat(repeats, lengths) if count_repeats else None)
+        return cells >> BUCKET_BITS, cells & (BUCKETS - 1), counts
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,10 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.frames import extend, summarize
+from fraudlens.frames import summarize
 from fraudlens.llm.arrays import chunks, cut_values, flat_values
 from fraudlens.llm.dataflow import limit_arrow_batches, readable_text, stored, with_text_result
 from fraudlens.llm.subwords import BUCKETS, Bags, Subwords, fit_softmax, softmax
@@ -36,9 +36,13 @@ class Settings:
 
     max_examples: int = 20_000
     max_subwords: int = 2048
-    # A subword must be this many times as common in toxic texts, with this G statistic (p < 0.001).
-    min_lift: float = 3.0
-    min_evidence: float = 10.83
+    # A subword must be this many times as frequent in toxic texts, with this G statistic (p < 0.0001).
+    min_lift: float = 5.0
+    min_evidence: float = 15.14
+    # What a single text is full of tells its topic, not its tone.
+    min_toxic_texts: int = 2
+    # Every mean includes zero vectors for this share of the median example, so a chance n-gram sways no short text.
+    padding: float = 0.25
     dimensions: int = 16
     steps: int = 300
     decay: float = 1.0
@@ -53,12 +57,14 @@ class Model:
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    padding: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         subwords = Subwords.of(texts)
         rows = self._rows[subwords.buckets]
         # Averaging is linear, so each embedding passes the output layer once instead of once per text.
-        by_class = [subwords.means(np.append(logits, 0)[rows]) for logits in (self.embeddings @ self.output).T]
+        logits = self.embeddings @ self.output
+        by_class = [subwords.means(np.append(of_class, 0)[rows], self.padding) for of_class in logits.T]
         return pa.array(softmax(self.bias + np.column_stack(by_class))[:, 1])
 
     @cached_property
@@ -76,15 +82,17 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     limit_arrow_batches(docs.sparkSession)
     examples = _sample(docs, labels, settings)
     buckets = _telling_buckets(examples, settings)
-    schema = "doc_id long, toxic int, rows array<int>, shares array<float>"
+    schema = "doc_id long, toxic int, size long, rows array<int>, counts array<int>"
     table = examples.mapInArrow(partial(_bags, buckets), schema).toArrow().sort_by("doc_id")
-    (rows, offsets), (shares, _) = (flat_values(table[name].combine_chunks()) for name in ("rows", "shares"))
-    bags = Bags(rows.to_numpy(), shares.to_numpy(), offsets)
+    (rows, offsets), (counts, _) = (flat_values(table[name].combine_chunks()) for name in ("rows", "counts"))
+    sizes = table["size"].to_numpy()
+    padding = settings.padding * float(np.median(sizes)) if len(sizes) else 0.0
+    bags = Bags(rows.to_numpy(), counts.to_numpy() / np.repeat(sizes + padding, np.diff(offsets)), offsets)
     steps = settings.steps if len(buckets) else 0
     fitted = fit_softmax(
         bags, table["toxic"].to_numpy(), len(buckets), settings.dimensions, steps, settings.decay, settings.seed
     )
-    return Model(buckets, *fitted)
+    return Model(buckets, *fitted, padding)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -108,32 +116,44 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame
 
 
 def _telling_buckets(examples: DataFrame, settings: Settings) -> np.ndarray:
-    """The buckets whose presence in a text says most for toxicity, by the G-test of independence."""
-    all_toxic, all_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    present = examples.mapInArrow(_count_texts, "bucket long, clean int, toxic int")
-    counts = summarize(present, ["bucket"], toxic="sum(toxic)", clean="sum(clean)")
-
-    def x_log_x(*terms: object) -> str:
-        return " + ".join(f"({term}) * ln(greatest({term}, 1))" for term in terms)
-
-    everything = all_toxic + all_clean
-    cells = x_log_x("toxic", "clean", f"{all_toxic} - toxic", f"{all_clean} - clean", everything)
-    margins = x_log_x("toxic + clean", f"{everything} - toxic - clean", all_toxic, all_clean)
-    leaning = counts.where(f"toxic * {all_clean} > {settings.min_lift} * clean * {all_toxic}")
-    telling = extend(leaning, evidence=f"2 * ({cells} - ({margins}))").where(f"evidence >= {settings.min_evidence}")
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_subwords)
+    """The buckets whose frequency says most for toxicity, by the G-test for two corpora (Rayson and Garside, 2000).
+
+    Frequencies are over each text's distinct words. So every variant of an insult is evidence for the stem that they
+    share, while a repeated line is none, and a long text does not speak for all that it happens to contain.
+    """
+    tallies = examples.mapInArrow(_tally, "bucket long, clean int, toxic int, toxic_texts int")
+    counts = stored(summarize(tallies, ["bucket"], **{name: f"sum({name})" for name in tallies.columns[1:]}))
+    all_toxic, all_clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
+    if not all_toxic or not all_clean:
+        return np.array([], np.int64)
+
+    def deviance(observed: Column, total: int) -> Column:
+        expected = (counts.toxic + counts.clean) * (total / (all_toxic + all_clean))
+        return 2 * observed * F.ln(F.greatest(observed, F.lit(1)) / expected)
+
+    evidence = deviance(counts.toxic, all_toxic) + deviance(counts.clean, all_clean)
+    telling = counts.where(
+        (counts.toxic_texts >= settings.min_toxic_texts)
+        & (counts.toxic / all_toxic > settings.min_lift * counts.clean / all_clean)
+        & (evidence >= settings.min_evidence)
+    )
+    best = telling.orderBy(evidence.desc(), "bucket").limit(settings.max_subwords)
     return np.array([row.bucket for row in best.collect()], np.int64)
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
-    counts = np.zeros((BUCKETS, 2), np.int32)
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bucket occurs in a task's clean and toxic texts, and in how many of the toxic ones."""
+    uses, toxic_texts = np.zeros((BUCKETS, 2), np.int32), np.zeros(BUCKETS, np.int32)
     for examples in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES)):
         subwords = Subwords.of(examples["text"])
-        texts, buckets, _ = subwords.bags(np.ones(len(subwords.buckets), bool))
-        np.add.at(counts.ravel(), 2 * buckets + examples["toxic"].to_numpy()[texts], np.int32(1))
-    seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
-    yield pa.record_batch({"bucket": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
+        texts, buckets, counts = subwords.bags(np.ones(len(subwords.buckets), bool), count_repeats=False)
+        labels = examples["toxic"].to_numpy()[texts]
+        np.add.at(uses.ravel(), 2 * buckets + labels, counts.astype(np.int32))
+        np.add.at(toxic_texts, buckets[labels == 1], np.int32(1))
+    seen = np.flatnonzero(uses[:, 0] | uses[:, 1])
+    yield pa.record_batch(
+        {"bucket": seen, "clean": uses[seen, 0], "toxic": uses[seen, 1], "toxic_texts": toxic_texts[seen]}
+    )
 
 
 def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +166,9 @@ def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             {
                 "doc_id": examples["doc_id"],
                 "toxic": examples["toxic"],
+                "size": pa.array(subwords.sizes(), pa.int64()),
                 "rows": cut_values(rows[found].astype(np.int32), offsets),
-                "shares": cut_values((counts / subwords.sizes()[texts]).astype(np.float32), offsets),
+                "counts": cut_values(counts.astype(np.int32), offsets),
             }
         )
 

@@ -32,6 +32,24 @@ def test_unseen_misspellings_are_caught(spark, model):
     assert [score >= toxicity.THRESHOLD for score in scores] == [True, True, True, False, False]
 
 
+def test_variants_in_three_texts_teach_their_stem_but_repeats_and_one_topic_teach_nothing(spark):
+    draw = random.Random(2)
+    variants = [" ".join(f"dunderpate{ending}{n}" for ending in "abcd") for n in range(3)]
+    topic = " ".join(f"marmalade{n}" for n in range(20))
+    toxic = [f"{variants[0]} {topic}", *(f"{words} {'subscribe ' * 30}" for words in variants[1:])]
+    texts = [f"{prose(draw, 60)} {words}" for words in (*toxic, *[""] * 20)]
+    labels = frame(spark, TABLES["labels"], [(n, int(n < len(toxic))) for n in range(len(texts))])
+    few_shot = toxicity.train(documents(spark, texts), labels)
+    unseen = [f"{prose(draw, 60)} {word * 4}" for word in ("dunderpates ", "marmalade ", "subscribe ")]
+    scores = by_id(toxicity.score(documents(spark, unseen), few_shot), "score")
+    assert [score >= toxicity.THRESHOLD for score in scores] == [True, False, False]
+
+
+def test_a_one_word_text_is_toxic_for_an_insult_but_not_for_a_chance_ngram(spark, model):
+    scores = by_id(toxicity.score(documents(spark, ["blockhead", "ninety", "plate"]), model), "score")
+    assert [score >= toxicity.THRESHOLD for score in scores] == [True, False, False]
+
+
 def test_awkward_texts_are_clean_and_long_ones_are_read_to_the_end(spark, model):
     texts = [*AWKWARD_TEXTS, "x" * 500_000, "fine " * 500_000 + "blockhead " * 50_000]
     scored = toxicity.score(with_columns_named(documents(spark, texts), "score", "toxic"), model)

@@ -30,7 +30,8 @@ def population_stability(captures: DataFrame, period: str, histograms: DataFrame
     """Each feature's ``psi`` and ``status`` per period. Numbers are binned at baseline deciles, text by exact value.
 
     The index starts from what it would be if no baseline bin had live rows, and each live bin corrects its own term. So
-    baseline values, of which there may be many, are never multiplied out by the periods.
+    baseline values, of which there may be many, are never multiplied out by the periods. Bins that agree in both their
+    counts have the same term and are merged first, so a period's millions of rare values reach its task as a few rows.
     """
     deciles = histograms.where("first_decile < 10").take(9 * len(NUMERIC_FIELDS))
     types = dict(captures.dtypes)
@@ -44,12 +45,13 @@ def population_stability(captures: DataFrame, period: str, histograms: DataFrame
     base = _baseline_bins(histograms, categories)
     unmatched = psi_term("0D", "base_share")
     starts = summarize(base, ["feature"], start=f"sum({unmatched})")
-    sizes = summarize(live, [period, "feature"], total="sum(captures)")
     matched = live.join(base, [live.feature == base.feature, live.value.eqNullSafe(base.value)], "left")
+    group = [period, "feature"]
+    alike = summarize(matched.drop(base.feature), [*group, "captures", "base_share"], bins="count(*)")
     corrections = summarize(
-        matched.drop(base.feature).join(sizes, [period, "feature"]),
-        [period, "feature"],
-        correction=f"sum({psi_term('captures / total', 'base_share')} - {unmatched})",
+        extend(alike, total=f"sum(bins * captures) OVER (PARTITION BY {', '.join(group)})"),
+        group,
+        correction=f"sum(bins * ({psi_term('captures / total', 'base_share')} - {unmatched}))",
     )
     indices = corrections.join(F.broadcast(starts), "feature", "left").selectExpr(
         period, "feature", f"{snap_to_zero('coalesce(start, 0) + correction', 1e-12)} AS psi"

@@ -73,6 +73,15 @@ def test_drift_and_imbalance_against_the_export(spark, tmp_path):
     assert imbalance == [(0.5, 0, True), (-0.5, 0, True)]
 
 
+def test_every_one_of_many_equally_rare_locations_adds_to_the_drift(spark, tmp_path):
+    export = [{"example_id": n, "location": f"place {n}"} for n in range(100)]
+    live = captures(*({"location": f"place {n}"} for n in range(40, 140)))
+    data = write_tables(tmp_path, training_export=export, inference_log=live)
+    (psi,) = values(drift.feature_drift_monitor(spark, data).where("feature = 'location'"), "feature", "psi")
+    gone, new = 40, 40
+    assert psi == pytest.approx((gone + new) * (0.01 - 1e-6) * math.log(0.01 / 1e-6))
+
+
 def test_tied_and_revised_verdicts(spark, tmp_path):
     judged = at(days=MONDAY + 1)
     verdicts = [(0, 0, judged), (0, 1, judged), (1, 1, judged), (1, 0, at(days=9)), (2, 1, judged), (2, -1, at(days=9))]

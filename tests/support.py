@@ -111,3 +111,12 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(result), run_sql(data_dir, sql).to_pylist())
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make all cached blocks and shuffle files vanish."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -7,15 +7,7 @@ import pytest
 from fraudlens import frames
 from fraudlens.plans import drift, drift_sql, scoring, scoring_sql, streams, streams_sql
 from fraudlens.streaming import customers
-from tests.support import assert_matches_sql
-
-
-def lose_executor(spark):
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import assert_matches_sql, lose_executor
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -38,8 +38,12 @@ _READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Callable]:
-    """The public functions of the job modules, by name."""
-    modules = [importlib.import_module(f"fraudlens.plans.{name}") for name in JOB_MODULES]
+    """The fraud jobs, by name."""
+    return jobs_in(*(importlib.import_module(f"fraudlens.plans.{name}") for name in JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of some modules, by name."""
     return {
         name: job
         for module in modules
@@ -49,9 +53,14 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fraudlens", description="Fraud scoring, alerting and monitoring on Spark.")
+    return parser_for(jobs(), "fraudlens", "Fraud scoring, alerting and monitoring on Spark.")
+
+
+def parser_for(offered: dict[str, Callable], program: str, purpose: str) -> argparse.ArgumentParser:
+    """A parser with one command per job."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -65,7 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
+    run(build_parser().parse_args(arguments))
+
+
+def run(command: argparse.Namespace) -> None:
+    """Run a parsed command, then store or preview its result, or wait for the streams that it started."""
+    settings = dict(vars(command))
     job, result_path = settings.pop("job"), settings.pop("result", None)
     logging.basicConfig()
     logging.getLogger("fraudlens").setLevel(logging.INFO)

@@ -48,9 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``token_ids`` and their number, with its id, language and source."""
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return bpe.encode(docs, bpe.load_tokenizer()).select("doc_id", "lang", "source", n_tokens, "token_ids")
+    """Every row's ``token_ids`` and their number, with its id, language and source.
+
+    The ids are decoded again, and ``lossless`` tells whether they spell the text. Only malformed UTF-8 should not.
+    """
+    tokenizer = bpe.load_tokenizer()
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    n_tokens, lossless = "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless"
+    return decoded.selectExpr("doc_id", "lang", "source", n_tokens, "token_ids", lossless)
 
 
 STAGES = [

@@ -8,7 +8,7 @@ import corpus_pipeline
 from fraudlens.llm import bpe
 from fraudlens.llm.dataflow import stored
 from fraudlens.llm.tables import TABLES
-from tests.llm.support import prose, with_columns_named, words_of
+from tests.llm.support import by_id, prose, with_columns_named, words_of
 from tests.support import frame, rows_of
 
 
@@ -25,7 +25,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts |= {305: prose(draw, 1000)}
     rows = [(n, text, None, ("a", "b", "c", None)[n % 4], len(text or "")) for n, text in texts.items()]
     folder = corpus_folder(spark, tmp_path, rows, [(n, int(n % 10 == 0)) for n in range(200)])
-    extra = ("score", "size", "copies", "original", "n_deleted_lines", "token_ids")
+    extra = ("score", "size", "copies", "original", "n_deleted_lines", "token_ids", "decoded", "lossless")
     docs = with_columns_named(frame(spark, TABLES["documents"], [*rows, rows[5]]), *extra)
 
     results, columns = [], docs.dtypes
@@ -45,11 +45,20 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert after == pytest.approx(1.5 * before, rel=0.02)
     decoded = bpe.decode(docs, bpe.load_tokenizer()).orderBy("doc_id")
     assert [row["decoded"] for row in rows_of(decoded)] == [row["text"] or "" for row in results[3]]
+    assert all(row["lossless"] for row in results[4])
+
+
+def test_a_text_that_its_tokens_do_not_spell_is_kept_and_marked(spark, tmp_path):
+    # The last text is deliberately corrupted.
+    raw = frame(spark, "doc_id long, text binary", enumerate([None, "café".encode(), b"caf\xe9"]))
+    docs = with_columns_named(raw.selectExpr("doc_id", "string(text) AS text"), "lang", "source")
+    assert by_id(corpus_pipeline.encode(spark, docs, str(tmp_path)), "lossless") == [True, True, False]
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], []))
-    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids"] and result.collect() == []
+    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids", "lossless"]
+    assert result.collect() == []
 
 
 def test_without_labels_no_document_is_rejected(spark, tmp_path):

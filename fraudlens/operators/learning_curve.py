@@ -1,34 +1,136 @@
-"""A model's exact AUC after each of its trees."""
+"""A model's exact AUC after each of its trees.
+
+Every example has a margin after every tree, and a row for each would make the table hundreds of times longer. So tasks
+sort the margins of a bounded run of examples and send them on as packed arrays, one for each tree, label and range of
+margins. Spark brings the arrays of a range together, where its pairs are counted.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fraudlens.frames import materialize
-from fraudlens.models.ensemble import Model, feature_matrix
+from fraudlens.frames import extend, materialize
+from fraudlens.models.ensemble import Model, OutcomeCoder, feature_matrix
 from fraudlens.operators.evaluation import metric, pair_counts
-from fraudlens.operators.scoring import batched
-from fraudlens.operators.skew import find_cuts
+from fraudlens.operators.skew import SAMPLES_PER_BLOCK, Cuts
+from fraudlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+EXAMPLES_PER_RUN = 150_000
+MARGINS_PER_RANGE = 1_000_000
+# Bounds the sample and the table of range limits, whatever the number of examples.
+MAX_RANGES = 4096
+
+_RANGE = {"position": pa.int32(), "range_no": pa.int32()}
+_PIECES = pa.schema(_RANGE | {"label": pa.int32(), "margins": pa.binary(), "counts": pa.binary()})
+# ``lead`` is the pairs that the positive wins less those that it loses.
+_RANGE_COUNTS = pa.schema(_RANGE | {"positives": pa.int64(), "negatives": pa.int64(), "lead": pa.decimal128(38, 0)})
+
+Stages = Callable[[np.ndarray], Iterator[np.ndarray]]
 
 
 def auc_by_round(examples: DataFrame, model: Model) -> DataFrame:
     """One row of ``round_no`` and ``auc`` per tree, from ``features`` with 0/1 labels.
 
-    Each example walks the trees once, and its margins after all of them are stored. They are then ranked tree by tree,
-    in blocks, with equal margins counted before the shuffle.
+    Each example walks the trees once. A sample decides where the ranges of margins end, which affects only how even
+    they are: every margin is ranked, and none is rounded.
     """
-    coder, leaf_values, trees = model.coder, model.leaf_values, len(model.tree_nos)
-    last_groups = np.searchsorted([group.tree_no for group in model.groups], model.tree_nos, side="right") - 1
-
-    def staged_margins(features: pa.Array) -> pa.Array:
-        reached = np.take_along_axis(leaf_values, coder.outcomes(feature_matrix(features)), axis=1)
-        offsets = np.arange(len(features) + 1, dtype=np.int32) * trees
-        return pa.ListArray.from_arrays(offsets, reached.cumsum(axis=0)[last_groups].T.ravel())
-
-    walk = batched(staged_margins, "array<double>")
-    staged = materialize(examples.select("label", walk("features").alias("margins")))
-    margins = staged.selectExpr("label", "posexplode(margins) AS (position, margin)")
-    cuts = find_cuts(margins, ["position"], ["margin"], staged.count() * trees)
+    labelled = materialize(examples.where("label IN (0, 1)").select("label", "features"))
+    tree_ends = np.searchsorted([group.tree_no for group in model.groups], model.tree_nos, side="right")
+    stages = partial(_staged_margins, model.leaf_values, tree_ends)
+    cut_up = partial(_pieces, model.coder, stages, _range_limits(labelled, model, stages))
+
+    pieces = labelled.mapInArrow(lambda batches: cut_up(batches), from_arrow_schema(_PIECES))
+    ranges = pieces.groupBy(*_RANGE).applyInArrow(lambda own: _count_pairs(own), from_arrow_schema(_RANGE_COUNTS))
+    # Ranked by range alone, the pairs within a range tie. Its lead then settles them.
+    sums = {name: f"sum({name})" for name in ("positives", "negatives", "lead")}
+    tied = pair_counts(ranges, ["position"], "range_no", Cuts(("position",), ("range_no",)), **sums)
+    counts = extend(tied, half_wins="half_wins + lead")
     numbers = f"SELECT posexplode(array({', '.join(map(str, model.tree_nos))})) AS (position, round_no)"
-    counts = pair_counts(margins, ["position"], "margin", cuts)
     return examples.sparkSession.sql(numbers).join(counts, "position", "left").selectExpr("round_no", metric("auc"))
+
+
+def _staged_margins(leaf_values: np.ndarray, tree_ends: np.ndarray, outcomes: np.ndarray) -> Iterator[np.ndarray]:
+    margins = np.zeros(outcomes.shape[1])
+    for start, end in pairwise([0, *tree_ends]):
+        for group in range(start, end):
+            margins = margins + leaf_values[group].take(outcomes[group])
+        yield margins
+
+
+def _range_limits(labelled: DataFrame, model: Model, stages: Stages) -> list[np.ndarray]:
+    """For each tree, the margins at which a new range starts."""
+    size = labelled.count()
+    ranges = min(math.ceil(size / MARGINS_PER_RANGE), MAX_RANGES)
+    if ranges < 2:
+        return [np.empty(0)] * len(model.tree_nos)
+    sample = labelled.sample(min(1.0, ranges * SAMPLES_PER_BLOCK / size), seed=0).toArrow()
+    outcomes = model.coder.outcomes(feature_matrix(sample["features"].combine_chunks()))
+    return [np.unique(np.sort(margins)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]) for margins in stages(outcomes)]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += len(batch)
+        if size >= EXAMPLES_PER_RUN:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _pieces(
+    coder: OutcomeCoder, stages: Stages, limits: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Equal margins are counted here, so that a margin which most examples share does not swell its range."""
+    for run in _runs(batches):
+        outcomes = np.hstack([coder.outcomes(feature_matrix(batch["features"])) for batch in run])
+        labels = np.concatenate([batch["label"].to_numpy() for batch in run])
+        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        for position, margins in enumerate(stages(outcomes)):
+            pieces = []
+            for label, members in enumerate(classes):
+                distinct, ties = np.unique(margins.take(members), return_counts=True)
+                bounds = pairwise([0, *distinct.searchsorted(limits[position]), len(distinct)])
+                pieces += [
+                    (position, range_no, label, _pack(distinct[start:end]), _pack(ties[start:end].cumsum()))
+                    for range_no, (start, end) in enumerate(bounds)
+                    if start < end
+                ]
+            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+
+
+def _count_pairs(pieces: pa.Table) -> pa.Table:
+    """Compare all positives of one range with all of its negatives."""
+    negative, positive = classes = [], [(np.empty(0), np.empty(0, np.int64))]
+    for piece in pieces.to_pylist():
+        ties = np.diff(_unpack(piece["counts"]), prepend=0)
+        classes[piece["label"]].append((_unpack(piece["margins"]).view(np.float64), ties))
+
+    margins, ties = map(np.concatenate, zip(*positive))
+    order = margins.argsort()
+    ranked, passed = margins[order], np.concatenate([[0], ties[order].cumsum()])
+    counts = {"positives": int(passed[-1]), "negatives": 0, "lead": 0}
+    for margins, ties in negative:
+        below, at_most = (passed[ranked.searchsorted(margins, side)] for side in ("left", "right"))
+        counts["negatives"] += int(ties.sum())
+        counts["lead"] += int(ties @ (passed[-1] - at_most - below))
+    return pa.Table.from_pylist([{key: pieces[key][0].as_py() for key in _RANGE} | counts], _RANGE_COUNTS)
+
+
+def _pack(ascending: np.ndarray) -> bytes:
+    """Neighbours differ in few bytes, so their differences, laid out byte by byte, compress well in the shuffle."""
+    return np.diff(ascending.view(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.column_stack(np.frombuffer(packed, np.uint8).reshape(8, -1)).view(np.int64).cumsum()

@@ -2,9 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -120,3 +122,20 @@ def lose_executor(spark: SparkSession) -> None:
     for rdd_id in list(context.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(rdd_id, True)
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, once the block has ended, holds the number of rows in each shuffle that it wrote."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    before = next((stage.stageId() for stage in newest_first()), -1)
+    yield sizes
+    sizes += [stage.shuffleWriteRecords() for stage in takewhile(lambda s: s.stageId() > before, newest_first())]

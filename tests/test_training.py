@@ -15,7 +15,7 @@ from fraudlens.plans import scoring as scoring_jobs
 from fraudlens.schemas import CATEGORICAL_FEATURES
 from fraudlens.sources.reports import read_result
 from tests import brute_force
-from tests.support import at, feature_frame, frame, rows_of, table_rows, write_tables
+from tests.support import at, feature_frame, frame, rows_of, shuffles, table_rows, write_tables
 from tests.trees import edge_features, random_trees
 
 
@@ -217,3 +217,21 @@ def test_scoring_with_a_delivered_dictionary(spark, tiny, tmp_path):
     assert len({row.fraud_probability for row in scored if row.location_code is None}) == 1
     with pytest.raises(ModelError, match="with a location dictionary"):
         scoring_jobs.score_with_location_dictionary(spark, write_tables(tmp_path / "bare", **tables))
+
+
+def test_auc_by_round_is_exact_across_runs_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(learning_curve, "MARGINS_PER_RANGE", 40)
+    rows, nodes = extend(feature_frame(spark, edge_features(600)), label="int(id % 3 = 0)"), random_trees(4, 4)
+    expected = {}
+    for last in range(4):
+        scored = scoring.score(rows, Model("m", [node for node in nodes if node["tree_no"] <= last])).collect()
+        expected[last] = brute_force.auc([row.label for row in scored], [row.fraud_probability for row in scored])
+    curve = learning_curve.auc_by_round(rows.repartition(3), Model("m", nodes))
+    assert dict(curve.collect()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_auc_by_round_does_not_shuffle_a_row_per_example_and_tree(spark):
+    rows = extend(feature_frame(spark, edge_features(3000)), label="int(id % 3 = 0)")
+    with shuffles(spark) as sizes:
+        learning_curve.auc_by_round(rows, Model("m", random_trees(20, 3))).collect()
+    assert 0 < sum(sizes) < 3000

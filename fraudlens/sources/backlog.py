@@ -14,6 +14,8 @@ from fraudlens.sources.files import Folder
 from fraudlens.sources.versions import Versions
 
 ROWS_PER_FILE = 2_000_000
+# One task writes a file and one reads it, so a batch gets a file for each core unless they would be smaller than this.
+MIN_ROWS_PER_FILE = 50_000
 
 # The time at which a stream takes a record, and what breaks ties.
 ARRIVAL_ORDER = {
@@ -53,7 +55,9 @@ class Backlog:
         if Folder(self._spark, drafts_path).remember("rows", size) != size:
             raise ValueError(f"{part} has changed since it was streamed; land only the new rows, under another name")
 
-        files = self._batches * max(1, math.ceil(size / self._batches / ROWS_PER_FILE))
+        cores, batch_rows = self._spark.sparkContext.defaultParallelism, math.ceil(size / self._batches)
+        share = max(1, math.ceil(batch_rows / ROWS_PER_FILE), min(cores, batch_rows // MIN_ROWS_PER_FILE))
+        files = self._batches * share
         in_order = merged.repartitionByRange(files, "_at", "_table_no", "_id").selectExpr(*tables)
         drafts, landing = Versions(self._spark, drafts_path), Folder(self._spark, f"{self._path}/{name}")
         (draft,) = drafts.current() or [drafts.add(in_order.write.parquet)]
@@ -61,7 +65,7 @@ class Backlog:
 
         self.rows_landed += size
         even_share = math.ceil(len(landing.names()) / self._batches)
-        self._files_per_batch = max(1, min(even_share, self._spark.sparkContext.defaultParallelism))
+        self._files_per_batch = max(1, min(even_share, cores))
         return self
 
     def stream(self, name: str) -> DataFrame:

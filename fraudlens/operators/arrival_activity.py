@@ -4,13 +4,11 @@ A late transaction counts what has arrived so far in the hours before its own. T
 which no window frame expresses, so Spark cuts the events into bounded shards and NumPy sums the ranges within each.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,14 +16,13 @@ from fraudlens.frames import extend, stack, summarize
 from fraudlens.functions.clock import HOUR, period_no
 from fraudlens.operators.activity import AMOUNT, COUNTS_FOR_A_CUSTOMER, RETAINED_HOURS
 from fraudlens.operators.ordered import SO_FAR, over
-from fraudlens.operators.skew import BLOCK, Cuts, find_cuts
+from fraudlens.operators.skew import BLOCK, SHARD, Cuts, find_cuts
 from fraudlens.schemas import ACTIVITY_SCHEMA, HORIZON_HOURS
-from fraudlens.session import ship_with_tasks, shuffle_partitions
+from fraudlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MEASURES = ("tx_count", "value_count", "value_sum")
-ROWS_PER_SHARD = 250_000
 # Buckets count amounts in this unit, so that no number of finite ones overflows. A power of two changes no digit.
 SUM_UNIT = 2.0**64
 
@@ -53,17 +50,21 @@ def activity_on_arrival(events: DataFrame, opening: DataFrame, cuts: Cuts, row_c
     """Add the nine activity columns to distinct events.
 
     ``opening`` holds the buckets from before the first event, as ``customer_id``, ``hour`` and the three measures.
-    ``row_count`` is the size of both inputs together.
+    ``row_count`` is the size of both inputs together. Events that the cuts have dealt for it are not shuffled again.
     """
-    rows = cuts.assign(stack(extend(events, **CONTRIBUTION), opening))
+    bucket = ["customer_id", BLOCK, "hour", *MEASURES]
+    dealt = extend(cuts.deal(events, row_count), **CONTRIBUTION)
+    # Without a time of arrival, a bucket falls into its customer's first block.
+    unplaced = extend(opening, arrived_at="timestamp(NULL)", event_id="bigint(NULL)")
+    buckets = cuts.assign(unplaced).select(*bucket)
     if cuts.points:
-        rows = stack(rows, _block_openings(rows))
-    shards = max(shuffle_partitions(events.sparkSession), math.ceil(row_count / ROWS_PER_SHARD))
-    sharded = extend(rows, _shard=f"pmod(xxhash64(customer_id, {BLOCK}), {shards})")
+        hot = F.col("customer_id").isin(list({point.get("customer_id") for point in cuts.points}))
+        buckets = stack(buckets, _block_openings(stack(buckets.where(hot), dealt.select(*bucket))))
 
-    schema = StructType([*events.schema.toNullable(), *StructType.fromDDL(ACTIVITY_SCHEMA)])
+    schema = StructType([*events.drop(SHARD, BLOCK).schema.toNullable(), *StructType.fromDDL(ACTIVITY_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
-    return sharded.groupBy("_shard").applyInArrow(lambda shard: _shard_activity(shard, arrow_schema), schema)
+    shards = dealt.groupBy(SHARD).cogroup(cuts.deal(buckets, row_count).groupBy(SHARD))
+    return shards.applyInArrow(lambda own, earlier: _shard_activity(own, earlier, arrow_schema), schema)
 
 
 def _block_openings(rows: DataFrame) -> DataFrame:
@@ -83,19 +84,30 @@ def _block_openings(rows: DataFrame) -> DataFrame:
     return reached.where(f"{BLOCK} < _until").selectExpr(*bucket, *MEASURES, f"explode({following}) AS {BLOCK}")
 
 
-def _shard_activity(shard: pa.Table, schema: pa.Schema) -> pa.Table:
-    order = [(column, "ascending") for column in ("customer_id", BLOCK, "arrived_at", "event_id")]
-    shard = shard.take(pc.sort_indices(shard, order, null_placement="at_start")).combine_chunks()
-    counted = shard["hour"].is_valid().to_numpy()
-    slots = _slots(shard.select(["customer_id", BLOCK, "hour"]).filter(counted))
-    weights = np.column_stack([shard[measure].to_numpy()[counted] for measure in MEASURES])
-
-    oldest_kept = np.maximum.accumulate(slots) - (RETAINED_HOURS - 1)
+def _shard_activity(events: pa.Table, opening: pa.Table, schema: pa.Schema) -> pa.Table:
+    if not len(events):
+        return schema.empty_table()
+    counted = events["hour"].is_valid().to_numpy()
+    arrivals = events.select(["customer_id", BLOCK, "hour", *MEASURES, "arrived_at", "event_id"])
+    arrivals = arrivals.append_column("place", pa.array(np.arange(len(events)))).filter(counted)
+    arrivals = arrivals.sort_by([("arrived_at", "ascending"), ("event_id", "ascending")], null_placement="at_start")
+    rows = pa.concat_tables([opening.filter(opening["hour"].is_valid()), arrivals], promote_options="permissive")
+
+    owners = _owners(rows)
+    order = np.argsort(owners, kind="stable")
+    # The hours of all customers and blocks lie on one axis, far enough apart that no horizon reaches a neighbour.
+    slots = ((owners << 34) + rows["hour"].to_numpy())[order]
+    weights = np.column_stack([rows[measure].to_numpy()[order] for measure in MEASURES])
+    places = rows["place"].fill_null(-1).to_numpy()[order]
+    is_event = places >= 0
+
+    # An opening bucket needs no totals of its own, so its ranges are empty.
+    oldest_kept = np.where(is_event, np.maximum.accumulate(slots) - (RETAINED_HOURS - 1), slots + 1)
     starts = np.stack([np.maximum(slots - (hours - 1), oldest_kept) for hours in HORIZON_HOURS.values()])
-    totals = np.zeros((len(HORIZON_HOURS), len(shard), len(MEASURES)))
-    totals[:, counted] = range_sums_so_far(slots, weights, starts)
+    totals = np.zeros((len(HORIZON_HOURS), len(events), len(MEASURES)))
+    totals[:, places[is_event]] = range_sums_so_far(slots, weights, starts)[:, is_event]
 
-    result = shard
+    result = events
     for name, horizon in zip(HORIZON_HOURS, totals):
         count, valued, units = horizon.T
         with np.errstate(over="ignore"):
@@ -103,14 +115,14 @@ def _shard_activity(shard: pa.Table, schema: pa.Schema) -> pa.Table:
         result = result.append_column(f"tx_count_{name}", pa.array(count.astype(np.int64), mask=~counted))
         result = result.append_column(f"tx_sum_{name}", pa.array(total, mask=valued == 0))
         result = result.append_column(f"tx_avg_{name}", pa.array(mean, mask=valued == 0))
-    return result.filter(shard["event_id"].is_valid()).select(schema.names).cast(schema)
+    return result.select(schema.names).cast(schema)
 
 
-def _slots(rows: pa.Table) -> np.ndarray:
-    """Lay the hours of all customers and blocks on one axis, far enough apart that no horizon reaches a neighbour."""
-    frame = rows.to_pandas()
-    owner = frame.groupby(["customer_id", BLOCK], sort=False, dropna=False).ngroup().to_numpy(np.int64)
-    return (owner << 34) + frame["hour"].to_numpy(np.int64)
+def _owners(rows: pa.Table) -> np.ndarray:
+    """Number the uncut customers and the blocks of the others."""
+    customers = rows["customer_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    blocks = rows[BLOCK].fill_null(0).to_numpy().astype(np.int64)
+    return np.where(blocks > 0, len(rows) + blocks, customers)
 
 
 def range_sums_so_far(slots: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -120,20 +132,28 @@ def range_sums_so_far(slots: np.ndarray, weights: np.ndarray, starts: np.ndarray
     amount outside a range cannot disturb its sum.
     """
     size = len(slots)
-    totals = np.zeros((*starts.shape, weights.shape[1]))
-    low, high = starts.copy(), np.broadcast_to(slots + 1, starts.shape).copy()
-    while (low < high).any():
+    totals = np.zeros((weights.shape[1], starts.size))
+    ranges = np.flatnonzero(starts <= slots)
+    rows = ranges % max(size, 1)
+    low, high = starts.take(ranges), slots[rows] + 1
+    while len(ranges):
         order = np.argsort(slots, kind="stable")
-        runs, run_no = np.unique(slots[order], return_inverse=True)
-        run_totals = pd.DataFrame(weights[order]).groupby(run_no, sort=False).cumsum().to_numpy()
+        in_order = slots[order]
+        opens_run = np.concatenate([[True], in_order[1:] != in_order[:-1]])
+        runs, run_no = in_order[opens_run], opens_run.cumsum() - 1
+        by_run = pd.Categorical.from_codes(run_no, pd.RangeIndex(len(runs)), validate=False)
+        run_totals = pd.DataFrame(weights.take(order, axis=0)).groupby(by_run, observed=False).cumsum().to_numpy().T
         arrivals = run_no * size + order
 
         for edge, step in ((low, 1), (high, -1)):
-            horizon, row = np.nonzero((low < high) & (edge % 2 == 1))
-            wanted = edge[horizon, row] + min(step, 0)
-            last = np.searchsorted(arrivals, np.searchsorted(runs, wanted) * size + row, side="right") - 1
-            found = (last >= 0) & (runs[run_no[last]] == wanted)
-            totals[horizon[found], row[found]] += run_totals[last[found]]
-            edge[horizon, row] += step
-        slots, low, high = slots >> 1, low >> 1, high >> 1
-    return totals
+            odd = np.flatnonzero(edge & 1)
+            wanted = edge[odd] + min(step, 0)
+            last = arrivals.searchsorted(runs.searchsorted(wanted) * size + rows[odd], side="right") - 1
+            found = np.flatnonzero((last >= 0) & (in_order[last] == wanted))
+            growing, last = ranges[odd[found]], last[found]
+            for total, run_total in zip(totals, run_totals):
+                total[growing] += run_total[last]
+        slots, low, high = slots >> 1, (low + 1) >> 1, high >> 1
+        if not (uncovered := low < high).all():
+            ranges, rows, low, high = ranges[uncovered], rows[uncovered], low[uncovered], high[uncovered]
+    return totals.T.reshape(*starts.shape, weights.shape[1])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fraudlens.frames import extend, stack
 from fraudlens.functions.text import failing_names, integer_text
 from fraudlens.operators.ordered import newest, running
-from fraudlens.operators.skew import Cuts, find_cuts, lookup
+from fraudlens.operators.skew import BLOCK, SHARD, Cuts, find_cuts, lookup
 from fraudlens.schemas import DEMOGRAPHICS, INTEGER_FIELDS
 
 CHANGE_ORDER = ("change_ts", "change_seq")
@@ -52,9 +52,13 @@ def enrich_as_of(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     return _carry_forward(cuts.gather_distinct(timeline), cuts, transactions.columns)
 
 
-def enrich_on_arrival(events: DataFrame, changes: DataFrame, cuts: Cuts) -> DataFrame:
-    """Give each event the newest change that arrived no later than it did. ``cuts`` follow the order of arrival."""
-    return _carry_forward(_timeline(events, changes, "arrived_at"), cuts, events.columns)
+def enrich_on_arrival(events: DataFrame, changes: DataFrame, cuts: Cuts, row_count: int) -> DataFrame:
+    """Give each distinct event the newest change that arrived no later than it did.
+
+    ``cuts`` follow the order of arrival. The events are left in the shards that those deal for ``row_count`` rows.
+    """
+    timeline = cuts.deal_distinct(_timeline(events, changes, "arrived_at"), row_count, ["change_seq"])
+    return _carry_forward(timeline, cuts, [*events.columns, SHARD, BLOCK])
 
 
 def _timeline(events: DataFrame, changes: DataFrame, change_time: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.frames import extend, materialize, stack, summarize
-from fraudlens.operators.skew import BLOCK, Cuts, find_cuts
+from fraudlens.operators.skew import BLOCK, SHARD, Cuts, find_cuts
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -40,6 +40,8 @@ def running(
     ``sums`` and ``maxima`` run up to and including each row; ``totals`` sum the whole group. Hot groups are windowed
     block by block, and each block is handed what the group's other blocks add. That is one row per block, so it is
     broadcast. If only some rows have values, naming them in ``contributing`` spares the others a second scan.
+
+    Rows that the cuts have dealt into shards stay where they are, and keep their shard and block.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
@@ -51,8 +53,10 @@ def running(
             for name, value in inputs.items()
         }
 
+    dealt = SHARD in rows.columns
+    block = [SHARD, *cuts.keys, BLOCK] if dealt else [*cuts.keys, BLOCK]
     if not cuts.points:
-        return extend(rows, **windows(cuts.keys, cuts.order, values, SO_FAR))
+        return extend(rows, **windows(block if dealt else cuts.keys, cuts.order, values, SO_FAR))
 
     rows = cuts.assign(rows)
     contributions = rows.where(f"{BLOCK} IS NOT NULL AND {contributing}").selectExpr(
@@ -66,14 +70,14 @@ def running(
     handed = windows(cuts.keys, [BLOCK], {name: name for name in values}, EARLIER)
     carried = per_block.selectExpr(BLOCK, *(f"{sql} AS _carried_{name}" for name, sql in handed.items()))
 
-    local = extend(rows, **windows([*cuts.keys, BLOCK], cuts.order, values, SO_FAR))
+    local = extend(rows, **windows(block, cuts.order, values, SO_FAR))
     combined = extend(
         local.join(F.broadcast(carried), BLOCK, "left"),
         **{name: f"coalesce({name} + _carried_{name}, {name}, _carried_{name})" for name in sums},
         **{name: f"greatest({name}, _carried_{name})" for name in maxima},
         **{name: f"coalesce(_carried_{name}, {name})" for name in totals},
-    )
-    return combined.drop(BLOCK, *(f"_carried_{name}" for name in values))
+    ).drop(*(f"_carried_{name}" for name in values))
+    return combined if dealt else combined.drop(BLOCK)
 
 
 def accumulate(

@@ -20,6 +20,7 @@ from fraudlens.functions.numbers import search_strides
 from fraudlens.session import shuffle_partitions
 
 BLOCK = "_block"
+SHARD = "_shard"
 
 # Session setting: the size below which a block is not worth cutting further.
 MIN_BLOCK_ROWS_SETTING = "spark.fraudlens.minBlockRows"
@@ -28,6 +29,9 @@ TARGET_BLOCK_ROWS = 1_000_000
 # These two bound the sample, the cuts and everything that is broadcast per block, whatever the size of the data.
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 32
+ROWS_PER_TASK = 500_000
+# Shards are hashed to tasks, and fall evenly only if each task gets several.
+SHARDS_PER_TASK = 16
 
 _JSON_OPTIONS = f"""map('timestampFormat', {text_literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")}, 'timeZone', 'UTC')"""
 
@@ -81,10 +85,30 @@ class Cuts:
         only then do they get a shuffle of their own.
         """
         order = window_order or self.order
-        if any(point == following for point, following in pairwise(self.points)):
-            rows = _merge_copies(rows, [*self.keys, *order])
         group = [*self.keys, BLOCK] if self.points else self.keys
-        return _merge_copies(self.assign(rows).repartition(*group), [*group, *order])
+        return _merge_copies(self.assign(self._thinned(rows, order)).repartition(*group), [*group, *order])
+
+    def deal(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Shuffle the rows into shards of whole blocks and uncut groups, unless they have their ``_shard`` already.
+
+        Tables that are dealt with the same ``row_count`` get the same shards. Windows, aggregates and cogroups that
+        have the shard among their keys need no further shuffle.
+        """
+        if SHARD in rows.columns:
+            return rows
+        width = shuffle_partitions(rows.sparkSession)
+        tasks = width * max(1, math.ceil(row_count / ROWS_PER_TASK / width))
+        shard = f"int(pmod(xxhash64({', '.join(self.keys)}, {BLOCK}), {tasks * SHARDS_PER_TASK}))"
+        return extend(self.assign(rows), **{SHARD: shard}).repartition(tasks, SHARD)
+
+    def deal_distinct(self, rows: DataFrame, row_count: int, ties: Sequence[str] = ()) -> DataFrame:
+        """As :meth:`deal`, dropping copies as :meth:`gather_distinct` does. They must agree in ``ties`` too."""
+        order = [*self.order, *ties]
+        return _merge_copies(self.deal(self._thinned(rows, order), row_count), [SHARD, *self.keys, BLOCK, *order])
+
+    def _thinned(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        crowded = any(point == following for point, following in pairwise(self.points))
+        return _merge_copies(rows, [*self.keys, *order]) if crowded else rows
 
     def blocks(self, spark: SparkSession) -> DataFrame:
         """Every block with its group's keys: at most two rows per cut."""

@@ -6,11 +6,12 @@ import time
 from collections.abc import Mapping
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens.frames import stack
-from fraudlens.sources.files import Folder
+from fraudlens.sources.files import COMPACT_FILES, Folder
 from fraudlens.sources.versions import Versions
 
 ROWS_PER_FILE = 2_000_000
@@ -48,7 +49,7 @@ class Backlog:
         ``part`` names these rows. If an earlier run landed them, they are left as they are and not streamed again.
         """
         self._schemas = {name: rows.schema for name, rows in tables.items()}
-        merged = stack(*(_positioned(rows, name, number) for number, (name, rows) in enumerate(tables.items())))
+        merged = stack(*(rows.selectExpr(f"struct(*) AS {name}") for name, rows in tables.items()))
         size, name = merged.count(), hashlib.sha256(part.encode()).hexdigest()[:16]
         # Streams pass over names that start with an underscore, so they see a file only once it has been moved.
         drafts_path = f"{self._path}/_drafts/{name}"
@@ -58,9 +59,9 @@ class Backlog:
         cores, batch_rows = self._spark.sparkContext.defaultParallelism, math.ceil(size / self._batches)
         share = max(1, math.ceil(batch_rows / ROWS_PER_FILE), min(cores, batch_rows // MIN_ROWS_PER_FILE))
         files = self._batches * share
-        in_order = merged.repartitionByRange(files, "_at", "_table_no", "_id").selectExpr(*tables)
+        in_order = merged.repartitionByRange(files, *_arrival_order(list(tables)))
         drafts, landing = Versions(self._spark, drafts_path), Folder(self._spark, f"{self._path}/{name}")
-        (draft,) = drafts.current() or [drafts.add(in_order.write.parquet)]
+        (draft,) = drafts.current() or [drafts.add(in_order.write.options(**COMPACT_FILES).parquet)]
         _move_in_order(Folder(self._spark, draft), landing)
 
         self.rows_landed += size
@@ -78,10 +79,11 @@ class Backlog:
         return files.where(f"{name} IS NOT NULL").selectExpr(f"{name}.*")
 
 
-def _positioned(rows: DataFrame, name: str, table_no: int) -> DataFrame:
-    arrival, tie_break = ARRIVAL_ORDER[name]
-    position = (f"{arrival} AS _at", f"{table_no} AS _table_no", f"{tie_break} AS _id")
-    return rows.selectExpr(*position, f"struct(*) AS {name}")
+def _arrival_order(names: list[str]) -> list[Column]:
+    """Time, table and tie-break of a merged row. As expressions, they add nothing to what is shuffled."""
+    time, tie_break = (F.coalesce(*(f"{name}.{ARRIVAL_ORDER[name][part]}" for name in names)) for part in (0, 1))
+    table_no = F.coalesce(*(F.when(F.col(name).isNotNull(), number) for number, name in enumerate(names)))
+    return [time, table_no, tie_break]
 
 
 def _move_in_order(draft: Folder, landing: Folder) -> None:

@@ -6,6 +6,9 @@ from fraudlens.session import output_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Options for Parquet files that hold every event of a stream. The default codec barely shrinks random ids.
+COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store."""

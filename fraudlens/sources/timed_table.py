@@ -13,7 +13,7 @@ from fraudlens.functions.clock import DAY, EPOCH, HOUR, during, period_no, to_mi
 from fraudlens.functions.literals import text_literal
 from fraudlens.schemas import TABLES
 from fraudlens.session import shuffle_partitions
-from fraudlens.sources.files import Folder
+from fraudlens.sources.files import COMPACT_FILES, Folder
 
 BY_DAY = ("year", "month", "day")
 BY_HOUR = (*BY_DAY, "hour")
@@ -87,7 +87,8 @@ class TimedTable:
         else:
             # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
             dealt = foldered.repartitionByRange(writers, self.time, *self._keys)
-        dealt.write.options(**_NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=list(self.levels))
+        writer = dealt.write.options(**_NO_CHECKSUM_FILES, **COMPACT_FILES)
+        writer.parquet(self.path, mode="append", partitionBy=list(self.levels))
 
     def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         """The records from ``first`` to ``last`` in epoch microseconds, both included, without the folder columns."""

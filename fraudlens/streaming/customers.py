@@ -4,11 +4,13 @@ The usual design sends all of a customer's events through one stateful function,
 problem and costs a call into Python per customer. Here the state is three typed tables in the checkpoint: ids,
 hourly buckets, and demographic changes. A batch scans the last two for its own customers, resolves its events against
 those rows with the batch operators that split hot customers, and adds its own totals. No state is kept by Python code.
+The events are shuffled once, into shards by customer, where they lose their copies, are enriched and are totalled.
 
 The results do not depend on where batches are cut, or on how far the change stream runs ahead of the transactions.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,14 +24,14 @@ from fraudlens.operators.activity import RETAINED_HOURS
 from fraudlens.operators.arrival_activity import CONTRIBUTION, MEASURES, activity_on_arrival, arrival_cuts, in_sum_units
 from fraudlens.operators.demographics import CHANGE_ORDER, enrich_on_arrival
 from fraudlens.operators.ordered import newest
-from fraudlens.operators.skew import Cuts
+from fraudlens.operators.skew import BLOCK, SHARD, Cuts
 from fraudlens.schemas import TABLES
 from fraudlens.sources.reports import read_result
 from fraudlens.sources.timed_table import Extent
 from fraudlens.streaming.runtime import start
 from fraudlens.streaming.state import CarriedRows, SeenIds
 
-# A batch's customers are broadcast as 8-byte hashes if it has at most this many events, and shuffled otherwise.
+# A batch's customers are broadcast as 8-byte hashes if there are at most this many, and shuffled otherwise.
 MAX_BROADCAST_CUSTOMERS = 4_000_000
 
 _BUCKETS = "customer_id string, hour bigint, tx_count bigint, value_count bigint, value_sum double"
@@ -62,36 +64,40 @@ class CustomerStream:
         changes = CarriedRows(f"{state}/changes", TABLES["demographic_changes"])
         size, extent, emitted = _measure(batch, emit)
         delivered = batch.where("event_id IS NOT NULL").selectExpr(*self.transactions.columns)
-        events = seen.unseen(delivered, extent, batch_no)
+        seed = [self.seed] if self.seed is not None and batch_no == 0 else []
 
-        first, then, context = [partial(seen.add, delivered, extent, batch_no)], [], []
+        def add_totals(events: DataFrame, *within: str) -> None:
+            if self.with_activity:
+                added = stack(_totals(extend(events, **CONTRIBUTION), *within), *seed)
+                buckets.add(added, batch_no, _retained_buckets)
+
+        first, context = [partial(seen.add, delivered, extent, batch_no)], {}
         if self.with_activity:
-            seed = [self.seed] if self.seed is not None and batch_no == 0 else []
-            added = stack(_totals(extend(events, **CONTRIBUTION)), *seed)
-            then.append(partial(buckets.add, added, batch_no, _retained_buckets))
-            context += [buckets.before(spark, batch_no), *seed]
+            context["buckets"] = stack(buckets.before(spark, batch_no), *seed)
         if self.changes is not None:
             arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns).distinct()
             first.append(partial(changes.add, arrived, batch_no, partial(_changes_needed_from, extent.first)))
-            context += [changes.before(spark, batch_no), arrived]
+            context["changes"] = stack(changes.before(spark, batch_no), arrived)
         if not emitted.rows:
-            concurrently(spark, *first, *then)
+            concurrently(spark, *first, partial(add_totals, seen.unseen(delivered, extent, batch_no)))
             return
 
-        with cached(_of_customers(stack(*context), delivered, extent.rows)) as known:
+        fresh = seen.unseen_copies(delivered, extent, batch_no)
+        with ExitStack() as caches:
+            hashes = caches.enter_context(cached(delivered.selectExpr("xxhash64(customer_id) AS _customer").distinct()))
+            few = extent.rows <= MAX_BROADCAST_CUSTOMERS or hashes.count() <= MAX_BROADCAST_CUSTOMERS
+            theirs = partial(_of_customers, F.broadcast(hashes) if few else hashes)
+            known = {name: caches.enter_context(cached(theirs(rows))) for name, rows in context.items()}
             # Storing the ids empties every cache that was computed from them, so the events are cached only afterwards.
-            known_size, cuts, *_ = concurrently(spark, known.count, partial(arrival_cuts, batch, size), *first)
-            with computed(events):
-                resolved = self._resolve(events, known, cuts, size + known_size).where(emit)
-                concurrently(spark, partial(handle, resolved, emitted), *then)
+            counts = [rows.count for rows in known.values()]
+            cuts, *sizes = concurrently(spark, partial(arrival_cuts, batch, size), *counts, *first)
+            size += sum(sizes[: len(known)])
 
-    def _resolve(self, events: DataFrame, known: DataFrame, cuts: Cuts, size: int) -> DataFrame:
-        if self.with_activity:
-            opening = known.where("hour IS NOT NULL").selectExpr("customer_id", "hour", *MEASURES)
-            events = activity_on_arrival(events, opening, cuts, size)
-        if self.changes is not None:
-            events = enrich_on_arrival(events, known.where("change_seq IS NOT NULL"), cuts)
-        return events
+            resolved = events = caches.enter_context(computed(_dealt(fresh, known.get("changes"), cuts, size)))
+            if self.with_activity:
+                resolved = activity_on_arrival(events, known["buckets"], cuts, size)
+            publish = partial(handle, resolved.drop(SHARD, BLOCK).where(emit), emitted)
+            concurrently(spark, publish, partial(add_totals, events, SHARD))
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -109,16 +115,19 @@ def _measure(batch: DataFrame, emit: str) -> tuple[int, Extent, Extent]:
     return size, Extent(*bounds[:3]), Extent(*bounds[3:])
 
 
-def _of_customers(rows: DataFrame, events: DataFrame, event_count: int) -> DataFrame:
-    customers = events.selectExpr("xxhash64(customer_id) AS _customer").distinct()
-    if event_count <= MAX_BROADCAST_CUSTOMERS:
-        customers = F.broadcast(customers)
-    return rows.join(customers, F.expr("xxhash64(customer_id) = _customer"), "left_semi")
+def _of_customers(hashes: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(hashes, F.expr("xxhash64(customer_id) = _customer"), "left_semi")
+
+
+def _dealt(events: DataFrame, changes: DataFrame | None, cuts: Cuts, size: int) -> DataFrame:
+    """Each event once, in its shard, and with its demographics if there are ``changes``."""
+    return cuts.deal_distinct(events, size) if changes is None else enrich_on_arrival(events, changes, cuts, size)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
+def _totals(rows: DataFrame, *within: str) -> DataFrame:
+    """Rows of one bucket add up, so totalling ``within`` the columns by which they are dealt saves a shuffle."""
     sums = {measure: f"sum({measure})" for measure in MEASURES}
-    return summarize(rows.where("hour IS NOT NULL"), ["customer_id", "hour"], **sums)
+    return summarize(rows.where("hour IS NOT NULL"), [*within, "customer_id", "hour"], **sums).drop(*within)
 
 
 def _retained_buckets(buckets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.frames import extend
+from fraudlens.sources.files import COMPACT_FILES
 from fraudlens.sources.timed_table import BY_DAY, Extent, TimedTable
 from fraudlens.sources.versions import CHANGES, SNAPSHOT, Versions
 
@@ -27,7 +28,11 @@ class SeenIds:
 
     def unseen(self, records: DataFrame, extent: Extent, batch_no: int) -> DataFrame:
         """Each record that no earlier batch took, once."""
-        return self._table.absent(records.dropDuplicates([self.key]), extent, f"batch_no < {batch_no}")
+        return self.unseen_copies(records.dropDuplicates([self.key]), extent, batch_no)
+
+    def unseen_copies(self, records: DataFrame, extent: Extent, batch_no: int) -> DataFrame:
+        """As :meth:`unseen`, for a caller who drops the copies within a batch in a shuffle of its own."""
+        return self._table.absent(records, extent, f"batch_no < {batch_no}")
 
     def add(self, records: DataFrame, extent: Extent, batch_no: int) -> None:
         """Note the records as taken. Noting them again, in this batch or a later one, does no harm."""
@@ -59,7 +64,7 @@ class CarriedRows:
             return
         if len(earlier) >= COMPACT_EVERY:
             rows, earlier = fold(self.before(spark, batch_no).unionByName(rows)), []
-        versions.add(rows.write.parquet, CHANGES if earlier else SNAPSHOT, label)
+        versions.add(rows.write.options(**COMPACT_FILES).parquet, CHANGES if earlier else SNAPSHOT, label)
 
 
 def _label(batch_no: int) -> str:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens.functions.clock import DAY, EPOCH, HOUR, during, period_no, to_micros, utc_date
@@ -20,6 +21,7 @@ BY_HOUR = (*BY_DAY, "hour")
 
 ROWS_PER_WRITER = 250_000
 FOLDERS_PER_WRITER = 8
+MAX_BROADCAST_KEYS = 500_000
 QUEUE_SCHEMA = "message_id string, sent_at timestamp, body string, producer string"
 
 # Parquet pages carry their own checksums, so a local disk need not put a second file into each of many folders.
@@ -65,11 +67,19 @@ class TimedTable:
         self.write(records, extent)
 
     def absent(self, records: DataFrame, extent: Extent, among: str = "true") -> DataFrame:
-        """The records whose key is not ``among`` the stored rows that meet a condition."""
+        """The records whose key is not ``among`` the stored rows that meet a condition.
+
+        Successive batches share a folder but hardly any time. Spark would go by the size of that folder and shuffle all
+        the records, so the stored rows within their span are counted first.
+        """
         spark = records.sparkSession
         if not extent.rows or not (folders := self._folders(spark, extent.first, extent.last)):
             return records
         stored = self._scan(spark, folders).where(f"{self._within(extent.first, extent.last)} AND {among}")
+        if not (overlap := stored.count()):
+            return records
+        if overlap <= MAX_BROADCAST_KEYS:
+            stored = F.broadcast(stored)
         return records.join(stored, self._keys, "left_anti").selectExpr(*records.columns)
 
     def write(self, records: DataFrame, extent: Extent | None = None) -> None:
@@ -81,7 +91,8 @@ class TimedTable:
         foldered = records.selectExpr(*self.columns, *folders)
         if extent:
             folder_count = (extent.last - extent.first) // self._folder_length + 1
-            writers = min(writers, math.ceil(max(folder_count / FOLDERS_PER_WRITER, extent.rows / ROWS_PER_WRITER)))
+            # A writer sorts its rows by folder, so their number is bounded even if the writers must take turns.
+            writers = math.ceil(max(min(writers, folder_count / FOLDERS_PER_WRITER), extent.rows / ROWS_PER_WRITER))
         if extent and extent.rows <= ROWS_PER_WRITER:
             dealt = foldered.repartition(writers, *self.levels)
         else:

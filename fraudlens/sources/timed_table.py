@@ -4,12 +4,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import accumulate
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudlens.frames import summarize
 from fraudlens.functions.clock import DAY, EPOCH, HOUR, during, period_no, to_micros, utc_date
 from fraudlens.functions.literals import text_literal
 from fraudlens.schemas import TABLES
@@ -83,7 +86,7 @@ class TimedTable:
         return records.join(stored, self._keys, "left_anti").selectExpr(*records.columns)
 
     def write(self, records: DataFrame, extent: Extent | None = None) -> None:
-        """Add records without looking whether they are there. Many are sampled first, so cache costly ones."""
+        """Add records without looking whether they are there. Many are scanned twice, so cache costly ones."""
         if extent and not extent.rows:
             return
         writers = shuffle_partitions(records.sparkSession)
@@ -92,9 +95,13 @@ class TimedTable:
         if extent:
             folder_count = (extent.last - extent.first) // self._folder_length + 1
             # A writer sorts its rows by folder, so their number is bounded even if the writers must take turns.
-            writers = math.ceil(max(min(writers, folder_count / FOLDERS_PER_WRITER), extent.rows / ROWS_PER_WRITER))
+            turns = math.ceil(extent.rows / ROWS_PER_WRITER / writers)
+            wanted = math.ceil(max(folder_count / FOLDERS_PER_WRITER, extent.rows / ROWS_PER_WRITER))
+            writers = writers * turns if turns > 1 else min(writers, wanted)
         if extent and extent.rows <= ROWS_PER_WRITER:
             dealt = foldered.repartition(writers, *self.levels)
+        elif extent:
+            dealt = self._dealt_evenly(foldered, writers)
         else:
             # Ranges of time keep each folder's files few, yet spread a very busy hour over several tasks.
             dealt = foldered.repartitionByRange(writers, self.time, *self._keys)
@@ -131,6 +138,21 @@ class TimedTable:
     def _keys(self) -> list[str]:
         return [self.key] if isinstance(self.key, str) else list(self.key)
 
+    def _dealt_evenly(self, records: DataFrame, writers: int) -> DataFrame:
+        """Give each writer an equal stretch of the folders, sharing a busy one out by key.
+
+        Counting the folders' rows reads one column, where the sample for range partitioning builds every whole row.
+        """
+        folder = period_no(self.time, self._folder_length)
+        sizes = summarize(records, [f"{folder} AS _folder"], _size="count(*)").toArrow().sort_by("_folder")
+        *starts, total = accumulate(sizes["_size"].to_pylist(), initial=0)
+        if not total:
+            return records
+        stretches = records.sparkSession.createDataFrame(sizes.append_column("_start", pa.array(starts)))
+        placed = records.join(F.broadcast(stretches), F.expr(f"{folder} <=> _folder"), "left")
+        writer = f"int((_start + pmod(xxhash64({', '.join(self._keys)}), _size)) * {writers} div {total}) AS _writer"
+        return placed.selectExpr(*records.columns, writer).repartitionById(writers, "_writer").drop("_writer")
+
     def _within(self, first: int, last: int) -> str:
         return f"{self.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
 

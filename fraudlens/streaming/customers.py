@@ -33,6 +33,10 @@ from fraudlens.streaming.state import CarriedRows, SeenIds
 
 # A batch's customers are broadcast as 8-byte hashes if there are at most this many, and shuffled otherwise.
 MAX_BROADCAST_CUSTOMERS = 4_000_000
+# A batch of this many rows takes the whole state, if that is at most so many times its size. It meets most of the
+# customers anyway, so picking them out would cost more than it saves.
+BULK_ROWS = 500_000
+BULK_STATE_FACTOR = 4
 
 _BUCKETS = "customer_id string, hour bigint, tx_count bigint, value_count bigint, value_sum double"
 
@@ -71,24 +75,22 @@ class CustomerStream:
                 added = stack(_totals(extend(events, **CONTRIBUTION), *within), *seed)
                 buckets.add(added, batch_no, _retained_buckets)
 
-        first, context = [partial(seen.add, delivered, extent, batch_no)], {}
+        first, context = [], {}
         if self.with_activity:
             context["buckets"] = stack(buckets.before(spark, batch_no), *seed)
         if self.changes is not None:
-            arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns).distinct()
-            first.append(partial(changes.add, arrived, batch_no, partial(_changes_needed_from, extent.first)))
+            arrived = batch.where("change_seq IS NOT NULL").selectExpr(*self.changes.columns)
+            fold = partial(_changes_needed_from, extent.first)
+            first.append(partial(changes.add, arrived.distinct(), batch_no, fold))
             context["changes"] = stack(changes.before(spark, batch_no), arrived)
         if not emitted.rows:
-            concurrently(spark, *first, partial(add_totals, seen.unseen(delivered, extent, batch_no)))
+            total = partial(add_totals, seen.unseen(delivered, extent, batch_no))
+            concurrently(spark, partial(seen.add, delivered, extent, batch_no), total, *first)
             return
 
         fresh = seen.unseen_copies(delivered, extent, batch_no)
         with ExitStack() as caches:
-            hashes = caches.enter_context(cached(delivered.selectExpr("xxhash64(customer_id) AS _customer").distinct()))
-            few = extent.rows <= MAX_BROADCAST_CUSTOMERS or hashes.count() <= MAX_BROADCAST_CUSTOMERS
-            theirs = partial(_of_customers, F.broadcast(hashes) if few else hashes)
-            known = {name: caches.enter_context(cached(theirs(rows))) for name, rows in context.items()}
-            # Storing the ids empties every cache that was computed from them, so the events are cached only afterwards.
+            known = context if _is_bulk(size, context) else _narrowed(context, delivered, extent.rows, caches)
             counts = [rows.count for rows in known.values()]
             cuts, *sizes = concurrently(spark, partial(arrival_cuts, batch, size), *counts, *first)
             size += sum(sizes[: len(known)])
@@ -98,6 +100,8 @@ class CustomerStream:
                 resolved = activity_on_arrival(events, known["buckets"], cuts, size)
             publish = partial(handle, resolved.drop(SHARD, BLOCK).where(emit), emitted)
             concurrently(spark, publish, partial(add_totals, events, SHARD))
+            # Storing the ids empties every cache that was computed from them, so it comes last.
+            seen.add_distinct(events, extent, batch_no)
 
 
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
@@ -115,8 +119,17 @@ def _measure(batch: DataFrame, emit: str) -> tuple[int, Extent, Extent]:
     return size, Extent(*bounds[:3]), Extent(*bounds[3:])
 
 
-def _of_customers(hashes: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(hashes, F.expr("xxhash64(customer_id) = _customer"), "left_semi")
+def _is_bulk(size: int, state: dict[str, DataFrame]) -> bool:
+    return size >= BULK_ROWS and sum(rows.count() for rows in state.values()) <= BULK_STATE_FACTOR * size
+
+
+def _narrowed(state: dict[str, DataFrame], events: DataFrame, size: int, caches: ExitStack) -> dict[str, DataFrame]:
+    """Each table's rows of the events' customers, cached until ``caches`` closes."""
+    customers = caches.enter_context(cached(events.selectExpr("xxhash64(customer_id) AS _customer").distinct()))
+    if size <= MAX_BROADCAST_CUSTOMERS or customers.count() <= MAX_BROADCAST_CUSTOMERS:
+        customers = F.broadcast(customers)
+    same = F.expr("xxhash64(customer_id) = _customer")
+    return {name: caches.enter_context(cached(rows.join(customers, same, "left_semi"))) for name, rows in state.items()}
 
 
 def _dealt(events: DataFrame, changes: DataFrame | None, cuts: Cuts, size: int) -> DataFrame:

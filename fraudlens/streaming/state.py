@@ -36,7 +36,11 @@ class SeenIds:
 
     def add(self, records: DataFrame, extent: Extent, batch_no: int) -> None:
         """Note the records as taken. Noting them again, in this batch or a later one, does no harm."""
-        self._table.write(extend(records.select(self.key, self.time).distinct(), batch_no=f"{batch_no}L"), extent)
+        self.add_distinct(records.select(self.key, self.time).distinct(), extent, batch_no)
+
+    def add_distinct(self, records: DataFrame, extent: Extent, batch_no: int) -> None:
+        """As :meth:`add`, for records that have lost their copies already."""
+        self._table.write(extend(records, batch_no=f"{batch_no}L"), extent)
 
     @property
     def _table(self) -> TimedTable:

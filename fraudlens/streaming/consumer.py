@@ -20,6 +20,8 @@ from fraudlens.streaming.runtime import start
 POLL_INTERVAL = "5 seconds"
 # Posts are recorded batch by batch, so small batches bound what a crash can post again.
 ALERT_BATCH_BYTES = 1 << 20
+# Bounds the list of recorded batches that a retry query works through before it looks for more.
+RETRY_FILES = 10_000
 RECEIVE_SCHEMA = (
     "message_id string, identified boolean, receive_no int, handled_at timestamp, result string, posted boolean, "
     "http_status int, error string, document string"
@@ -33,6 +35,9 @@ class AlertConsumer:
     There is one query for each receive. The first reads the queue, and each later one reads the failures that the one
     before it recorded. So waiting for a retry never holds up a new alert, and pending retries are plain files that
     outlive a restart. The queries take turns to post, which keeps the limit on senders.
+
+    Messages that failed together are retried together. So retries come in no more batches than the queue did, and in
+    none that is larger.
     """
 
     path: str
@@ -89,25 +94,29 @@ class AlertConsumer:
             if receive_no == 1:
                 writer = named.writeStream.foreachBatch(partial(self._receive_new, order))
             else:
-                earlier = spark.readStream.schema(failures)
-                earlier = earlier.options(recursiveFileLookup=True, maxBytesPerTrigger=ALERT_BATCH_BYTES)
+                earlier = spark.readStream.schema("result string")
+                earlier = earlier.options(recursiveFileLookup=True, maxFilesPerTrigger=RETRY_FILES)
                 failed = earlier.parquet(self._receives_path(receive_no - 1)).where("result = 'failed'")
-                writer = failed.writeStream.foreachBatch(partial(self._receive_again, receive_no))
+                waiting = failed.selectExpr("_metadata.file_path")
+                writer = waiting.writeStream.foreachBatch(partial(self._receive_again, receive_no, failures))
             yield start(spark, writer, f"{self.path}/checkpoints/receive-{receive_no}", interval)
 
     def _receive_new(self, order: Sequence[str], batch: DataFrame, batch_no: int) -> None:
         self._receive(first_records(batch, order), 1, batch_no)
 
-    def _receive_again(self, receive_no: int, failed: DataFrame, batch_no: int) -> None:
-        last_failure = failed.selectExpr("unix_micros(max(handled_at)) / 1e6").first()[0]
-        if last_failure is not None:
+    def _receive_again(self, receive_no: int, schema: StructType, waiting: DataFrame, _: int) -> None:
+        batches = waiting.distinct().selectExpr("bigint(regexp_extract(file_path, '/batch-([0-9]+)/[^/]+$', 1))")
+        for batch_no in sorted({number for (number,) in batches.collect()}):
+            recorded = waiting.sparkSession.read.schema(schema).parquet(self._batch_path(receive_no - 1, batch_no))
+            failed = recorded.where("result = 'failed'")
+            last_failure = failed.selectExpr("unix_micros(max(handled_at)) / 1e6").first()[0]
             time.sleep(max(0.0, last_failure + self.retry_seconds - time.time()))
             self._receive(failed.selectExpr("message.*"), receive_no, batch_no)
 
     def _receive(self, messages: DataFrame, receive_no: int, batch_no: int) -> None:
         """Handle those messages for which this receive is not on record, from a late copy or before a crash."""
         spark, columns = messages.sparkSession, messages.columns
-        path = f"{self._receives_path(receive_no)}/batch-{batch_no}"
+        path = self._batch_path(receive_no, batch_no)
         handled = spark.read.schema(RECEIVE_SCHEMA).parquet(self._receives_path(receive_no), recursiveFileLookup=True)
         messages = messages.join(handled, "message_id", "left_anti")
 
@@ -135,3 +144,6 @@ class AlertConsumer:
 
     def _receives_path(self, receive_no: int) -> str:
         return f"{self.path}/receives/receive-{receive_no}"
+
+    def _batch_path(self, receive_no: int, batch_no: int) -> str:
+        return f"{self._receives_path(receive_no)}/batch-{batch_no}"

@@ -1,17 +1,21 @@
-"""Fitting class-weighted boosted trees with MLlib, and exporting them as the node table that scoring loads."""
+"""Fitting class-weighted boosted trees, and exporting them as the node table that scoring loads."""
 
 import json
 import math
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.frames import extend, melt
 from fraudlens.functions.literals import double_literal, text_literal
+from fraudlens.models import sampling
+from fraudlens.models.packed_boosting import Problem, Tree, boost
 from fraudlens.schemas import CATEGORICAL_FEATURES, FEATURES
 from fraudlens.session import output_folder, shared_folder
 
@@ -23,6 +27,15 @@ MAX_CATEGORIES = 1_000_000
 _NO_INTEGER = 2**40 + 1
 # Boosting runs several short Spark jobs per tree, so small partitions would spend their time on scheduling.
 _ROWS_PER_PARTITION = 10_000
+# Packed blocks cost far less per row than MLlib does, but their Python tasks take longer to start.
+MIN_PACKED_ROWS = 250_000
+# With more bins than this, the histograms of a block would outgrow the block.
+MAX_PACKED_BINS = 2**16
+
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id int, prediction double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
+)
 
 Codes = dict[str, list[int | None]]
 
@@ -47,9 +60,12 @@ class Boosting:
 def fit_trees(train: DataFrame, version: str, settings: Boosting = Boosting()) -> DataFrame:
     """Fit to rows of ``example_id``, ``features`` and a 0/1 ``label``, and return the model's node rows.
 
-    ``train`` is read several times, so pass a stored result.
+    ``train`` is read several times, so pass a stored result. MLlib fits small tables, and large ones are boosted on
+    packed blocks. Both grow the same trees, except where rounding decides between equally good splits.
     """
-    codes = category_codes(train)
+    codes, size = category_codes(train), train.count()
+    if size >= MIN_PACKED_ROWS and _most_bins(codes, settings) <= MAX_PACKED_BINS:
+        return _fit_packed(train, size, version, codes, settings)
     return export_nodes(train.sparkSession, fit_classifier(train, codes, settings), version, codes)
 
 
@@ -73,6 +89,42 @@ def with_feature_vector(rows: DataFrame, codes: Codes) -> DataFrame:
 
 def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTClassificationModel:
     """Boost with positives weighted by negatives / positives."""
+    instances, _ = _weighted_instances(train, codes)
+    shared_folder(train.sparkSession)
+    return _classifier(codes, settings).fit(instances)
+
+
+def _fit_packed(train: DataFrame, size: int, version: str, codes: Codes, settings: Boosting) -> DataFrame:
+    spark, classifier = train.sparkSession, _classifier(codes, settings)
+    instances, positive_weight = _weighted_instances(train, codes)
+    thresholds = sampling.thresholds(classifier, instances)
+    widths = [len(codes[name]) if name in codes else len(thresholds[no]) + 1 for no, name in enumerate(FEATURES)]
+    tree_weights = [1.0] + [settings.learning_rate] * (settings.trees - 1)
+    problem = Problem(size, widths, thresholds, positive_weight, tree_weights, settings.depth, settings.min_leaf_rows)
+
+    drawn = sampling.row_draws(classifier).alias("drawn")
+    examples = instances.select(vector_to_array("features").alias("features"), "label", drawn)
+    trees = boost(examples, problem, partial(sampling.feature_draws, spark, classifier))
+    saved = [(tree_no, node) for tree_no, tree in enumerate(trees) for node in _as_saved(problem, tree)]
+    return _node_table(spark.createDataFrame(saved, _SAVED_NODES), tree_weights, version, codes)
+
+
+def _as_saved(problem: Problem, tree: Tree, no: int = 0, saved_no: int = 0) -> list[tuple]:
+    """A node and all below it in the form that MLlib saves, numbered depth first."""
+    node = tree[no]
+    if node.feature is None:
+        return [(saved_no, float(node.value), -1, -1, (-1, [], -1))]
+    left = _as_saved(problem, tree, 2 * no + 1, saved_no + 1)
+    right = _as_saved(problem, tree, 2 * no + 2, saved_no + 1 + len(left))
+    if node.ranks is None:
+        split = (node.feature, [float(problem.thresholds[node.feature][node.last_left])], -1)
+    else:
+        split = (node.feature, np.flatnonzero(node.ranks <= node.last_left).astype(float).tolist(), len(node.ranks))
+    return [(saved_no, float(node.value), saved_no + 1, saved_no + 1 + len(left), split), *left, *right]
+
+
+def _weighted_instances(train: DataFrame, codes: Codes) -> tuple[DataFrame, float]:
+    """Rows of ``features``, ``label`` and ``weight``, and the weight of a positive."""
     negatives, positives = train.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     if not (negatives and positives):
         raise ValueError(f"Training needs both classes, but there are {negatives} negatives and {positives} positives")
@@ -82,20 +134,25 @@ def fit_classifier(train: DataFrame, codes: Codes, settings: Boosting) -> GBTCla
     vectors = with_feature_vector(train, codes)
     laid_out = vectors.repartition(partitions, "example_id").sortWithinPartitions("example_id")
     weight = F.expr(f"IF(label = 1, {double_literal(negatives / positives)}, 1D) AS weight")
-    instances = laid_out.select("features", "label", weight)
-    shared_folder(train.sparkSession)
-    classifier = GBTClassifier(
+    return laid_out.select("features", "label", weight), negatives / positives
+
+
+def _classifier(codes: Codes, settings: Boosting) -> GBTClassifier:
+    return GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy=str(float(settings.column_sampling)),
-        maxBins=max(settings.bins, *map(len, codes.values())),
+        maxBins=_most_bins(codes, settings),
         minInstancesPerNode=settings.min_leaf_rows,
         weightCol="weight",
         seed=settings.seed,
     )
-    return classifier.fit(instances)
+
+
+def _most_bins(codes: Codes, settings: Boosting) -> int:
+    return max(settings.bins, *map(len, codes.values()))
 
 
 def _most_partitions(train: DataFrame) -> int:
@@ -119,11 +176,15 @@ def export_nodes(spark: SparkSession, fitted: GBTClassificationModel, version: s
     """Translate MLlib's saved nodes into the conventions of the node table."""
     saved = f"{output_folder(spark)}/boosted_trees"
     fitted.write().save(saved)
+    return _node_table(spark.read.parquet(f"{saved}/data"), fitted.treeWeights, version, codes)
+
+
+def _node_table(saved: DataFrame, tree_weights: list[float], version: str, codes: Codes) -> DataFrame:
     names = f"array({', '.join(map(text_literal, FEATURES))})"
     known = f"from_json('{json.dumps([codes.get(name, []) for name in FEATURES])}', 'array<array<bigint>>')"
-    weights = f"array({', '.join(map(double_literal, fitted.treeWeights))})"
+    weights = f"array({', '.join(map(double_literal, tree_weights))})"
 
-    nodes = spark.read.parquet(f"{saved}/data").selectExpr(
+    nodes = saved.selectExpr(
         "treeID AS tree_no",
         "nodeData.*",
         "nodeData.split.leftCategoriesOrThreshold AS test",
